@@ -9,20 +9,24 @@ from pyspark.sql import functions as F
 
 from tocsin.session import BROADCAST_LIMIT_SETTING, setting, shuffle_partitions
 
+_COLLECT_LIMIT_BYTES = 16 * 2**20
 _HOT_SHARE = 0.001
 _MAX_SALTS = 512
 
 
+def _json_bytes(rows: DataFrame) -> int:
+    return rows.selectExpr("sum(octet_length(to_json(struct(*))))").collect()[0][0] or 0
+
+
 def fits_broadcast(rows: DataFrame) -> bool:
     """Measure whether ``rows``, written as JSON, stay within ``spark.tocsin.broadcastLimitBytes``."""
-    size = rows.selectExpr("sum(octet_length(to_json(struct(*))))").collect()[0][0]
-    return (size or 0) <= setting(rows.sparkSession, BROADCAST_LIMIT_SETTING)
+    return _json_bytes(rows) <= setting(rows.sparkSession, BROADCAST_LIMIT_SETTING)
 
 
 def collect_small(rows: DataFrame, what: str) -> list[Row]:
     """Fetch rows that must become part of a plan, such as rule expressions, once their size is checked."""
-    if not fits_broadcast(rows):
-        raise ValueError(f"the {what} exceed {BROADCAST_LIMIT_SETTING}")
+    if _json_bytes(rows) > _COLLECT_LIMIT_BYTES:
+        raise ValueError(f"the {what} exceed {_COLLECT_LIMIT_BYTES} bytes, which is too much for one plan")
     return rows.collect()
 
 
