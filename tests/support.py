@@ -11,14 +11,21 @@ import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
 
 from tocsin.session import MAX_TASK_ROWS_SETTING, overridden
 from tocsin.sources.schemas import SCHEMAS
 
 START = datetime(2024, 5, 6, tzinfo=timezone.utc)
 
+_ARROW_TYPES = {
+    "bigint": pa.int64(),
+    "int": pa.int32(),
+    "double": pa.float64(),
+    "boolean": pa.bool_(),
+    "string": pa.string(),
+    "timestamp": pa.timestamp("us", "UTC"),
+}
+
 
 def at(seconds: float) -> datetime:
     """The instant that many seconds into the test week."""
@@ -27,7 +34,8 @@ def at(seconds: float) -> datetime:
 
 def arrow_table(table: str, rows: Iterable[Mapping[str, object]]) -> pa.Table:
     """Rows of a declared table; columns that a row does not name are null."""
-    return pa.Table.from_pylist(list(rows), to_arrow_schema(StructType.fromDDL(SCHEMAS[table])))
+    columns = [column.split() for column in SCHEMAS[table].split(",")]
+    return pa.Table.from_pylist(list(rows), pa.schema([(name, _ARROW_TYPES[kind]) for name, kind in columns]))
 
 
 def frame(spark: SparkSession, table: str, rows: Iterable[Mapping[str, object]]) -> DataFrame:

@@ -34,12 +34,12 @@ def offset_audit(uploads: DataFrame) -> DataFrame:
 
 def key_profile(messages: DataFrame) -> DataFrame:
     """Per task type, how many messages carry each key in each JSON form, and their share of the type."""
-    task_type = json_fields.as_text(F.col("fields")["task_type_name"]).alias("task_type_name")
-    keys = messages.select(task_type, "fields").select("task_type_name", F.posexplode_outer("fields"))
+    fields = F.col("fields")
+    task_type = json_fields.as_text(json_fields.field(fields, "task_type_name")).alias("task_type_name")
+    typed = messages.select(F.struct(task_type).alias("type"), fields)
+    keys = typed.select("*", F.posexplode_outer(F.array_distinct("fields.keys")).alias("pos", "field_name"))
     counts = keys.groupBy(
-        F.struct("task_type_name").alias("type"),
-        F.col("key").alias("field_name"),
-        json_fields.json_kind(F.col("value")).alias("json_kind"),
+        "type", "field_name", json_fields.json_kind(json_fields.field(fields, F.col("field_name"))).alias("json_kind")
     ).agg(F.count("*").alias("message_count"), F.expr("count_if(pos IS NULL OR pos = 0) AS first_keys"))
     # Every message has one first key, or none at all, so the totals need no second pass over the payloads.
     counts = materialize(counts)

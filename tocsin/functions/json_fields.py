@@ -15,8 +15,8 @@ _MARK = "'"
 _END = '["end"]'
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
-_STRING_BODY = r'(?:[^"\\]++|\\.)*+'
-_UP_TO_STRING_VALUE = rf'(?s)\G((?:[^"]++|"{_STRING_BODY}"\s*+:)*+")'
+_STRING_BODY = r'[^"\\]*+(?:\\.[^"\\]*+)*+'
+_UP_TO_STRING_VALUE = rf'(?s)\G([^"]*+(?:"{_STRING_BODY}"\s*+:[^"]*+)*+")'
 _INTEGER = r"-?[0-9]+"
 _NUMBER = r"-?(?:0|[1-9][0-9]*)(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?"
 
@@ -48,16 +48,23 @@ def is_object(value: Column) -> Column:
 
 
 def parse_object(value: Column) -> Column:
-    """The top-level keys of a marked object with their marked values; repeated keys are still there."""
+    """Parse a marked object. Give the result a name, then read it with ``fields_of``."""
     return F.from_json(value, "map<string,string>")
 
 
-def last_value_per_key(fields: Column) -> Column:
-    """Resolve the repeated keys of a parsed object in favour of their last value."""
-    keys, values = F.reverse(F.map_keys(fields)), F.reverse(F.map_values(fields))
-    unique = F.array_distinct(keys)
-    latest = F.transform(unique, lambda key: F.get(values, (F.array_position(keys, key) - 1).cast("int")))
-    return F.when(F.size(unique) == F.size(fields), fields).otherwise(F.map_from_arrays(unique, latest))
+def fields_of(parsed: Column) -> Column:
+    """The top-level ``keys`` and marked ``values`` of a parsed object, last first and with repeated keys."""
+    return F.struct(F.reverse(F.map_keys(parsed)).alias("keys"), F.reverse(F.map_values(parsed)).alias("values"))
+
+
+def has_field(fields: Column, key: Column | str) -> Column:
+    """Whether the key is present, even with a null value."""
+    return F.array_contains(fields["keys"], key)
+
+
+def field(fields: Column, key: Column | str) -> Column:
+    """The marked value of a key, the last one if it is repeated, or null if it is missing."""
+    return F.get(fields["values"], F.array_position(fields["keys"], key).cast("int") - 1)
 
 
 def json_kind(value: Column) -> Column:
@@ -79,16 +86,20 @@ def as_text(value: Column) -> Column:
     return F.when(is_string, F.substr(value, F.lit(2))).when(is_integer, value)
 
 
+def _as_number(value: Column, quoted_form: str, data_type: str) -> Column:
+    """The parser has checked the form of a bare number, so only a quoted one needs a pattern."""
+    quoted = F.regexp_extract(value, rf"\A{_MARK}({quoted_form})\z", 1)
+    return F.when(value.startswith(_MARK), quoted).otherwise(value).try_cast(data_type)
+
+
 def as_long(value: Column) -> Column:
     """A 64-bit integer, bare or quoted; null for anything else."""
-    return F.regexp_extract(value, rf"\A{_MARK}?({_INTEGER})\z", 1).try_cast("bigint")
+    return _as_number(value, _INTEGER, "bigint")
 
 
 def as_double(value: Column) -> Column:
     """A JSON number, bare or quoted; null for anything else."""
-    # The parser hands over a bare number that is too great for a double as the word Infinity.
-    is_number = value.rlike(rf"\A(?:{_MARK}?{_NUMBER}|-?Infinity)\z")
-    return F.when(is_number, F.ltrim(value, F.lit(_MARK)).cast("double"))
+    return _as_number(value, _NUMBER, "double")
 
 
 def unmarked(value: Column) -> Column:

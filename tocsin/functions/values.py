@@ -1,7 +1,9 @@
-"""Numbers, ids and times, read the same way whatever the session's time zone and ANSI mode."""
+"""Numbers, ids, times and short arrays, read the same way whatever the session's time zone and ANSI mode."""
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -47,6 +49,34 @@ def utc_date(instant: Column | str) -> Column:
     return F.date_from_unix_date(floor_div(F.unix_millis(instant), DAY_MS).cast("int"))
 
 
+def _key_hash_sql(keys: Iterable[str]) -> str:
+    return "xxhash64(0" + "".join(f", `{key}`" for key in keys) + ")"
+
+
+def key_hash(keys: Iterable[str]) -> Column:
+    """A 64-bit stand-in for a key of any number of columns, none included."""
+    return F.expr(_key_hash_sql(keys))
+
+
+def has_key_hash(keys: Iterable[str], hashes: Iterable[int]) -> Column:
+    """Whether a row's ``key_hash`` is one of ``hashes``. Built as text, which is quick also for long lists."""
+    listed = ", ".join(f"{value}L" for value in hashes)
+    return F.expr(f"{_key_hash_sql(keys)} IN ({listed})" if listed else "false")
+
+
+def computed_once(value: Column) -> Column:
+    """``value`` as the output of a generator. Spark would copy a plain alias into every filter that uses it."""
+    return F.explode(F.array(value))
+
+
+def kept_items(choices: Iterable[tuple[Column, Column]]) -> Column:
+    """An array of the values whose condition holds, from (condition, value) pairs.
+
+    Unlike ``filter`` and ``array_compact``, which Spark interprets, this is compiled.
+    """
+    return F.concat(*[F.when(condition, F.array(value)).otherwise(F.array()) for condition, value in choices])
+
+
 def first_items(items: Column | str, count: Column | int) -> Column:
     """The first ``count`` elements of an array, or all of a shorter one."""
     return F.slice(items, 1, F.least(F.lit(count), F.lit(2**31 - 1)).cast("int"))

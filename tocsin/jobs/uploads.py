@@ -11,11 +11,12 @@ from tocsin.jobs.definition import stream_job
 from tocsin.operators.matching import all_matches
 from tocsin.operators.rule_files import threshold_rules
 from tocsin.operators.rules import newest_rule, replacing_rules
-from tocsin.operators.uploads import distinct_records, for_storage, parse_payloads, rejected_uploads, unnest_messages
+from tocsin.operators.uploads import for_storage, parse_payloads, rejected_uploads, unnest_messages
 from tocsin.session import cached
 from tocsin.sinks.delivery import Sink
 from tocsin.sources.tables import Loader
 from tocsin.streaming.job import Stage, StreamJob
+from tocsin.streaming.offsets import OffsetLedger
 
 _ALARM_COLUMNS = (
     "shard",
@@ -33,14 +34,14 @@ _ALARM_COLUMNS = (
 def _match_uploads(
     job: StreamJob, uploads: DataFrame, rule_files: Loader, choose: Callable[[DataFrame], DataFrame]
 ) -> Sink:
-    alarms = job.output("alarms")
+    alarms, ledger = job.output("alarms"), OffsetLedger(job)
 
-    def match(records: DataFrame, batch_id: int) -> None:
+    def match(batch: DataFrame, batch_id: int) -> None:
+        messages = unnest_messages(parse_payloads(ledger.admit(batch, batch_id)))
         with cached(threshold_rules(rule_files())) as rules:
-            matches = all_matches(unnest_messages(parse_payloads(records)), choose(rules))
-            alarms.append(matches.selectExpr(*_ALARM_COLUMNS), batch_id)
+            alarms.append(all_matches(messages, choose(rules)).selectExpr(*_ALARM_COLUMNS), batch_id)
 
-    job.add(Stage("match", distinct_records(uploads), match))
+    job.add(Stage("match", uploads, match))
     return alarms
 
 
@@ -66,12 +67,13 @@ def all_rules_alarms(job: StreamJob, uploads: DataFrame, rule_files: Loader) ->
 def land_uploads(job: StreamJob, uploads: DataFrame) -> Sink:
     """Store the uploaded messages, typed and divided by day, and everything else in a quarantine."""
     messages, quarantine = job.output("messages", ["received_day"]), job.table("quarantine")
+    ledger = OffsetLedger(job)
 
-    def land(records: DataFrame, batch_id: int) -> None:
-        with cached(parse_payloads(records)) as parsed:
+    def land(batch: DataFrame, batch_id: int) -> None:
+        with cached(parse_payloads(ledger.admit(batch, batch_id))) as parsed:
             typed = for_storage(unnest_messages(parsed))
             messages.append(typed.withColumn("received_day", utc_date("received_at")), batch_id)
             quarantine.append(rejected_uploads(parsed), batch_id)
 
-    job.add(Stage("land", distinct_records(uploads), land))
+    job.add(Stage("land", uploads, land))
     return messages

@@ -8,7 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tocsin.functions.values import numeric_id
+from tocsin.functions.values import kept_items, numeric_id
 from tocsin.operators.lookups import join_lookup
 from tocsin.operators.matching import match_templates, metric_value
 from tocsin.operators.rules import is_active, template_metric
@@ -74,8 +74,7 @@ def with_branch(alarms: DataFrame) -> DataFrame:
 
 def with_faults(rows: DataFrame, checks: Mapping[str, Column]) -> DataFrame:
     """Add ``faults``: the names of the checks whose condition holds, in the order given."""
-    names = F.array(*[F.when(condition, name) for name, condition in checks.items()])
-    return rows.withColumn("faults", F.array_compact(names))
+    return rows.withColumn("faults", kept_items((condition, F.lit(name)) for name, condition in checks.items()))
 
 
 def check_messages(messages: DataFrame, templates: DataFrame) -> DataFrame:

@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
+from tocsin.functions.values import has_key_hash, key_hash
 from tocsin.session import BROADCAST_LIMIT_SETTING, setting, shuffle_partitions
 
 _COLLECT_LIMIT_BYTES = 16 * 2**20
@@ -14,18 +15,23 @@ _HOT_SHARE = 0.001
 _MAX_SALTS = 512
 
 
-def _json_bytes(rows: DataFrame) -> int:
-    return rows.selectExpr("sum(octet_length(to_json(struct(*))))").collect()[0][0] or 0
+def row_bytes() -> Column:
+    """The size of a row written as JSON, which stands in for its size in memory."""
+    return F.expr("octet_length(to_json(struct(*)))")
+
+
+def _total_bytes(rows: DataFrame) -> int:
+    return rows.select(F.sum(row_bytes())).collect()[0][0] or 0
 
 
 def fits_broadcast(rows: DataFrame) -> bool:
-    """Measure whether ``rows``, written as JSON, stay within ``spark.tocsin.broadcastLimitBytes``."""
-    return _json_bytes(rows) <= setting(rows.sparkSession, BROADCAST_LIMIT_SETTING)
+    """Measure whether ``rows`` stay within ``spark.tocsin.broadcastLimitBytes``."""
+    return _total_bytes(rows) <= setting(rows.sparkSession, BROADCAST_LIMIT_SETTING)
 
 
 def collect_small(rows: DataFrame, what: str) -> list[Row]:
     """Fetch rows that must become part of a plan, such as rule expressions, once their size is checked."""
-    if _json_bytes(rows) > _COLLECT_LIMIT_BYTES:
+    if _total_bytes(rows) > _COLLECT_LIMIT_BYTES:
         raise ValueError(f"the {what} exceed {_COLLECT_LIMIT_BYTES} bytes, which is too much for one plan")
     return rows.collect()
 
@@ -58,9 +64,8 @@ def join_lookup(
 
 
 def _salted(rows: DataFrame, lookup: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
-    key_hash = F.xxhash64(*keys)
-    frequent = rows.select(key_hash.alias("key")).freqItems(["key"], _HOT_SHARE).collect()[0][0]
-    salts = F.when(key_hash.isin(frequent), min(shuffle_partitions(rows.sparkSession), _MAX_SALTS)).otherwise(1)
+    frequent = rows.select(key_hash(keys).alias("key")).freqItems(["key"], _HOT_SHARE).collect()[0][0]
+    salts = F.when(has_key_hash(keys, frequent), min(shuffle_partitions(rows.sparkSession), _MAX_SALTS)).otherwise(1)
     return (
         rows.withColumn("_salt", F.spark_partition_id() % salts),
         lookup.withColumn("_lookup_salt", F.explode(F.sequence(F.lit(0), salts - 1))),

@@ -14,18 +14,22 @@ from pyspark.sql import functions as F
 
 from tocsin.functions import json_fields
 from tocsin.functions.notices import printed, template_detail
-from tocsin.functions.values import exceeds
-from tocsin.operators.lookups import fits_broadcast, join_lookup
+from tocsin.functions.values import computed_once, exceeds, kept_items
+from tocsin.operators.lookups import join_lookup, row_bytes
 from tocsin.operators.rules import TEMPLATE_BOUND, in_force, is_active, template_metric, type_scoped_rules
+from tocsin.session import BROADCAST_LIMIT_SETTING, setting
 from tocsin.sources.schemas import METRICS
 
 SCOPE_FIELDS = ("alarm_id", "task_type_name")
 
+# Up to this many rules per scope are tested by compiled code, and more by a slower loop that Spark interprets.
+_MAX_COMPILED_DEPTH = 8
+
 
 def metric_value(messages: DataFrame, metric: Column) -> Column:
     """A message's value for the metric of that name, or null."""
     if "fields" in messages.columns:
-        return json_fields.as_double(F.try_element_at("fields", metric))
+        return json_fields.as_double(json_fields.field(F.col("fields"), metric))
     return F.coalesce(*[F.when(metric == name, F.col(name)) for name in METRICS])
 
 
@@ -35,7 +39,7 @@ def has_detail(messages: DataFrame) -> Column:
 
 
 def with_hits(messages: DataFrame, rules: DataFrame) -> DataFrame:
-    """Add ``hits``: a (rule_id, score, detail) for each rule that hits, by priority and then least id.
+    """Add ``hits``: the rules that hit the message, by falling priority and then by id.
 
     Every rule sees the message as it arrived. Rules with ``valid_from`` and ``valid_to`` only see the messages
     received in that period.
@@ -45,24 +49,31 @@ def with_hits(messages: DataFrame, rules: DataFrame) -> DataFrame:
     period = [name for name in ("valid_from", "valid_to") if name in rules.columns]
     precedence = F.expr("-bigint(priority)").alias("precedence")
     entry = F.struct(precedence, "rule_id", "metric", "bound", "keep_existing", "detail_parts", *period)
-    small = fits_broadcast(rules)
-    scoped = messages
-    for field in SCOPE_FIELDS:
-        in_scope = rules.where(F.col("scope_field") == field).groupBy(F.col("scope_value").alias(field))
-        scoped = join_lookup(scoped, in_scope.agg(F.collect_list(entry).alias(f"_by_{field}")), [field], small=small)
 
     def is_hit(rule: Column) -> Column:
         hit = ~(rule.keep_existing & has_detail(messages)) & exceeds(metric_value(messages, rule.metric), rule.bound)
         return in_force(rule.valid_from, rule.valid_to) & hit if period else hit
 
-    def describe(rule: Column) -> Column:
-        detail = F.call_function("array_join", rule.detail_parts, printed("id"))
-        score = metric_value(messages, rule.metric)
-        return F.struct(rule.rule_id.alias("rule_id"), score.alias("score"), detail.alias("detail"))
+    depths, small = _measure_scopes(rules)
+    scoped, hits = messages, []
+    for field, depth in depths.items():
+        in_scope = rules.where(F.col("scope_field") == field).groupBy(F.col("scope_value").alias(field))
+        scoped = join_lookup(scoped, in_scope.agg(F.collect_list(entry).alias(f"_by_{field}")), [field], small=small)
+        if depth <= _MAX_COMPILED_DEPTH:
+            candidates = [F.get(f"_by_{field}", index) for index in range(depth)]
+            hits.append(kept_items((is_hit(rule), rule) for rule in candidates))
+        else:
+            hits.append(F.coalesce(F.filter(f"_by_{field}", is_hit), F.array()))
+    return scoped.select(*messages.columns, computed_once(F.sort_array(F.concat(*hits))).alias("hits"))
+
 
-    lists = [f"_by_{field}" for field in SCOPE_FIELDS]
-    candidates = F.concat(*[F.coalesce(name, F.array()) for name in lists])
-    return scoped.withColumn("hits", F.transform(F.sort_array(F.filter(candidates, is_hit)), describe)).drop(*lists)
+def _measure_scopes(rules: DataFrame) -> tuple[dict[str, int], bool]:
+    """Return the most rules that share a scope, per scope field in use, and whether all fit a broadcast."""
+    sized = rules.where(F.col("scope_field").isin(*SCOPE_FIELDS)).withColumn("bytes", row_bytes())
+    scopes = sized.groupBy("scope_field", "scope_value").agg(F.count("*").alias("rules"), F.sum("bytes").alias("bytes"))
+    fields = sorted(scopes.groupBy("scope_field").agg(F.max("rules"), F.sum("bytes")).collect())
+    small = sum(size for _, _, size in fields) <= setting(rules.sparkSession, BROADCAST_LIMIT_SETTING)
+    return {field: depth for field, depth, _ in fields} or {SCOPE_FIELDS[0]: 1}, small
 
 
 def annotate(messages: DataFrame, rules: DataFrame) -> DataFrame:
@@ -82,11 +93,12 @@ def all_matches(messages: DataFrame, rules: DataFrame) -> DataFrame:
 
 
 def _apply_hit(messages: DataFrame) -> DataFrame:
+    detail = F.call_function("array_join", F.col("hit.detail_parts"), printed("id"))
     return messages.withColumns(
         {
             "rule_id": F.col("hit.rule_id"),
-            "score": F.col("hit.score"),
-            "alarm_info_detail": F.coalesce("hit.detail", "alarm_info_detail"),
+            "score": metric_value(messages, F.col("hit.metric")),
+            "alarm_info_detail": F.coalesce(detail, "alarm_info_detail"),
             "is_alarm": F.col("hit").isNotNull() | has_detail(messages),
         }
     ).drop("hit")

@@ -78,10 +78,10 @@ def newest_rule(rules: DataFrame, age: str = "rule_version") -> DataFrame:
     return rules.orderBy(F.desc(age), F.desc("rule_id")).limit(1)
 
 
-def with_validity(versions: DataFrame, keys: list[str], since: str) -> DataFrame:
-    """Add ``valid_from`` and ``valid_to``: a key's row holds from ``since`` until the key's next row, if any."""
-    dated = versions.withColumns({"valid_from": F.col(since), "_age": -F.unix_micros(since)})
-    newest_first = Sequences.of(dated, keys, ["_age"])
+def _with_validity(versions: DataFrame, source: DataFrame, keys: list[str], since: str) -> DataFrame:
+    """Date versions picked from ``source``: each holds from ``since`` until its key's next version, if any."""
+    dates = {"valid_from": F.col(since), "_age": -F.unix_micros(since)}
+    newest_first = Sequences.of(versions.withColumns(dates), keys, ["_age"], like=source.withColumns(dates))
     return newest_first.look_back(1, lambda window: {"valid_to": F.lag(since).over(window)}).rows.drop("_age")
 
 
@@ -94,7 +94,7 @@ def in_force(valid_from: Column, valid_to: Column) -> Column:
 def replacing_rules(rules: DataFrame, since: str) -> DataFrame:
     """Date rules of which each replaces all earlier ones. Of simultaneous rules the greatest id wins."""
     winners = rules.groupBy(since).agg(F.max_by(F.struct("*"), "rule_id").alias("rule")).select("rule.*")
-    return with_validity(winners, [], since)
+    return _with_validity(winners, rules, [], since)
 
 
 def template_versions(scans: DataFrame, arrivals: DataFrame) -> DataFrame:
@@ -104,7 +104,7 @@ def template_versions(scans: DataFrame, arrivals: DataFrame) -> DataFrame:
     """
     first, last = arrivals.selectExpr("unix_micros(min(received_at))", "unix_micros(max(received_at))").collect()[0]
     known = scans.where(F.col("scanned_at") <= F.timestamp_micros(F.lit(last or 0)))
-    versions = with_validity(known.distinct(), ["id"], "scanned_at")
+    versions = _with_validity(known.distinct(), known, ["id"], "scanned_at")
     return versions.where(F.isnull("valid_to") | (F.unix_micros("valid_to") > (first or 0)))
 
 
@@ -113,7 +113,7 @@ def rule_periods(scans: DataFrame) -> DataFrame:
     state = F.struct(is_active().alias("active"), F.when(is_active(), F.col("task_type_name")).alias("type"))
     history = Sequences.of(scans.distinct(), ["id"], ["scanned_at"], like=scans)
     changes = history.look_back(1, lambda window: {"changed": ~state.eqNullSafe(F.lag(state).over(window))})
-    periods = with_validity(changes.rows.where("changed"), ["id"], "scanned_at").where(is_active())
+    periods = _with_validity(changes.rows.where("changed"), scans, ["id"], "scanned_at").where(is_active())
     return periods.select(
         F.col("id").alias("rule_id"), "valid_from", "valid_to", "task_type_name", template_metric().alias("metric")
     )

@@ -15,6 +15,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from tocsin.functions.values import computed_once, has_key_hash, key_hash
 from tocsin.session import rows_per_task
 
 SLICE = "_slice"
@@ -24,21 +25,17 @@ _MAX_SLICES = 2**17
 _SAMPLES_PER_SLICE = 32
 
 
-def _key_hash(keys: Sequence[str]) -> Column:
-    return F.xxhash64(F.lit(0), *keys)
-
-
 def _position(keys: Sequence[str], order: Sequence[str]) -> Column:
     places = [F.col(name).alias(f"p{index}") for index, name in enumerate(order)]
-    return F.struct(_key_hash(keys).alias("key"), *places)
+    return F.struct(key_hash(keys).alias("key"), *places)
 
 
 @dataclass(frozen=True)
 class _Cuts:
-    """The sorted positions at which slices begin, as a constant array."""
+    """The sorted positions at which slices begin, each as JSON text, and the hashes of the keys that they cut."""
 
-    positions: Column
-    count: int
+    positions: list[str]
+    position_type: str
     key_hashes: list[int]
 
     @classmethod
@@ -51,21 +48,19 @@ class _Cuts:
         sample = rows.sample(every / slice_rows, seed=0).select(_position(keys, order).alias("position"))
         rank = F.row_number().over(Window.partitionBy("position.key").orderBy("position"))
         cuts = sample.withColumn("rank", rank).where(f"rank % {every} = 0")
-        text, count, key_hashes = cuts.selectExpr(
-            "to_json(sort_array(collect_list(position)))", "count(*)", "collect_set(position.key)"
+        positions, key_hashes = cuts.selectExpr(
+            "transform(sort_array(collect_list(position)), cut -> to_json(cut))", "collect_set(position.key)"
         ).collect()[0]
-        if not count:
-            return None
-        return cls(F.from_json(F.lit(text), f"array<{sample.dtypes[0][1]}>"), count, key_hashes)
-
-    def slice_of(self, position: Column) -> Column:
-        """Count the cuts at or before ``position`` by binary search."""
+        return cls(positions, sample.dtypes[0][1], key_hashes) if positions else None
 
-        def advance(passed: Column, step: Column) -> Column:
-            return F.when(F.get(self.positions, passed + step - 1) <= position, passed + step).otherwise(passed)
-
-        steps = [2**power for power in reversed(range(self.count.bit_length()))]
-        return F.aggregate(F.lit(steps), F.lit(0), advance)
+    def with_slice(self, rows: DataFrame, position: Column) -> DataFrame:
+        """Add the number of cuts at or before each row: a binary search with one constant array per level."""
+        rows = rows.withColumns({"_position": position, SLICE: F.lit(0)})
+        for power in reversed(range(len(self.positions).bit_length())):
+            level = ",".join(self.positions[2**power - 1 :: 2 ** (power + 1)])
+            cut = F.get(F.from_json(F.lit(f"[{level}]"), f"array<{self.position_type}>"), F.col(SLICE))
+            rows = rows.withColumn(SLICE, 2 * F.col(SLICE) + F.when(cut <= F.col("_position"), 1).otherwise(0))
+        return rows.drop("_position").withColumn(SLICE, computed_once(F.col(SLICE)))
 
 
 @dataclass(frozen=True)
@@ -93,8 +88,7 @@ class Sequences:
     def with_rows(self, rows: DataFrame) -> Sequences:
         """Order other rows with the same key and order columns, reusing the cuts."""
         if self.is_cut:
-            number = self._cuts.slice_of(_position(self.keys, self.order))
-            rows = rows.withColumn(SLICE, F.when(self._has_cut_key, number).otherwise(0))
+            rows = self._cuts.with_slice(rows, _position(self.keys, self.order))
         return replace(self, sliced=rows)
 
     @property
@@ -113,7 +107,7 @@ class Sequences:
     @property
     def cut_rows(self) -> DataFrame:
         """The rows of the keys that were cut."""
-        return self.sliced.where(self._has_cut_key)
+        return self.sliced.where(has_key_hash(self.keys, self._cuts.key_hashes))
 
     def transform(self, change: Callable[[DataFrame], DataFrame]) -> Sequences:
         """Filter rows or add columns while keeping the slices."""
@@ -164,10 +158,6 @@ class Sequences:
         labelled = self.look_back(1, opener).running_max(name, F.col("_opener"))
         return labelled.transform(lambda rows: rows.drop("_opener"))
 
-    @property
-    def _has_cut_key(self) -> Column:
-        return _key_hash(self.keys).isin(self._cuts.key_hashes)
-
     @property
     def _window(self) -> WindowSpec:
         return Window.partitionBy(*self.slice_keys).orderBy(*self.order)

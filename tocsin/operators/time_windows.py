@@ -12,10 +12,12 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
-from tocsin.functions.values import capped_sum, first_items, last_items
+from tocsin.functions.values import capped_sum, first_items, floor_div, last_items
 from tocsin.operators.sequences import first_rows, last_rows
+from tocsin.session import shuffle_partitions
 
 _SMALL_THRESHOLD = 16
+_WINDOWS_PER_STRETCH = 32
 
 
 def _number(value: int | str) -> Column:
@@ -73,9 +75,18 @@ class TimeWindows:
         return rows.withColumn("start_ms", F.explode(self.starts(time)))
 
     def group(self, rows: DataFrame, keys: Sequence[str]) -> GroupedData:
-        """Group rows, or pane summaries, by key and window, ready for any aggregates."""
+        """Group rows by key and window, ready for any aggregates."""
         return self.assign(rows).groupBy(*keys, *self.setting_columns, "start_ms")
 
+    def group_panes(self, panes: DataFrame, keys: Sequence[str]) -> GroupedData:
+        """Like ``group`` for pane summaries, which are few until each is copied into all its windows.
+
+        Neighbouring panes are first brought together, so that their copies merge before the shuffle. The number of
+        tasks is fixed because adaptive execution would size it by the panes rather than by the copies.
+        """
+        stretch = floor_div(floor_div(F.col("test_time"), _number(self.size_ms)), _WINDOWS_PER_STRETCH)
+        return self.group(panes.repartition(shuffle_partitions(panes.sparkSession), *keys, stretch), keys)
+
     def with_pane(self, rows: DataFrame) -> DataFrame:
         """Add ``pane_ms``, the last time up to the row's at which a window started or ended."""
         time = F.col("test_time")
@@ -146,7 +157,7 @@ def fire_windows(panes: DataFrame, windows: TimeWindows, keys: Sequence[str]) ->
     ``newest``, and ``oldest`` if the panes have it, list exactly that many alarms.
     """
     ends = {name: trim for name, trim in (("newest", last_items), ("oldest", first_items)) if name in panes.columns}
-    merged = windows.group(panes, keys).agg(
+    merged = windows.group_panes(panes, keys).agg(
         F.sum("alarm_count").alias("alarm_count"),
         F.min_by("threshold", "first_seq").alias("threshold"),
         *[merged_evidence(name).alias(name) for name in ends],

@@ -6,24 +6,21 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tocsin.analysis.uploads import key_profile, offset_audit
 from tocsin.operators.alarms import check_messages
-from tocsin.operators.uploads import distinct_records, message_fields, parse_payloads, rejected_uploads, unnest_messages
+from tocsin.operators.uploads import message_fields, rejected_uploads, unnest_messages
+from tocsin.plans.inputs import parsed_uploads
 from tocsin.plans.outputs import Outputs
 from tocsin.sources.schemas import require_schema
 from tocsin.sources.tables import read_table, table_path
 
 
-def _parsed_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
-    return parse_payloads(distinct_records(read_table(spark, data_dir, "upload_batches")))
-
-
 def unnest_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn archived JSON uploads into typed rows, one per object in a payload that is a strict JSON array."""
-    return unnest_messages(_parsed_uploads(spark, data_dir)).drop("fields")
+    return unnest_messages(parsed_uploads(spark, data_dir)).drop("fields")
 
 
 def rejected_payloads(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Quarantine the payloads and elements that unnesting would lose, each with its reason and whole payload."""
-    rejects = rejected_uploads(_parsed_uploads(spark, data_dir))
+    rejects = rejected_uploads(parsed_uploads(spark, data_dir))
     stored = Outputs(spark, "rejected_payloads", output_dir).store("quarantine", rejects)
     return stored.selectExpr("* EXCEPT (payload)", "length(payload) AS payload_chars")
 
@@ -35,7 +32,7 @@ def upload_offset_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def message_key_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show rule authors which keys the messages of each task type carry, and in which JSON form."""
-    return key_profile(message_fields(_parsed_uploads(spark, data_dir)))
+    return key_profile(message_fields(parsed_uploads(spark, data_dir)))
 
 
 def validate_messages(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

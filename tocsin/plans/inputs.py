@@ -6,9 +6,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tocsin.functions.values import is_finite
 from tocsin.operators.matching import measurements
+from tocsin.operators.uploads import distinct_records, parse_payloads
 from tocsin.sources.tables import read_table
 
 
+def parsed_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each upload record once, with the elements of its payload."""
+    return parse_payloads(distinct_records(read_table(spark, data_dir, "upload_batches")))
+
+
 def timed_alarms(spark: SparkSession, data_dir: str, key: str = "alarm_id") -> DataFrame:
     """The handed-in alarms that have an event time and a ``key``."""
     return read_table(spark, data_dir, "alarm_feed").where(f"{key} IS NOT NULL AND test_time IS NOT NULL")

@@ -9,7 +9,8 @@ from tocsin.operators.free_form import apply_files, compile_files
 from tocsin.operators.matching import all_matches, annotate, first_match, match_by_type
 from tocsin.operators.rule_files import parse_files
 from tocsin.operators.rules import newest_rule
-from tocsin.operators.uploads import distinct_records, parse_payloads, unnest_messages
+from tocsin.operators.uploads import unnest_messages
+from tocsin.plans.inputs import parsed_uploads
 from tocsin.plans.outputs import Outputs
 from tocsin.session import small_table
 from tocsin.sources.tables import read_table
@@ -55,9 +56,10 @@ def match_free_form_rule_files(spark: SparkSession, data_dir: str, output_dir: s
 
     One row per message, file and key that the file puts. Files that cannot be used are stored with the reason.
     """
-    compiled = compile_files(parse_files(read_table(spark, data_dir, "rule_files")).where("status = 'unsupported'"))
+    identity = ("shard", "log_offset", "item", "id", "task_type_name", "alarm_id", "test_time")
+    messages = unnest_messages(parsed_uploads(spark, data_dir)).select(*identity, "fields")
+    hand_written = parse_files(read_table(spark, data_dir, "rule_files")).where("status = 'unsupported'")
+    compiled = compile_files(hand_written, messages)
     report = small_table(spark, compiled.unusable, "file_name string, reason string")
     Outputs(spark, "match_free_form_rule_files", output_dir).store("unusable_files", report)
-    messages = unnest_messages(parse_payloads(distinct_records(read_table(spark, data_dir, "upload_batches"))))
-    identity = ("shard", "log_offset", "item", "id", "task_type_name", "alarm_id", "test_time")
-    return apply_files(messages.select(*identity, "fields"), compiled).drop("fields")
+    return apply_files(messages, compiled).drop("fields")

@@ -45,7 +45,7 @@ def shuffle_partitions(spark: SparkSession) -> int:
 
 def rows_per_task(spark: SparkSession, total_rows: int) -> int:
     """Return one task's fair share of ``total_rows``, kept within the configured limits."""
-    share = math.ceil(total_rows / (2 * shuffle_partitions(spark)))
+    share = math.ceil(total_rows / (4 * shuffle_partitions(spark)))
     return min(max(share, setting(spark, MIN_TASK_ROWS_SETTING)), setting(spark, MAX_TASK_ROWS_SETTING))
 
 

@@ -15,7 +15,7 @@ from tocsin.sources.streams import broker_options
 class Sink(Protocol):
     """Takes results batch by batch."""
 
-    def append(self, rows: DataFrame, batch_id: int = 0) -> None: ...
+    def append(self, rows: DataFrame, batch_id: int | None = None) -> None: ...
 
 
 def as_records(rows: DataFrame) -> DataFrame:
@@ -29,7 +29,7 @@ class ConsoleSink:
 
     label: str | None = None
 
-    def append(self, rows: DataFrame, batch_id: int = 0) -> None:
+    def append(self, rows: DataFrame, batch_id: int | None = None) -> None:
         prefix = f"{self.label}> " if self.label else ""
         for record in as_records(rows).toLocalIterator():
             print(prefix + record.value, flush=True)
@@ -41,7 +41,7 @@ class TopicSink:
 
     topic: str
 
-    def append(self, rows: DataFrame, batch_id: int = 0) -> None:
+    def append(self, rows: DataFrame, batch_id: int | None = None) -> None:
         options = broker_options(rows.sparkSession)
         as_records(rows).write.format("kafka").options(topic=self.topic, **options).save()
 

@@ -29,13 +29,19 @@ class AppendTable:
         self.folder = Folder(spark, path)
         self._partition_by = partition_by
 
-    def append(self, rows: DataFrame, batch_id: int = 0) -> None:
+    def append(self, rows: DataFrame, batch_id: int | None = None) -> None:
+        """Write the next batch, or the given one unless it exists."""
+        if batch_id is None:
+            batch_id = max(self.folder.numbers("batch_id"), default=-1) + 1
         name = f"batch_id={batch_id}"
         if self.folder.child(name).exists():
             _consume(rows)
         else:
             self.folder.publish(name, rows.write.format("parquet").partitionBy(*self._partition_by))
 
+    def read_batch(self, batch_id: int, schema: StructType) -> DataFrame:
+        return self.folder.spark.read.schema(schema).parquet(f"{self.folder.path}/batch_id={batch_id}")
+
     def read(self, schema: StructType | str | None = None) -> DataFrame:
         """Read all batches. Give a ``schema`` if the table may have no files yet."""
         reader = self.folder.spark.read
@@ -113,7 +119,7 @@ class UpsertTable:
         name = f"changes={batch_id}"
         if len(parts) >= self._compact_every:
             name, rows = f"snapshot={batch_id}", self._newest([*parts, rows])
-        self._published.append(self.folder.publish(name, rows.write.format("parquet")))
+        self._published.append(self.folder.publish(name, rows.sortWithinPartitions(*self.keys).write.format("parquet")))
         # Two compactions back, a folder can no longer be needed by a replay or a running reader.
         while len(self._published) > 3 * self._compact_every:
             self._published.popleft().retire()
@@ -144,6 +150,10 @@ class UpsertTable:
         columns = parts[0].columns
         rows = reduce(DataFrame.unionByName, (part.withColumn("_age", F.lit(-i)) for i, part in enumerate(parts)))
         if keys_of is not None:
+            # Files are sorted by key, so filtering on the keys' range lets the scan skip most of a large table.
+            ranges = keys_of.select(*[F.array(F.min(key), F.max(key)) for key in self.keys]).collect()[0]
+            for key, (low, high) in zip(self.keys, ranges, strict=True):
+                rows = rows.where(F.col(key).between(low, high))
             rows = rows.join(keys_of.select(*self.keys).distinct(), self.keys, "left_semi")
         if len(parts) > 1:
             values = F.struct(*[name for name in columns if name not in self.keys])
