@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import io
 import math
 from collections.abc import Iterable, Mapping
+from contextlib import redirect_stdout
 from datetime import datetime, timedelta, timezone
 from pathlib import Path
 
@@ -12,6 +14,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
+from tocsin.plans.catalog import expand_fragments
 from tocsin.session import MAX_TASK_ROWS_SETTING, overridden
 from tocsin.sources.schemas import SCHEMAS
 
@@ -96,11 +99,24 @@ def _column_types(table: pa.Table) -> list[tuple[str, str]]:
     return list(zip(relation.columns, map(str, relation.types), strict=True))
 
 
-def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> None:
-    """Compare names, types and rows with what ``sql`` gives over the same data folder."""
+def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> int:
+    """Compare names, types and rows with what ``sql`` gives over the same data folder; return the row count."""
     with database(data_dir) as connection:
         expected = pa.table(connection.sql(sql))
     actual = result.toArrow()
     found, wanted = _column_types(actual), _column_types(expected)
     assert found == wanted, f"found columns {found}, expected {wanted}"
     assert_same_rows(tuples(actual), tuples(expected))
+    return actual.num_rows
+
+
+def sql_rows(sql: str, data_dir: str) -> list[tuple]:
+    """Run SQL, which may use the shared ``${fragments}``, over a data folder."""
+    with database(data_dir) as connection:
+        return connection.sql(expand_fragments(sql)).fetchall()
+
+
+def physical_plan(rows: DataFrame) -> str:
+    with redirect_stdout(io.StringIO()) as text:
+        rows.explain()
+    return text.getvalue()

@@ -46,4 +46,12 @@ def fit_centres(tasks: DataFrame, clusters: int) -> list[Centre]:
         return sorted(map(tuple, few))
     k_means = KMeans(k=clusters, weightCol="count", maxIter=200, tol=1e-6, seed=0)
     model = k_means.fit(points.withColumn("features", array_to_vector(F.array(*_FEATURES))))
-    return sorted(tuple(centre.tolist()) for centre in model.clusterCenters())
+    centres = [tuple(centre.tolist()) for centre in model.clusterCenters()]
+    while True:
+        used = points.select(nearest_centre(centres)["cluster_no"]).distinct().collect()
+        centres = sorted(centres[number] for (number,) in used)
+        if len(centres) == clusters:
+            return centres
+        # K-means can leave a centre without points. The point that is served worst takes its place.
+        worst = points.select(F.max_by(F.struct(*_FEATURES), nearest_centre(centres)["distance"]))
+        centres.append(tuple(worst.collect()[0][0]))

@@ -37,14 +37,18 @@ def shortest_decimal(number: Column) -> Column:
     """Print a double with the fewest digits that read back equal, like ``2.0``, ``1.5E7`` or ``NaN``.
 
     Before Java 19 a cast prints some very great or small numbers with needless digits, 2E23 as
-    1.9999999999999998E23. Those are tried again with 15, 16 and 17 digits.
+    1.9999999999999998E23. Those are rounded to 15, 16 and 17 digits, both to the nearest and, as a power of two
+    can require, away from zero.
     """
     text = number.cast("string")
+    mantissa, exponent = F.substring_index(text, "E", 1).cast("decimal(20, 18)"), F.substring_index(text, "E", -1)
     shorter = []
-    for fraction_digits in (14, 15, 16):
-        rounded = F.format_string(f"%.{fraction_digits}E", number)
-        trimmed = F.regexp_replace(rounded, r"(\.[0-9]+?)0*E\+?(-?)0*", "$1E$2")
-        shorter.append(F.when(rounded.cast("double") == number, trimmed))
+    for places in (14, 15, 16):
+        outwards = F.when(mantissa > 0, F.ceil(mantissa, places)).otherwise(F.floor(mantissa, places))
+        for rounded in (F.round(mantissa, places), outwards):
+            digits = F.regexp_replace(rounded.cast("string"), r"(?<=[0-9])0+$", "")
+            candidate = F.concat(digits, F.lit("E"), exponent)
+            shorter.append(F.when(candidate.cast("double") == number, candidate))
     return F.when(text.contains("E") & (F.length(text) > 17), F.coalesce(*shorter, text)).otherwise(text)
 
 

@@ -3,9 +3,13 @@
 from __future__ import annotations
 
 import re
-from dataclasses import dataclass
+from collections.abc import Iterator
+from contextlib import contextmanager
+from dataclasses import dataclass, replace
 
+from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
+from pyspark.logger import PySparkLogger
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -22,7 +26,7 @@ _LITERAL_OR_COMMENT = re.compile(
 # What Spark would accept although it reaches beyond the message, reads the clock or fails on purpose.
 _NOT_ABOUT_THE_ROW = re.compile(
     r"\(\s*from\b|\b(?:select|table|values|identifier|raise_error|assert_true|now|curdate|localtimestamp"
-    r"|current_\w+|session_user|user)\b|\bunix_timestamp\W*\(\s*\)",
+    r"|current_\w+|session_user|user|_metadata)\b|\bunix_timestamp\W*\(\s*\)",
     re.IGNORECASE,
 )
 
@@ -37,6 +41,17 @@ class CustomRule:
     fault: str | None
 
 
+@contextmanager
+def _errors_unlogged() -> Iterator[None]:
+    """Keep PySpark from logging a stack trace for each faulty rule, which is reported in any case."""
+    logger = PySparkLogger.getLogger("SQLQueryContextLogger")
+    was_disabled, logger.disabled = logger.disabled, True
+    try:
+        yield
+    finally:
+        logger.disabled = was_disabled
+
+
 def expression_fault(rows: DataFrame, sql: str | None, expected_type: str) -> str | None:
     """Say why ``sql`` is not a deterministic expression of the expected type over one row, or return None."""
     if not sql or not sql.strip():
@@ -45,7 +60,8 @@ def expression_fault(rows: DataFrame, sql: str | None, expected_type: str) -> st
         return f"may not use {found.group()}"
     try:
         # An aggregate refuses arguments that are random, aggregates, windows or generators.
-        actual_type = rows.agg(F.first(F.expr(sql)), F.first(_expression(sql))).dtypes[0][1]
+        with _errors_unlogged():
+            actual_type = rows.select(F.first(F.expr(sql)), F.first(_expression(sql))).dtypes[0][1]
     except PySparkException as error:
         return f"is invalid: {error.getCondition() or type(error).__name__}"
     return None if actual_type == expected_type else f"is {actual_type}, not {expected_type}"
@@ -56,19 +72,34 @@ def _expression(sql: str) -> Column:
     return F.expr(f"({sql}\n)")
 
 
+def _can_run(messages: DataFrame, rules: list[CustomRule]) -> bool:
+    """Try rules on a message. Some faults, such as a malformed pattern, only show once the code is compiled."""
+    expressions = [_expression(sql) for rule in rules for sql in (rule.condition_sql, rule.detail_sql)]
+    try:
+        messages.select(*expressions).take(1)
+    except (PySparkException, Py4JJavaError):
+        return False
+    return True
+
+
 def validate_rules(rules: DataFrame, messages: DataFrame) -> list[CustomRule]:
     """Check every rule against the columns of ``messages``, and return all of them in order of precedence."""
     rows = collect_small(rules, "custom rules")
     rows.sort(key=lambda rule: (rule.priority is None, -(rule.priority or 0), rule.rule_id))
-    validated = []
+    checked = []
     with overridden(messages.sparkSession, LENIENT):
         for rule in rows:
             if fault := expression_fault(messages, rule.condition_sql, "boolean"):
                 fault = f"condition {fault}"
             elif fault := expression_fault(messages, rule.detail_sql, "string"):
                 fault = f"detail {fault}"
-            validated.append(CustomRule(rule.rule_id, rule.condition_sql, rule.detail_sql, fault))
-    return validated
+            checked.append(CustomRule(rule.rule_id, rule.condition_sql, rule.detail_sql, fault))
+        if _can_run(messages, [rule for rule in checked if not rule.fault]):
+            return checked
+        return [
+            rule if rule.fault or _can_run(messages, [rule]) else replace(rule, fault="fails when it is run")
+            for rule in checked
+        ]
 
 
 def match_rules(messages: DataFrame, rules: list[CustomRule]) -> DataFrame:
@@ -79,8 +110,7 @@ def match_rules(messages: DataFrame, rules: list[CustomRule]) -> DataFrame:
     cleaned = messages.withColumns({name: F.nanvl(name, F.lit(None)) for name in METRICS})
     with overridden(messages.sparkSession, LENIENT):
         hit = F.when(F.lit(False), F.lit(None).cast("array<string>"))
-        for rule in rules:
-            if not rule.fault:
-                hit = hit.when(_expression(rule.condition_sql), F.array(F.lit(rule.rule_id), _expression(rule.detail_sql)))
+        for rule in (rule for rule in rules if not rule.fault):
+            hit = hit.when(_expression(rule.condition_sql), F.array(F.lit(rule.rule_id), _expression(rule.detail_sql)))
         hits = cleaned.withColumn("hit", hit).where("hit IS NOT NULL")
         return hits.withColumns({"rule_id": F.get("hit", 0), "alarm_info_detail": F.get("hit", 1)}).drop("hit")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tocsin.functions.values import SECOND_MS, last_items
 from tocsin.operators.count_windows import close_runs, opening_interval, sliding_frames
 from tocsin.operators.lookups import join_lookup
-from tocsin.operators.time_windows import TimeWindows, reachable_threshold, threshold_notifications
+from tocsin.operators.time_windows import SMALL_THRESHOLD, TimeWindows, reachable_threshold, threshold_notifications
 
 _OWN_WINDOWS = TimeWindows("size_ms", "slide_ms", "offset_ms")
 _IN_MILLISECONDS = [f"{name}_s * {SECOND_MS}L AS {name}_ms" for name in ("size", "slide", "offset")]
@@ -49,22 +49,31 @@ def digest_by_policy(alarms: DataFrame, policies: DataFrame, default: TimeWindow
     return digests.select("alarm_id", "start_ms", end, "defaulted", "alarm_count", "last_detail")
 
 
+def _policy_runs(alarms: DataFrame, longest: int) -> DataFrame:
+    threshold = F.col("threshold")
+    frames = sliding_frames(alarms, ["alarm_id"], longest, ["task_id", "test_time", "interval_min"]).rows
+    return close_runs(frames, last_items("frame", threshold), threshold, opening_interval()).selectExpr(
+        "alarm_id", "seq AS mark", "strategy", "bigint(threshold) AS alarm_count", "run.task_id AS task_ids"
+    )
+
+
 def escalate_by_policy(alarms: DataFrame, policies: DataFrame) -> DataFrame:
     """Notifications of both strategies for the templates with a valid policy.
 
     ``mark`` is the window's start under the time strategy, and the ``seq`` that ended the run under count.
     """
-    valid = policies.where(f"{_POLICY_FAULT} IS NULL").selectExpr("alarm_id", "strategy", "threshold", *_IN_MILLISECONDS)
-    governed = join_lookup(alarms.select("alarm_id", "seq", "task_id", "test_time", "interval_min"), valid, ["alarm_id"], "inner")
-    keys, threshold = ["alarm_id"], F.col("threshold")
+    valid = policies.where(f"{_POLICY_FAULT} IS NULL")
+    settings = valid.selectExpr("alarm_id", "strategy", "threshold", *_IN_MILLISECONDS)
+    governed = join_lookup(alarms.drop("strategy", "threshold"), settings, ["alarm_id"], "inner")
+    timed, counted = governed.where("strategy = 'time'"), governed.where("strategy = 'count'")
 
-    by_time = threshold_notifications(governed.where("strategy = 'time'"), _OWN_WINDOWS, keys, "task_id").selectExpr(
+    notifications = threshold_notifications(timed, _OWN_WINDOWS, ["alarm_id"], "task_id").selectExpr(
         "alarm_id", "start_ms AS mark", "'time' AS strategy", "alarm_count", "newest.task_id AS task_ids"
     )
-
-    counted = governed.where("strategy = 'count'")
-    frames = sliding_frames(counted, keys, reachable_threshold(counted, keys), ["task_id", "test_time", "interval_min"])
-    by_count = close_runs(frames.rows, last_items("frame", threshold), threshold, opening_interval()).selectExpr(
-        "alarm_id", "seq AS mark", "strategy", "bigint(threshold) AS alarm_count", "run.task_id AS task_ids"
-    )
-    return by_time.unionByName(by_count)
+    # Long runs are framed apart, so that one such policy does not widen the frames of all other templates.
+    longest = reachable_threshold(counted, ["alarm_id"])
+    for low, high in ((1, min(longest, SMALL_THRESHOLD)), (SMALL_THRESHOLD + 1, longest)):
+        if low <= high:
+            runs = _policy_runs(counted.where(F.col("threshold").between(low, high)), high)
+            notifications = notifications.unionByName(runs)
+    return notifications

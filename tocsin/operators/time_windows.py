@@ -16,7 +16,7 @@ from tocsin.functions.values import capped_sum, first_items, floor_div, last_ite
 from tocsin.operators.sequences import first_rows, last_rows
 from tocsin.session import shuffle_partitions
 
-_SMALL_THRESHOLD = 16
+SMALL_THRESHOLD = 16
 _WINDOWS_PER_STRETCH = 32
 
 
@@ -107,7 +107,7 @@ class TimeWindows:
 def reachable_threshold(alarms: DataFrame, keys: Sequence[str]) -> int:
     """The most alarms that a notification can have to list. A threshold that its key never reaches is ignored."""
     greatest = alarms.agg(F.max("threshold")).collect()[0][0] or 1
-    if greatest <= _SMALL_THRESHOLD:
+    if greatest <= SMALL_THRESHOLD:
         return greatest
     counts = alarms.groupBy(*keys, "threshold").count()
     totals = counts.withColumn("total", F.sum("count").over(Window.partitionBy(*keys)))

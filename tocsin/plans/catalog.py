@@ -26,10 +26,13 @@ def all_queries() -> dict[str, Callable[..., DataFrame]]:
     return dict(sorted(found.items()))
 
 
+def expand_fragments(sql: str) -> str:
+    """Replace each ``${name}`` with the subquery in ``shared/name.sql``."""
+    return re.sub(r"\$\{(\w+)\}", lambda found: f"(\n{_read_sql(_SHARED / f'{found[1]}.sql')})", sql)
+
+
 def _read_sql(path: Path) -> str:
-    """Read a statement, with each ``${name}`` replaced by the subquery in ``shared/name.sql``."""
-    text = path.read_text(encoding="utf-8")
-    return re.sub(r"\$\{(\w+)\}", lambda found: f"(\n{_read_sql(_SHARED / f'{found[1]}.sql')})", text)
+    return expand_fragments(path.read_text(encoding="utf-8"))
 
 
 def sql_statements() -> dict[str, str]:

@@ -51,7 +51,7 @@ def next_alarm_model(spark: SparkSession, data_dir: str, output_dir: str | None
     """Predict, for the last 24 hours and from what came before, whether a task's next measurement will be high."""
     newest = read_table(spark, data_dir, "probe_messages").selectExpr("unix_micros(max(received_at))").collect()[0][0]
     cutoff = F.timestamp_micros(F.lit((newest or 0) - DAY_MS * 1000))
-    examples = next_alarm.examples(finite_measurements(spark, data_dir).where("id IS NOT NULL"))
+    examples = materialize(next_alarm.examples(finite_measurements(spark, data_dir).where("id IS NOT NULL")))
     outputs = Outputs(spark, "next_alarm_model", output_dir)
     model = outputs.store("model", next_alarm.train(examples.where(F.col("next_received_at") < cutoff)))
     predictions = outputs.store("predictions", next_alarm.predict(examples.where(F.col("received_at") >= cutoff), model))

@@ -3,9 +3,13 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tocsin.escalation_settings import BURST_WINDOWS, FIVE_MINUTES, THRESHOLD
+from tocsin.functions.notices import escalation_notice, moving_score_notice
 from tocsin.functions.values import MINUTE_MS, SECOND_MS
+from tocsin.operators.alarms import raise_alarms
+from tocsin.operators.count_windows import finite_scores, sliding_frames, with_mean_score
 from tocsin.operators.incidents import group_incidents
 from tocsin.operators.lookups import join_lookup
 from tocsin.operators.notifications import merge_fired_windows, notifications_of, throttle, window_evidence
@@ -15,6 +19,23 @@ from tocsin.plans.outputs import Outputs
 from tocsin.sources.tables import read_table
 
 
+def burst_notices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Replay stored measurements from match to notice: three alarms of even tasks in a sliding half minute."""
+    messages = read_table(spark, data_dir, "probe_messages").where("alarm_id IS NOT NULL AND test_time > 0")
+    alarms = raise_alarms(messages, read_table(spark, data_dir, "alarm_templates")).where("strategy = 'time'")
+    fired = threshold_notifications(alarms, BURST_WINDOWS, ["alarm_id"], "task_id")
+    named = fired.selectExpr("alarm_id", "start_ms", "alarm_count", "newest.task_id AS task_ids")
+    return named.withColumn("notice", escalation_notice("task_ids", "alarm_id"))
+
+
+def moving_score_notices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Word, for every measurement that trips its template's rule, the mean of that template's last five such values."""
+    alarms = raise_alarms(read_table(spark, data_dir, "probe_messages"), read_table(spark, data_dir, "alarm_templates"))
+    means = with_mean_score(sliding_frames(finite_scores(alarms, "alarm_id"), ["alarm_id"], 5, ["score"]).rows)
+    notice = moving_score_notice("sample_count", F.col("mean_score"))
+    return means.select("seq", "alarm_id", "sample_count", "mean_score", notice.alias("notice"))
+
+
 def policy_escalation(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Escalate every template by its own policy into one table, and store which templates have no valid policy."""
     policies = read_table(spark, data_dir, "alarm_policies")

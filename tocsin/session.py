@@ -59,9 +59,8 @@ def shared_folder(spark: SparkSession) -> str:
     if not folder:
         if not context.master.startswith("local"):
             raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
-        folder = tempfile.mkdtemp(prefix="tocsin-")
-    if not context.getCheckpointDir():
-        context.setCheckpointDir(folder)
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="tocsin-"))
+        folder = context.getCheckpointDir()
     return folder.rstrip("/")
 
 
@@ -71,9 +70,10 @@ def new_workspace(spark: SparkSession, name: str) -> str:
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once into the shared folder, where the result survives the loss of executors."""
-    shared_folder(rows.sparkSession)
-    return rows.checkpoint()
+    """Compute ``rows`` once into a table in the shared folder, where they survive the loss of executors."""
+    path = new_workspace(rows.sparkSession, "intermediate")
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
 def small_table(spark: SparkSession, rows: Sequence[Sequence[object]], schema: str) -> DataFrame:

@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 from tocsin.sinks.tables import AppendTable
 from tocsin.sources.streams import broker_options
 
+_JSON_OPTIONS = {"ignoreNullFields": "false", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
+
 
 class Sink(Protocol):
     """Takes results batch by batch."""
@@ -20,7 +22,7 @@ class Sink(Protocol):
 
 def as_records(rows: DataFrame) -> DataFrame:
     """Encode each row as a JSON object in a ``value`` column."""
-    return rows.select(F.to_json(F.struct("*"), {"ignoreNullFields": "false"}).alias("value"))
+    return rows.select(F.to_json(F.struct("*"), _JSON_OPTIONS).alias("value"))
 
 
 @dataclass(frozen=True)
