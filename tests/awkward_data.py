@@ -17,6 +17,7 @@ _TEMPLATES = ["hot"] * 9 + ["dns", "dns", "http", "http", "untyped", "gone", "fl
 _TASKS = ["2"] * 7 + ["7"] * 4 + ["+4", "-3", "008", " 6", "1.0", "", "任务", "9" * 20, "5\n", None]
 _TYPES = ["PING", "PING", "DNS", "HTTP", "http", "", None]
 _VALUES = [0.2, 0.4, 0.7, 1.0, 1.5, 1.5, 2.5, 4.0, 9.0, 70.0, 0.0, -0.0, -1.0, NAN, INF, -INF, None]
+_ODD_PAYLOADS = [None, "", " \t\r\n", "[]", " [ {} ] ", '[{"id":"2"},', '{"id":"2"}', "null", "<p>", "[{}] x"]
 _DETAILS = [None] * 12 + ["", "own; 'text'\n{id} %s"]
 
 
@@ -37,7 +38,8 @@ then $j.put("alarm_info_detail", "{options.get("text", "high ")}"{task}); end
 def _test_time(draw: random.Random, index: int) -> int | None:
     if draw.random() < 0.1:
         return draw.choice([None, 0, -1, 1, -300_000, -86_400_001])
-    return index // 150 * 1_500_000 + index * 1_000 - 60_000 - draw.choice([0, 0, 1, 1_000, 1_001, 2_000, 9_000, 300_000])
+    delay = draw.choice([0, 0, 1, 1_000, 1_001, 2_000, 9_000, 300_000])
+    return index // 150 * 1_500_000 + index * 1_000 - 60_000 - delay
 
 
 def _arrivals(draw: random.Random, contents: list[dict]) -> list[dict]:
@@ -78,7 +80,7 @@ def _alarm(draw: random.Random, index: int) -> dict:
 
 def _payload(draw: random.Random, index: int) -> str | None:
     if draw.random() < 0.15:
-        return draw.choice([None, "", " \t\r\n", "[]", " [ {} ] ", '[{"id":"2"},', '{"id":"2"}', "null", "<p>", "[{}] x"])
+        return draw.choice(_ODD_PAYLOADS)
     elements = []
     for _ in range(draw.randrange(1, 7)):
         if draw.random() < 0.1:

@@ -12,7 +12,8 @@ from tocsin.sinks.tables import VersionedTable
 def run(spark, tmp_path, monkeypatch):
     """Run a command line, in which ``@`` stands for a folder with a few rows."""
     monkeypatch.setattr(cli, "build_session", lambda master, settings: spark)
-    write_tables(tmp_path, probe_messages=map(message, (1, 2, 3)), alarm_templates=[PING_TEMPLATE], alarm_feed=[alarm(1)])
+    messages = map(message, (1, 2, 3))
+    write_tables(tmp_path, probe_messages=messages, alarm_templates=[PING_TEMPLATE], alarm_feed=[alarm(1)])
     return lambda line: cli.main(line.replace("@", str(tmp_path)).split())
 
 

@@ -17,6 +17,10 @@ def printed(spark, numbers):
     return [row[0] for row in rows.select(shortest_decimal(F.col("number"))).collect()]
 
 
+def digit_count(text):
+    return len(Decimal(text).normalize().as_tuple().digits)
+
+
 def test_scores_switch_to_an_exponent_at_the_documented_sizes(spark):
     texts = ["2.0", "-0.0", "0.001", "9.99E-4", "9999999.0", "1.0E7", "1.5E7", "2.0E23", "-8.41E21", "NaN", "-Infinity"]
     assert printed(spark, map(float, texts)) == texts
@@ -28,7 +32,7 @@ def test_scores_print_with_the_fewest_digits_that_read_back(spark):
     numbers += [2.0**power for power in range(-60, 90)] + [draw.uniform(0, 100) for _ in range(5000)]
     for number, text in zip(numbers, printed(spark, numbers), strict=True):
         assert float(text) == number
-        assert len(Decimal(text).normalize().as_tuple().digits) == len(Decimal(repr(number)).normalize().as_tuple().digits)
+        assert digit_count(text) == digit_count(repr(number))
 
 
 def test_moving_score_notices(spark, tmp_path):

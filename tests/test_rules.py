@@ -47,9 +47,10 @@ def test_white_space_is_free_but_the_form_is_not(spark):
         plain.replace("越限", "\\n"),
     ]
     files = [{"file_name": f"{number:02}", "body": body} for number, body in enumerate(accepted + refused)]
-    parsed = parse_files(frame(spark, "rule_files", files)).select("file_name", "rule.scope_value", "rule.detail_template")
+    parsed = parse_files(frame(spark, "rule_files", files))
+    found = tuples(parsed.select("file_name", "rule.scope_value", "rule.detail_template"))
     expected = [("a b", " 越限 {id}")] * len(accepted) + [(None, None)] * len(refused)
-    assert [row[1:] for row in tuples(parsed)] == expected
+    assert [row[1:] for row in found] == expected
 
 
 @pytest.mark.parametrize("query", [matching.match_first_rule, matching.match_all_rules, matching.match_type_scoped])

@@ -9,7 +9,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tocsin.functions.values import MINUTE_MS, floor_div, utc_date
-from tocsin.operators.lookups import join_lookup
 from tocsin.operators.sequences import top_rows
 from tocsin.operators.time_windows import TimeWindows
 from tocsin.session import materialize
@@ -62,7 +61,9 @@ def sweep_escalation(
     counts = windows.agg(F.sum("alarm_count").alias("alarm_count"))
     fired = under_each(counts, "threshold", thresholds).where("alarm_count >= threshold")
 
-    per_window = fired.groupBy(*setting, "start_ms").agg(F.count("*").alias("keys"), F.sum("alarm_count").alias("alarms"))
+    per_window = fired.groupBy(*setting, "start_ms").agg(
+        F.count("*").alias("keys"), F.sum("alarm_count").alias("alarms")
+    )
     loads = per_window.groupBy(*setting).agg(
         F.sum("keys").alias("notifications"),
         F.sum("alarms").alias("covered_alarms"),

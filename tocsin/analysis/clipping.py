@@ -29,7 +29,8 @@ _RESULT = (
 def _clip_cells(cells: pd.DataFrame) -> pd.DataFrame:
     """Clip one template as far as its cells decide. ``ceiling`` is null when the result is final."""
     cells = cells.sort_values("low")
-    counts, means, variances, lows, highs = (cells[name].to_numpy() for name in ("n", "mean", "variance", "low", "high"))
+    counts = cells["n"].to_numpy()
+    means, variances, lows, highs = cells[["mean", "variance", "low", "high"]].to_numpy().T
     steps, kept, ceiling = int(cells["rounds"].iloc[0]), len(cells), None
     while True:
         mean = np.average(means[:kept], weights=counts[:kept])

@@ -40,7 +40,9 @@ def examples(values: DataFrame) -> DataFrame:
 
 def train(training: DataFrame) -> DataFrame:
     """One row per value of ``is_high``: the overall share of high successors, and the share ``by_pattern``."""
-    counts = training.groupBy("is_high", "pattern").agg(F.count("*").alias("seen"), F.count_if("next_high").alias("high"))
+    counts = training.groupBy("is_high", "pattern").agg(
+        F.count("*").alias("seen"), F.count_if("next_high").alias("high")
+    )
     alike = Window.partitionBy("is_high")
     pooled = counts.withColumn("overall", F.sum("high").over(alike) / F.sum("seen").over(alike))
     share = f"(high + {PRIOR_EXAMPLES} * overall) / (seen + {PRIOR_EXAMPLES})"
@@ -52,7 +54,8 @@ def train(training: DataFrame) -> DataFrame:
 def predict(rows: DataFrame, model: DataFrame) -> DataFrame:
     """Add the ``probability`` of a high successor, and the ``overall`` share that ignores the pattern."""
     known = join_lookup(rows, model, ["is_high"]).fillna({"overall": 0.5})
-    return known.withColumn("probability", F.expr("coalesce(try_element_at(by_pattern, pattern), overall)")).drop("by_pattern")
+    probability = F.coalesce(F.try_element_at("by_pattern", "pattern"), "overall")
+    return known.withColumn("probability", probability).drop("by_pattern")
 
 
 def prediction_error(predictions: DataFrame) -> DataFrame:

@@ -17,11 +17,9 @@ def usage(messages: DataFrame, rules: DataFrame) -> DataFrame:
     pairs = messages.groupBy(*SCOPE_FIELDS).count()
     scopes = pairs.unpivot("count", list(SCOPE_FIELDS), "scope_field", "scope_value")
     in_scope = scopes.groupBy("scope_field", "scope_value").agg(F.sum("count").alias("in_scope"))
-    hits = (
-        with_hits(messages, rules)
-        .select("received_at", F.posexplode("hits.rule_id").alias("place", "rule_id"))
-        .groupBy("rule_id")
-        .agg(F.count("*").alias("hits"), F.expr("count_if(place = 0) AS wins"), F.max("received_at").alias("last_hit_at"))
+    placed = with_hits(messages, rules).select("received_at", F.posexplode("hits.rule_id").alias("place", "rule_id"))
+    hits = placed.groupBy("rule_id").agg(
+        F.count("*").alias("hits"), F.expr("count_if(place = 0) AS wins"), F.max("received_at").alias("last_hit_at")
     )
     counted = rules.join(in_scope, ["scope_field", "scope_value"], "left").join(hits, "rule_id", "left")
     verdict = "CASE WHEN hits = 0 THEN 'dead' WHEN wins = 0 THEN 'shadowed' ELSE 'live' END AS verdict"

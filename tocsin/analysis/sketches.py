@@ -17,11 +17,8 @@ def metric_quantiles(messages: DataFrame) -> DataFrame:
     """Per template and metric, the exact number of finite values and their estimated median and tail."""
     values = messages.where("alarm_id IS NOT NULL").unpivot("alarm_id", list(METRICS), "metric", "value")
     quantiles = F.percentile_approx("value", list(_QUANTILES.values()), _QUANTILE_ACCURACY)
-    return (
-        values.where(is_finite("value"))
-        .groupBy("alarm_id", "metric")
-        .agg(F.count("*").alias("value_count"), *[quantiles[index].alias(name) for index, name in enumerate(_QUANTILES)])
-    )
+    named = [quantiles[index].alias(name) for index, name in enumerate(_QUANTILES)]
+    return values.where(is_finite("value")).groupBy("alarm_id", "metric").agg(F.count("*").alias("value_count"), *named)
 
 
 def daily_task_sketches(alarms: DataFrame) -> DataFrame:
@@ -54,10 +51,11 @@ def merge_frequent_counts(summary: DataFrame | None, rows: DataFrame, item: str,
     listed = greatest.selectExpr(
         "collect_list(struct(item, count)) AS counters", f"if(count(*) > {capacity}, min(count), 0) AS excess"
     )
+    lowered = "transform(counters, counter -> struct(counter.item, counter.count - excess AS count))"
     return listed.selectExpr(
         f"{total}L AS total",
         f"{undercount}L + excess AS undercount",
-        "transform(filter(counters, c -> c.count > excess), c -> struct(c.item, c.count - excess AS count)) AS counters",
+        f"filter({lowered}, counter -> counter.count > 0) AS counters",
     )
 
 

@@ -42,14 +42,16 @@ def shortest_decimal(number: Column) -> Column:
     """
     text = number.cast("string")
     mantissa, exponent = F.substring_index(text, "E", 1).cast("decimal(20, 18)"), F.substring_index(text, "E", -1)
-    shorter = []
+    roundings = []
     for places in (14, 15, 16):
         outwards = F.when(mantissa > 0, F.ceil(mantissa, places)).otherwise(F.floor(mantissa, places))
-        for rounded in (F.round(mantissa, places), outwards):
-            digits = F.regexp_replace(rounded.cast("string"), r"(?<=[0-9])0+$", "")
-            candidate = F.concat(digits, F.lit("E"), exponent)
-            shorter.append(F.when(candidate.cast("double") == number, candidate))
-    return F.when(text.contains("E") & (F.length(text) > 17), F.coalesce(*shorter, text)).otherwise(text)
+        roundings += [F.round(mantissa, places), outwards]
+
+    def spelled(rounded: Column) -> Column:
+        return F.concat(F.regexp_replace(rounded.cast("string"), r"(?<=[0-9])0+$", ""), F.lit("E"), exponent)
+
+    exact = F.filter(F.transform(F.array(*roundings), spelled), lambda candidate: candidate.cast("double") == number)
+    return F.coalesce(F.when(text.contains("E") & (F.length(text) > 17), F.get(exact, 0)), text)
 
 
 def template_detail(task_type: Column | str, template_id: Column | str) -> Column:

@@ -86,6 +86,23 @@ def task_status(job: StreamJob, messages: DataFrame, templates: Loader) -> Upser
     return statuses
 
 
+def _with_deadline(signs: DataFrame, tasks: DataFrame, periods: int) -> DataFrame:
+    """Keep the signs of life of watched tasks, each with the time in microseconds by which the next is due."""
+    patience = F.try_multiply("interval_min", F.lit(periods * MINUTE_MS * 1000))
+    watched = tasks.where("interval_min > 0").select("task_id", patience.alias("patience"))
+    deadline = capped_sum(F.col("tick"), F.col("patience"))
+    return join_lookup(signs, watched, ["task_id"], "inner").withColumn("deadline", deadline).drop("patience")
+
+
+def _silences(rows: DataFrame, last_sign: Column, resumed: Column) -> DataFrame:
+    return rows.select(
+        "task_id",
+        last_sign["seq"].alias("last_seq"),
+        F.timestamp_micros(last_sign["deadline"]).alias("silent_at"),
+        F.timestamp_micros(resumed).alias("resumed_at"),
+    )
+
+
 @stream_job("probe_messages", looks_up="probe_tasks")
 def silent_tasks(job: StreamJob, messages: DataFrame, tasks: Loader, periods: int = 2) -> UpsertTable:
     """Record when a task has not reported for more than twice its period, and later when it resumed.
@@ -94,30 +111,19 @@ def silent_tasks(job: StreamJob, messages: DataFrame, tasks: Loader, periods: in
     """
     silences, deadlines = job.keyed_table("silences", ["last_seq"]), job.keyed_table("state/deadlines", ["task_id"])
     clock = HighWaterMark(job, "clock")
-    order = ["tick", "seq"]
-
-    def silence(last: str, resumed: str) -> list[str]:
-        return [
-            "task_id",
-            f"{last}.seq AS last_seq",
-            f"timestamp_micros({last}.deadline) AS silent_at",
-            f"timestamp_micros({resumed}) AS resumed_at",
-        ]
+    keys, order, sign = ["task_id"], ["tick", "seq"], F.struct("seq", "deadline")
 
     def watch(batch: DataFrame, batch_id: int) -> None:
         before, now = clock.advance(batch, F.col("tick"), batch_id)
-        patience = F.try_multiply("interval_min", F.lit(periods * MINUTE_MS * 1000))
-        watched = join_lookup(batch, tasks().where("interval_min > 0").select("task_id", "interval_min"), ["task_id"], "inner")
-        signs = watched.select("task_id", *order, capped_sum(F.col("tick"), patience).alias("deadline"))
-        history = Sequences.of(with_carried(signs, deadlines.before(batch_id, keys_of=batch)), ["task_id"], order, batch)
-        paired = history.look_back(1, lambda window: {"previous": F.lag(F.struct("seq", "deadline")).over(window)})
-        with cached(paired.rows) as rows:
-            deadlines.upsert(last_rows(rows.drop("previous"), ["task_id"], order, 1), batch_id)
-            resumed = rows.where("tick > previous.deadline").selectExpr(*silence("previous", "tick"))
-            deadline = F.col("deadline")
-            newly_missed = (deadline < F.lit(now)) & (F.lit(before is None) | (deadline >= F.lit(before)))
-            overdue = deadlines.before(batch_id + 1).where(newly_missed)
-            silences.upsert(resumed.union(overdue.selectExpr(*silence("struct(seq, deadline)", "NULL"))), batch_id)
+        signs = with_carried(_with_deadline(batch, tasks(), periods), deadlines.before(batch_id, keys_of=batch))
+        history = Sequences.of(signs, keys, order, like=batch.where("task_id IS NOT NULL"))
+        with cached(history.look_back(1, lambda window: {"previous": F.lag(sign).over(window)}).rows) as paired:
+            deadlines.upsert(last_rows(paired.drop("previous"), keys, order, 1), batch_id)
+            overdue = deadlines.before(batch_id + 1).where(F.col("deadline") < now)
+            if before is not None:
+                overdue = overdue.where(F.col("deadline") >= before)
+            ended = _silences(paired.where("tick > previous.deadline"), F.col("previous"), F.col("tick"))
+            silences.upsert(ended.union(_silences(overdue, sign, F.lit(None))), batch_id)
 
     job.add(Stage("watch", messages.selectExpr("id AS task_id", "unix_micros(received_at) AS tick", "seq"), watch))
     return silences

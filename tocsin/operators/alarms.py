@@ -79,7 +79,9 @@ def with_faults(rows: DataFrame, checks: Mapping[str, Column]) -> DataFrame:
 
 def check_messages(messages: DataFrame, templates: DataFrame) -> DataFrame:
     """Add to every message the ``faults`` that keep it from being routed, timed or tested."""
-    known = templates.select(F.col("id").alias("alarm_id"), is_active().alias("active"), template_metric().alias("metric"))
+    known = templates.select(
+        F.col("id").alias("alarm_id"), is_active().alias("active"), template_metric().alias("metric")
+    )
     active, value = F.col("active"), metric_value(messages, F.col("metric"))
     checks = {
         "bad_id": numeric_id(F.col("id")).isNull(),

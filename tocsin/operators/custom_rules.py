@@ -13,6 +13,7 @@ from pyspark.logger import PySparkLogger
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tocsin.functions.values import computed_once
 from tocsin.operators.lookups import collect_small
 from tocsin.session import overridden
 from tocsin.sources.schemas import METRICS
@@ -20,6 +21,9 @@ from tocsin.sources.schemas import METRICS
 # A bad cast or a division by zero in one message gives null, and no hit, instead of stopping the job.
 LENIENT = {"spark.sql.ansi.enabled": "false"}
 
+# Many more in one expression make a generated method too long for the JVM to optimize.
+_RULES_PER_STEP = 10
+
 _LITERAL_OR_COMMENT = re.compile(
     r"""\br'[^']*'|\br"[^"]*"|'(?:[^'\\]|\\.)*'|"(?:[^"\\]|\\.)*"|--[^\n]*|/\*.*?\*/""", re.DOTALL | re.IGNORECASE
 )
@@ -105,12 +109,17 @@ def validate_rules(rules: DataFrame, messages: DataFrame) -> list[CustomRule]:
 def match_rules(messages: DataFrame, rules: list[CustomRule]) -> DataFrame:
     """One row per message that a usable rule hits, with the first such ``rule_id`` and its detail.
 
-    The rules become one CASE expression, so matching is a single pass without a join. NaN reads as null.
+    The rules become CASE expressions, so matching is a single pass without a join. NaN reads as null.
     """
-    cleaned = messages.withColumns({name: F.nanvl(name, F.lit(None)) for name in METRICS})
+    usable = [rule for rule in rules if not rule.fault]
+    rows = messages.withColumns({name: F.nanvl(name, F.lit(None)) for name in METRICS})
+    rows = rows.withColumn("_hit", F.lit(None).cast("array<string>"))
     with overridden(messages.sparkSession, LENIENT):
-        hit = F.when(F.lit(False), F.lit(None).cast("array<string>"))
-        for rule in (rule for rule in rules if not rule.fault):
-            hit = hit.when(_expression(rule.condition_sql), F.array(F.lit(rule.rule_id), _expression(rule.detail_sql)))
-        hits = cleaned.withColumn("hit", hit).where("hit IS NOT NULL")
-        return hits.withColumns({"rule_id": F.get("hit", 0), "alarm_info_detail": F.get("hit", 1)}).drop("hit")
+        for start in range(0, len(usable), _RULES_PER_STEP):
+            hit = F.when(F.isnotnull("_hit"), F.col("_hit"))
+            for rule in usable[start : start + _RULES_PER_STEP]:
+                outcome = F.array(F.lit(rule.rule_id), _expression(rule.detail_sql))
+                hit = hit.when(_expression(rule.condition_sql), outcome)
+            rows = rows.withColumn("_hit", computed_once(hit))
+    hits = rows.where("_hit IS NOT NULL")
+    return hits.withColumns({"rule_id": F.get("_hit", 0), "alarm_info_detail": F.get("_hit", 1)}).drop("_hit")

@@ -69,8 +69,8 @@ class _Walker:
             up_to, entries = np.append(up_to, MAX_LONG), np.append(entries, successors[0])
         distinct = np.append(last[entries][1:] != last[entries][:-1], True)
         exits = np.column_stack([rows[name].to_numpy()[last[entries][distinct]] for name in self.opener_columns])
-        head = rows.select([*self.slice_keys, "duration"]).slice(0, 1)
-        return head.append_column("up_to", pa.array([up_to[distinct]])).append_column("exits", pa.array([exits.ravel()]))
+        head = {name: rows[name].slice(0, 1) for name in (*self.slice_keys, "duration")}
+        return pa.table(head | {"up_to": [up_to[distinct]], "exits": [exits.ravel()]})
 
     def chain_exits(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Step 2. Give each slice but a key's first the opener of the episode before it."""

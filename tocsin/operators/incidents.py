@@ -73,11 +73,11 @@ def group_incidents(alarms: DataFrame, template_gap_ms: int, task_gap_ms: int) -
     linked = _with_chain(alarms, alarms, "alarm_id", template_gap_ms, "src")
     linked = _with_chain(linked, alarms, "task_id", task_gap_ms, "dst")
     labels = materialize(connected_components(linked.select("src", "dst")).withColumnRenamed("node", "src"))
-    members = join_lookup(linked, labels, ["src"]).selectExpr("seq", "test_time", "coalesce(component, src) AS incident")
+    members = join_lookup(linked, labels, ["src"]).withColumn("incident", F.coalesce("component", "src"))
     incidents = members.groupBy("incident").agg(
         F.min("seq").alias("incident_seq"),
         F.count("*").alias("alarm_count"),
         F.min("test_time").alias("start_ms"),
         F.max("test_time").alias("last_ms"),
     )
-    return join_lookup(members, materialize(incidents), ["incident"]).drop("incident", "test_time")
+    return join_lookup(members.select("seq", "incident"), materialize(incidents), ["incident"]).drop("incident")

@@ -57,13 +57,17 @@ def with_hits(messages: DataFrame, rules: DataFrame) -> DataFrame:
     depths, small = _measure_scopes(rules)
     scoped, hits = messages, []
     for field, depth in depths.items():
+        candidates = f"_by_{field}"
         in_scope = rules.where(F.col("scope_field") == field).groupBy(F.col("scope_value").alias(field))
-        scoped = join_lookup(scoped, in_scope.agg(F.collect_list(entry).alias(f"_by_{field}")), [field], small=small)
-        if depth <= _MAX_COMPILED_DEPTH:
-            candidates = [F.get(f"_by_{field}", index) for index in range(depth)]
-            hits.append(kept_items((is_hit(rule), rule) for rule in candidates))
-        else:
-            hits.append(F.coalesce(F.filter(f"_by_{field}", is_hit), F.array()))
+        scoped = join_lookup(scoped, in_scope.agg(F.collect_list(entry).alias(candidates)), [field], small=small)
+        if depth > _MAX_COMPILED_DEPTH:
+            hits.append(F.coalesce(F.filter(candidates, is_hit), F.array()))
+            continue
+        # A step per rule keeps each generated method short enough for the JVM to optimize.
+        for index in range(depth):
+            rule, name = F.get(candidates, index), f"{candidates}_{index}"
+            scoped = scoped.withColumn(name, computed_once(kept_items([(is_hit(rule), rule)])))
+            hits.append(F.col(name))
     return scoped.select(*messages.columns, computed_once(F.sort_array(F.concat(*hits))).alias("hits"))
 
 

@@ -89,6 +89,9 @@ class Sequences:
         """Order other rows with the same key and order columns, reusing the cuts."""
         if self.is_cut:
             rows = self._cuts.with_slice(rows, _position(self.keys, self.order))
+        elif not self.keys:
+            # The rows were counted and fit one slice. Naming it spares a stream Spark's warning on every batch.
+            rows = rows.withColumn(SLICE, computed_once(F.lit(0)))
         return replace(self, sliced=rows)
 
     @property
@@ -102,7 +105,7 @@ class Sequences:
     @property
     def slice_keys(self) -> list[str]:
         """The columns that identify a slice."""
-        return [*self.keys, SLICE] if self.is_cut else list(self.keys)
+        return [*self.keys, SLICE] if self.is_cut or not self.keys else list(self.keys)
 
     @property
     def cut_rows(self) -> DataFrame:
@@ -193,7 +196,8 @@ def top_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[Column], coun
         local = F.row_number().over(Window.partitionBy(*keys, "_part").orderBy(*order))
         rows = rows.withColumn("_part", F.spark_partition_id()).withColumn(rank, local)
         rows = rows.where(f"{rank} <= {count}").drop("_part")
-    return rows.withColumn(rank, F.row_number().over(Window.partitionBy(*keys).orderBy(*order))).where(f"{rank} <= {count}")
+    overall = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
+    return rows.withColumn(rank, overall).where(f"{rank} <= {count}")
 
 
 def first_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[str], count: int) -> DataFrame:

@@ -14,4 +14,5 @@ SELECT seq, alarm_id,
        CASE WHEN o.metric IS NULL THEN 'inserted' WHEN n.metric IS NULL THEN 'retracted'
             WHEN o.metric <> n.metric THEN 'updated' ELSE 'unchanged' END AS outcome,
        coalesce(n.metric, o.metric) AS metric, coalesce(n.score, o.score) AS score
-FROM (SELECT * FROM alarms WHERE age = 'old') o FULL JOIN (SELECT * FROM alarms WHERE age = 'new') n USING (seq, alarm_id)
+FROM (SELECT * FROM alarms WHERE age = 'old') o
+FULL JOIN (SELECT * FROM alarms WHERE age = 'new') n USING (seq, alarm_id)

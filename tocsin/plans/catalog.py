@@ -16,7 +16,8 @@ _SHARED = _ROOT / "shared"
 
 def all_queries() -> dict[str, Callable[..., DataFrame]]:
     """Return the public functions of every ``queries`` module."""
-    modules = [importlib.import_module(f"{__package__}.{path.parent.name}.queries") for path in _ROOT.glob("*/queries.py")]
+    areas = [path.parent.name for path in _ROOT.glob("*/queries.py")]
+    modules = [importlib.import_module(f"{__package__}.{area}.queries") for area in areas]
     found = {
         name: function
         for module in modules

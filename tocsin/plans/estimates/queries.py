@@ -54,7 +54,8 @@ def next_alarm_model(spark: SparkSession, data_dir: str, output_dir: str | None
     examples = materialize(next_alarm.examples(finite_measurements(spark, data_dir).where("id IS NOT NULL")))
     outputs = Outputs(spark, "next_alarm_model", output_dir)
     model = outputs.store("model", next_alarm.train(examples.where(F.col("next_received_at") < cutoff)))
-    predictions = outputs.store("predictions", next_alarm.predict(examples.where(F.col("received_at") >= cutoff), model))
+    held_out = examples.where(F.col("received_at") >= cutoff)
+    predictions = outputs.store("predictions", next_alarm.predict(held_out, model))
     outputs.store("held_out_error", next_alarm.prediction_error(predictions))
     return predictions.select("seq", "id", "is_high", "next_high", "probability")
 
@@ -71,7 +72,8 @@ def task_clusters(spark: SparkSession, data_dir: str, output_dir: str | None = N
 
 def alarm_volume_forecast(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Forecast each template's alarms per hour of the last day from the days before, and store the error."""
-    counts = materialize(forecast.hourly_counts(read_table(spark, data_dir, "alarm_feed").where("alarm_id IS NOT NULL")))
+    alarms = read_table(spark, data_dir, "alarm_feed").where("alarm_id IS NOT NULL")
+    counts = materialize(forecast.hourly_counts(alarms))
     outputs = Outputs(spark, "alarm_volume_forecast", output_dir)
     forecasts = outputs.store("forecasts", forecast.forecast_last_day(counts))
     outputs.store("held_out_error", forecast.forecast_error(forecasts))

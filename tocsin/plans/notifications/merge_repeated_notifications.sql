@@ -8,7 +8,8 @@ WITH alarms AS (
 ), stepped AS (
     SELECT *, mark - lag(mark) OVER (PARTITION BY alarm_id ORDER BY mark) AS step FROM fired
 ), periods AS (
-    SELECT alarm_id, min(mark) AS start_ms, max(mark) + 30000 AS end_ms, count(*) AS window_count, max(held) AS peak_count
+    SELECT alarm_id, min(mark) AS start_ms, max(mark) + 30000 AS end_ms,
+           count(*) AS window_count, max(held) AS peak_count
     FROM (SELECT *, count(*) FILTER (step > 30000) OVER (PARTITION BY alarm_id ORDER BY mark) AS burst FROM stepped)
     GROUP BY alarm_id, burst
 )

@@ -14,6 +14,7 @@ from tocsin.operators.incidents import group_incidents
 from tocsin.operators.lookups import join_lookup
 from tocsin.operators.notifications import merge_fired_windows, notifications_of, throttle, window_evidence
 from tocsin.operators.policies import escalate_by_policy, policy_findings
+from tocsin.operators.time_windows import threshold_notifications
 from tocsin.plans.inputs import time_strategy_alarms, timed_alarms
 from tocsin.plans.outputs import Outputs
 from tocsin.sources.tables import read_table

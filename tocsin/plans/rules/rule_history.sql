@@ -1,5 +1,6 @@
 WITH states AS (
-    SELECT DISTINCT *, CASE WHEN delete_flag = 0 THEN coalesce('type ' || task_type_name, 'no type') ELSE 'off' END AS state
+    SELECT DISTINCT *,
+           CASE WHEN delete_flag = 0 THEN coalesce('type ' || task_type_name, 'no type') ELSE 'off' END AS state
     FROM template_scans
 ), changes AS (
     SELECT * FROM states QUALIFY state IS DISTINCT FROM lag(state) OVER (PARTITION BY id ORDER BY scanned_at)

@@ -72,7 +72,9 @@ def timer_episodes_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     alarms = timed_alarms(spark, data_dir).where("threshold >= 1 AND sign(interval_min) * sign(window_size) > 0")
     duration = f"coalesce(try_multiply(try_multiply(interval_min, window_size), {TIMER_UNIT_MS}), {MAX_LONG})"
-    timers = alarms.selectExpr("alarm_id", "test_time", "seq", "threshold", f"{duration} AS duration", "1 AS alarm_count")
+    timers = alarms.selectExpr(
+        "alarm_id", "test_time", "seq", "threshold", f"{duration} AS duration", "1 AS alarm_count"
+    )
     episodes = timer_episodes(Sequences.of(timers, ["alarm_id"], ["test_time", "seq"]))
     return episodes.where("NOT displaced").selectExpr(
         "alarm_id",

@@ -6,7 +6,8 @@ WITH delays AS (
     FROM ${timed_alarms}, delays
     GROUP BY ALL
 )
-SELECT delay_ms, coalesce(sum(kept), 0)::BIGINT AS kept_alarms, coalesce(sum(total - kept), 0)::BIGINT AS dropped_alarms,
+SELECT delay_ms, coalesce(sum(kept), 0)::BIGINT AS kept_alarms,
+       coalesce(sum(total - kept), 0)::BIGINT AS dropped_alarms,
        count(*) FILTER (kept >= 3) AS notifications, count(*) FILTER (kept < 3 AND total >= 3) AS lost_notifications
 FROM delays LEFT JOIN windows USING (delay_ms)
 GROUP BY ALL

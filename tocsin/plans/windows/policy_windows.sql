@@ -4,7 +4,8 @@ WITH shaped AS (
     FROM ${timed_alarms} a
     LEFT JOIN alarm_policies p ON p.alarm_id = a.alarm_id AND size_s > 0 AND abs(offset_s::BIGINT) < slide_s
 ), placed AS (
-    SELECT *, shift + (floor((test_time - shift) / slide)::BIGINT - unnest(range(size // slide + 1))) * slide AS start_ms
+    SELECT *,
+           shift + (floor((test_time - shift) / slide)::BIGINT - unnest(range(size // slide + 1))) * slide AS start_ms
     FROM shaped
 )
 SELECT alarm_id, start_ms, start_ms + size AS end_ms, defaulted, count(*) AS alarm_count,

@@ -70,7 +70,9 @@ def window_offset_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def window_gapped_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count alarms in the first two seconds of every three; those in the gaps belong to no window."""
     windows = TimeWindows(2 * SECOND_MS, 3 * SECOND_MS).group(timed_alarms(spark, data_dir), ["alarm_id"])
-    return windows.agg(F.count("*").alias("alarm_count"), F.min("seq").alias("first_seq"), F.max("seq").alias("last_seq"))
+    return windows.agg(
+        F.count("*").alias("alarm_count"), F.min("seq").alias("first_seq"), F.max("seq").alias("last_seq")
+    )
 
 
 def window_score_stats(spark: SparkSession, data_dir: str) -> DataFrame:
