@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+from collections import Counter
 from collections.abc import Iterable, Iterator, Mapping
 from contextlib import contextmanager
 from pathlib import Path
@@ -73,12 +74,18 @@ class Deployment:
 
 @contextmanager
 def crashing_after_each_write() -> Iterator[None]:
-    """Fail right after a folder is published, which is before Spark records the batch as done."""
-    publish = Folder.publish
-
-    def publish_and_crash(*arguments):
-        publish(*arguments)
-        raise OSError("simulated crash")
+    """Fail right after a folder is published, which is before Spark records the batch as done.
+
+    That happens for the next two writes to each table: those of a last batch and of the end of input.
+    """
+    publish, writes = Folder.publish, Counter()
+
+    def publish_and_crash(folder, *arguments):
+        published = publish(folder, *arguments)
+        writes[folder.path] += 1
+        if writes[folder.path] <= 2:
+            raise OSError("simulated crash")
+        return published
 
     with mock.patch.object(Folder, "publish", publish_and_crash):
         yield

@@ -24,7 +24,7 @@ def test_list_describes_queries_and_jobs(run, capsys):
 
 def test_a_query_delivers_labelled_lines(spark, run, tmp_path, capsys):
     run("query render_alarm_lines --data @ --sink console --label night --result @/result")
-    assert "night> AlarmMeta{" in capsys.readouterr().out
+    assert capsys.readouterr().out.startswith("night> AlarmMeta{")
     assert spark.read.parquet(f"{tmp_path}/result").count() == 1
 
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tests.deployment import alarm
 from tests.support import frame, small_tasks, tuples, write_tables
-from tocsin.operators.reducers import OrderedReducer, reduce_windows
+from tocsin.operators.reducers import OrderedReducer, longest_rise, reduce_windows
 from tocsin.operators.time_windows import TimeWindows, threshold_notifications
 from tocsin.plans.runs import queries as runs
 
@@ -66,3 +66,9 @@ def test_a_callers_reducer_sees_arrival_order_across_slices(spark):
     with small_tasks(spark, 2):
         reduced = reduce_windows(rows, TimeWindows.tumbling(10), ["alarm_id"], {"tasks": joined})
     assert tuples(reduced) == [("a", 0, 9, "123456789")]
+
+
+def test_a_streak_carries_across_the_chunks_of_a_large_window(spark):
+    rows = spark.range(30_000).selectExpr("id AS seq", "'a' AS alarm_id", "0L AS test_time", "id % 9001 AS score")
+    reduced = reduce_windows(rows, TimeWindows.tumbling(10), ["alarm_id"], {"rise": longest_rise(F.col("score"))})
+    assert tuples(reduced) == [("a", 0, 30_000, 9001)]

@@ -13,6 +13,7 @@ from tests.support import at, frame, tuples
 from tocsin.jobs import alarm_feed, escalation, monitoring, rule_store, uploads
 from tocsin.jobs.definition import stream_job
 from tocsin.operators.time_windows import TimeWindows
+from tocsin.session import overridden
 from tocsin.sinks.tables import VersionedTable
 from tocsin.sources.rule_folder import read_rule_folder
 from tocsin.streaming.job import Stage
@@ -63,6 +64,13 @@ def test_a_window_fires_once_when_event_time_reaches_its_end(spark, tmp_path):
         job.catch_up()
 
 
+def test_windows_still_close_after_a_stop_just_before_the_closing_batch(spark, tmp_path):
+    job = Deployment(spark, tmp_path, escalation.five_minute_threshold, [PING_TEMPLATE])
+    with overridden(spark, {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}):
+        assert job.send(map(message, (1, 2, 3))).finish().isEmpty()
+    assert tuples(job.finish().select("start_ms", "alarm_count")) == [(0, 3)]
+
+
 def test_gapped_and_shifted_windows_on_a_stream(spark, tmp_path):
     @stream_job("alarm_feed")
     def gapped(job, feed):

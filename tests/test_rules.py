@@ -62,7 +62,7 @@ def test_matching_is_compiled_and_does_not_shuffle_messages(spark, sample_dir, q
 
 
 def test_custom_rules_agree_with_duckdb_running_the_same_sql(spark, sample_dir, tmp_path):
-    metrics = ", ".join(f"nullif({name}, 'NaN'::DOUBLE) AS {name}" for name in ("jitter", "time_cost", "dns_cost"))
+    metrics = ", ".join(f"if(isnan({name}), NULL, {name}) AS {name}" for name in ("jitter", "time_cost", "dns_cost"))
     hits, unusable = [], []
     with database(sample_dir) as connection:
         rules = connection.sql("FROM custom_rules ORDER BY priority DESC NULLS LAST, rule_id").fetchall()

@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 from tocsin.operators.sequences import Sequences
 from tocsin.operators.time_windows import TimeWindows
 
+_CHUNK_ROWS = 4096
+
 
 @dataclass(frozen=True)
 class OrderedReducer:
@@ -85,8 +87,9 @@ def reduce_windows(
         )
         return listed.withColumns({name: reducer.fold(F.col("ordered")[name]) for name, reducer in reducers.items()})
 
-    arrivals = Sequences.of(singles, window_keys, ["seq"])
-    reduced = fold(arrivals.sliced, arrivals.slice_keys)
+    # Alarms are folded per chunk, chunks per slice and slices per window, so no list grows with a window.
+    arrivals = Sequences.of(singles, window_keys, ["seq"]).chunked("_chunk", _CHUNK_ROWS)
+    reduced = fold(fold(arrivals.sliced, [*arrivals.slice_keys, "_chunk"]), arrivals.slice_keys)
     if arrivals.is_cut:
         reduced = fold(reduced, window_keys)
     results = [F.col(name)[reducer.result].alias(name) for name, reducer in reducers.items()]

@@ -137,6 +137,10 @@ class Sequences:
         """Number each key's rows from 1."""
         return self.running_sum(name, F.lit(1))
 
+    def chunked(self, name: str, size: int) -> Sequences:
+        """Number the consecutive groups of ``size`` rows within each slice."""
+        return self.transform(lambda rows: rows.withColumn(name, F.ceil(F.row_number().over(self._window) / size)))
+
     def sized(self, name: str) -> Sequences:
         """Add the number of rows that the key has in all."""
         size = F.count("*").over(self._window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))

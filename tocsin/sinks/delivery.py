@@ -21,7 +21,9 @@ class Sink(Protocol):
 
 
 def as_records(rows: DataFrame) -> DataFrame:
-    """Encode each row as a JSON object in a ``value`` column."""
+    """Give each row one ``value``: its rendered ``line`` if it has one, and else a JSON object."""
+    if "line" in rows.columns:
+        return rows.select(F.col("line").alias("value"))
     return rows.select(F.to_json(F.struct("*"), _JSON_OPTIONS).alias("value"))
 
 

@@ -18,7 +18,8 @@ _SCRAM_LOGIN = "org.apache.kafka.common.security.scram.ScramLoginModule"
 
 def stream_folder(spark: SparkSession, path: str, table: str, batch_limit: int | None = None) -> DataFrame:
     """Stream the Parquet files under ``path``, oldest first and at most ``batch_limit`` per batch."""
-    reader = spark.readStream.schema(SCHEMAS[table]).option("recursiveFileLookup", True)
+    # By default Spark would pass over a file that is a week older than the newest, such as one copied in later.
+    reader = spark.readStream.schema(SCHEMAS[table]).options(recursiveFileLookup=True, maxFileAge="36500d")
     if batch_limit:
         reader = reader.option("maxFilesPerTrigger", batch_limit)
     if Folder(spark, path).is_file():
