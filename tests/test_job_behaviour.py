@@ -119,6 +119,15 @@ def test_wall_clock_timers_expire_without_further_input(spark, tmp_path):
         assert started <= opened.timestamp() <= expired.timestamp() - 1.5
 
 
+def test_a_wall_clock_timer_outlives_a_restart(spark, tmp_path):
+    job = Deployment(spark, tmp_path, alarm_feed.timer_wall_clock, duration_ms=1000).send(map(alarm, (1, 2, 3)))
+    with job.build().running("1 day") as (query,):
+        while not query.awaitTermination(0.1) and not query.lastProgress:
+            continue
+    assert job.output.read().isEmpty()
+    assert tuples(job.catch_up().select("first_seq", "alarm_count")) == [(1, 3)]
+
+
 def test_a_silence_is_recorded_at_once_and_completed_later(spark, tmp_path):
     job = Deployment(spark, tmp_path, monitoring.silent_tasks, [{"task_id": "2", "interval_min": 1}])
     assert job.send([message(0), message(120, id="other")]).catch_up().isEmpty()

@@ -81,11 +81,12 @@ class StreamJob:
     def finish(self) -> None:
         """Process the input that is there now as the last there will be, closing all windows and timers."""
         for stage in self._stages:
-            drained = self.folder.child(f"finished/{stage.name}")
-            if not drained.exists():
+            # A stage that has begun to close takes no further input, even if this run resumes an interrupted one.
+            closing = self.folder.child(f"finished/{stage.name}")
+            if not closing.exists():
                 self._drain(stage)
-                drained.create()
             if stage.on_end:
+                closing.create()
                 stage.on_end()
 
     @contextmanager
@@ -125,7 +126,10 @@ class StreamJob:
 
 
 def _is_idle(query: StreamingQuery) -> bool:
-    progress = query.lastProgress
-    if not progress or progress.numInputRows:
+    """Whether the latest batch found no input, clock ticks aside, and left no state."""
+    # The first batch after a restart may be a replay, which says nothing about the input that waits.
+    batches = query.recentProgress[1:]
+    if not batches:
         return False
-    return not any(operator.numRowsTotal for operator in progress.stateOperators)
+    inputs = [source.numInputRows for source in batches[-1].sources if not source.description.startswith("Rate")]
+    return not any(inputs) and not any(operator.numRowsTotal for operator in batches[-1].stateOperators)

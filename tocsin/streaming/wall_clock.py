@@ -44,7 +44,10 @@ def wall_clock_episodes(alarms: DataFrame, duration_ms: int) -> DataFrame:
             state.remove()
 
     tallies = alarms.select("alarm_id", "seq").mapInArrow(_tally, "alarm_id string, seq_min bigint, seq_count bigint")
-    return tallies.groupBy("alarm_id").applyInPandasWithState(
+    # A restarted query runs no batch until it has input. Ticks, none of which is kept, make it look at its timers.
+    ticks = alarms.sparkSession.readStream.format("rate-micro-batch").option("rowsPerBatch", 1).load(numPartitions=1)
+    woken = tallies.union(ticks.where("value < 0").selectExpr("'' AS alarm_id", "value", "value"))
+    return woken.groupBy("alarm_id").applyInPandasWithState(
         advance,
         outputStructType=f"alarm_id string, {_EPISODE}, expired_ms bigint",
         stateStructType=_EPISODE,
