@@ -55,10 +55,10 @@ def test_a_window_fires_once_when_event_time_reaches_its_end(spark, tmp_path):
     assert job.send([message(1, 10), message(2, 20), message(3, 299_999), healthy_but_later]).catch_up().isEmpty()
     assert tuples(job.send([message(5, 300_000)]).catch_up().select("start_ms", "alarm_count")) == [(0, 3)]
     late = [message(seq, 30) for seq in (6, 7, 8)]
-    unusable = [message(9, alarm_id=None, alarm_info_detail="own"), message(10, 0, id="x"), message(11, 2**63 - 1)]
+    unusable = [message(9, alarm_id=None, alarm_info_detail="own"), message(10, 0, id="x"), message(11, None)]
     assert tuples(job.send(late + unusable).finish().select("start_ms", "alarm_count")) == [(0, 3)]
     rejected = job.tables.table("rejected").read().select("seq", "faults")
-    assert tuples(rejected) == [(9, ["no_key"]), (10, ["bad_time", "unroutable"]), (11, ["bad_time"])]
+    assert tuples(rejected) == [(9, ["no_key"]), (10, ["bad_time", "unroutable"]), (11, ["no_time"])]
     assert job.finish().count() == 1
     with pytest.raises(RuntimeError, match="for good"):
         job.catch_up()
@@ -71,6 +71,13 @@ def test_windows_still_close_after_a_stop_just_before_the_closing_batch(spark, t
     assert tuples(job.finish().select("start_ms", "alarm_count")) == [(0, 3)]
 
 
+def test_times_that_no_timestamp_can_hold_still_get_their_windows(spark, tmp_path):
+    far = 3 * 10**18
+    rows = [message(1, far, alarm_info_detail="x"), message(2, far + 2000, alarm_info_detail="y"), message(3, 2000)]
+    digests = Deployment(spark, tmp_path, escalation.window_digest, [PING_TEMPLATE]).send(rows).finish()
+    assert tuples(digests.select("start_ms", "alarm_count")) == [(0, 1), (far - 3000, 1), (far, 2)]
+
+
 def test_gapped_and_shifted_windows_on_a_stream(spark, tmp_path):
     @stream_job("alarm_feed")
     def gapped(job, feed):

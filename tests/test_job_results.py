@@ -7,12 +7,15 @@ from pyspark.errors import StreamingQueryException
 from tests.deployment import Deployment, crashing_after_each_write
 from tests.support import assert_matches_sql, database, small_tasks
 from tocsin.jobs import alarm_feed, escalation, monitoring, rule_store, uploads
+from tocsin.jobs.definition import finish_backlog
 from tocsin.plans.catalog import sql_statements
+from tocsin.sources.tables import read_table
+from tocsin.streaming.job import StreamJob
 
 SQL = sql_statements()
 NOTHING_IS_LATE = {"allowed_delay_ms": 10**9}
 
-IN_ORDER = {
+JOBS = {
     "job_rolling_status": (escalation.rolling_status, {}),
     "job_strategy_escalation": (escalation.strategy_escalation, NOTHING_IS_LATE),
     "job_timer_episodes": (escalation.timer_episodes, {}),
@@ -21,8 +24,6 @@ IN_ORDER = {
     "stream_timer_event_time": (alarm_feed.timer_event_time, {}),
     "stream_drop_resends": (monitoring.drop_resends, {}),
     "stream_silent_tasks": (monitoring.silent_tasks, {}),
-}
-IN_ANY_ORDER = {
     "job_latest_rule_alarms": (uploads.latest_rule_alarms, {}),
     "job_keyed_rule_alarms": (uploads.keyed_rule_alarms, {}),
     "job_all_rules_alarms": (uploads.all_rules_alarms, {}),
@@ -34,14 +35,13 @@ IN_ANY_ORDER = {
     "stream_late_upsert": (alarm_feed.late_upsert, {}),
     "stream_task_status": (monitoring.task_status, {}),
 }
-JOBS = IN_ORDER | IN_ANY_ORDER
 
 
 def deploy(spark, tmp_path, data_dir, name):
     """Return the job and its input in three uneven parts."""
     definition, options = JOBS[name]
     rows = pq.read_table(f"{data_dir}/{definition.streams}.parquet").to_pylist()
-    if name in IN_ORDER:
+    if definition.ordered:
         rows.sort(key=lambda row: row["seq"])
     else:
         rows.reverse()
@@ -82,3 +82,12 @@ def test_a_crash_after_every_write_loses_and_repeats_nothing(spark, tmp_path, aw
                 assert "simulated crash" in str(error) and crashes < 20
     assert crashes >= 2
     assert_expected(result, name, awkward_dir)
+
+
+def test_nothing_is_late_in_a_backlog_of_many_unordered_files(spark, tmp_path, awkward_dir):
+    for table, files in {"probe_messages": 80, "alarm_templates": 1}.items():
+        read_table(spark, awkward_dir, table).repartition(files).write.parquet(f"{tmp_path}/{table}.parquet")
+    job = StreamJob(spark, f"{tmp_path}/job")
+    notifications = finish_backlog(job, str(tmp_path), escalation.five_minute_threshold)
+    assert len(job.table("alarms").folder.numbers("batch_id")) > 1
+    assert_expected(notifications.read(), "job_five_minute_threshold", awkward_dir)

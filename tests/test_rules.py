@@ -104,7 +104,7 @@ def test_hand_written_rules_fire_by_salience_until_one_halts(spark, tmp_path):
         then $m.put("note", "slow; end"); $m.put("level", 1); end
         rule "gate" salience 9 when $m : JSONObject(zone in ("lab", "test")) then engine.halt(); end
         /* has the last word */
-        rule "failed" when $m : JSONObject($m.containsKey("code") && $m.getInteger("code") != 200 && zone == null)
+        rule "failed" when $m : JSONObject($m.containsKey("code") && $m.getInteger("code") != 200, zone == null)
         then $m.put("note", "task " + $m.getString("id") + " // " + $m.getString("zone")); end
     """
     broken = {

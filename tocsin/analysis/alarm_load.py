@@ -59,17 +59,27 @@ def sweep_escalation(
     sized = under_each(minutes, "size_min", sizes_min).withColumn("size_ms", F.col("size_min") * MINUTE_MS)
     windows = TimeWindows("size_ms", "size_ms").group(sized, ["keyed_by", "key", "size_min"])
     counts = windows.agg(F.sum("alarm_count").alias("alarm_count"))
-    fired = under_each(counts, "threshold", thresholds).where("alarm_count >= threshold")
-
-    per_window = fired.groupBy(*setting, "start_ms").agg(
-        F.count("*").alias("keys"), F.sum("alarm_count").alias("alarms")
-    )
-    loads = per_window.groupBy(*setting).agg(
+    count = F.col("alarm_count")
+
+    # The thresholds are counted side by side, and only become rows once little is left.
+    outcomes = [
+        F.struct(
+            F.lit(threshold).alias("threshold"),
+            F.count_if(count >= threshold).alias("keys"),
+            F.sum(F.when(count >= threshold, count)).alias("alarms"),
+        )
+        for threshold in thresholds
+    ]
+    per_window = counts.groupBy("keyed_by", "size_min", "start_ms").agg(F.array(*outcomes).alias("outcomes"))
+    by_setting = per_window.select("*", F.inline("outcomes")).groupBy(*setting)
+    loads = by_setting.agg(
         F.sum("keys").alias("notifications"),
         F.sum("alarms").alias("covered_alarms"),
         F.max("keys").alias("peak_notifications"),
     )
-    reach = fired.groupBy(*setting).agg(F.count_distinct("key").alias("notified_keys"))
+    peaks = counts.groupBy("keyed_by", "size_min", "key").agg(F.max(count).alias("peak"))
+    notified = under_each(peaks, "threshold", thresholds).where("peak >= threshold")
+    reach = notified.groupBy(*setting).agg(F.count("*").alias("notified_keys"))
 
     grid = alarms.sparkSession.range(1, numPartitions=1)
     for name, choices in zip(setting, (keys, sizes_min, thresholds), strict=True):

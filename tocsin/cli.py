@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import argparse
 import inspect
+import logging
 import threading
 from collections.abc import Sequence
 from functools import partial
@@ -147,6 +148,8 @@ def _parser() -> argparse.ArgumentParser:
 def main(argv: Sequence[str] | None = None) -> None:
     """Run the command in ``argv``, or else in the process's arguments."""
     args = _parser().parse_args(argv)
+    logging.basicConfig(format="%(levelname)s %(message)s")
+    logging.getLogger("tocsin").setLevel(logging.INFO)
     if args.command == "list":
         _list()
     else:

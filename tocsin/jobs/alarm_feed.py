@@ -19,12 +19,12 @@ from tocsin.sinks.tables import UpsertTable, VersionedTable
 from tocsin.streaming.carried import EpisodeTimers, HighWaterMark, RecentAlarms
 from tocsin.streaming.job import Stage, StreamJob
 from tocsin.streaming.wall_clock import wall_clock_episodes
-from tocsin.streaming.windows import MAX_EVENT_MS, WindowStream
+from tocsin.streaming.windows import WindowStream
 
-_KEYED_AND_TIMED = f"alarm_id IS NOT NULL AND test_time BETWEEN 1 AND {MAX_EVENT_MS}"
+_KEYED_AND_TIMED = "alarm_id IS NOT NULL AND test_time > 0"
 
 
-@stream_job("alarm_feed")
+@stream_job("alarm_feed", ordered=True)
 def late_drop(job: StreamJob, feed: DataFrame) -> Sink:
     """Fire each five-minute window once, as event time passes its end; later alarms go to the ``late`` table.
 
@@ -70,13 +70,13 @@ def late_upsert(job: StreamJob, feed: DataFrame) -> UpsertTable:
         F.max("updated_at").alias("updated_at"),
         last_items(merged_evidence("newest")["task_id"], THRESHOLD).alias("task_ids"),
     )
-    used = feed.where("alarm_id IS NOT NULL AND test_time > 0")
+    used = feed.where(_KEYED_AND_TIMED)
     job.add(Stage("summarize", used.select("seq", "received_at", "alarm_id", "task_id", "test_time"), summarize))
     job.add(Stage("revise", windows.where(F.col("alarm_count") >= THRESHOLD), notifications.upsert, "update"))
     return notifications
 
 
-@stream_job("alarm_feed")
+@stream_job("alarm_feed", ordered=True)
 def moving_score(job: StreamJob, feed: DataFrame, size: int = 5) -> Sink:
     """Give every alarm the mean score of its task's last five alarms."""
     scores = job.output("scores")
@@ -91,7 +91,7 @@ def moving_score(job: StreamJob, feed: DataFrame, size: int = 5) -> Sink:
     return scores
 
 
-@stream_job("alarm_feed")
+@stream_job("alarm_feed", ordered=True)
 def timer_event_time(job: StreamJob, feed: DataFrame, allowed_delay_ms: int = SECOND_MS) -> Sink:
     """Run five-second timers in event time, and count per batch the alarms that were too late to take part."""
     episodes, dropped = job.output("episodes"), job.table("dropped_counts")
@@ -109,7 +109,7 @@ def timer_event_time(job: StreamJob, feed: DataFrame, allowed_delay_ms: int = SE
             dropped.append(alarms.agg(F.count_if(is_late).alias("dropped_alarms")), batch_id)
             timers.advance(alarms.where(~is_late), F.col("test_time"), (high_ms or 0) - allowed_delay_ms, batch_id)
 
-    used = feed.where("alarm_id IS NOT NULL AND test_time > 0").select("seq", "alarm_id", "test_time")
+    used = feed.where(_KEYED_AND_TIMED).select("seq", "alarm_id", "test_time")
     job.add(Stage("time", used, advance, on_end=timers.end))
     return episodes
 

@@ -8,7 +8,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tocsin.session import new_workspace
+from tocsin.session import new_workspace, shuffle_partitions
 from tocsin.sinks.delivery import Sink
 from tocsin.sinks.tables import UpsertTable, VersionedTable
 from tocsin.sources.streams import stream_folder
@@ -18,24 +18,34 @@ from tocsin.streaming.job import StreamJob
 Output = Sink | UpsertTable | VersionedTable
 Build = Callable[..., Output]
 
+_FILES_PER_TASK = 16
+
 
 @dataclass(frozen=True)
 class JobDefinition:
-    """``build`` takes the job, a stream of the table ``streams`` and, if named, a loader of ``looks_up``."""
+    """``build`` takes the job, a stream of the table ``streams`` and, if named, a loader of ``looks_up``.
+
+    A job that is ``ordered`` sorts each batch, but needs the batches themselves in arrival order.
+    """
 
     build: Build
     streams: str
-    looks_up: str | None = None
+    looks_up: str | None
+    ordered: bool
 
 
-def stream_job(streams: str, looks_up: str | None = None) -> Callable[[Build], JobDefinition]:
+def stream_job(streams: str, looks_up: str | None = None, ordered: bool = False) -> Callable[[Build], JobDefinition]:
     """Declare a function as the definition of a streaming job."""
-    return partial(JobDefinition, streams=streams, looks_up=looks_up)
+    return partial(JobDefinition, streams=streams, looks_up=looks_up, ordered=ordered)
 
 
 def finish_backlog(job: StreamJob, data_dir: str, definition: JobDefinition) -> Output:
-    """Stream a stored table through a job as one backlog, to the end of input, and return the job's output."""
-    source = stream_folder(job.spark, table_path(data_dir, definition.streams), definition.streams)
+    """Stream a stored table through a job to the end of input, with nothing late, and return the job's output.
+
+    A table's files are in no particular order, so an ordered job takes them all in one batch.
+    """
+    files_per_batch = None if definition.ordered else _FILES_PER_TASK * shuffle_partitions(job.spark)
+    source = stream_folder(job.spark, table_path(data_dir, definition.streams), definition.streams, files_per_batch)
     loaders = [partial(read_table, job.spark, data_dir, definition.looks_up)] if definition.looks_up else []
     output = definition.build(job, source, *loaders)
     job.finish()

@@ -18,7 +18,7 @@ from tocsin.streaming.carried import HighWaterMark, with_carried
 from tocsin.streaming.job import Stage, StreamJob
 
 
-@stream_job("probe_messages")
+@stream_job("probe_messages", ordered=True)
 def drop_resends(job: StreamJob, messages: DataFrame, memory_ms: int = HOUR_MS) -> Sink:
     """Drop a message if the same content was last received at most an hour before, whether kept or dropped.
 
@@ -103,7 +103,7 @@ def _silences(rows: DataFrame, last_sign: Column, resumed: Column) -> DataFrame:
     )
 
 
-@stream_job("probe_messages", looks_up="probe_tasks")
+@stream_job("probe_messages", looks_up="probe_tasks", ordered=True)
 def silent_tasks(job: StreamJob, messages: DataFrame, tasks: Loader, periods: int = 2) -> UpsertTable:
     """Record when a task has not reported for more than twice its period, and later when it resumed.
 

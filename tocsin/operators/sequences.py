@@ -121,6 +121,7 @@ class Sequences:
         columns = dict(derive(self._window))
         if not self.is_cut or not reach:
             return replace(self, sliced=self.sliced.withColumns(columns))
+        # Each slice lends its last rows to the slices that begin within reach of them, usually just the next.
         tails = last_rows(self.cut_rows, self.slice_keys, self.order, reach)
         following = Window.partitionBy(*self.keys).orderBy(*self.order).rowsBetween(1, reach)
         lent = tails.withColumn("_lent", F.array_remove(F.collect_set(SLICE).over(following), F.col(SLICE)))

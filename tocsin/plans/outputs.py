@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,6 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from tocsin.session import new_workspace
 from tocsin.sinks.tables import VersionedTable
 
+_log = logging.getLogger(__name__)
+
 
 class Outputs:
     """The tables of one query. Running it again on the same folder publishes new versions, which replace the old."""
@@ -24,4 +27,5 @@ class Outputs:
         """Publish ``rows`` as the table ``name`` and return them as read back from it."""
         table = self.table(name, partition_by)
         table.publish(rows)
+        _log.info("stored %s", table.folder.path)
         return table.read(rows.schema)

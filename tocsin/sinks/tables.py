@@ -8,7 +8,6 @@ from __future__ import annotations
 
 from collections import deque
 from collections.abc import Sequence
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -40,6 +39,7 @@ class AppendTable:
             self.folder.publish(name, rows.write.format("parquet").partitionBy(*self._partition_by))
 
     def read_batch(self, batch_id: int, schema: StructType) -> DataFrame:
+        """Read one batch back as it was stored."""
         return self.folder.spark.read.schema(schema).parquet(f"{self.folder.path}/batch_id={batch_id}")
 
     def read(self, schema: StructType | str | None = None) -> DataFrame:
@@ -69,6 +69,7 @@ class VersionedTable:
         self._published: deque[PublishedFolder] = deque()
 
     def latest_version(self, before: int | None = None) -> int | None:
+        """Return the greatest version, or the greatest below ``before``; None if there is none."""
         versions = self.folder.numbers("version")
         return max((version for version in versions if before is None or version < before), default=None)
 
@@ -112,52 +113,50 @@ class UpsertTable:
         self._published: deque[PublishedFolder] = deque()
 
     def upsert(self, rows: DataFrame, batch_id: int) -> None:
-        parts = self._parts(before=batch_id)
+        """Write a batch's rows, at most one per key, unless that batch has been written."""
         if any(self.folder.child(f"{label}={batch_id}").exists() for label in ("changes", "snapshot")):
             _consume(rows)
             return
-        name = f"changes={batch_id}"
-        if len(parts) >= self._compact_every:
-            name, rows = f"snapshot={batch_id}", self._newest([*parts, rows])
-        self._published.append(self.folder.publish(name, rows.sortWithinPartitions(*self.keys).write.format("parquet")))
+        name, rows = f"changes={batch_id}", rows.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+        if len(paths := self._paths(before=batch_id)) >= self._compact_every:
+            name, rows = f"snapshot={batch_id}", self._newest(rows.unionByName(self._scan(paths)))
+        writer = rows.sortWithinPartitions(*self.keys).write.format("parquet")
+        self._published.append(self.folder.publish(name, writer))
         # Two compactions back, a folder can no longer be needed by a replay or a running reader.
         while len(self._published) > 3 * self._compact_every:
             self._published.popleft().retire()
 
     def read(self) -> DataFrame:
-        parts = self._parts()
-        if not parts:
+        """Read the current row of every key."""
+        if not (paths := self._paths()):
             raise FileNotFoundError(f"nothing has been published in {self.folder.path}")
-        return self._newest(parts)
+        return self._newest(self._scan(paths), merge=len(paths) > 1).drop("batch_id")
 
     def before(self, batch_id: int, keys_of: DataFrame | None = None) -> DataFrame | None:
         """Read the table as it stood before a batch, if need be only for the keys found in ``keys_of``."""
-        parts = self._parts(before=batch_id)
-        return self._newest(parts, keys_of) if parts else None
-
-    def _parts(self, before: float = float("inf")) -> list[DataFrame]:
-        snapshots = [number for number in self.folder.numbers("snapshot") if number < before][-1:]
-        base = snapshots[0] if snapshots else -1
-        names = [f"snapshot={number}" for number in snapshots]
-        names += [f"changes={number}" for number in self.folder.numbers("changes") if base < number < before]
-        if not names:
-            return []
-        spark, paths = self.folder.spark, [f"{self.folder.path}/{name}" for name in names]
-        oldest = spark.read.parquet(paths[0])
-        return [oldest, *[spark.read.schema(oldest.schema).parquet(path) for path in paths[1:]]]
-
-    def _newest(self, parts: Sequence[DataFrame], keys_of: DataFrame | None = None) -> DataFrame:
-        columns = parts[0].columns
-        rows = reduce(DataFrame.unionByName, (part.withColumn("_age", F.lit(-i)) for i, part in enumerate(parts)))
+        if not (paths := self._paths(before=batch_id)):
+            return None
+        rows = self._scan(paths)
         if keys_of is not None:
-            # Files are sorted by key, so filtering on the keys' range lets the scan skip most of a large table.
+            # Files are sorted by key, so filtering on the keys' range lets the scan skip what lies outside it.
             ranges = keys_of.select(*[F.array(F.min(key), F.max(key)) for key in self.keys]).collect()[0]
             for key, (low, high) in zip(self.keys, ranges, strict=True):
                 rows = rows.where(F.col(key).between(low, high))
             rows = rows.join(keys_of.select(*self.keys).distinct(), self.keys, "left_semi")
-        if len(parts) > 1:
-            values = F.struct(*[name for name in columns if name not in self.keys])
-            rows = rows.groupBy(*self.keys).agg(F.min_by(values, "_age").alias("_row"))
-            rows = rows.select(*self.keys, "_row.*")
-        rows = rows.select(*columns)
-        return rows.where("NOT deleted") if "deleted" in columns else rows
+        return self._newest(rows, merge=len(paths) > 1).drop("batch_id")
+
+    def _paths(self, before: float = float("inf")) -> list[str]:
+        """The latest snapshot before a batch, and the changes between the two."""
+        snapshots = [number for number in self.folder.numbers("snapshot") if number < before][-1:]
+        base = snapshots[0] if snapshots else -1
+        names = [f"snapshot={number}" for number in snapshots]
+        names += [f"changes={number}" for number in self.folder.numbers("changes") if base < number < before]
+        return [f"{self.folder.path}/{name}" for name in names]
+
+    def _scan(self, paths: Sequence[str]) -> DataFrame:
+        return self.folder.spark.read.option("recursiveFileLookup", True).parquet(*paths)
+
+    def _newest(self, rows: DataFrame, merge: bool = True) -> DataFrame:
+        if merge:
+            rows = rows.groupBy(*self.keys).agg(F.max_by(F.struct("*"), "batch_id").alias("row")).select("row.*")
+        return rows.where("NOT deleted") if "deleted" in rows.columns else rows

@@ -53,6 +53,7 @@ class StreamJob:
         self._stages: list[Stage] = []
 
     def table(self, name: str, partition_by: Sequence[str] = ()) -> AppendTable:
+        """A table of the job that each batch adds to."""
         return AppendTable(self.spark, f"{self.folder.path}/{name}", partition_by)
 
     def output(self, name: str, partition_by: Sequence[str] = ()) -> Sink:
@@ -60,16 +61,19 @@ class StreamJob:
         return self._sink or self.table(name, partition_by)
 
     def keyed_table(self, name: str, keys: Sequence[str]) -> UpsertTable:
+        """A table of the job in which each batch revises some keys."""
         return UpsertTable(self.spark, f"{self.folder.path}/{name}", keys)
 
     def replaced_table(self, name: str) -> VersionedTable:
+        """A table of the job that each batch replaces."""
         return VersionedTable(self.spark, f"{self.folder.path}/{name}", keep=_KEPT_VERSIONS)
 
     def state(self, name: str) -> VersionedTable:
-        """A table that each batch replaces, and that the next batch reads."""
+        """A replaced table that is meant only for the next batch."""
         return self.replaced_table(f"state/{name}")
 
     def add(self, stage: Stage) -> None:
+        """Add a stage, after any that it reads from."""
         self._stages.append(stage)
 
     def catch_up(self) -> None:
