@@ -16,6 +16,8 @@ from tocsin.plans.estimates import queries
 from tocsin.plans.notifications.queries import incident_groups
 from tocsin.sinks.tables import VersionedTable
 
+UNUSABLE_VALUES = [None, math.nan, math.inf]
+
 
 @pytest.fixture(params=["sample_dir", "awkward_dir"])
 def data_dir(request):
@@ -40,6 +42,7 @@ def test_distinct_tasks_are_close_for_days_and_weeks(spark, tmp_path):
     days = {0: 30_000, 1: 3, 6: 500, 7: 1, 20: 1}
     tasks = {day: [""] + [f"{day // 2}/{number}" for number in range(1, size)] for day, size in days.items()}
     rows = [alarm(0, task_id=task, received_at=at(day * 86400 + 86399)) for day in days for task in tasks[day] * 2]
+    rows += [alarm(0, task_id=None), alarm(0, alarm_id=None)]
     estimates = tuples(queries.approx_alarming_tasks(spark, write_tables(tmp_path, alarm_feed=rows)))
     for (_, date, count, *found), day in zip(estimates, days, strict=True):
         week = {task for other in days if day - 6 <= other <= day for task in tasks[other]}
@@ -65,7 +68,8 @@ def test_frequent_tasks_keep_their_bounds_in_fixed_space_across_restarts(spark,
     for batch in range(4):
         tasks = ["steady"] * 45 + [f"burst {batch}"] * 80 * batch + [f"{batch}/{number}" for number in range(200)] * 3
         counts.update(tasks)
-        assert_frequent(tuples(job.send(alarm(0, task_id=task) for task in tasks).catch_up()), counts, 0.05)
+        job.send(alarm(0, task_id=task) for task in [*tasks, None])
+        assert_frequent(tuples(job.catch_up()), counts, 0.05)
     assert len(job.tables.state("counters").read().first().counters) <= 80
 
 
@@ -105,6 +109,29 @@ def test_anomaly_scores_equal_a_least_squares_fit(spark, data_dir):
     assert_same_rows(tuples(queries.learned_anomaly_scores(spark, data_dir)), sorted(expected))
 
 
+def test_a_pure_daily_rhythm_scores_one_and_odd_rows_are_left_out(spark, tmp_path):
+    rhythm = {hour: math.exp(1 + 0.5 * math.sin(hour * math.pi / 12)) for hour in range(1, 7)}
+    rows = [message(hour, hour * 3_600_000, jitter=value) for hour, value in rhythm.items()]
+    too_few_hours = [row | {"seq": -row["seq"], "alarm_id": "b"} for row in rows[1:]]
+    odd = [message(10 + seq, jitter=value) for seq, value in enumerate([0.0, -1.0, *UNUSABLE_VALUES])]
+    odd += [message(20, 0), message(21, None)]
+    templates = [PING_TEMPLATE, PING_TEMPLATE | {"id": "b"}]
+    data_dir = write_tables(tmp_path, probe_messages=rows + too_few_hours + odd, alarm_templates=templates)
+    expected = [(hour, "a", value, 1.0) for hour, value in rhythm.items()]
+    assert_same_rows(tuples(queries.learned_anomaly_scores(spark, data_dir)), expected)
+
+
+def test_the_next_alarm_model_learns_a_cycle_and_nothing_from_the_held_out_day(spark, tmp_path):
+    cycle = [message(2 * step, jitter=2.0 if step % 4 < 2 else 1.0) for step in range(4000)]
+    odd = [message(2 * step + 1, jitter=value) for step, value in enumerate(UNUSABLE_VALUES * 100)]
+    always_high = [message(200_000 + step, id="") for step in range(4000)] + [message(204_000, id=None)]
+    data_dir = write_tables(tmp_path, probe_messages=cycle + odd + always_high, alarm_templates=[PING_TEMPLATE])
+    predicted = tuples(queries.next_alarm_model(spark, data_dir, data_dir))
+    assert len(predicted) == 3999 and all(row[4] == pytest.approx(0.5, abs=0.02) for row in predicted)
+    after_high = VersionedTable(spark, f"{data_dir}/model").read().where("is_high").first().by_pattern
+    assert after_high["001"] > 0.95 and after_high["011"] < 0.05
+
+
 def test_the_next_alarm_model_beats_the_plain_shares_on_the_held_out_day(spark, sample_dir, tmp_path):
     held_out = sql_rows(
         """WITH examples AS (
@@ -145,6 +172,7 @@ def test_clusters_are_tight_and_stable(spark, data_dir):
 
 def test_fewer_than_four_kinds_of_task_each_get_a_cluster(spark, tmp_path):
     rows = [message(seq, id=str(seq % 3), jitter=2.0 if seq % 3 else 0.5) for seq in range(30)]
+    rows += [message(30 + seq, id="0", jitter=value) for seq, value in enumerate(UNUSABLE_VALUES)]
     found = queries.task_clusters(spark, write_tables(tmp_path, probe_messages=rows, alarm_templates=[PING_TEMPLATE]))
     assert tuples(found) == [("0", 0.0, 0.0, 0), ("1", 1.0, 0.0, 1), ("2", 1.0, 0.0, 1)]
 
@@ -167,6 +195,7 @@ def test_the_forecast_beats_hourly_means_on_the_held_out_day(spark, sample_dir):
 def test_the_forecast_keeps_a_steady_rhythm_and_ignores_the_held_out_day(spark, tmp_path):
     rows = [alarm(day * 86400 + hour * 3600, alarm_id=name) for day in range(3) for name, hour in (("a", 3), ("b", 9))]
     rows += [alarm(3 * 86400 + second, alarm_id=name) for second in range(50) for name in ("a", "new")]
+    rows.append(alarm(9 * 86400, alarm_id=None))
     found = queries.alarm_volume_forecast(spark, write_tables(tmp_path, alarm_feed=rows))
     assert tuples(found.where("actual + forecast > 0")) == [("a", 0, 50, 0.0), ("a", 3, 0, 1.0), ("b", 9, 0, 1.0)]
 

@@ -21,7 +21,7 @@ def test_a_folder_is_read_whole_with_empty_files_and_odd_names(spark, tmp_path):
     folder = tmp_path / "rule_files"
     (folder / "old").mkdir(parents=True)
     bodies = {"a.drl": threshold_file("a"), "empty.drl": "", "值班 [1] 100%.txt": "line\r\nline\n"}
-    for name, body in {**bodies, ".a.drl.swp": "x", "_draft": ""}.items():
+    for name, body in {**bodies, ".a.drl.swp": "x", "_draft": "", "old/a.drl": "x"}.items():
         (folder / name).write_bytes(body.encode())
         os.utime(folder / name, (0, at(5).timestamp()))
     assert tuples(read_rule_folder(spark, str(folder))) == [(name, at(5), body) for name, body in bodies.items()]

@@ -15,7 +15,6 @@ from tocsin.jobs import alarm_feed, escalation, monitoring, rule_store, uploads
 from tocsin.jobs.definition import JobDefinition
 from tocsin.plans.catalog import all_queries
 from tocsin.session import build_session
-from tocsin.sinks.delivery import open_sink
 from tocsin.sinks.tables import VersionedTable
 from tocsin.sources.rule_folder import read_rule_folder
 from tocsin.sources.streams import stream_folder, stream_topic
@@ -76,12 +75,11 @@ def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
     definition = JOBS[args.name]
     if bool(args.lookup) != bool(definition.looks_up):
         raise SystemExit(f"{args.name} needs {definition.looks_up or 'nothing'} as --lookup")
-    sink = open_sink(spark, args.sink) if args.sink else None
-    job = StreamJob(spark, args.job_dir, sink)
+    job = StreamJob(spark, args.job_dir, args.sink)
     source = open_source(spark, args.source, definition.streams, args.batch_limit)
     loaders = [open_lookup(spark, args.lookup, definition.looks_up)] if args.lookup else []
     output = definition.build(job, source, *loaders, **_given(args, definition.build, "allowed_delay_ms"))
-    if sink and not hasattr(output, "append"):
+    if args.sink and not hasattr(output, "append"):
         raise SystemExit(f"{args.name} revises its table in --job-dir and takes no --sink")
     {"follow": partial(job.follow, args.interval), "catch-up": job.catch_up, "finish": job.finish}[args.mode]()
 

@@ -38,8 +38,10 @@ class Folder:
 
     def numbers(self, label: str) -> list[int]:
         """Return, ascending, the N of each subfolder that is named ``label=N``."""
-        found = self._files.globStatus(self.child(f"{label}=*")._location) or []
-        return sorted(int(status.getPath().getName().partition("=")[2]) for status in found)
+        if not self.exists():
+            return []
+        names = [status.getPath().getName() for status in self._files.listStatus(self._location)]
+        return sorted(int(name.partition("=")[2]) for name in names if name.startswith(f"{label}="))
 
     def publish(self, name: str, writer: DataFrameWriter) -> PublishedFolder:
         """Write a new subfolder under a hidden name and rename it, so that it appears whole or not at all.

@@ -19,7 +19,10 @@ def alarm_records(spark: SparkSession, data_dir: str, output_dir: str | None = N
 
 
 def route_by_strategy(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Store handed-in alarms whole in a time, a count and an unknown folder, each for its own escalation job."""
+    """Store handed-in alarms whole in a time, a count and an unknown folder, each for its own escalation job.
+
+    A rerun on the same ``output_dir`` replaces all three at once, by publishing a new version.
+    """
     routed = with_branch(read_table(spark, data_dir, "alarm_feed"))
     stored = Outputs(spark, "route_by_strategy", output_dir).store("branches", routed, partition_by=["branch"])
     return stored.select("seq", "branch", "strategy", "task_id", "alarm_id", "test_time", "alarm_info_detail")

@@ -86,7 +86,9 @@ def small_table(spark: SparkSession, rows: Sequence[Sequence[object]], schema: s
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` cached while several outputs are written from them."""
-    rows.persist()
+    # Otherwise a cached shuffle keeps all its partitions, and every small batch is written as that many files.
+    with overridden(rows.sparkSession, {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}):
+        rows.persist()
     try:
         yield rows
     finally:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import Protocol
 
@@ -50,11 +51,11 @@ class TopicSink:
         as_records(rows).write.format("kafka").options(topic=self.topic, **options).save()
 
 
-def open_sink(spark: SparkSession, address: str) -> Sink:
+def open_sink(spark: SparkSession, address: str, partition_by: Sequence[str] = ()) -> Sink:
     """Open ``console``, ``console:LABEL``, ``topic:NAME`` or, exactly once, the table at any other path."""
     kind, _, name = address.partition(":")
     if kind == "console":
         return ConsoleSink(name or None)
     if kind == "topic":
         return TopicSink(name)
-    return AppendTable(spark, address)
+    return AppendTable(spark, address, partition_by)

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from tocsin.folders import Folder
-from tocsin.sinks.delivery import Sink
+from tocsin.sinks.delivery import Sink, open_sink
 from tocsin.sinks.tables import AppendTable, UpsertTable, VersionedTable
 
 END_OF_INPUT = 2**31 - 1
@@ -43,10 +43,11 @@ class Stage:
 class StreamJob:
     """Runs stages, and keeps their checkpoints, state and tables under one folder.
 
-    A job that is built again on the same folder resumes where it stopped. ``sink`` replaces its main table.
+    A job that is built again on the same folder resumes where it stopped. ``sink``, an address that ``open_sink``
+    knows, takes the place of its main table.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, sink: Sink | None = None) -> None:
+    def __init__(self, spark: SparkSession, folder: str, sink: str | None = None) -> None:
         self.spark = spark
         self.folder = Folder(spark, folder)
         self._sink = sink
@@ -58,7 +59,7 @@ class StreamJob:
 
     def output(self, name: str, partition_by: Sequence[str] = ()) -> Sink:
         """Where the job's main result goes: the configured sink, or else the table of that name."""
-        return self._sink or self.table(name, partition_by)
+        return open_sink(self.spark, self._sink, partition_by) if self._sink else self.table(name, partition_by)
 
     def keyed_table(self, name: str, keys: Sequence[str]) -> UpsertTable:
         """A table of the job in which each batch revises some keys."""
