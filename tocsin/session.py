@@ -29,7 +29,12 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     builder = SparkSession.builder.appName("tocsin")
     if master:
         builder = builder.master(master)
-    defaults = {"spark.sql.session.timeZone": "UTC", "spark.ui.enabled": "false"}
+    defaults = {
+        "spark.sql.session.timeZone": "UTC",
+        "spark.ui.enabled": "false",
+        # Uploads compress well, so a megabyte of shuffle is seconds of parsing and worth several tasks.
+        "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
+    }
     return builder.config(map={**defaults, **(settings or {})}).getOrCreate()
 
 
