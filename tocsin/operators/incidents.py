@@ -44,7 +44,7 @@ def connected_components(edges: DataFrame, level: int = 0) -> DataFrame:
     directed = materialize(directed.distinct())
     count = directed.count()
     tasks = max(1, math.ceil(count / rows_per_task(edges.sparkSession, count)))
-    shares = directed.repartitionByRange(tasks, "src", "dst")
+    shares = directed.coalesce(1) if tasks == 1 else directed.repartitionByRange(tasks, "src", "dst")
     roots = shares.mapInArrow(partial(_local_roots, seed=level), "node bigint, root bigint")
     if tasks == 1:
         return roots.withColumnRenamed("root", "component")
