@@ -7,8 +7,13 @@ from pyspark.sql import functions as F
 
 from tocsin.llm.decontamination import find_contamination
 from tocsin.llm.language_id import learn_languages
+from tocsin.llm.packing import pack_documents
+from tocsin.llm.simhash import near_duplicate_groups
+from tocsin.llm.token_store import TokenStore, write_token_store
+from tocsin.llm.tokenization import Encoder, tokenizer_path
+from tocsin.llm.toxicity import ClassifierChain, train_chain
 from tocsin.llm.url_filter import judge_urls
-from tocsin.session import small_table
+from tocsin.session import new_workspace, small_table
 from tocsin.sources.tables import table_path
 
 # The crawl policy: host, path and verdict.
@@ -25,6 +30,17 @@ def read_corpus_table(spark: SparkSession, data_dir: str, table: str) -> DataFra
     return spark.read.parquet(table_path(data_dir, table))
 
 
+def toxicity_chain(documents: DataFrame, labels: DataFrame) -> ClassifierChain:
+    """Fit the chain that ``labels`` (doc_id, quality, toxic) can teach: first ``junk``, then ``toxic``."""
+    categories = labels.select("doc_id", (F.col("quality") == 0).alias("junk"), "toxic")
+    return train_chain(documents, categories, ["junk", "toxic"])
+
+
+def packing_encoder() -> Encoder:
+    """The tokenizer and end id with which training sequences are packed."""
+    return Encoder(tokenizer_path("word_bpe_49k.json"), end_id=1)
+
+
 def _in_fold(fold: int, folds: int) -> Column:
     return (F.crc32(F.col("doc_id").cast("string")) % folds).eqNullSafe(fold)
 
@@ -55,3 +71,32 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Allow or block every page by the longest rule of the crawl policy that fits its URL."""
     pages = read_corpus_table(spark, data_dir, "pages").select("page_id", "url")
     return judge_urls(pages, small_table(spark, URL_RULES, "host string, path string, verdict string")).drop("url")
+
+
+def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give every document its probability of being junk and of being toxic, and reject the toxic ones."""
+    documents, labels = (read_corpus_table(spark, data_dir, table) for table in ("documents", "labels"))
+    judged = documents.select("doc_id", toxicity_chain(documents, labels).probabilities("text").alias("chance"))
+    return judged.selectExpr("doc_id", "chance.toxic > 0.5 AS toxic", "chance.toxic AS score", "chance.junk AS junk_score")
+
+
+def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pack all documents into sequences of 2,048 tokens, and tell where each piece went."""
+    pieces = pack_documents(read_corpus_table(spark, data_dir, "documents"), packing_encoder())
+    checksum = F.crc32("ids").alias("ids_crc32")
+    return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset", "cost")
+
+
+def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give every document its SimHash and the least id among its near duplicates."""
+    groups = near_duplicate_groups(read_corpus_table(spark, data_dir, "documents"))
+    return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
+
+
+def stored_token_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write all documents to a token store, and read each one back through its index."""
+    documents = read_corpus_table(spark, data_dir, "documents")
+    path = new_workspace(spark, "tokens")
+    write_token_store(documents, Encoder(tokenizer_path("byte_bpe_50k.json"), end_id=0), path)
+    stored = TokenStore.open(spark, path).lookup(documents)
+    return stored.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
