@@ -6,14 +6,17 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tocsin.llm.decontamination import find_contamination
+from tocsin.llm.html_extraction import label_by_markup, sample_pages, train_extractor
 from tocsin.llm.language_id import learn_languages
+from tocsin.llm.lm_scoring import Speller, score_documents
 from tocsin.llm.packing import pack_documents
+from tocsin.llm.page_layouts import layout_examples
 from tocsin.llm.simhash import near_duplicate_groups
 from tocsin.llm.token_store import TokenStore, write_token_store
 from tocsin.llm.tokenization import Encoder, tokenizer_path
 from tocsin.llm.toxicity import ClassifierChain, train_chain
 from tocsin.llm.url_filter import judge_urls
-from tocsin.session import new_workspace, small_table
+from tocsin.session import materialize, new_workspace, small_table
 from tocsin.sources.tables import table_path
 
 # The crawl policy: host, path and verdict.
@@ -100,3 +103,19 @@ def stored_token_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     write_token_store(documents, Encoder(tokenizer_path("byte_bpe_50k.json"), end_id=0), path)
     stored = TokenStore.open(spark, path).lookup(documents)
     return stored.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every document with an attention model and a word baseline, both learned from nine tenths of them."""
+    speller = Speller(tokenizer_path("byte_bpe_50k.tiktoken"))
+    scores = score_documents(read_corpus_table(spark, data_dir, "documents"), ~_in_fold(0, 10), speller)
+    columns = ("n_tokens", "n_known", "train_tokens", "base_score", "score")
+    return scores.selectExpr("doc_id", "NOT training AS held_out", *columns)
+
+
+def page_main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Extract the main text of every page, by a model of common layouts and of a hundred of the crawl's own pages."""
+    pages = read_corpus_table(spark, data_dir, "pages")
+    own = materialize(label_by_markup(sample_pages(pages.select("page_id", "html"), max_pages=100)))
+    text = train_extractor(own.union(layout_examples(spark))).main_text("html")
+    return pages.select("page_id", "url", text.alias("text")).withColumn("n_chars", F.length("text").cast("bigint"))
