@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from pathlib import Path
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,6 +21,10 @@ from tocsin.llm.url_filter import judge_urls
 from tocsin.session import materialize, new_workspace, small_table
 from tocsin.sources.tables import table_path
 
+# DuckDB statements of what two of the queries return.
+BENCHMARK_CONTAMINATION_SQL = Path(__file__).with_name("benchmark_contamination.sql").read_text(encoding="utf-8")
+URL_VERDICTS_SQL = Path(__file__).with_name("url_verdicts.sql").read_text(encoding="utf-8")
+
 # The crawl policy: host, path and verdict.
 URL_RULES = (
     ("net", "/", "block"),
