@@ -119,6 +119,23 @@ def _rule_files() -> list[dict]:
     ]
 
 
+def _rule_edits() -> list[dict]:
+    script = 'rule "r" when $j : JSONObject({}) then $j.put("alarm_info_detail", "for " + $j.getString("rtt")); end'
+    saves = [
+        ("hot.drl", 0, script.format("jitter == rtt")),
+        ("_own", 2000, script.format("true == jitter || dns_cost * 2 > time_cost")),
+        ("hot.drl", 5000, "half saved"),
+        ("hot.drl", 5000, threshold_file("hot", bound="3")),
+        ("_own", 7000, None),
+        ("hot.drl.bak", 7000, None),
+        ("never saved", 100, None),
+    ]
+    return [
+        {"edit_id": -20 + index, "file_name": name, "modified_at": at(seconds), "body": body}
+        for index, (name, seconds, body) in enumerate(saves)
+    ]
+
+
 def awkward_tables(seed: int = 0) -> dict[str, list[dict]]:
     """Rows for every input table."""
     draw = random.Random(seed)
@@ -174,6 +191,7 @@ def awkward_tables(seed: int = 0) -> dict[str, list[dict]]:
         "alarm_templates": [dict(zip(("id", "task_type_name", "delete_flag"), row, strict=True)) for row in templates],
         "template_scans": scans + draw.choices(scans, k=20),
         "rule_files": _rule_files(),
+        "rule_edits": _rule_edits(),
         "stored_rules": rules,
         "custom_rules": [{"rule_id": "any", "condition_sql": "jitter > 1", "detail_sql": "id"}],
         "alarm_policies": [dict(zip(policy_columns, row, strict=True)) for row in policies],

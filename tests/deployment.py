@@ -38,6 +38,7 @@ class Deployment:
 
     def __init__(self, spark: SparkSession, folder: Path, definition: JobDefinition, lookup=(), **options) -> None:
         self.lookup = lookup
+        self.batch_limit = None
         self.output = None
         self._spark, self._folder, self._definition, self._options = spark, folder, definition, options
         self._inbox = folder / "inbox"
@@ -51,7 +52,7 @@ class Deployment:
 
     def build(self) -> StreamJob:
         definition, job = self._definition, StreamJob(self._spark, str(self._folder / "job"))
-        source = stream_folder(self._spark, str(self._inbox), definition.streams)
+        source = stream_folder(self._spark, str(self._inbox), definition.streams, self.batch_limit)
         loaders = [self._load] if definition.looks_up else []
         self.output = definition.build(job, source, *loaders, **self._options)
         return job

@@ -32,6 +32,9 @@ def test_a_job_writes_to_the_chosen_sink(spark, run, tmp_path, capsys):
     command = "stream five_minute_threshold --source @/probe_messages.parquet --lookup @/alarm_templates.parquet"
     run(f"{command} --job-dir @/first --sink @/sink --mode finish --allowed-delay-ms 500")
     assert tuples(spark.read.parquet(f"{tmp_path}/sink").select("alarm_id", "alarm_count")) == [("a", 3)]
+    run(f"{command} --job-dir @/first --sink @/sink --mode finish")
+    with pytest.raises(FileExistsError, match="another job"):
+        run(f"{command} --job-dir @/second --sink @/sink --mode finish")
     run(f"{command} --job-dir @/second --sink console:pager --mode finish")
     assert capsys.readouterr().out.startswith('pager> {"alarm_id":"a","start_ms":0,"alarm_count":3')
 

@@ -1,13 +1,17 @@
 """Window and run boundaries, worked out by hand."""
 
+from functools import reduce
+
 import pytest
 from pyspark.sql import functions as F
 
 from tests.deployment import alarm
-from tests.support import frame, small_tasks, tuples, write_tables
+from tests.support import frame, physical_plan, small_tasks, tuples, write_tables
 from tocsin.operators.reducers import OrderedReducer, longest_rise, reduce_windows
 from tocsin.operators.time_windows import TimeWindows, threshold_notifications
 from tocsin.plans.runs import queries as runs
+from tocsin.plans.windows.queries import window_score_stats
+from tocsin.session import overridden
 
 
 def alarms_at(times, unit=1, **changes):
@@ -70,5 +74,39 @@ def test_a_callers_reducer_sees_arrival_order_across_slices(spark):
 
 def test_a_streak_carries_across_the_chunks_of_a_large_window(spark):
     rows = spark.range(30_000).selectExpr("id AS seq", "'a' AS alarm_id", "0L AS test_time", "id % 9001 AS score")
-    reduced = reduce_windows(rows, TimeWindows.tumbling(10), ["alarm_id"], {"rise": longest_rise(F.col("score"))})
+    with small_tasks(spark, 4096):
+        reduced = reduce_windows(rows, TimeWindows.tumbling(10), ["alarm_id"], {"rise": longest_rise(F.col("score"))})
     assert tuples(reduced) == [("a", 0, 30_000, 9001)]
+
+
+@pytest.mark.parametrize("task_rows", [4000, 10**6])
+def test_a_fold_that_is_not_associative_is_exact_at_any_size(spark, task_rows):
+    rows = spark.range(10_005).selectExpr("id AS seq", "if(id < 5, 'a', NULL) AS alarm_id", "0L AS test_time")
+    checksum = OrderedReducer({"sum": F.col("seq")}, lambda a, b: {"sum": (31 * a.sum + b.sum) % 1_000_003}, "sum")
+    with small_tasks(spark, task_rows):
+        reduced = tuples(reduce_windows(rows, TimeWindows.tumbling(10), ["alarm_id"], {"checksum": checksum}))
+    parts = {None: range(5, 10_005), "a": range(5)}
+    assert reduced == [(key, 0, len(own), reduce(lambda a, b: (31 * a + b) % 1_000_003, own)) for key, own in parts.items()]
+
+
+def test_one_large_threshold_does_not_deepen_other_panes(spark):
+    rows = spark.range(3000).selectExpr(
+        "id AS seq", "'a' AS alarm_id", "id AS task_id", "id AS test_time", "if(id IN (1000, 1500), 900, 3) AS threshold"
+    )
+    fired = threshold_notifications(rows, TimeWindows(2000, 1000), ["alarm_id"], "task_id")
+    found = tuples(fired.selectExpr("start_ms", "size(newest)", "newest[0].seq"))
+    assert found == [(-1000, 3, 997), (0, 3, 1997), (1000, 900, 2100), (2000, 3, 2997)]
+    limits = [line for line in physical_plan(fired).splitlines() if "WindowGroupLimit" in line]
+    assert limits and all("row_number(), 3," in line for line in limits)
+
+
+@pytest.mark.parametrize("query", [window_score_stats, runs.run_tumbling, runs.timer_episodes_replay])
+def test_cut_keys_do_not_multiply_the_scans_of_the_input(spark, awkward_dir, query):
+    with small_tasks(spark, 50), overridden(spark, {"spark.sql.maxMetadataStringLength": 1000}):
+        assert physical_plan(query(spark, awkward_dir)).count("alarm_feed.parquet") == 1
+
+
+def test_means_of_huge_scores_stay_finite(spark, tmp_path):
+    data_dir = write_tables(tmp_path, alarm_feed=alarms_at([1, 2], score=1.5e308))
+    assert tuples(runs.moving_score(spark, data_dir).select("mean_score")) == [(1.5e308,)] * 2
+    assert tuples(window_score_stats(spark, data_dir).select("mean_score", "median_score")) == [(1.5e308,) * 2]

@@ -5,6 +5,7 @@ import random
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from tests.deployment import PING_TEMPLATE, Deployment, alarm, message
@@ -93,6 +94,18 @@ def test_clipping_is_exact_also_when_limits_fall_inside_cells(spark, cells_per_d
     assert_same_rows(tuples(clipped), [(name, *clip_value_by_value(values)) for name, values in samples.items()])
 
 
+def test_clipping_reads_dense_values_only_twice(spark):
+    passes, values = spark.sparkContext.accumulator(0), np.random.default_rng(0).lognormal(0, 0.4, 2_000_000)
+
+    def produce(_):
+        passes.add(1)
+        yield pa.record_batch({"value": np.random.default_rng(0).lognormal(0, 0.4, 2_000_000)})
+
+    rows = spark.range(1, numPartitions=1).mapInArrow(produce, "value double").selectExpr("'a' AS alarm_id", "value")
+    assert_same_rows(tuples(clip_bounds(rows)), [("a", *clip_value_by_value(values))])
+    assert passes.value == 2
+
+
 def test_anomaly_scores_equal_a_least_squares_fit(spark, data_dir):
     templates = sql_rows(
         """SELECT alarm_id, list(seq), list(test_time % 86400000), list(value) FROM ${matched_messages}

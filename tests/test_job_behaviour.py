@@ -5,18 +5,21 @@ import time
 from functools import partial
 
 import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from tests.awkward_data import threshold_file
-from tests.deployment import PING_TEMPLATE, Deployment, alarm, message
+from tests.deployment import PING_TEMPLATE, Deployment, alarm, crashing_after_each_write, message
 from tests.support import at, frame, tuples
+from tocsin.cli import open_lookup
 from tocsin.jobs import alarm_feed, escalation, monitoring, rule_store, uploads
-from tocsin.jobs.definition import stream_job
+from tocsin.jobs.definition import finish_backlog, stream_job
 from tocsin.operators.time_windows import TimeWindows
 from tocsin.session import overridden
+from tocsin.sinks.retention import RetainedAlarms
 from tocsin.sinks.tables import VersionedTable
 from tocsin.sources.rule_folder import read_rule_folder
-from tocsin.streaming.job import Stage
+from tocsin.streaming.job import Stage, StreamJob
 from tocsin.streaming.windows import WindowStream
 
 
@@ -176,3 +179,70 @@ def test_a_failed_rule_sync_leaves_the_previous_version_and_the_loop_goes_on(spa
     assert seen == [None, 1, 1]
     assert tuples(store.read().select("rule_id", "rule_version")) == [("a", 1), ("b", 2)]
     assert sorted(path.name for path in tmp_path.iterdir()) == ["version=1", "version=2"]
+
+
+def test_rows_behind_an_earlier_batch_are_set_aside_and_an_interrupted_live_batch_is_not(spark, tmp_path):
+    job = Deployment(spark, tmp_path, alarm_feed.moving_score).send(map(alarm, (5, 6)))
+    with job.build().running("0 seconds") as (query,), crashing_after_each_write():
+        job.send(map(alarm, (1, 7)))
+        with pytest.raises(StreamingQueryException, match="simulated crash"):
+            query.awaitTermination()
+    assert tuples(job.send([alarm(8)]).catch_up().select("seq", "sample_count")) == [(5, 1), (6, 2), (7, 3), (8, 4)]
+    assert tuples(job.tables.table("out_of_order").read().select("seq")) == [(1,)]
+
+
+@pytest.mark.parametrize("definition", [alarm_feed.late_upsert, monitoring.task_status])
+def test_each_batch_of_a_backlog_is_upserted(spark, tmp_path, awkward_dir, definition):
+    table = finish_backlog(StreamJob(spark, str(tmp_path)), awkward_dir, definition, batches=3)
+    assert table.folder.numbers("changes") == [0, 1, 2]
+
+
+def test_a_bound_tuned_in_the_synced_store_changes_later_notifications(spark, tmp_path):
+    store = VersionedTable(spark, f"{tmp_path}/store")
+    rule_store.sync_rules(store, frame(spark, "alarm_templates", [PING_TEMPLATE]))
+    rules = open_lookup(spark, store.folder.path, "stored_rules")
+    job = Deployment(spark, tmp_path, escalation.rule_store_escalation, rules)
+    with job.send(message(seq, jitter=0.8) for seq in (0, 1, 2)).build().running("0 seconds") as (query,):
+        store.publish(store.read().withColumn("bound", F.lit(0.5)))
+        job.send(message(seq, jitter=0.8) for seq in (10, 11, 12, 20))
+        query.processAllAvailable()
+    assert tuples(job.output.read().select("first_seq", "alarm_count", "rule_ids")) == [(10, 3, ["a"])]
+
+
+def test_custom_rules_change_and_fail_while_the_job_runs(spark, tmp_path):
+    high = {"rule_id": "high", "condition_sql": "jitter > 1", "detail_sql": "'old'"}
+    failing = {"rule_id": "bad", "condition_sql": "regexp_extract(id, 'x') <> ''", "detail_sql": "id"}
+    job = Deployment(spark, tmp_path, rule_store.custom_rule_alarms)
+    with job.build().running("0 seconds") as (query,):
+        for seq, job.lookup in enumerate([[high, high | {"rule_id": "too"}], [high | {"detail_sql": "id"}, failing], []]):
+            job.send([message(seq, id="x", alarm_info_detail="own")])
+            query.processAllAvailable()
+    found = tuples(job.output.read().select("seq", "rule_id", "alarm_info_detail"))
+    assert found == [(0, "high", "old"), (0, "too", "old"), (1, "high", "x"), (2, None, "own")]
+    assert tuples(job.tables.table("unusable_rules").read().select("rule_id")) == [("bad",)]
+
+
+def test_own_policies_outlive_restarts_and_late_alarms_join_only_open_groups(spark, tmp_path):
+    job = Deployment(spark, tmp_path, alarm_feed.own_policy_escalation, allowed_delay_ms=0)
+    long = {"window_size": 20, "threshold": 2}
+    assert job.send([alarm(1, 1000, **long), alarm(2, 9000, **long), alarm(3, None)]).catch_up().isEmpty()
+    closed = job.send([alarm(4, 2000, **long), alarm(5, 500), alarm(6, 300_000, alarm_id="b")]).catch_up()
+    expected = [("timer", "a", 1, 1000, 21_000, 3, 2, []), ("window", "a", 1, 0, 300_000, 4, 2, ["4", "5"])]
+    assert tuples(closed) == expected == tuples(job.send([alarm(7, 3000, threshold=1)]).finish())
+    assert tuples(job.tables.table("rejected").read().select("seq", "faults")) == [(3, ["no_time"])]
+
+
+def test_retention_frees_its_own_files_and_only_lists_those_of_others(spark, tmp_path):
+    table = RetainedAlarms(spark, str(tmp_path))
+    for batch in range(2):
+        rows = [alarm(10 * batch + day, received_at=at(86400 * day), score=float(batch)) for day in range(4)]
+        table.add(frame(spark, "alarm_feed", rows), batch)
+    table.retain(keep_days=2)
+    stored = tuples(table.read())
+    assert [(tier, count, peak) for tier, *_, count, peak, _ in stored][3:] == [("alarm", 1, 1), *[("summary", 2, 1)] * 2]
+    days = sorted(path.parent.name for path in tmp_path.glob("*/*/received_day=*/*.parquet"))
+    assert days == ["received_day=2024-05-08", "received_day=2024-05-09"] and not table.superseded()
+    other = RetainedAlarms(spark, str(tmp_path))
+    other.add(frame(spark, "alarm_feed", rows), 1)
+    other.retain(keep_days=2)
+    assert tuples(other.read()) == stored and len(other.superseded()) == 2

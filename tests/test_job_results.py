@@ -1,5 +1,8 @@
 """Streaming jobs give the same result however their input is cut, and however often they are restarted."""
 
+import random
+from functools import partial
+
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -9,6 +12,7 @@ from tests.support import assert_matches_sql, database, small_tasks
 from tocsin.jobs import alarm_feed, escalation, monitoring, rule_store, uploads
 from tocsin.jobs.definition import finish_backlog
 from tocsin.plans.catalog import sql_statements
+from tocsin.session import MAX_BATCH_ROWS_SETTING, overridden
 from tocsin.sources.tables import read_table
 from tocsin.streaming.job import StreamJob
 
@@ -19,6 +23,9 @@ JOBS = {
     "job_rolling_status": (escalation.rolling_status, {}),
     "job_strategy_escalation": (escalation.strategy_escalation, NOTHING_IS_LATE),
     "job_timer_episodes": (escalation.timer_episodes, {}),
+    "job_rule_store_escalation": (escalation.rule_store_escalation, {}),
+    "job_own_policy_escalation": (alarm_feed.own_policy_escalation, NOTHING_IS_LATE),
+    "job_alarm_retention": (alarm_feed.alarm_retention, {"every_batches": 2}),
     "stream_late_drop": (alarm_feed.late_drop, {}),
     "stream_moving_score": (alarm_feed.moving_score, {}),
     "stream_timer_event_time": (alarm_feed.timer_event_time, {}),
@@ -35,11 +42,15 @@ JOBS = {
     "stream_late_upsert": (alarm_feed.late_upsert, {}),
     "stream_task_status": (monitoring.task_status, {}),
 }
+WINDOWED_OR_ORDERED = [name for name, (job, options) in JOBS.items() if job.ordered or options is NOTHING_IS_LATE]
 
 
-def deploy(spark, tmp_path, data_dir, name):
+def deploy(spark, tmp_path, data_dir, name, defaults=False):
     """Return the job and its input in three uneven parts."""
     definition, options = JOBS[name]
+    options = {} if defaults else options
+    if definition.history:
+        options = {"scans": partial(read_table, spark, data_dir, definition.history)}
     rows = pq.read_table(f"{data_dir}/{definition.streams}.parquet").to_pylist()
     if definition.ordered:
         rows.sort(key=lambda row: row["seq"])
@@ -65,13 +76,49 @@ def test_three_batches_with_a_restart_after_each(spark, tmp_path, awkward_dir, n
     assert_expected(job.send(third).finish(), name, awkward_dir)
 
 
+def deploy_shuffled(spark, tmp_path, data_dir, name):
+    """Return the job with its default delay, reading one file at a time of a backlog in four shuffled files."""
+    job, parts = deploy(spark, tmp_path, data_dir, name, defaults=True)
+    rows, job.batch_limit = sum(parts, []), 1
+    random.Random(0).shuffle(rows)
+    for first in range(4):
+        job.send(rows[first::4])
+    return job
+
+
+@pytest.mark.parametrize("name", WINDOWED_OR_ORDERED)
+def test_a_batch_limit_changes_nothing_when_following_a_shuffled_backlog(spark, tmp_path, awkward_dir, name):
+    job = deploy_shuffled(spark, tmp_path, awkward_dir, name)
+    with overridden(spark, {MAX_BATCH_ROWS_SETTING: 300}), job.build().running("0 seconds") as queries:
+        for query in queries:
+            query.processAllAvailable()
+    assert_expected(job.finish(), name, awkward_dir)
+    assert not [*tmp_path.glob("job/backlog/**/*.parquet")]
+
+
+@pytest.mark.parametrize("name", ["job_rolling_status", "job_own_policy_escalation"])
+def test_crashes_while_a_shuffled_backlog_is_fed_in_ranges(spark, tmp_path, awkward_dir, name):
+    with overridden(spark, {MAX_BATCH_ROWS_SETTING: 300}):
+        assert_expected(finish_despite_crashes(deploy_shuffled(spark, tmp_path, awkward_dir, name)), name, awkward_dir)
+
+
 @pytest.mark.parametrize(
-    "name", ["job_strategy_escalation", "job_all_rules_alarms", "stream_timer_event_time", "stream_task_status"]
+    "name",
+    [
+        "job_strategy_escalation",
+        "job_all_rules_alarms",
+        "job_alarm_retention",
+        "stream_timer_event_time",
+        "stream_task_status",
+    ],
 )
 def test_a_crash_after_every_write_loses_and_repeats_nothing(spark, tmp_path, awkward_dir, name):
     job, (first, second, third) = deploy(spark, tmp_path, awkward_dir, name)
     job.send(first).catch_up()
-    job.send(second + third)
+    assert_expected(finish_despite_crashes(job.send(second + third)), name, awkward_dir)
+
+
+def finish_despite_crashes(job):
     crashes, result = 0, None
     with crashing_after_each_write():
         while result is None:
@@ -81,13 +128,13 @@ def test_a_crash_after_every_write_loses_and_repeats_nothing(spark, tmp_path, aw
                 crashes += 1
                 assert "simulated crash" in str(error) and crashes < 20
     assert crashes >= 2
-    assert_expected(result, name, awkward_dir)
+    return result
 
 
 def test_nothing_is_late_in_a_backlog_of_many_unordered_files(spark, tmp_path, awkward_dir):
     for table, files in {"probe_messages": 80, "alarm_templates": 1}.items():
         read_table(spark, awkward_dir, table).repartition(files).write.parquet(f"{tmp_path}/{table}.parquet")
     job = StreamJob(spark, f"{tmp_path}/job")
-    notifications = finish_backlog(job, str(tmp_path), escalation.five_minute_threshold)
+    notifications = finish_backlog(job, str(tmp_path), escalation.five_minute_threshold, batches=2)
     assert len(job.table("alarms").folder.numbers("batch_id")) > 1
     assert_expected(notifications.read(), "job_five_minute_threshold", awkward_dir)

@@ -8,9 +8,9 @@ import pytest
 from tests.awkward_data import awkward_tables, threshold_file
 from tests.deployment import message
 from tests.support import assert_matches_sql, at, database, frame, physical_plan, tuples, write_tables
-from tocsin.operators.custom_rules import match_rules, validate_rules
 from tocsin.operators.rule_files import parse_files
 from tocsin.plans.catalog import expand_fragments
+from tocsin.plans.jobs.queries import job_custom_rule_alarms
 from tocsin.plans.matching import queries as matching
 from tocsin.plans.rules.queries import parse_rule_files
 from tocsin.sinks.tables import VersionedTable
@@ -21,11 +21,13 @@ def test_a_folder_is_read_whole_with_empty_files_and_odd_names(spark, tmp_path):
     folder = tmp_path / "rule_files"
     (folder / "old").mkdir(parents=True)
     bodies = {"a.drl": threshold_file("a"), "empty.drl": "", "值班 [1] 100%.txt": "line\r\nline\n"}
-    for name, body in {**bodies, ".a.drl.swp": "x", "_draft": "", "old/a.drl": "x"}.items():
+    bodies = {".a.drl.swp": "x", "_b.drl": threshold_file("b"), "_draft": "", **bodies}
+    for name, body in {**bodies, "old/a.drl": "x"}.items():
         (folder / name).write_bytes(body.encode())
         os.utime(folder / name, (0, at(5).timestamp()))
     assert tuples(read_rule_folder(spark, str(folder))) == [(name, at(5), body) for name, body in bodies.items()]
-    assert tuples(parse_rule_files(spark, str(tmp_path)).select("status")) == [("empty",), ("ok",), ("unsupported",)]
+    statuses = parse_rule_files(spark, str(tmp_path)).groupBy("status").count()
+    assert tuples(statuses) == [("empty", 2), ("ok", 2), ("unsupported", 2)]
 
 
 def test_white_space_is_free_but_the_form_is_not(spark):
@@ -78,6 +80,11 @@ def test_custom_rules_agree_with_duckdb_running_the_same_sql(spark, sample_dir,
                   QUALIFY place = min(place) OVER (PARTITION BY seq)"""
     assert assert_matches_sql(matching.match_custom_rules(spark, sample_dir, str(tmp_path)), winners, sample_dir)
     assert tuples(VersionedTable(spark, f"{tmp_path}/unusable_rules").read().select("rule_id")) == sorted(unusable)
+    every_hit = f"""SELECT seq, rule_id, id, alarm_id, test_time,
+                           if(rule_id IS NULL, alarm_info_detail, detail) AS alarm_info_detail
+                    FROM probe_messages LEFT JOIN ({" UNION ALL ".join(hits)}) USING (seq)
+                    WHERE coalesce(rule_id, probe_messages.alarm_info_detail) IS NOT NULL"""
+    assert assert_matches_sql(job_custom_rule_alarms(spark, sample_dir), every_hit, sample_dir)
 
 
 def test_only_deterministic_row_expressions_are_usable(spark, tmp_path):
@@ -90,25 +97,34 @@ def test_only_deterministic_row_expressions_are_usable(spark, tmp_path):
         for number, condition in enumerate(usable + refused)
     ]
     rows = [message(1, id="x"), message(2, id="7"), message(3, id=None, jitter=float("nan"))]
-    messages = spark.read.parquet(write_tables(tmp_path, probe_messages=rows) + "/probe_messages.parquet")
-    checked = validate_rules(frame(spark, "custom_rules", rules), messages)
-    assert [rule.condition_sql for rule in checked if not rule.fault] == usable
-    hits = match_rules(messages, checked).select("seq", "rule_id", "alarm_info_detail")
-    assert tuples(hits) == [(2, "00", "task 7"), (3, "03", None)]
+    data_dir = write_tables(tmp_path, probe_messages=rows, custom_rules=rules)
+    assert tuples(matching.match_custom_rules(spark, data_dir, data_dir)) == [(2, "00", "task 7"), (3, "03", None)]
+    reported = VersionedTable(spark, f"{data_dir}/unusable_rules").read().select("rule_id")
+    assert tuples(reported) == [(rule["rule_id"],) for rule in rules[len(usable) :]]
+
+
+@pytest.mark.parametrize("details", [("timeout", "fine"), ("fine", "timeout")])
+def test_a_rule_that_fails_on_any_message_is_reported(spark, tmp_path, details):
+    conditions = ["regexp_extract(alarm_info_detail, 'timeout') <> ''", "jitter > 1", "1 = " + "1" * 17 * 2**20]
+    rules = [{"rule_id": name, "condition_sql": sql, "detail_sql": "id"} for name, sql in zip("abc", conditions)]
+    rows = [message(seq, alarm_info_detail=detail) for seq, detail in enumerate(details)]
+    data_dir = write_tables(tmp_path, probe_messages=rows, custom_rules=rules)
+    assert tuples(matching.match_custom_rules(spark, data_dir, data_dir)) == [(0, "b", "2"), (1, "b", "2")]
+    assert tuples(VersionedTable(spark, f"{data_dir}/unusable_rules").read().select("rule_id")) == [("a",), ("c",)]
 
 
 def test_hand_written_rules_fire_by_salience_until_one_halts(spark, tmp_path):
     body = """
         package checks // a comment
-        rule "slow" salience 5 when $m : JSONObject(rtt / hops > 10 || !(jitter <= 2))
-        then $m.put("note", "slow; end"); $m.put("level", 1); end
-        rule "gate" salience 9 when $m : JSONObject(zone in ("lab", "test")) then engine.halt(); end
+        rule "slow" salience 5 when $j : JSONObject(rtt / hops > 10 || !(jitter <= 2))
+        then $j.put("note", "slow; end"); $j.put("level", "1"); end
+        rule "gate" salience 9 when $j : JSONObject(zone in ("lab", "test")) then engine.halt(); end
         /* has the last word */
-        rule "failed" when $m : JSONObject($m.containsKey("code") && $m.getInteger("code") != 200, zone == null)
-        then $m.put("note", "task " + $m.getString("id") + " // " + $m.getString("zone")); end
+        rule "failed" when $j : JSONObject($j.containsKey("code") && $j.getDouble("code") != 200 && zone == null)
+        then $j.put("note", "task " + $j.getString("id") + " // " + $j.getString("zone")); end
     """
     broken = {
-        "exec": body.replace('$m.put("level", 1)', "System.exit(1)"),
+        "exec": body.replace('$j.put("level", "1")', "System.exit(1)"),
         "call": body.replace("rtt /", "Math.abs(rtt) /"),
         "cut": body[:-20],
         "typed": body.replace("|| !(jitter <= 2)", "|| jitter"),

@@ -2,17 +2,20 @@
 
 Done naively, every step is a pass over the data. But the values that remain are always those below some ceiling,
 so one pass sums them into narrow logarithmic cells, and the steps are played out on the cells. That is exact as
-long as a limit falls between cells; when one falls inside a cell, it becomes the ceiling of another pass.
+long as a limit falls between cells. When one falls inside a cell, that cell alone is summed again up to the limit,
+from a stored copy of the upper tail's values, which takes one more pass in all.
 """
 
 from __future__ import annotations
 
+from functools import partial, reduce
+
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tocsin.operators.lookups import join_lookup
+from tocsin.operators.lookups import fits_broadcast, join_lookup
 from tocsin.session import materialize
 
 SIGMAS = 3
@@ -22,50 +25,74 @@ MIN_VALUES = 30
 
 _RESULT = (
     "alarm_id string, value_count bigint, kept_count bigint, rounds int, normal_mean double, proposed_bound double, "
-    "ceiling double"
+    "ceiling double, tail_from double"
 )
 
 
 def _clip_cells(cells: pd.DataFrame) -> pd.DataFrame:
-    """Clip one template as far as its cells decide. ``ceiling`` is null when the result is final."""
+    """Clip one template as far as its cells decide. ``ceiling`` is null when the result is final.
+
+    ``tail_from`` lies well below where the limit would end if every cell that it falls into were dropped whole.
+    """
     cells = cells.sort_values("low")
     counts = cells["n"].to_numpy()
     means, variances, lows, highs = cells[["mean", "variance", "low", "high"]].to_numpy().T
-    steps, kept, ceiling = int(cells["rounds"].iloc[0]), len(cells), None
-    while True:
+
+    def mean_and_limit(kept: int) -> tuple[float, float]:
         mean = np.average(means[:kept], weights=counts[:kept])
         variance = np.average(variances[:kept] + (means[:kept] - mean) ** 2, weights=counts[:kept])
-        limit = mean + SIGMAS * np.sqrt(variance)
+        return mean, mean + SIGMAS * np.sqrt(variance)
+
+    steps, kept, ceiling, tail_from = int(cells["rounds"].iloc[0]), len(cells), None, None
+    while ceiling is None:
+        mean, limit = mean_and_limit(kept)
         cut = max(limit + TOLERANCE, lows[0])
         if steps == MAX_STEPS or not highs[kept - 1] > cut:
             break
         steps += 1
         kept = np.searchsorted(lows, cut, side="right")
-        if highs[kept - 1] > cut:
-            ceiling = cut
-            break
+        ceiling = cut if highs[kept - 1] > cut else None
+    if ceiling is not None:
+        lowest = ceiling
+        for _ in range(MAX_STEPS):
+            centre, lowest = mean_and_limit(max(1, np.searchsorted(highs, min(lowest, ceiling), side="right")))
+        tail_from = min(ceiling, lowest - (lowest - centre) / SIGMAS)
     value_count = cells["value_count"].iloc[0] or counts.sum()
-    return pd.DataFrame([[cells["alarm_id"].iloc[0], value_count, counts[:kept].sum(), steps, mean, limit, ceiling]])
+    result = [cells["alarm_id"].iloc[0], value_count, counts[:kept].sum(), steps, mean, limit, ceiling, tail_from]
+    return pd.DataFrame([result])
+
+
+def _summed(values: DataFrame) -> DataFrame:
+    return values.groupBy("alarm_id", "cell").agg(
+        F.count("*").alias("n"),
+        F.avg("value").alias("mean"),
+        F.var_pop("value").alias("variance"),
+        F.min("value").alias("low"),
+        F.max("value").alias("high"),
+    )
 
 
 def clip_bounds(values: DataFrame, cells_per_doubling: int = 8192) -> DataFrame:
     """Clip the finite, positive ``value`` of each ``alarm_id`` that has enough of them."""
-    cell = F.floor(F.log2("value") * cells_per_doubling)
-    remaining = values.selectExpr("alarm_id", "value", "0L AS value_count", "0 AS rounds")
-    results = None
+
+    def cell_of(name: str) -> Column:
+        return F.floor(F.log2(name) * cells_per_doubling)
+
+    values = values.select("alarm_id", "value", cell_of("value").alias("cell"))
+    cells = materialize(_summed(values))
+    remaining = cells.selectExpr("*", "0L AS value_count", "0 AS rounds")
+    tail, covered, results = None, None, []
     while True:
-        cells = remaining.groupBy("alarm_id", "value_count", "rounds", cell.alias("cell")).agg(
-            F.count("*").alias("n"),
-            F.avg("value").alias("mean"),
-            F.var_pop("value").alias("variance"),
-            F.min("value").alias("low"),
-            F.max("value").alias("high"),
-        )
-        clipped = cells.groupBy("alarm_id").applyInPandas(_clip_cells, _RESULT)
+        clipped = remaining.groupBy("alarm_id").applyInPandas(_clip_cells, _RESULT)
         clipped = materialize(clipped.where(F.col("value_count") >= MIN_VALUES))
-        final = clipped.where("ceiling IS NULL").drop("ceiling")
-        results = final if results is None else results.union(final)
-        undecided = clipped.where("ceiling IS NOT NULL").select("alarm_id", "value_count", "rounds", "ceiling")
+        results.append(clipped.where("ceiling IS NULL").drop("ceiling", "tail_from"))
+        undecided = clipped.where("ceiling IS NOT NULL").drop("kept_count", "normal_mean", "proposed_bound")
         if undecided.isEmpty():
-            return results
-        remaining = join_lookup(values, undecided, ["alarm_id"], "inner").where("value <= ceiling")
+            return reduce(DataFrame.union, results)
+        still_open = partial(join_lookup, lookup=undecided, keys=["alarm_id"], how="inner", small=fits_broadcast(undecided))
+        # Should a limit ever sink below the stored tail, a longer tail is stored.
+        if tail is None or not still_open(covered).where("ceiling < stored_from").isEmpty():
+            upper = still_open(values).where(F.col("cell") >= cell_of("tail_from"))
+            tail, covered = materialize(upper.select(values.columns)), undecided.selectExpr("alarm_id", "tail_from AS stored_from")
+        split = still_open(tail).where((F.col("cell") == cell_of("ceiling")) & F.expr("value <= ceiling"))
+        remaining = still_open(cells).where(F.col("cell") < cell_of("ceiling")).union(still_open(_summed(split)))

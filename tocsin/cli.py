@@ -1,4 +1,4 @@
-"""Command line: run a ready-made query, a streaming job or the rule sync."""
+"""Command line: run a ready-made query, a streaming job, the rule sync or the retention of an alarm table."""
 
 from __future__ import annotations
 
@@ -15,6 +15,7 @@ from tocsin.jobs import alarm_feed, escalation, monitoring, rule_store, uploads
 from tocsin.jobs.definition import JobDefinition
 from tocsin.plans.catalog import all_queries
 from tocsin.session import build_session
+from tocsin.sinks.retention import RetainedAlarms
 from tocsin.sinks.tables import VersionedTable
 from tocsin.sources.rule_folder import read_rule_folder
 from tocsin.sources.streams import stream_folder, stream_topic
@@ -39,12 +40,13 @@ def open_source(spark: SparkSession, address: str, table: str, batch_limit: int
 
 
 def open_lookup(spark: SparkSession, address: str, table: str) -> Loader:
-    """Return a loader for a ``jdbc:`` URL, a folder of rule files or Parquet files."""
+    """Return a loader for a ``jdbc:`` URL, a folder of rule files, a synced rule store or Parquet files."""
     if address.startswith("jdbc:"):
         return partial(read_database, spark, address, table)
     if table == "rule_files" and not address.rstrip("/").endswith(".parquet"):
         return partial(read_rule_folder, spark, address)
-    return partial(read_parquet, spark, address, table)
+    store = VersionedTable(spark, address)
+    return lambda: read_parquet(spark, address, table) if store.latest_version() is None else store.read()
 
 
 def _given(args: argparse.Namespace, function: object, *names: str) -> dict[str, object]:
@@ -75,10 +77,13 @@ def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
     definition = JOBS[args.name]
     if bool(args.lookup) != bool(definition.looks_up):
         raise SystemExit(f"{args.name} needs {definition.looks_up or 'nothing'} as --lookup")
+    if args.history and not definition.history:
+        raise SystemExit(f"{args.name} takes no --history")
     job = StreamJob(spark, args.job_dir, args.sink)
     source = open_source(spark, args.source, definition.streams, args.batch_limit)
-    loaders = [open_lookup(spark, args.lookup, definition.looks_up)] if args.lookup else []
-    output = definition.build(job, source, *loaders, **_given(args, definition.build, "allowed_delay_ms"))
+    lookups = ((args.lookup, definition.looks_up), (args.history, definition.history))
+    loaders = [open_lookup(spark, address, table) for address, table in lookups if address]
+    output = definition.build(job, source, *loaders, **_given(args, definition.build, "allowed_delay_ms", "keep_days"))
     if args.sink and not hasattr(output, "append"):
         raise SystemExit(f"{args.name} revises its table in --job-dir and takes no --sink")
     {"follow": partial(job.follow, args.interval), "catch-up": job.catch_up, "finish": job.finish}[args.mode]()
@@ -94,6 +99,13 @@ def _sync_rules(spark: SparkSession, args: argparse.Namespace) -> None:
         rule_store.keep_rules_synced(store, templates, threading.Event(), initial, args.every)
 
 
+def _retain_alarms(spark: SparkSession, args: argparse.Namespace) -> None:
+    table = RetainedAlarms(spark, args.table)
+    table.retain(args.keep_days)
+    for path in table.superseded():
+        print(path)
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tocsin", description=__doc__)
     parser.add_argument("--master", help="Spark master; leave it out under spark-submit")
@@ -114,6 +126,7 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("name", choices=JOBS, metavar="NAME")
     stream.add_argument("--source", required=True, help="topic:NAME, or a folder that receives Parquet files")
     stream.add_argument("--lookup", help="the job's rules, templates or tasks: a rule folder, Parquet or a jdbc: URL")
+    stream.add_argument("--history", help="Parquet with the lookup's dated changes: rule edits or template scans")
     stream.add_argument("--job-dir", required=True, help="shared folder for checkpoints and tables; reuse it to resume")
     stream.add_argument("--sink", help="console[:LABEL], topic:NAME or a path; by default a table in --job-dir")
     stream.add_argument(
@@ -125,8 +138,14 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("--interval", default="10 seconds", help="time between batches when following")
     stream.add_argument("--batch-limit", type=int, help="most files, or topic records, per batch")
     stream.add_argument("--allowed-delay-ms", type=int, help="how long windows and timers wait for late alarms")
+    stream.add_argument("--keep-days", type=int, help="how many days alarm_retention keeps whole")
     stream.set_defaults(run=_stream)
 
+    retain = commands.add_parser("retain-alarms", help="summarize old days, and print the folders no longer needed")
+    retain.add_argument("--table", required=True, help="the alarm_table of a stopped alarm_retention job")
+    retain.add_argument("--keep-days", type=int, default=3, help="how many days to keep whole")
+    retain.set_defaults(run=_retain_alarms)
+
     sync = commands.add_parser("sync-rules", help="merge the template table into the rule store")
     sync.add_argument("--templates", required=True, help="Parquet files or a jdbc: URL")
     sync.add_argument("--store", required=True, help="folder of the versioned rule store")

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import uuid
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrameWriter, SparkSession
 
 
@@ -28,14 +29,27 @@ class Folder:
     def create(self) -> None:
         self._files.mkdirs(self._location)
 
-    def empty_files(self) -> list[tuple[str, int]]:
-        """Return the name and modification time, in epoch milliseconds, of each file without content."""
+    def files(self) -> list[tuple[str, int, int]]:
+        """Return the name, modification time in epoch milliseconds and size of each file."""
         return [
-            (status.getPath().getName(), status.getModificationTime())
+            (status.getPath().getName(), status.getModificationTime(), status.getLen())
             for status in self._files.listStatus(self._location)
-            if status.getLen() == 0 and status.isFile()
+            if status.isFile()
         ]
 
+    def copy_to(self, target: Folder) -> bool:
+        """Copy this file so that the copy appears whole, and tell whether the file was still there."""
+        staging = Folder(self.spark, f"{target.path}-{uuid.uuid4().hex}")
+        ends = (self._files, self._location, staging._files, staging._location)
+        try:
+            self.spark._jvm.org.apache.hadoop.fs.FileUtil.copy(*ends, False, self._files.getConf())
+        except Py4JJavaError:
+            if self.exists():
+                raise
+            return False
+        staging._files.rename(staging._location, target._location)
+        return True
+
     def numbers(self, label: str) -> list[int]:
         """Return, ascending, the N of each subfolder that is named ``label=N``."""
         if not self.exists():

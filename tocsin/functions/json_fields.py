@@ -102,6 +102,11 @@ def as_double(value: Column) -> Column:
     return _as_number(value, _NUMBER, "double")
 
 
+def as_boolean(value: Column) -> Column:
+    """JSON true or false, bare or quoted; null for anything else."""
+    return F.when(value.isin("true", f"{_MARK}true"), True).when(value.isin("false", f"{_MARK}false"), False)
+
+
 def unmarked(value: Column) -> Column:
     """The text of a string, or the plain JSON text of any other value."""
     nested = F.regexp_replace(value, f'{_UP_TO_STRING_VALUE}{_MARK}?({_STRING_BODY}")', "$1$2")

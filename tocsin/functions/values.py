@@ -19,6 +19,12 @@ def is_finite(value: Column | str) -> Column:
     return F.abs(value) < float("inf")
 
 
+def finite_mean(value: Column) -> Column:
+    """Aggregate finite numbers to their mean, scaling them down first if their sum overflows."""
+    scale = float(2**64)
+    return F.when(is_finite(F.avg(value)), F.avg(value)).otherwise(F.avg(value / scale) * scale)
+
+
 def exceeds(value: Column, bound: Column | float) -> Column:
     """True if ``value`` is above ``bound``. Spark sorts NaN above all numbers, but it is no measurement."""
     return F.nanvl(value, F.lit(None)) > bound

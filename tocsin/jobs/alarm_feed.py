@@ -2,21 +2,25 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tocsin.analysis.sketches import frequent_items, merge_frequent_counts
-from tocsin.escalation_settings import FIVE_MINUTES, THRESHOLD, TIMER_MS
+from tocsin.escalation_settings import FIVE_MINUTES, THRESHOLD, TIMER_MS, TIMER_UNIT_MS
 from tocsin.functions.notices import timer_notice
-from tocsin.functions.values import SECOND_MS, first_items, last_items
+from tocsin.functions.values import MAX_LONG, SECOND_MS, capped_sum, first_items, last_items
 from tocsin.jobs.definition import stream_job
+from tocsin.operators.alarms import with_faults
 from tocsin.operators.count_windows import finite_scores, with_mean_score
 from tocsin.operators.lateness import was_closed, with_high_water
-from tocsin.operators.time_windows import merged_evidence, panes_with_evidence
+from tocsin.operators.time_windows import merged_evidence, panes_with_evidence, threshold_notifications
 from tocsin.session import cached
 from tocsin.sinks.delivery import Sink
+from tocsin.sinks.retention import RetainedAlarms
 from tocsin.sinks.tables import UpsertTable, VersionedTable
-from tocsin.streaming.carried import EpisodeTimers, HighWaterMark, RecentAlarms
+from tocsin.streaming.carried import EpisodeTimers, HighWaterMark, OpenWindows, RecentAlarms, with_carried
 from tocsin.streaming.job import Stage, StreamJob
 from tocsin.streaming.wall_clock import wall_clock_episodes
 from tocsin.streaming.windows import WindowStream
@@ -42,7 +46,7 @@ def late_drop(job: StreamJob, feed: DataFrame) -> Sink:
             windows.add(alarms.where(~is_late), batch_id)
 
     fired = windows.closed().where(F.col("alarm_count") >= THRESHOLD).withColumnRenamed("items", "task_ids")
-    job.add(Stage("judge", feed.where(_KEYED_AND_TIMED), judge, on_end=windows.end))
+    job.add(Stage("judge", feed.where(_KEYED_AND_TIMED), judge, on_end=windows.end, order=F.col("seq")))
     job.add(Stage("notify", fired, notifications.append))
     return notifications
 
@@ -50,29 +54,27 @@ def late_drop(job: StreamJob, feed: DataFrame) -> Sink:
 @stream_job("alarm_feed")
 def late_upsert(job: StreamJob, feed: DataFrame) -> UpsertTable:
     """Publish a five-minute window as soon as it has three alarms, and revise it however late others come."""
-    notifications, panes = job.keyed_table("notifications", ["alarm_id", "start_ms"]), job.table("panes")
-
-    def summarize(batch: DataFrame, batch_id: int) -> None:
-        updated_at = F.max("received_at").alias("updated_at")
-        summaries = panes_with_evidence(
-            batch, FIVE_MINUTES, ["alarm_id"], "task_id", THRESHOLD, updated_at, with_oldest=True
+    window = ["alarm_id", "start_ms"]
+    notifications, summaries = job.keyed_table("notifications", window), job.keyed_table("state/windows", window)
+    updated_at = F.max("updated_at").alias("updated_at")
+
+    def revise(batch: DataFrame, batch_id: int) -> None:
+        new = panes_with_evidence(batch, FIVE_MINUTES, ["alarm_id"], "task_id", THRESHOLD, updated_at, with_oldest=True)
+        known = summaries.before(batch_id, keys_of=FIVE_MINUTES.assign(batch))
+        touched = with_carried(new.withColumnRenamed("pane_ms", "start_ms"), known).groupBy(*window)
+        merged = touched.agg(
+            F.sum("alarm_count").alias("alarm_count"),
+            updated_at,
+            first_items(merged_evidence("oldest"), THRESHOLD).alias("oldest"),
+            last_items(merged_evidence("newest"), THRESHOLD).alias("newest"),
         )
-        panes.append(summaries, batch_id)
+        with cached(merged):
+            summaries.upsert(merged, batch_id)
+            columns = ("alarm_count", "array_max(oldest.seq) AS fired_seq", "updated_at", "newest.task_id AS task_ids")
+            notifications.upsert(merged.where(F.col("alarm_count") >= THRESHOLD).selectExpr(*window, *columns), batch_id)
 
-    evidence = "array<struct<seq: bigint, task_id: string>>"
-    summaries = panes.stream(
-        "alarm_id string, pane_ms bigint, alarm_count bigint, updated_at timestamp, "
-        f"oldest {evidence}, newest {evidence}"
-    )
-    windows = summaries.groupBy("alarm_id", F.col("pane_ms").alias("start_ms")).agg(
-        F.sum("alarm_count").alias("alarm_count"),
-        F.array_max(first_items(merged_evidence("oldest")["seq"], THRESHOLD)).alias("fired_seq"),
-        F.max("updated_at").alias("updated_at"),
-        last_items(merged_evidence("newest")["task_id"], THRESHOLD).alias("task_ids"),
-    )
-    used = feed.where(_KEYED_AND_TIMED)
-    job.add(Stage("summarize", used.select("seq", "received_at", "alarm_id", "task_id", "test_time"), summarize))
-    job.add(Stage("revise", windows.where(F.col("alarm_count") >= THRESHOLD), notifications.upsert, "update"))
+    used = feed.where(_KEYED_AND_TIMED).selectExpr("seq", "received_at AS updated_at", "alarm_id", "task_id", "test_time")
+    job.add(Stage("revise", used, revise))
     return notifications
 
 
@@ -87,7 +89,7 @@ def moving_score(job: StreamJob, feed: DataFrame, size: int = 5) -> Sink:
             means = with_mean_score(frames).select("seq", "task_id", "first_seq", "sample_count", "mean_score")
             scores.append(means, batch_id)
 
-    job.add(Stage("average", finite_scores(feed, "task_id"), average))
+    job.add(Stage("average", finite_scores(feed, "task_id"), average, order=F.col("seq")))
     return scores
 
 
@@ -100,20 +102,92 @@ def timer_event_time(job: StreamJob, feed: DataFrame, allowed_delay_ms: int = SE
         columns = ("tick AS start_ms", "seq AS first_seq", "alarm_count", f"alarm_count >= {THRESHOLD} AS fired")
         episodes.append(expired.selectExpr("alarm_id", *columns), batch_id)
 
-    newest, timers = HighWaterMark(job, "event_time"), EpisodeTimers(job, TIMER_MS, deliver)
+    newest, timers = HighWaterMark(job, "event_time"), EpisodeTimers(job)
 
     def advance(batch: DataFrame, batch_id: int) -> None:
         earlier_high_ms, high_ms = newest.advance(batch, F.col("test_time"), batch_id)
         is_late = F.expr(f"high_ms - test_time > {allowed_delay_ms}").eqNullSafe(True)
         with cached(with_high_water(batch, earlier_high_ms)) as alarms:
             dropped.append(alarms.agg(F.count_if(is_late).alias("dropped_alarms")), batch_id)
-            timers.advance(alarms.where(~is_late), F.col("test_time"), (high_ms or 0) - allowed_delay_ms, batch_id)
+            timed = alarms.where(~is_late).selectExpr("alarm_id", "test_time AS tick", "seq", f"{TIMER_MS}L AS duration")
+            deliver(timers.advance(timed, (high_ms or 0) - allowed_delay_ms, batch_id), batch_id)
 
     used = feed.where(_KEYED_AND_TIMED).select("seq", "alarm_id", "test_time")
-    job.add(Stage("time", used, advance, on_end=timers.end))
+    job.add(Stage("time", used, advance, on_end=partial(timers.end, deliver), order=F.col("seq")))
     return episodes
 
 
+def _own_policy_notifications(timers: DataFrame, windowed: DataFrame) -> DataFrame:
+    by_timer = timers.where("alarm_count >= threshold").select(
+        F.lit("timer").alias("kind"),
+        "alarm_id",
+        F.col("seq").alias("first_seq"),
+        F.col("tick").alias("start_ms"),
+        capped_sum(F.col("tick"), F.col("duration")).alias("end_ms"),
+        "alarm_count",
+        "threshold",
+        F.array().cast("array<string>").alias("task_ids"),
+    )
+    by_window = threshold_notifications(windowed, FIVE_MINUTES, ["alarm_id"], "task_id").withColumns(
+        {"kind": F.lit("window"), "end_ms": FIVE_MINUTES.end(F.col("start_ms")), "task_ids": F.col("newest.task_id")}
+    )
+    return by_timer.union(by_window.select(by_timer.columns))
+
+
+@stream_job("alarm_feed")
+def own_policy_escalation(job: StreamJob, feed: DataFrame, allowed_delay_ms: int = SECOND_MS) -> Sink:
+    """Escalate by timers and five-minute windows, with the duration and threshold that their first alarm carries.
+
+    A group closes when the newest event time, less the allowed delay, reaches its end. Alarms that can take part in
+    neither kind go to the ``rejected`` table.
+    """
+    notifications, rejected = job.output("notifications"), job.table("rejected")
+    newest, timers, windows = HighWaterMark(job, "event_time"), EpisodeTimers(job), OpenWindows(job, FIVE_MINUTES)
+    has_timer, has_window = F.expr("sign(interval_min) * sign(window_size) <=> 1"), F.expr("strategy <=> 'time'")
+    duration = f"coalesce(try_multiply(try_multiply(interval_min, window_size), {TIMER_UNIT_MS}), {MAX_LONG}) AS duration"
+    faults = {
+        "no_key": F.isnull("alarm_id"),
+        "no_time": F.isnull("test_time"),
+        "bad_threshold": F.expr("threshold IS NULL OR threshold < 1"),
+        "no_timer_or_window": ~(has_timer | has_window),
+    }
+
+    def escalate(batch: DataFrame, batch_id: int) -> None:
+        checked = with_faults(batch, faults)
+        rejected.append(checked.where("size(faults) > 0"), batch_id)
+        alarms = checked.where("size(faults) = 0")
+        marks = newest.advance(alarms, F.col("test_time"), batch_id)
+        before, settled = (~MAX_LONG if mark is None else max(mark - allowed_delay_ms, ~MAX_LONG) for mark in marks)
+        timed = alarms.where(has_timer).selectExpr("alarm_id", "test_time AS tick", "seq", duration, "threshold")
+        overtaken = F.col("tick") < before
+        timed = timed.where(~overtaken).union(timers.still_in_time(timed.where(overtaken), before, batch_id))
+        windowed = alarms.where(has_window & (windows.window_end > before))
+        windowed = windowed.select("alarm_id", "test_time", "seq", "threshold", "task_id")
+        closed = timers.advance(timed, settled, batch_id), windows.advance(windowed, settled, batch_id)
+        notifications.append(_own_policy_notifications(*closed), batch_id)
+
+    def close_all(expired: DataFrame, batch_id: int) -> None:
+        notifications.append(_own_policy_notifications(expired, windows.end()), batch_id)
+
+    end = partial(timers.end, close_all)
+    job.add(Stage("escalate", feed, escalate, on_end=end, order=F.col("test_time"), takes_late_rows=True))
+    return notifications
+
+
+@stream_job("alarm_feed")
+def alarm_retention(job: StreamJob, feed: DataFrame, keep_days: int = 3, every_batches: int = 360) -> RetainedAlarms:
+    """Store alarms by day, and now and then fold expired days into summaries and compact the days that stay."""
+    table = RetainedAlarms(job.spark, job.folder.child("alarm_table").path)
+
+    def store(batch: DataFrame, batch_id: int) -> None:
+        table.add(batch, batch_id)
+        if (batch_id + 1) % every_batches == 0:
+            table.retain(keep_days)
+
+    job.add(Stage("store", feed, store, on_end=partial(table.retain, keep_days)))
+    return table
+
+
 @stream_job("alarm_feed")
 def timer_wall_clock(job: StreamJob, feed: DataFrame, duration_ms: int = TIMER_MS) -> Sink:
     """Run five-second timers on the cluster's clock, so that they notify even when the feed has gone quiet."""

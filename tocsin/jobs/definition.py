@@ -8,51 +8,59 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tocsin.session import new_workspace, shuffle_partitions
+from tocsin.session import new_workspace
 from tocsin.sinks.delivery import Sink
+from tocsin.sinks.retention import RetainedAlarms
 from tocsin.sinks.tables import UpsertTable, VersionedTable
 from tocsin.sources.streams import stream_folder
 from tocsin.sources.tables import read_table, table_path
 from tocsin.streaming.job import StreamJob
 
-Output = Sink | UpsertTable | VersionedTable
+Output = Sink | UpsertTable | VersionedTable | RetainedAlarms
 Build = Callable[..., Output]
 
-_FILES_PER_TASK = 16
+_FILES_PER_BATCH = 4096
 
 
 @dataclass(frozen=True)
 class JobDefinition:
     """``build`` takes the job, a stream of the table ``streams`` and, if named, a loader of ``looks_up``.
 
-    A job that is ``ordered`` sorts each batch, but needs the batches themselves in arrival order.
+    It may also be given a loader of ``history``, the dated changes of that lookup. Each row then meets the lookup as
+    it stood when the row arrived. A job that is ``ordered`` sorts its backlog, and needs later input in order.
     """
 
     build: Build
     streams: str
     looks_up: str | None
+    history: str | None
     ordered: bool
 
 
-def stream_job(streams: str, looks_up: str | None = None, ordered: bool = False) -> Callable[[Build], JobDefinition]:
+def stream_job(
+    streams: str, looks_up: str | None = None, history: str | None = None, ordered: bool = False
+) -> Callable[[Build], JobDefinition]:
     """Declare a function as the definition of a streaming job."""
-    return partial(JobDefinition, streams=streams, looks_up=looks_up, ordered=ordered)
+    return partial(JobDefinition, streams=streams, looks_up=looks_up, history=history, ordered=ordered)
 
 
-def finish_backlog(job: StreamJob, data_dir: str, definition: JobDefinition) -> Output:
+def finish_backlog(job: StreamJob, data_dir: str, definition: JobDefinition, batches: int | None = None) -> Output:
     """Stream a stored table through a job to the end of input, with nothing late, and return the job's output.
 
-    A table's files are in no particular order, so an ordered job takes them all in one batch.
+    It is read in about as many ``batches`` as given, or else a few thousand files at a time.
     """
-    files_per_batch = None if definition.ordered else _FILES_PER_TASK * shuffle_partitions(job.spark)
-    source = stream_folder(job.spark, table_path(data_dir, definition.streams), definition.streams, files_per_batch)
-    loaders = [partial(read_table, job.spark, data_dir, definition.looks_up)] if definition.looks_up else []
-    output = definition.build(job, source, *loaders)
+    path = table_path(data_dir, definition.streams)
+    if batches:
+        source = stream_in_batches(job.spark, path, definition.streams, batches)
+    else:
+        source = stream_folder(job.spark, path, definition.streams, _FILES_PER_BATCH)
+    tables = filter(None, (definition.looks_up, definition.history))
+    output = definition.build(job, source, *[partial(read_table, job.spark, data_dir, table) for table in tables])
     job.finish()
     return output
 
 
-def run_backlog(spark: SparkSession, data_dir: str, definition: JobDefinition) -> DataFrame:
+def run_backlog(spark: SparkSession, data_dir: str, definition: JobDefinition, batches: int | None = None) -> DataFrame:
     """Run a job over a data folder in a new workspace, and read its main table back."""
     job = StreamJob(spark, new_workspace(spark, definition.build.__name__))
-    return finish_backlog(job, data_dir, definition).read()
+    return finish_backlog(job, data_dir, definition, batches).read()

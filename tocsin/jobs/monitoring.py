@@ -40,49 +40,38 @@ def drop_resends(job: StreamJob, messages: DataFrame, memory_ms: int = HOUR_MS)
             remembered = sightings.where(F.col("tick") >= now - memory)
             recent.publish(remembered.groupBy(*content).agg(F.max("tick").alias("tick")), batch_id)
 
-    job.add(Stage("deduplicate", messages, deduplicate))
+    job.add(Stage("deduplicate", messages, deduplicate, order=F.unix_micros("received_at")))
     return kept
 
 
-def _status_aggregates() -> list[Column]:
-    """Merge statuses of a task. The same aggregates serve within a batch and across batches."""
-    merges = {"newest": F.max, "message_count": F.sum, "alarm_count": F.sum, "last_alarm_ms": F.max}
-    return [merge(name).alias(name) for name, merge in merges.items()]
-
-
 @stream_job("probe_messages", looks_up="alarm_templates")
 def task_status(job: StreamJob, messages: DataFrame, templates: Loader) -> UpsertTable:
     """Keep one row per task with its newest measurement and its totals, whatever order messages come in."""
-    statuses, updates = job.keyed_table("statuses", ["task_id"]), job.table("updates")
+    statuses = job.keyed_table("statuses", ["task_id"])
 
-    def summarize(batch: DataFrame, batch_id: int) -> None:
+    def update(batch: DataFrame, batch_id: int) -> None:
         singles = match_templates(batch, templates()).selectExpr(
             "id AS task_id",
-            "struct(test_time, seq, alarm_id, is_alarm) AS newest",
-            "1 AS message_count",
-            "int(is_alarm) AS alarm_count",
+            "alarm_id",
+            "seq AS last_seq",
+            "test_time AS last_test_ms",
+            "is_alarm AS alarming",
+            "1L AS message_count",
+            "bigint(is_alarm) AS alarm_count",
             "if(is_alarm, test_time, NULL) AS last_alarm_ms",
         )
-        updates.append(singles.groupBy("task_id").agg(*_status_aggregates()), batch_id)
+        known = statuses.before(batch_id, keys_of=batch.selectExpr("id AS task_id"))
+        touched = with_carried(singles, known).groupBy("task_id")
+        merged = touched.agg(
+            F.max(F.struct("last_test_ms", "last_seq", "alarm_id", "alarming")).alias("newest"),
+            F.sum("message_count").alias("message_count"),
+            F.sum("alarm_count").alias("alarm_count"),
+            F.max("last_alarm_ms").alias("last_alarm_ms"),
+        )
+        statuses.upsert(merged.select("*", "newest.*").select(singles.columns), batch_id)
 
-    summaries = updates.stream(
-        "task_id string, newest struct<test_time: bigint, seq: bigint, alarm_id: string, is_alarm: boolean>, "
-        "message_count bigint, alarm_count bigint, last_alarm_ms bigint"
-    )
-    merged = summaries.groupBy("task_id").agg(*_status_aggregates())
-    changed = merged.selectExpr(
-        "task_id",
-        "newest.alarm_id",
-        "newest.seq AS last_seq",
-        "newest.test_time AS last_test_ms",
-        "newest.is_alarm AS alarming",
-        "message_count",
-        "alarm_count",
-        "last_alarm_ms",
-    )
     used = messages.where("id IS NOT NULL AND test_time IS NOT NULL").drop("received_at", "task_type_name")
-    job.add(Stage("summarize", used, summarize))
-    job.add(Stage("merge", changed, statuses.upsert, output_mode="update"))
+    job.add(Stage("update", used, update))
     return statuses
 
 
@@ -125,5 +114,6 @@ def silent_tasks(job: StreamJob, messages: DataFrame, tasks: Loader, periods: in
             ended = _silences(paired.where("tick > previous.deadline"), F.col("previous"), F.col("tick"))
             silences.upsert(ended.union(_silences(overdue, sign, F.lit(None))), batch_id)
 
-    job.add(Stage("watch", messages.selectExpr("id AS task_id", "unix_micros(received_at) AS tick", "seq"), watch))
+    signs_of_life = messages.selectExpr("id AS task_id", "unix_micros(received_at) AS tick", "seq")
+    job.add(Stage("watch", signs_of_life, watch, order=F.col("tick")))
     return silences

@@ -1,20 +1,23 @@
-"""Jobs that keep rules current, and one that matches messages while they change."""
+"""Jobs that keep rules current, and jobs that match messages while the rules change."""
 
 from __future__ import annotations
 
 import logging
 import threading
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tocsin.jobs.definition import stream_job
 from tocsin.operators.alarms import raise_alarms
+from tocsin.operators.custom_rules import CustomRule, match_every_rule, validate_rules, write_despite_faults
 from tocsin.operators.rules import id_scoped_rule, is_active, merge_scan, template_versions
 from tocsin.sinks.delivery import Sink
 from tocsin.sinks.tables import UpsertTable, VersionedTable
 from tocsin.sources.schemas import SCHEMAS
 from tocsin.sources.tables import Loader
+from tocsin.streaming.faults import FaultReport
 from tocsin.streaming.job import Stage, StreamJob
 
 SYNC_INTERVAL_SECONDS = 10
@@ -82,3 +85,21 @@ def rule_refresh(job: StreamJob, messages: DataFrame, scans: Loader) -> Sink:
 
     job.add(Stage("match", messages.drop("task_type_name", "test_time"), match))
     return alarms
+
+
+@stream_job("probe_messages", looks_up="custom_rules")
+def custom_rule_alarms(job: StreamJob, messages: DataFrame, rules: Loader) -> Sink:
+    """Deliver every hit of the SQL rules that users keep writing; faulty rules go to the table ``unusable_rules``."""
+    matches, unusable = job.output("matches"), FaultReport(job, "unusable_rules", "rule_id")
+    columns = ("seq", "rule_id", "id", "alarm_id", "test_time", "alarm_info_detail")
+    checked: list[CustomRule] = []
+
+    def match(batch: DataFrame, batch_id: int) -> None:
+        def deliver(current: Sequence[CustomRule]) -> None:
+            matches.append(match_every_rule(batch, current).select(*columns), batch_id)
+
+        checked[:] = validate_rules(rules(), batch, known=checked)
+        unusable.add(write_despite_faults(batch, checked, deliver), batch_id)
+
+    job.add(Stage("match", messages, match))
+    return matches

@@ -48,22 +48,23 @@ def strategy_of(task_id: Column) -> Column:
     return F.when(parity == 0, "time").when(parity == 1, "count").otherwise(UNKNOWN_STRATEGY)
 
 
+def with_policy(alarms: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
+    """Add to matched messages their task, its strategy and the settings of ``policy``."""
+    settings = {name: F.expr(f"{value}L") for name, value in vars(policy).items()}
+    return alarms.withColumns({"task_id": F.col("id"), "strategy": strategy_of(F.col("id")), **settings})
+
+
 def raise_alarms(messages: DataFrame, templates: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """Match messages against the templates and add to each alarm its task, score, strategy and policy.
 
     An alarm that the probe raised itself keeps its detail and has neither rule nor score.
     """
-    alarms = match_templates(messages, templates).where("is_alarm")
-    return alarms.withColumns(
-        {
-            "task_id": F.col("id"),
-            "rule_id": F.expr("if(is_hit, alarm_id, NULL)"),
-            "alarm_info_detail": F.expr("if(is_hit, template_detail, alarm_info_detail)"),
-            "score": F.expr("if(is_hit, value, NULL)"),
-            "strategy": strategy_of(F.col("id")),
-            **{name: F.expr(f"{value}L") for name, value in vars(policy).items()},
-        }
-    )
+    outcome = {
+        "rule_id": F.expr("if(is_hit, alarm_id, NULL)"),
+        "alarm_info_detail": F.expr("if(is_hit, template_detail, alarm_info_detail)"),
+        "score": F.expr("if(is_hit, value, NULL)"),
+    }
+    return with_policy(match_templates(messages, templates).where("is_alarm").withColumns(outcome), policy)
 
 
 def with_branch(alarms: DataFrame) -> DataFrame:

@@ -52,11 +52,14 @@ def finite_scores(alarms: DataFrame, key: str) -> DataFrame:
 
 def with_mean_score(frames: DataFrame) -> DataFrame:
     """Add the ``first_seq``, ``sample_count`` and ``mean_score`` of each frame."""
+    mean = "aggregate(frame.score, 0D, (total, score) -> total + score / {0}) / size(frame) * {0}"
+    plain, scaled = mean.format("1D"), mean.format(f"{2**32}D")
     return frames.selectExpr(
         "*",
         "frame[0].seq AS first_seq",
         "bigint(size(frame)) AS sample_count",
-        "aggregate(frame.score, 0D, (total, score) -> total + score) / size(frame) AS mean_score",
+        # Scores whose sum could overflow are scaled down first.
+        f"if(greatest(array_max(frame.score), -array_min(frame.score)) < 1e290, {plain}, {scaled}) AS mean_score",
     )
 
 

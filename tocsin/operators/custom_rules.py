@@ -3,18 +3,17 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, replace
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.logger import PySparkLogger
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from tocsin.functions.values import computed_once
-from tocsin.operators.lookups import collect_small
+from tocsin.functions.values import computed_once, kept_items
 from tocsin.session import overridden
 from tocsin.sources.schemas import METRICS
 
@@ -23,6 +22,8 @@ LENIENT = {"spark.sql.ansi.enabled": "false"}
 
 # Many more in one expression make a generated method too long for the JVM to optimize.
 _RULES_PER_STEP = 10
+# No JVM method could hold a longer expression, so such a rule is reported without being fetched.
+_MAX_SQL_CHARS = 2**20
 
 _LITERAL_OR_COMMENT = re.compile(
     r"""\br'[^']*'|\br"[^"]*"|'(?:[^'\\]|\\.)*'|"(?:[^"\\]|\\.)*"|--[^\n]*|/\*.*?\*/""", re.DOTALL | re.IGNORECASE
@@ -76,50 +77,93 @@ def _expression(sql: str) -> Column:
     return F.expr(f"({sql}\n)")
 
 
-def _can_run(messages: DataFrame, rules: list[CustomRule]) -> bool:
-    """Try rules on a message. Some faults, such as a malformed pattern, only show once the code is compiled."""
-    expressions = [_expression(sql) for rule in rules for sql in (rule.condition_sql, rule.detail_sql)]
-    try:
-        messages.select(*expressions).take(1)
-    except (PySparkException, Py4JJavaError):
-        return False
-    return True
-
+def validate_rules(rules: DataFrame, messages: DataFrame, known: Sequence[CustomRule] = ()) -> list[CustomRule]:
+    """Check every rule against the columns of ``messages``, and return all of them in order of precedence.
 
-def validate_rules(rules: DataFrame, messages: DataFrame) -> list[CustomRule]:
-    """Check every rule against the columns of ``messages``, and return all of them in order of precedence."""
-    rows = collect_small(rules, "custom rules")
+    Expressions that are among the ``known`` results of an earlier call are not checked again.
+    """
+    too_long = (F.greatest(F.length("condition_sql"), F.length("detail_sql")) > _MAX_SQL_CHARS).eqNullSafe(True)
+    texts = {name: F.when(~too_long, F.col(name)) for name in ("condition_sql", "detail_sql")}
+    rows = rules.withColumns({**texts, "too_long": too_long}).collect()
     rows.sort(key=lambda rule: (rule.priority is None, -(rule.priority or 0), rule.rule_id))
-    checked = []
+    faults = {(rule.condition_sql, rule.detail_sql): rule.fault for rule in known if rule.condition_sql}
+
+    def fault_of(rule: Row) -> str | None:
+        if rule.too_long:
+            return f"is longer than {_MAX_SQL_CHARS} characters"
+        if (rule.condition_sql, rule.detail_sql) in faults:
+            return faults[rule.condition_sql, rule.detail_sql]
+        if fault := expression_fault(messages, rule.condition_sql, "boolean"):
+            return f"condition {fault}"
+        return f"detail {fault}" if (fault := expression_fault(messages, rule.detail_sql, "string")) else None
+
     with overridden(messages.sparkSession, LENIENT):
-        for rule in rows:
-            if fault := expression_fault(messages, rule.condition_sql, "boolean"):
-                fault = f"condition {fault}"
-            elif fault := expression_fault(messages, rule.detail_sql, "string"):
-                fault = f"detail {fault}"
-            checked.append(CustomRule(rule.rule_id, rule.condition_sql, rule.detail_sql, fault))
-        if _can_run(messages, [rule for rule in checked if not rule.fault]):
-            return checked
-        return [
-            rule if rule.fault or _can_run(messages, [rule]) else replace(rule, fault="fails when it is run")
-            for rule in checked
-        ]
-
-
-def match_rules(messages: DataFrame, rules: list[CustomRule]) -> DataFrame:
-    """One row per message that a usable rule hits, with the first such ``rule_id`` and its detail.
-
-    The rules become CASE expressions, so matching is a single pass without a join. NaN reads as null.
-    """
+        return [CustomRule(rule.rule_id, rule.condition_sql, rule.detail_sql, fault_of(rule)) for rule in rows]
+
+
+def _with_hits(messages: DataFrame, rules: Sequence[CustomRule], first_only: bool) -> DataFrame:
+    """Add ``_hits``, the (rule_id, detail) of usable rules in order, in a single pass without a join."""
     usable = [rule for rule in rules if not rule.fault]
     rows = messages.withColumns({name: F.nanvl(name, F.lit(None)) for name in METRICS})
-    rows = rows.withColumn("_hit", F.lit(None).cast("array<string>"))
+    rows = rows.withColumn("_hits", F.array().cast("array<array<string>>"))
     with overridden(messages.sparkSession, LENIENT):
         for start in range(0, len(usable), _RULES_PER_STEP):
-            hit = F.when(F.isnotnull("_hit"), F.col("_hit"))
-            for rule in usable[start : start + _RULES_PER_STEP]:
-                outcome = F.array(F.lit(rule.rule_id), _expression(rule.detail_sql))
-                hit = hit.when(_expression(rule.condition_sql), outcome)
-            rows = rows.withColumn("_hit", computed_once(hit))
-    hits = rows.where("_hit IS NOT NULL")
-    return hits.withColumns({"rule_id": F.get("_hit", 0), "alarm_info_detail": F.get("_hit", 1)}).drop("_hit")
+            hits = kept_items(
+                (_expression(rule.condition_sql), F.array(F.lit(rule.rule_id), _expression(rule.detail_sql)))
+                for rule in usable[start : start + _RULES_PER_STEP]
+            )
+            settled = F.size("_hits") > 0 if first_only else F.lit(False)
+            rows = rows.withColumn("_hits", computed_once(F.when(settled, F.col("_hits")).otherwise(F.concat("_hits", hits))))
+    return rows
+
+
+def match_rules(messages: DataFrame, rules: Sequence[CustomRule]) -> DataFrame:
+    """One row per message that a usable rule hits, with the first such ``rule_id`` and its detail. NaN reads as null."""
+    hits = _with_hits(messages, rules, first_only=True).where("size(_hits) > 0")
+    return hits.withColumns({"rule_id": F.expr("_hits[0][0]"), "alarm_info_detail": F.expr("_hits[0][1]")}).drop("_hits")
+
+
+def match_every_rule(messages: DataFrame, rules: Sequence[CustomRule]) -> DataFrame:
+    """One row per message and usable rule that hits it. A probe's own alarm without a hit has no ``rule_id``."""
+    hits = _with_hits(messages, rules, first_only=False).withColumn("_hit", F.explode_outer("_hits"))
+    outcome = {"rule_id": F.expr("_hit[0]"), "alarm_info_detail": F.expr("if(_hit IS NULL, alarm_info_detail, _hit[1])")}
+    return hits.where("_hit IS NOT NULL OR alarm_info_detail IS NOT NULL").withColumns(outcome).drop("_hits", "_hit")
+
+
+def _run_fault(messages: DataFrame, rules: Sequence[CustomRule]) -> str | None:
+    try:
+        with _errors_unlogged():
+            _with_hits(messages, rules, first_only=False).write.format("noop").mode("append").save()
+    except (PySparkException, Py4JJavaError) as error:
+        condition = error.getCondition() if isinstance(error, PySparkException) else None
+        return f"fails when it is run: {condition or type(error).__name__}"
+    return None
+
+
+def _failing_rules(messages: DataFrame, rules: Sequence[CustomRule]) -> dict[str, str]:
+    """Find, by halving, the rules that raise an error on any of the messages."""
+    if not rules or not (fault := _run_fault(messages, rules)):
+        return {}
+    if len(rules) == 1:
+        return {rules[0].rule_id: fault}
+    middle = len(rules) // 2
+    return _failing_rules(messages, rules[:middle]) | _failing_rules(messages, rules[middle:])
+
+
+def write_despite_faults(
+    messages: DataFrame, rules: Sequence[CustomRule], write: Callable[[Sequence[CustomRule]], object]
+) -> list[tuple[str, str]]:
+    """Have ``write`` store the matches of the rules, and return the id and fault of each rule that was left out.
+
+    Some faults only show on certain messages. If the write fails, every rule is therefore tried on all messages, and
+    the write is repeated without those that fail. An error that no rule explains is raised.
+    """
+    try:
+        with _errors_unlogged():
+            write(rules)
+    except (PySparkException, Py4JJavaError):
+        if _run_fault(messages, []) or not (faults := _failing_rules(messages, [rule for rule in rules if not rule.fault])):
+            raise
+        rules = [replace(rule, fault=faults.get(rule.rule_id, rule.fault)) for rule in rules]
+        write(rules)
+    return [(rule.rule_id, rule.fault) for rule in rules if rule.fault]

@@ -140,6 +140,19 @@ def timer_episodes(alarms: Sequences) -> DataFrame:
     )
 
 
+def with_gathered(episodes: DataFrame, alarms: Sequences, name: str) -> DataFrame:
+    """Replace the array column ``name`` of each episode with the distinct values of all its ``alarms``, ascending."""
+    opener = F.struct(*alarms.order)
+    openers = episodes.select(*alarms.keys, *alarms.order, opener.alias("_opens"))
+    members = alarms.rows.where(F.size(name) > 0).select(*alarms.keys, *alarms.order, name)
+    marked = members.join(openers, [*alarms.keys, *alarms.order], "full")
+    labelled = alarms.with_rows(marked).running_max("_opener", F.col("_opens")).rows
+    values = labelled.select(*alarms.keys, "_opener.*", F.explode(name).alias(name))
+    gathered = values.groupBy(*alarms.keys, *alarms.order).agg(F.sort_array(F.collect_set(name)).alias(name))
+    joined = episodes.drop(name).join(gathered, [*alarms.keys, *alarms.order], "left")
+    return joined.withColumn(name, F.coalesce(name, F.array()))
+
+
 def _inherited_episodes(alarms: Sequences, walker: _Walker) -> DataFrame:
     """For each later slice of a cut key, the opener of the episode before it, standing for no alarm."""
     rows = alarms.cut_rows.select(*walker.slice_keys, *walker.opener_columns)

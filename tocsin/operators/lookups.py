@@ -4,13 +4,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tocsin.functions.values import has_key_hash, key_hash
 from tocsin.session import BROADCAST_LIMIT_SETTING, setting, shuffle_partitions
 
-_COLLECT_LIMIT_BYTES = 16 * 2**20
 _HOT_SHARE = 0.001
 _MAX_SALTS = 512
 
@@ -20,20 +19,9 @@ def row_bytes() -> Column:
     return F.expr("octet_length(to_json(struct(*)))")
 
 
-def _total_bytes(rows: DataFrame) -> int:
-    return rows.select(F.sum(row_bytes())).collect()[0][0] or 0
-
-
 def fits_broadcast(rows: DataFrame) -> bool:
     """Measure whether ``rows`` stay within ``spark.tocsin.broadcastLimitBytes``."""
-    return _total_bytes(rows) <= setting(rows.sparkSession, BROADCAST_LIMIT_SETTING)
-
-
-def collect_small(rows: DataFrame, what: str) -> list[Row]:
-    """Fetch rows that must become part of a plan, such as rule expressions, once their size is checked."""
-    if _total_bytes(rows) > _COLLECT_LIMIT_BYTES:
-        raise ValueError(f"the {what} exceed {_COLLECT_LIMIT_BYTES} bytes, which is too much for one plan")
-    return rows.collect()
+    return (rows.select(F.sum(row_bytes())).collect()[0][0] or 0) <= setting(rows.sparkSession, BROADCAST_LIMIT_SETTING)
 
 
 def join_lookup(

@@ -16,7 +16,14 @@ from tocsin.functions import json_fields
 from tocsin.functions.notices import printed, template_detail
 from tocsin.functions.values import computed_once, exceeds, kept_items
 from tocsin.operators.lookups import join_lookup, row_bytes
-from tocsin.operators.rules import TEMPLATE_BOUND, in_force, is_active, template_metric, type_scoped_rules
+from tocsin.operators.rules import (
+    TEMPLATE_BOUND,
+    in_force,
+    is_active,
+    join_in_force,
+    template_metric,
+    type_scoped_rules,
+)
 from tocsin.session import BROADCAST_LIMIT_SETTING, setting
 from tocsin.sources.schemas import METRICS
 
@@ -140,11 +147,10 @@ def match_templates(messages: DataFrame, templates: DataFrame) -> DataFrame:
         template_detail("task_type_name", "id").alias("template_detail"),
         *period,
     )
-    condition = in_force(F.col("valid_from"), F.col("valid_to")) if period else None
+    joined = join_in_force(messages, rules, "alarm_id") if period else join_lookup(messages, rules, ["alarm_id"])
     is_high = exceeds(F.col("value"), TEMPLATE_BOUND).eqNullSafe(True)
     return (
-        join_lookup(messages, rules, ["alarm_id"], condition=condition)
-        .withColumn("value", metric_value(messages, F.col("metric")))
+        joined.withColumn("value", metric_value(messages, F.col("metric")))
         .withColumns({"is_hit": is_high & ~has_detail(messages), "is_alarm": is_high | has_detail(messages)})
         .drop("valid_to")
     )

@@ -4,28 +4,33 @@ from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tocsin.operators.sequences import Sequences
+from tocsin.operators.sequences import Sequences, last_rows
 from tocsin.operators.time_windows import TimeWindows
+from tocsin.session import MAX_TASK_ROWS_SETTING, materialize, setting
 
-_CHUNK_ROWS = 4096
+_CHUNK_ROWS = 2**16
 
 
 @dataclass(frozen=True)
 class OrderedReducer:
     """A reduction over a window's alarms in arrival order.
 
-    ``start`` holds the fields of the summary of one alarm. ``join`` gives those of an earlier stretch followed
-    by a later one; it must be associative, which is what lets a huge window be reduced in parallel.
-    ``result`` names the field that is returned.
+    ``start`` holds the fields of the summary of one alarm. ``join`` gives those of all alarms so far followed by
+    the next, and ``result`` names the field that is returned. A huge window is folded piece after piece.
+
+    Declare ``join`` to be ``associative`` if it also holds for two stretches of any length. The pieces of a window
+    are then reduced in parallel.
     """
 
     start: Mapping[str, Column]
     join: Callable[[Column, Column], Mapping[str, Column]]
     result: str
+    associative: bool = False
 
     def fold(self, summaries: Column) -> Column:
         """Reduce a non-empty array of summaries, in order, to one."""
@@ -47,7 +52,7 @@ def smoothed(value: Column, keep: float = 0.8, take: float = 0.2) -> OrderedRedu
             "gain": later.decay * earlier.gain + later.gain,
         }
 
-    return OrderedReducer({"level": value, "decay": F.lit(keep), "gain": take * value}, join, "level")
+    return OrderedReducer({"level": value, "decay": F.lit(keep), "gain": take * value}, join, "level", associative=True)
 
 
 def longest_rise(value: Column) -> OrderedReducer:
@@ -65,7 +70,45 @@ def longest_rise(value: Column) -> OrderedReducer:
         }
 
     lengths = dict.fromkeys(("length", "opening", "closing", "longest"), F.lit(1).cast("bigint"))
-    return OrderedReducer({"first": value, "last": value, **lengths}, join, "longest")
+    return OrderedReducer({"first": value, "last": value, **lengths}, join, "longest", associative=True)
+
+
+def _listed(summaries: DataFrame, group: Sequence[str], reducers: Mapping[str, OrderedReducer]) -> DataFrame:
+    """Give each group, under each reducer's name, the array of its summaries in order."""
+    listed = summaries.groupBy(*group).agg(
+        F.min("seq").alias("seq"),
+        F.sum("alarm_count").alias("alarm_count"),
+        F.sort_array(F.collect_list(F.struct("seq", *reducers))).alias("_ordered"),
+    )
+    return listed.withColumns({name: F.col("_ordered")[name] for name in reducers}).drop("_ordered")
+
+
+def _folded(listed: DataFrame, reducers: Mapping[str, OrderedReducer]) -> DataFrame:
+    return listed.withColumns({name: reducer.fold(F.col(name)) for name, reducer in reducers.items()})
+
+
+def _merge_in_parallel(arrivals: Sequences, reducers: Mapping[str, OrderedReducer], chunk_rows: int) -> DataFrame:
+    """Fold alarms per chunk, chunks per slice and slices per window, so that no list grows with a window."""
+    reduced = arrivals.chunked("_chunk", chunk_rows).sliced
+    for group in ([*arrivals.slice_keys, "_chunk"], arrivals.slice_keys, arrivals.keys)[: 2 + arrivals.is_cut]:
+        reduced = _folded(_listed(reduced, group, reducers), reducers)
+    return reduced
+
+
+def _fold_in_turn(arrivals: Sequences, reducers: Mapping[str, OrderedReducer], chunk_rows: int) -> DataFrame:
+    """Fold the first chunk of all windows, then each second chunk starting from that result, and so on."""
+    numbered = arrivals.numbered("_place").rows.withColumn("_chunk", F.expr(f"(_place - 1) div {chunk_rows}"))
+    chunks = materialize(_listed(numbered, [*arrivals.keys, "_chunk"], reducers).sortWithinPartitions("_chunk"))
+    steps = [_folded(chunks.where("_chunk = 0"), reducers)]
+    for number in range(1, (chunks.select(F.max("_chunk")).first()[0] or 0) + 1):
+        so_far = steps[-1].select(F.struct(*arrivals.keys).alias("_of"), F.struct("alarm_count", *reducers).alias("_so_far"))
+        continued = chunks.where(f"_chunk = {number}").join(so_far, F.struct(*arrivals.keys) == F.col("_of"))
+        lists = {name: F.array_prepend(name, F.col("_so_far")[name]) for name in reducers}
+        continued = continued.withColumns({**lists, "alarm_count": F.expr("alarm_count + _so_far.alarm_count")})
+        steps.append(materialize(_folded(continued.drop("_of", "_so_far"), reducers)))
+    if len(steps) == 1:
+        return steps[0]
+    return last_rows(reduce(DataFrame.unionByName, steps), arrivals.keys, ["_chunk"], 1)
 
 
 def reduce_windows(
@@ -78,20 +121,9 @@ def reduce_windows(
         for name, reducer in reducers.items()
     ]
     singles = windows.assign(alarms).select(*window_keys, "seq", F.lit(1).alias("alarm_count"), *starts)
-
-    def fold(summaries: DataFrame, group: Sequence[str]) -> DataFrame:
-        listed = summaries.groupBy(*group).agg(
-            F.min("seq").alias("seq"),
-            F.sum("alarm_count").alias("alarm_count"),
-            F.sort_array(F.collect_list(F.struct("seq", *reducers))).alias("ordered"),
-        )
-        return listed.withColumns({name: reducer.fold(F.col("ordered")[name]) for name, reducer in reducers.items()})
-
-    # Alarms are folded per chunk, chunks per slice and slices per window, so no list grows with a window.
-    arrivals = Sequences.of(singles, window_keys, ["seq"]).chunked("_chunk", _CHUNK_ROWS)
-    reduced = fold(fold(arrivals.sliced, [*arrivals.slice_keys, "_chunk"]), arrivals.slice_keys)
-    if arrivals.is_cut:
-        reduced = fold(reduced, window_keys)
+    combine = _merge_in_parallel if all(reducer.associative for reducer in reducers.values()) else _fold_in_turn
+    chunk_rows = min(_CHUNK_ROWS, setting(alarms.sparkSession, MAX_TASK_ROWS_SETTING))
+    reduced = combine(Sequences.of(singles, window_keys, ["seq"]), reducers, chunk_rows)
     results = [F.col(name)[reducer.result].alias(name) for name, reducer in reducers.items()]
     return reduced.select(*window_keys, "alarm_count", *results)
 

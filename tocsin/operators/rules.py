@@ -10,7 +10,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tocsin.functions.notices import template_detail
+from tocsin.operators.lookups import join_lookup, row_bytes
 from tocsin.operators.sequences import Sequences
+from tocsin.session import BROADCAST_LIMIT_SETTING, setting
 
 # The metric that a template of each task type watches, and the settings of the rules derived from templates.
 METRIC_BY_TASK_TYPE = {"HTTP": "dns_cost", "DNS": "time_cost"}
@@ -86,9 +88,35 @@ def _with_validity(versions: DataFrame, source: DataFrame, keys: list[str], sinc
 
 
 def in_force(valid_from: Column, valid_to: Column) -> Column:
-    """Whether a message arrived within a period of validity."""
+    """Whether a message arrived within a period of validity, which is open at an end that is null."""
     arrival = F.col("received_at")
-    return (valid_from <= arrival) & (valid_to.isNull() | (arrival < valid_to))
+    return (valid_from.isNull() | (valid_from <= arrival)) & (valid_to.isNull() | (arrival < valid_to))
+
+
+def join_in_force(messages: DataFrame, versions: DataFrame, key: str) -> DataFrame:
+    """Add to each message the version of its ``key`` that was in force when it arrived, if any.
+
+    Time is cut into as many buckets as a key has versions on average, and the bucket is part of the join key. A
+    message is thus tested against about two versions however long the history is, and the versions only double.
+    """
+    measures = (F.min(F.unix_micros("valid_to")), F.max(F.unix_micros("valid_to")), F.count("*"), F.count_distinct(key))
+    first, last, count, keys, size = (value or 0 for value in versions.select(*measures, F.sum(row_bytes())).first())
+    width = (last - first) * keys // max(count, 1) + 1
+
+    def bucket(instant: str) -> Column:
+        return F.expr(f"(greatest(least(unix_micros({instant}), {last}L), {first}L) - {first}L) div {width}L")
+
+    spread = versions.withColumn("_bucket", F.explode(F.sequence(bucket("valid_from"), bucket("valid_to"))))
+    small = 3 * size <= setting(messages.sparkSession, BROADCAST_LIMIT_SETTING)
+    dated, applies = messages.withColumn("_bucket", bucket("received_at")), in_force(F.col("valid_from"), F.col("valid_to"))
+    return join_lookup(dated, spread, [key, "_bucket"], condition=applies, small=small).drop("_bucket")
+
+
+def in_force_during(versions: DataFrame, arrivals: DataFrame) -> DataFrame:
+    """The versions that any of ``arrivals`` can meet, so that a long history does not slow a live batch."""
+    span = arrivals.selectExpr("unix_micros(min(received_at))", "unix_micros(max(received_at))").first()
+    first, last = (instant or 0 for instant in span)
+    return versions.where(f"NOT (unix_micros(valid_from) > {last}L OR unix_micros(valid_to) <= {first}L) <=> true")
 
 
 def replacing_rules(rules: DataFrame, since: str) -> DataFrame:
@@ -117,3 +145,18 @@ def rule_periods(scans: DataFrame) -> DataFrame:
     return periods.select(
         F.col("id").alias("rule_id"), "valid_from", "valid_to", "task_type_name", template_metric().alias("metric")
     )
+
+
+def store_versions(store: DataFrame, scans: DataFrame) -> DataFrame:
+    """Date the rules of a store that template scans keep changing. A stored rule holds until its id is first scanned."""
+    periods = rule_periods(scans).withColumnRenamed("rule_id", "id")
+    scanned = periods.select(*id_scoped_rule(), "valid_from", "valid_to")
+    first_scans = scans.groupBy(F.col("id").alias("rule_id")).agg(F.min("scanned_at").alias("valid_to"))
+    return scanned.unionByName(store.join(first_scans, "rule_id", "left"), allowMissingColumns=True)
+
+
+def folder_versions(files: DataFrame, edits: DataFrame) -> DataFrame:
+    """Date the texts of a rule folder that is edited. At one instant an edit wins, and of edits the greatest id."""
+    saves = edits.unionByName(files, allowMissingColumns=True)
+    winners = saves.groupBy("file_name", "modified_at").agg(F.max(F.struct("edit_id", "body"))["body"].alias("body"))
+    return _with_validity(winners, saves, ["file_name"], "modified_at").where("body IS NOT NULL")

@@ -4,6 +4,8 @@
 more rows than a task should take is cut, at sampled positions, into consecutive *slices*, and windows run per
 slice. What a slice must know about its predecessors, a few rows or a running total, is handed to it. Results
 never depend on where the cuts fall, and if no key is large the plan is the plain window.
+
+Working out what slices hand on takes further reads. Those touch only the rows of cut keys, which are stored once.
 """
 
 from __future__ import annotations
@@ -16,9 +18,10 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tocsin.functions.values import computed_once, has_key_hash, key_hash
-from tocsin.session import rows_per_task
+from tocsin.session import materialize, rows_per_task
 
 SLICE = "_slice"
+_WHOLE_KEY = -1
 
 # Together these bound the sample, the list of cuts and the per-slice totals, however large the input is.
 _MAX_SLICES = 2**17
@@ -60,7 +63,7 @@ class _Cuts:
             level = ",".join(self.positions[2**power - 1 :: 2 ** (power + 1)])
             cut = F.get(F.from_json(F.lit(f"[{level}]"), f"array<{self.position_type}>"), F.col(SLICE))
             rows = rows.withColumn(SLICE, 2 * F.col(SLICE) + F.when(cut <= F.col("_position"), 1).otherwise(0))
-        return rows.drop("_position").withColumn(SLICE, computed_once(F.col(SLICE)))
+        return rows.drop("_position")
 
 
 @dataclass(frozen=True)
@@ -88,7 +91,9 @@ class Sequences:
     def with_rows(self, rows: DataFrame) -> Sequences:
         """Order other rows with the same key and order columns, reusing the cuts."""
         if self.is_cut:
-            rows = self._cuts.with_slice(rows, _position(self.keys, self.order))
+            is_large = has_key_hash(self.keys, self._cuts.key_hashes)
+            cut = materialize(self._cuts.with_slice(rows.where(is_large), _position(self.keys, self.order)))
+            rows = rows.where(~is_large).withColumn(SLICE, F.lit(_WHOLE_KEY)).union(cut)
         elif not self.keys:
             # The rows were counted and fit one slice. Naming it spares a stream Spark's warning on every batch.
             rows = rows.withColumn(SLICE, computed_once(F.lit(0)))
@@ -109,8 +114,8 @@ class Sequences:
 
     @property
     def cut_rows(self) -> DataFrame:
-        """The rows of the keys that were cut."""
-        return self.sliced.where(has_key_hash(self.keys, self._cuts.key_hashes))
+        """The rows of the keys that were cut. Spark prunes the read of all others, whose slice is a constant."""
+        return self.sliced.where(F.col(SLICE) != _WHOLE_KEY)
 
     def transform(self, change: Callable[[DataFrame], DataFrame]) -> Sequences:
         """Filter rows or add columns while keeping the slices."""

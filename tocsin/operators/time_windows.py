@@ -13,8 +13,9 @@ from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from tocsin.functions.values import capped_sum, first_items, floor_div, last_items
-from tocsin.operators.sequences import first_rows, last_rows
-from tocsin.session import shuffle_partitions
+from tocsin.operators.lookups import join_lookup
+from tocsin.operators.sequences import Sequences, first_rows, last_rows
+from tocsin.session import materialize, shuffle_partitions
 
 SMALL_THRESHOLD = 16
 _WINDOWS_PER_STRETCH = 32
@@ -142,30 +143,60 @@ def merged_evidence(name: str) -> Column:
     return F.sort_array(F.flatten(F.collect_list(name)))
 
 
-def threshold_panes(
-    alarms: DataFrame, windows: TimeWindows, keys: Sequence[str], listed: str, with_oldest: bool = False
-) -> DataFrame:
-    """Summarize panes for ``fire_windows``. Every alarm carries a ``threshold`` of at least 1."""
-    opener = F.min("seq").alias("first_seq"), F.min_by("threshold", "seq").alias("threshold")
-    depth = reachable_threshold(alarms, keys)
-    return panes_with_evidence(alarms, windows, keys, listed, depth, *opener, with_oldest=with_oldest)
+def _long_evidence(members: DataFrame, window_keys: Sequence[str], listed: str, ends: Sequence[str]) -> DataFrame:
+    """List the ``threshold`` last and first ``members`` of each fired window, ranking a large window in parallel."""
+    ranked = Sequences.of(members, window_keys, ["seq"]).numbered("_place").rows
+    wanted = {"newest": F.expr("_place > alarm_count - threshold"), "oldest": F.expr("_place <= threshold")}
+    lists = [F.sort_array(F.collect_list(F.when(wanted[end], F.struct("seq", listed)))).alias(end) for end in ends]
+    return ranked.groupBy(*window_keys, "alarm_count", "first_seq", "threshold").agg(*lists)
+
 
+def threshold_notifications(
+    alarms: DataFrame,
+    windows: TimeWindows,
+    keys: Sequence[str],
+    listed: str,
+    with_oldest: bool = False,
+    sizes_ms: Sequence[int] = (),
+) -> DataFrame:
+    """One row per window whose ``alarm_count`` reaches the ``threshold``, at least 1, of its first alarm by ``seq``.
 
-def fire_windows(panes: DataFrame, windows: TimeWindows, keys: Sequence[str]) -> DataFrame:
-    """One row per window whose ``alarm_count`` reaches the ``threshold`` of its first alarm by ``seq``.
+    ``newest``, and on request ``oldest``, list exactly that many alarms. Overlapping windows each fire. With
+    ``sizes_ms``, windows of each of those sizes slide in steps of the tumbling ``windows``, and share their panes.
 
-    ``newest``, and ``oldest`` if the panes have it, list exactly that many alarms.
+    Panes carry only as many alarms as the small thresholds need. Windows with a large threshold are found from the
+    counts alone, and only those that fire go back to their alarms.
     """
-    ends = {name: trim for name, trim in (("newest", last_items), ("oldest", first_items)) if name in panes.columns}
-    merged = windows.group_panes(panes, keys).agg(
+    fired_in = TimeWindows("size_ms", windows.slide_ms, windows.offset_ms) if sizes_ms else windows
+    ends = {"newest": last_items, "oldest": first_items} if with_oldest else {"newest": last_items}
+    threshold = F.col("threshold")
+    opener = F.min("seq").alias("first_seq"), F.min_by("threshold", "seq").alias("threshold")
+    totals = [
         F.sum("alarm_count").alias("alarm_count"),
+        F.min("first_seq").alias("first_seq"),
         F.min_by("threshold", "first_seq").alias("threshold"),
-        *[merged_evidence(name).alias(name) for name in ends],
-    )
-    fired = merged.where("alarm_count >= threshold")
-    return fired.withColumns({name: trim(name, F.col("threshold")) for name, trim in ends.items()})
-
-
-def threshold_notifications(alarms: DataFrame, windows: TimeWindows, keys: Sequence[str], listed: str) -> DataFrame:
-    """Escalate by time: see ``fire_windows``. Overlapping windows each fire."""
-    return fire_windows(threshold_panes(alarms, windows, keys, listed), windows, keys)
+    ]
+
+    def sized(panes: DataFrame) -> DataFrame:
+        return panes.withColumn("size_ms", F.explode(F.lit(list(sizes_ms)))) if sizes_ms else panes
+
+    depth, greatest = alarms.select(F.max(F.when(threshold <= SMALL_THRESHOLD, threshold)), F.max(threshold)).first()
+    panes = panes_with_evidence(alarms, windows, keys, listed, depth or 1, *opener, with_oldest=with_oldest)
+    merged = fired_in.group_panes(sized(panes), keys).agg(*totals, *[merged_evidence(end).alias(end) for end in ends])
+    fired = merged.where(f"threshold <= least(alarm_count, {SMALL_THRESHOLD})")
+    fired = fired.withColumns({end: trim(end, threshold) for end, trim in ends.items()})
+    if (greatest or 0) <= SMALL_THRESHOLD:
+        return fired
+
+    pane_keys, window_keys = [*keys, *windows.setting_columns, "pane_ms"], [*keys, *fired_in.setting_columns, "start_ms"]
+    counts = sized(materialize(windows.panes(alarms, keys, *opener)))
+    long = fired_in.group_panes(counts, keys).agg(*totals)
+    long = materialize(long.where(f"threshold > {SMALL_THRESHOLD} AND alarm_count >= threshold"))
+    if long.isEmpty():
+        return fired
+    long = long.select(F.struct(*window_keys).alias("_window"), "alarm_count", "first_seq", "threshold")
+    spans = fired_in.assign(counts).select(F.struct(*pane_keys).alias("_pane"), F.struct(*window_keys).alias("_window"))
+    needed = materialize(join_lookup(spans, long, ["_window"], "inner"))
+    rows = windows.with_pane(alarms).select(F.struct(*pane_keys).alias("_pane"), "seq", listed)
+    evidence = _long_evidence(join_lookup(rows, needed, ["_pane"], "inner").drop("_pane"), ["_window"], listed, ends)
+    return fired.unionByName(evidence.select("_window.*", "*").drop("_window"))

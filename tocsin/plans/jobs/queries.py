@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tocsin.jobs import escalation, rule_store, uploads
+from tocsin.jobs import alarm_feed, escalation, rule_store, uploads
 from tocsin.jobs.definition import run_backlog
 from tocsin.plans.outputs import Outputs
 from tocsin.sources.tables import read_table
@@ -61,3 +61,28 @@ def job_timer_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
 def job_uploads_to_notifications(spark: SparkSession, data_dir: str) -> DataFrame:
     """Go from raw uploads to five-minute notifications while template scans keep changing the rules."""
     return run_backlog(spark, data_dir, escalation.uploads_to_notifications)
+
+
+def job_rule_folder_escalation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Escalate in five-minute windows what a rule folder raises while operators edit it, scripts included."""
+    return run_backlog(spark, data_dir, escalation.rule_folder_escalation)
+
+
+def job_rule_store_escalation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Escalate by five-second timers what the hand-tuned rule store raises while template scans update it."""
+    return run_backlog(spark, data_dir, escalation.rule_store_escalation)
+
+
+def job_own_policy_escalation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Escalate handed-in alarms by timers and five-minute windows, with the duration and threshold that they carry."""
+    return run_backlog(spark, data_dir, alarm_feed.own_policy_escalation, batches=3)
+
+
+def job_custom_rule_alarms(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Deliver every hit of every SQL rule that users wrote."""
+    return run_backlog(spark, data_dir, rule_store.custom_rule_alarms)
+
+
+def job_alarm_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Append all alarms to a table, keep its last three days and fold the earlier ones into summaries."""
+    return run_backlog(spark, data_dir, alarm_feed.alarm_retention, batches=3)

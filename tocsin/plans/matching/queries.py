@@ -4,8 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tocsin.operators.custom_rules import match_rules, validate_rules
-from tocsin.operators.free_form import apply_files, compile_files
+from tocsin.operators.custom_rules import match_rules, validate_rules, write_despite_faults
+from tocsin.operators.free_form import apply_scripts, compile_files
 from tocsin.operators.matching import all_matches, annotate, first_match, match_by_type
 from tocsin.operators.rule_files import parse_files
 from tocsin.operators.rules import newest_rule
@@ -45,10 +45,11 @@ def match_custom_rules(spark: SparkSession, data_dir: str, output_dir: str | Non
     """Apply the rules that users wrote in SQL. Unusable ones are left out and stored with the reason."""
     messages = read_table(spark, data_dir, "probe_messages")
     rules = validate_rules(read_table(spark, data_dir, "custom_rules"), messages)
-    unusable = [(rule.rule_id, rule.fault) for rule in rules if rule.fault]
-    report = small_table(spark, unusable, "rule_id string, reason string")
-    Outputs(spark, "match_custom_rules", output_dir).store("unusable_rules", report)
-    return match_rules(messages, rules).select("seq", "rule_id", "alarm_info_detail")
+    outputs = Outputs(spark, "match_custom_rules", output_dir)
+    matches, columns = outputs.table("matches"), ("seq", "rule_id", "alarm_info_detail")
+    unusable = write_despite_faults(messages, rules, lambda own: matches.publish(match_rules(messages, own).select(*columns)))
+    outputs.store("unusable_rules", small_table(spark, unusable, "rule_id string, reason string"))
+    return matches.read()
 
 
 def match_free_form_rule_files(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -59,7 +60,7 @@ def match_free_form_rule_files(spark: SparkSession, data_dir: str, output_dir: s
     identity = ("shard", "log_offset", "item", "id", "task_type_name", "alarm_id", "test_time")
     messages = unnest_messages(parsed_uploads(spark, data_dir)).select(*identity, "fields")
     hand_written = parse_files(read_table(spark, data_dir, "rule_files")).where("status = 'unsupported'")
-    compiled = compile_files(hand_written, messages)
-    report = small_table(spark, compiled.unusable, "file_name string, reason string")
+    scripts, unusable = compile_files(hand_written)
+    report = small_table(spark, unusable, "file_name string, reason string")
     Outputs(spark, "match_free_form_rule_files", output_dir).store("unusable_files", report)
-    return apply_files(messages, compiled).drop("fields")
+    return apply_scripts(messages, scripts).drop("fields")

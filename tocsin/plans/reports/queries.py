@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tocsin.analysis.alarm_load import cofiring, noisiest_tasks, rate_rollup, sweep_escalation
+from tocsin.analysis.availability import daily_availability
 from tocsin.analysis.rule_tuning import backtest, sweep_bounds, usage
 from tocsin.escalation_settings import FIVE_MINUTES, THRESHOLD
 from tocsin.operators.matching import match_templates
@@ -50,3 +51,10 @@ def top_noisy_tasks(spark: SparkSession, data_dir: str) -> DataFrame:
 def template_cofiring(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find templates that escalate in the same five minutes, which points to a shared cause or a redundant one."""
     return cofiring(timed_alarms(spark, data_dir), FIVE_MINUTES, THRESHOLD)
+
+
+def task_availability(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Report per task and day the share of observed time that was free of alarms, for service-level reports."""
+    messages = read_table(spark, data_dir, "probe_messages").where("id IS NOT NULL AND test_time > 0")
+    matched = match_templates(messages, read_table(spark, data_dir, "alarm_templates"))
+    return daily_availability(matched, read_table(spark, data_dir, "probe_tasks"))

@@ -9,8 +9,6 @@ from tocsin.functions.values import utc_date
 from tocsin.jobs import alarm_feed, monitoring, rule_store, uploads
 from tocsin.jobs.definition import finish_backlog, run_backlog
 from tocsin.session import new_workspace
-from tocsin.sources.streams import stream_in_batches
-from tocsin.sources.tables import table_path
 from tocsin.streaming.job import StreamJob
 
 
@@ -47,11 +45,7 @@ def stream_late_drop(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_late_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish five-minute notifications early and revise them as late alarms come, over three batches."""
-    job = StreamJob(spark, new_workspace(spark, "late_upsert"))
-    feed = stream_in_batches(spark, table_path(data_dir, "alarm_feed"), "alarm_feed", batches=3)
-    notifications = alarm_feed.late_upsert.build(job, feed)
-    job.finish()
-    return notifications.read()
+    return run_backlog(spark, data_dir, alarm_feed.late_upsert, batches=3)
 
 
 def stream_moving_score(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -65,8 +59,11 @@ def stream_timer_event_time(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_timer_wall_clock(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run five-second timers on the real clock until the last has expired. The times differ from run to run."""
-    return run_backlog(spark, data_dir, alarm_feed.timer_wall_clock)
+    """Run five-second timers on the real clock until the last has expired.
+
+    The whole table arrives at one instant, so only the times differ from run to run.
+    """
+    return run_backlog(spark, data_dir, alarm_feed.timer_wall_clock, batches=1)
 
 
 def stream_drop_resends(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -76,8 +73,8 @@ def stream_drop_resends(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_task_status(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Maintain the current status of every task, for a live monitoring page."""
-    return run_backlog(spark, data_dir, monitoring.task_status)
+    """Maintain the current status of every task, for a live monitoring page, over three batches."""
+    return run_backlog(spark, data_dir, monitoring.task_status, batches=3)
 
 
 def stream_silent_tasks(spark: SparkSession, data_dir: str) -> DataFrame:

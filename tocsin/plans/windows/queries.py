@@ -8,11 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tocsin.escalation_settings import BURST_WINDOWS, DIGEST_WINDOWS, FIVE_MINUTES, THRESHOLD
-from tocsin.functions.values import DAY_MS, HOUR_MS, MINUTE_MS, SECOND_MS, is_finite
+from tocsin.functions.values import DAY_MS, HOUR_MS, MINUTE_MS, SECOND_MS, finite_mean, is_finite
 from tocsin.operators.lateness import missed_windows, sweep_delays, with_high_water
 from tocsin.operators.policies import digest_by_policy, invalid_windows
 from tocsin.operators.reducers import longest_rise, mark_middle, reduce_windows, smoothed
-from tocsin.operators.time_windows import TimeWindows, fire_windows, threshold_notifications, threshold_panes
+from tocsin.operators.time_windows import TimeWindows, threshold_notifications
 from tocsin.plans.inputs import time_strategy_alarms, timed_alarms
 from tocsin.plans.outputs import Outputs
 from tocsin.sources.tables import read_table
@@ -26,10 +26,10 @@ def threshold_sliding(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def threshold_long_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Notify for windows of 5, 10 and 30 minutes that slide by one. All three are built from the same panes."""
+    alarms, sizes_ms = time_strategy_alarms(spark, data_dir), [size * MINUTE_MS for size in (5, 10, 30)]
     minutes = TimeWindows.tumbling(MINUTE_MS)
-    panes = threshold_panes(time_strategy_alarms(spark, data_dir), minutes, ["alarm_id"], "task_id", with_oldest=True)
-    sized = panes.withColumn("size_ms", F.explode(F.lit([size * MINUTE_MS for size in (5, 10, 30)])))
-    return fire_windows(sized, TimeWindows("size_ms", MINUTE_MS), ["alarm_id"]).selectExpr(
+    fired = threshold_notifications(alarms, minutes, ["alarm_id"], "task_id", with_oldest=True, sizes_ms=sizes_ms)
+    return fired.selectExpr(
         f"int(size_ms div {MINUTE_MS}) AS size_min",
         "alarm_id",
         "start_ms",
@@ -82,12 +82,12 @@ def window_score_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     alarms = timed_alarms(spark, data_dir).withColumn("score", F.when(is_finite("score"), F.col("score")))
     window = ["alarm_id", "start_ms"]
-    ranked = mark_middle(FIVE_MINUTES.assign(alarms), window, "score", "is_middle")
+    ranked = mark_middle(FIVE_MINUTES.assign(alarms).select(*window, "seq", "task_id", "score"), window, "score", "is_middle")
     return ranked.groupBy(*window).agg(
         F.count("*").alias("alarm_count"),
         F.count_distinct("task_id").alias("task_count"),
-        F.avg("score").alias("mean_score"),
-        F.expr("avg(if(is_middle, score, NULL)) AS median_score"),
+        finite_mean(F.col("score")).alias("mean_score"),
+        finite_mean(F.expr("if(is_middle, score, NULL)")).alias("median_score"),
         F.max("score").alias("max_score"),
         F.expr("min_by(task_id, if(score IS NULL, NULL, struct(-score, seq))) AS worst_task_id"),
     )

@@ -7,22 +7,29 @@ import tempfile
 import uuid
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
+from contextvars import ContextVar
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from tocsin.folders import PublishedFolder
+
 BROADCAST_LIMIT_SETTING = "spark.tocsin.broadcastLimitBytes"
 MIN_TASK_ROWS_SETTING = "spark.tocsin.minRowsPerTask"
 MAX_TASK_ROWS_SETTING = "spark.tocsin.maxRowsPerTask"
+MAX_BATCH_ROWS_SETTING = "spark.tocsin.maxRowsPerOrderedBatch"
 
 _DEFAULTS = {
     BROADCAST_LIMIT_SETTING: 64 * 2**20,
     MIN_TASK_ROWS_SETTING: 50_000,
     MAX_TASK_ROWS_SETTING: 4_000_000,
+    MAX_BATCH_ROWS_SETTING: 500_000_000,
 }
 
+_intermediates: ContextVar[list[PublishedFolder] | None] = ContextVar("intermediates", default=None)
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Return a session for running the library; every function also accepts one built elsewhere."""
@@ -77,10 +84,24 @@ def new_workspace(spark: SparkSession, name: str) -> str:
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into a table in the shared folder, where they survive the loss of executors."""
     path = new_workspace(rows.sparkSession, "intermediate")
+    if (made := _intermediates.get()) is not None:
+        made.append(PublishedFolder(rows.sparkSession, path))
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+@contextmanager
+def temporary_intermediates() -> Iterator[None]:
+    """Remove, at the end of a block, the tables that ``materialize`` wrote within it."""
+    token = _intermediates.set(made := [])
+    try:
+        yield
+    finally:
+        _intermediates.reset(token)
+        for table in made:
+            table.retire()
+
+
 def small_table(spark: SparkSession, rows: Sequence[Sequence[object]], schema: str) -> DataFrame:
     """Turn a few Python rows, such as findings or model parameters, into a table of one partition."""
     fields = StructType.fromDDL(schema)

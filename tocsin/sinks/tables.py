@@ -38,6 +38,14 @@ class AppendTable:
         else:
             self.folder.publish(name, rows.write.format("parquet").partitionBy(*self._partition_by))
 
+    def claim(self, writer_id: int, has_run: bool) -> None:
+        """Reserve the table for one writer. The batch ids of a second would be taken for replays, and its rows lost."""
+        owners = self.folder.child("_owners")
+        if not owners.numbers("writer") and (has_run or not self.folder.numbers("batch_id")):
+            owners.child(f"writer={writer_id}").create()
+        if owners.numbers("writer") != [writer_id]:
+            raise FileExistsError(f"{self.folder.path} holds the output of another job; choose a new sink")
+
     def read_batch(self, batch_id: int, schema: StructType) -> DataFrame:
         """Read one batch back as it was stored."""
         return self.folder.spark.read.schema(schema).parquet(f"{self.folder.path}/batch_id={batch_id}")

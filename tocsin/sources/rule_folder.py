@@ -2,26 +2,45 @@
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tocsin.folders import Folder
+from tocsin.session import shared_folder, small_table
 
 
-def read_rule_folder(spark: SparkSession, path: str) -> DataFrame:
-    """Read every file of a folder whole, as ``file_name``, ``modified_at`` and ``body``.
-
-    Spark's scan skips empty files, so those come from the folder's listing. Names that start with ``.`` or
-    ``_`` are hidden, which lets an editor write a file aside and rename it into place.
-    """
-    files = spark.read.format("binaryFile").option("ignoreMissingFiles", True).load(path)
-    written = files.where("length > 0").select(
+def _read_whole(spark: SparkSession, paths: list[str]) -> DataFrame:
+    files = spark.read.format("binaryFile").option("ignoreMissingFiles", True).load(paths)
+    return files.where("length > 0").select(
         F.substring_index("path", "/", -1).alias("file_name"),
         F.col("modificationTime").alias("modified_at"),
         F.make_valid_utf8(F.col("content").cast("string")).alias("body"),
     )
-    empty = [(name, millis) for name, millis in Folder(spark, path).empty_files() if name[0] not in "._"]
-    if not empty:
-        return written
-    listed = spark.createDataFrame(empty, "file_name string, millis bigint")
-    return written.union(listed.select("file_name", F.timestamp_millis("millis"), F.lit("")))
+
+
+def read_rule_folder(spark: SparkSession, path: str) -> DataFrame:
+    """Read every file of a folder whole, whatever its name, as ``file_name``, ``modified_at`` and ``body``.
+
+    Spark's scan skips empty files, which therefore come from the folder's listing. It also skips names that start
+    with ``.`` or ``_``, so each state of such a file is copied once, under a plain name, to the shared folder.
+    """
+    folder, copies = Folder(spark, path), Folder(spark, f"{shared_folder(spark)}/tocsin/rule-files")
+    skipped = []
+    for name, millis, size in folder.files():
+        if not size:
+            skipped.append((name, millis, None))
+        elif name.startswith((".", "_")) or name.endswith("._COPYING_"):
+            copy = hashlib.sha256(repr((path, name, millis, size)).encode()).hexdigest()
+            if copies.child(copy).exists() or folder.child(name).copy_to(copies.child(copy)):
+                skipped.append((name, millis, copy))
+    scanned = _read_whole(spark, [path])
+    if not skipped:
+        return scanned
+    listed = small_table(spark, skipped, "name string, millis bigint, file_name string")
+    if copied := [copies.child(copy).path for _, _, copy in skipped if copy]:
+        listed = listed.join(_read_whole(spark, copied), "file_name", "left")
+    body = F.coalesce("body", F.lit("")) if copied else F.lit("")
+    others = scanned.where(~F.col("file_name").isin([name for name, _, _ in skipped]))
+    return others.union(listed.select("name", F.timestamp_millis("millis"), body))

@@ -23,6 +23,8 @@ SCHEMAS = {
     "alarm_templates": "id string, task_type_name string, delete_flag int",
     "template_scans": "id string, scanned_at timestamp, task_type_name string, delete_flag int",
     "rule_files": "file_name string, modified_at timestamp, body string",
+    # One file of the rule folder saved by hand or, without a body, deleted.
+    "rule_edits": "edit_id bigint, file_name string, modified_at timestamp, body string",
     "stored_rules": (
         "rule_id string, priority int, scope_field string, scope_value string, metric string, bound double, "
         "keep_existing boolean, detail_template string, rule_version bigint"

@@ -7,17 +7,21 @@ batch operator's wherever the stream is cut, provided that the batches come in o
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tocsin.functions.values import MAX_LONG
 from tocsin.operators.count_windows import sliding_frames
-from tocsin.operators.episodes import timer_episodes
+from tocsin.operators.episodes import timer_episodes, with_gathered
+from tocsin.operators.lookups import join_lookup
 from tocsin.operators.sequences import Sequences, last_rows
-from tocsin.session import cached
+from tocsin.operators.time_windows import TimeWindows
+from tocsin.session import cached, materialize
 from tocsin.streaming.job import END_OF_INPUT, StreamJob
+from tocsin.streaming.ordering import Step
 
 
 def with_carried(rows: DataFrame, carried: DataFrame | None) -> DataFrame:
@@ -70,31 +74,65 @@ class RecentAlarms:
 
 
 class EpisodeTimers:
-    """Timer episodes of a fixed ``duration`` per template, each handed to ``deliver`` once it has expired.
+    """Timer episodes per template. Carries one row per open episode, and the alarms that may still be overtaken.
 
-    Carries one row per open episode, and the alarms that an earlier one may still overtake.
+    Alarms have ``alarm_id``, ``tick``, ``seq`` and ``duration``. An episode takes any further columns from its first
+    alarm, except for the array column named in ``gathered``, where it gets the distinct values of all its alarms.
     """
 
-    def __init__(self, job: StreamJob, duration: int, deliver: Callable[[DataFrame, int], None]) -> None:
-        self._waiting = job.state("open_timers")
-        self._duration = duration
-        self._deliver = deliver
-
-    def advance(self, alarms: DataFrame, tick: Column, settled: int, batch_id: int) -> None:
-        """Take a batch whose alarms happen at ``tick``. No later batch holds an alarm before ``settled``."""
-        rows = alarms.select("alarm_id", tick.alias("tick"), "seq", F.expr("1L AS alarm_count"))
-        rows = with_carried(rows, self._waiting.before(batch_id))
-        with cached(self._episodes(rows.where(F.col("tick") <= settled))) as episodes:
-            self._deliver(episodes.where(F.col("deadline") <= settled), batch_id)
-            still_open = episodes.where(F.col("deadline") > settled).select(*rows.columns)
-            self._waiting.publish(still_open.union(rows.where(F.col("tick") > settled)), batch_id)
-
-    def end(self) -> None:
-        """Let every remaining timer run out."""
-        waiting = self._waiting.before(END_OF_INPUT)
-        if waiting is not None:
-            self._deliver(self._episodes(waiting), END_OF_INPUT)
-
-    def _episodes(self, rows: DataFrame) -> DataFrame:
-        timed = rows.withColumn("duration", F.lit(self._duration))
-        return timer_episodes(Sequences.of(timed, ["alarm_id"], ["tick", "seq"]))
+    def __init__(self, job: StreamJob, gathered: str | None = None) -> None:
+        self._timers = job.state("open_timers")
+        self._gathered = gathered
+
+    def advance(self, alarms: DataFrame, settled: int, batch_id: int) -> DataFrame:
+        """Take a batch, and return the episodes that have expired. No later batch holds an alarm before ``settled``."""
+        rows = with_carried(alarms.withColumn("alarm_count", F.expr("1L")), self._waiting(batch_id))
+        return self._run(rows, settled, batch_id)
+
+    def still_in_time(self, overtaken: DataFrame, settled: int, batch_id: int) -> DataFrame:
+        """Of alarms before the previous batch's ``settled``, those that fall into an open episode of their duration."""
+        if (waiting := self._waiting(batch_id)) is None:
+            return overtaken
+        running = waiting.where(F.col("tick") <= settled).selectExpr("alarm_id", "duration", "struct(tick, seq) AS opener")
+        joining = F.expr("struct(tick, seq) > opener")
+        return join_lookup(overtaken, running, ["alarm_id", "duration"], "inner", joining).drop("opener")
+
+    def end(self, deliver: Step) -> None:
+        """Let every remaining timer run out, and deliver those episodes as the last batch."""
+        if (waiting := self._waiting(END_OF_INPUT)) is not None:
+            deliver(self._run(waiting, MAX_LONG, END_OF_INPUT), END_OF_INPUT)
+
+    def _waiting(self, batch_id: int) -> DataFrame | None:
+        stored = self._timers.before(batch_id)
+        return None if stored is None else stored.where("NOT expired").drop("expired")
+
+    def _run(self, rows: DataFrame, settled: int, batch_id: int) -> DataFrame:
+        due = Sequences.of(rows.where(F.col("tick") <= settled), ["alarm_id"], ["tick", "seq"])
+        episodes = timer_episodes(due)
+        if self._gathered:
+            episodes = with_gathered(materialize(episodes), due, self._gathered)
+        episodes = episodes.where("NOT displaced").select(*rows.columns, (F.col("deadline") <= settled).alias("expired"))
+        ahead = rows.where(F.col("tick") > settled).withColumn("expired", F.lit(False))
+        self._timers.publish(episodes.union(ahead), batch_id)
+        return self._timers.before(batch_id + 1).where("expired").drop("expired")
+
+
+class OpenWindows:
+    """Holds back the alarms of tumbling windows until those close.
+
+    Where a window's first alarm says how many it lists, and that alarm may yet come, no summary can stand for them.
+    """
+
+    def __init__(self, job: StreamJob, windows: TimeWindows) -> None:
+        self._alarms = job.state("open_windows")
+        self.window_end = windows.end(windows.last_start(F.col("test_time")))
+
+    def advance(self, alarms: DataFrame, settled: int, batch_id: int) -> DataFrame:
+        """Take a batch, and return all alarms of the windows that end by ``settled``."""
+        rows = with_carried(alarms, self._alarms.before(batch_id))
+        self._alarms.publish(rows.where(self.window_end > settled).hint("rebalance"), batch_id)
+        return rows.where(self.window_end <= settled)
+
+    def end(self) -> DataFrame | None:
+        """Return the alarms of all windows that are still open, or None if there has never been a batch."""
+        return self._alarms.before(END_OF_INPUT)

@@ -3,22 +3,28 @@
 Rules that change while a job runs can only be read again inside ``foreachBatch``, and no stateful operator can
 follow that. Such a job is therefore a chain of *stages*, each a streaming query of its own that reads the table
 which the one before it writes.
+
+The input that is there when a job starts is its *backlog*. Each stage takes all of it before the next one begins, so
+no watermark moves meanwhile, and neither the order of its files nor a limit on batches can change a result.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import ExitStack, contextmanager
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from tocsin.folders import Folder
+from tocsin.session import temporary_intermediates
 from tocsin.sinks.delivery import Sink, open_sink
 from tocsin.sinks.tables import AppendTable, UpsertTable, VersionedTable
+from tocsin.streaming.ordering import OrderedFeed, Step, guarding_order
 
-END_OF_INPUT = 2**31 - 1
+END_OF_INPUT = 2**63 - 1
 """The batch id under which a stage writes whatever is still open when its input ends."""
 
 _KEPT_VERSIONS = 3
@@ -30,14 +36,19 @@ class Stage:
     """A streaming query. ``step`` takes each batch with its id, and ``on_end`` is called when the input ends.
 
     A stage that ``waits_for_timers`` runs on without input until it has no state left.
+
+    A stage with an integer ``order`` gets its backlog in ascending ranges of that. Later rows that lie before the end
+    of an earlier batch go to the job's table ``out_of_order``, unless the step ``takes_late_rows`` itself.
     """
 
     name: str
     rows: DataFrame
-    step: Callable[[DataFrame, int], None]
+    step: Step
     output_mode: str = "append"
     on_end: Callable[[], None] | None = None
     waits_for_timers: bool = False
+    order: Column | None = None
+    takes_late_rows: bool = False
 
 
 class StreamJob:
@@ -52,6 +63,7 @@ class StreamJob:
         self.folder = Folder(spark, folder)
         self._sink = sink
         self._stages: list[Stage] = []
+        self._feeds: dict[str, OrderedFeed] = {}
 
     def table(self, name: str, partition_by: Sequence[str] = ()) -> AppendTable:
         """A table of the job that each batch adds to."""
@@ -59,7 +71,14 @@ class StreamJob:
 
     def output(self, name: str, partition_by: Sequence[str] = ()) -> Sink:
         """Where the job's main result goes: the configured sink, or else the table of that name."""
-        return open_sink(self.spark, self._sink, partition_by) if self._sink else self.table(name, partition_by)
+        if not self._sink:
+            return self.table(name, partition_by)
+        sink = open_sink(self.spark, self._sink, partition_by)
+        if isinstance(sink, AppendTable):
+            if not self.folder.numbers("job_id"):
+                self.folder.child(f"job_id={uuid.uuid4().int}").create()
+            sink.claim(self.folder.numbers("job_id")[0], has_run=self.folder.child("checkpoints").exists())
+        return sink
 
     def keyed_table(self, name: str, keys: Sequence[str]) -> UpsertTable:
         """A table of the job in which each batch revises some keys."""
@@ -75,7 +94,13 @@ class StreamJob:
 
     def add(self, stage: Stage) -> None:
         """Add a stage, after any that it reads from."""
-        self._stages.append(stage)
+        step = temporary_intermediates()(stage.step)
+        if stage.order is not None:
+            if not stage.takes_late_rows:
+                step = guarding_order(step, stage.order, self.state(f"{stage.name}_position"), self.table("out_of_order"))
+            feed = OrderedFeed(self.folder.child(f"backlog/{stage.name}"), stage.rows.schema, stage.order, step)
+            self._feeds[stage.name], step = feed, feed.pass_on
+        self._stages.append(replace(stage, step=step))
 
     def catch_up(self) -> None:
         """Process the input that is there now and stop. Open windows and timers wait for the next run."""
@@ -96,8 +121,11 @@ class StreamJob:
 
     @contextmanager
     def running(self, interval: str = "10 seconds") -> Iterator[list[StreamingQuery]]:
-        """Start all stages, and stop them all when the block is left."""
+        """Work off the backlog, then start all stages, and stop them all when the block is left."""
         self._require_unfinished()
+        for stage in self._stages:
+            if not stage.waits_for_timers:
+                self._drain(stage)
         with ExitStack() as stack:
             yield [stack.enter_context(self._started(stage, processingTime=interval)) for stage in self._stages]
 
@@ -112,13 +140,16 @@ class StreamJob:
             raise RuntimeError(f"the job in {self.folder.path} has closed its windows for good; use a new folder")
 
     def _drain(self, stage: Stage) -> None:
-        if not stage.waits_for_timers:
-            with self._started(stage, availableNow=True) as query:
-                query.awaitTermination()
+        if stage.waits_for_timers:
+            with self._started(stage, processingTime=f"{_POLL_SECONDS} seconds") as query:
+                while not query.awaitTermination(_POLL_SECONDS) and not _is_idle(query):
+                    continue
             return
-        with self._started(stage, processingTime=f"{_POLL_SECONDS} seconds") as query:
-            while not query.awaitTermination(_POLL_SECONDS) and not _is_idle(query):
-                continue
+        feed = self._feeds.get(stage.name)
+        with self._started(replace(stage, step=feed.hold) if feed else stage, availableNow=True) as query:
+            query.awaitTermination()
+        if feed:
+            feed.release()
 
     @contextmanager
     def _started(self, stage: Stage, **trigger: object) -> Iterator[StreamingQuery]:
