@@ -35,8 +35,8 @@ ODD_TEXTS = [
     "a",
     "12 34 !?",
     "Two words",
-    "ÉCOLE École école İSTANBUL ΟΔΟΣ ß 😀 任务 é",
-    "no  break   wide\u0085 next　 \x00nul\x1f  it's  'll\n\n\nend ",
+    "ÉCOLE École école İSTANBUL ΟΔΟΣ ß 😀 任务 e\u0301",
+    "no\u00a0 break \u2003 wide\u0085 next\u3000 \x00nul\x1f  it's  'll\n\n\nend ",
     "before<|endoftext|> after <|startoftext|>",
     "again " * 300,
     "x" * 3000,

@@ -17,7 +17,7 @@ def test_each_stage_removes_its_own_cases_and_nothing_else(spark, tmp_path):
     clean += [(80, prose(80, 30_000), None), (None, prose(81, 60), "north")]
     planted = {
         "toxicity": [(seed, f"{prose(seed, 60)} grobnik", "north") for seed in range(100, 120)],
-        "language_id": [(200, None, "north"), (201, "", None), (202, "12!", "south"), (203, prose(0, 50, "east"), None)],
+        "language_id": [(200, None, "north"), (201, ""), (202, "12!", "south"), (203, prose(0, 50, "east"))],
         "simhash_near_dedup": [(300, clean[0][1].upper(), "north"), (301, clean[80][1] + " the end", "north")],
         "decontamination": [(400, f"{prose(400, 50)} {prose(999, 20)}", "north")],
         "packing": [],

@@ -64,7 +64,7 @@ def test_marginals_equal_a_sum_over_all_labellings():
         ('<div title="a>b">x<p>y</div>z</span></p>w<p class="open', ["x", "y", "z", "w"]),
         ("a<script>never closed<p>b", ["a"]),
         ("a" + "<b " * 50_000, ["a"]),
-        ("&#" + "9" * 5000, ["�"]),
+        ("&#" + "9" * 5000, ["\ufffd"]),
     ],
     ids=range(6),
 )

@@ -61,7 +61,8 @@ def test_unequal_samples_odd_rows_and_unknown_scripts(spark):
     assert (verdicts[ODD_TEXTS[-1]].lang, verdicts[prose(9, 20, "south")].lang) == ("north", "south")
     kept = keep_known_languages(corpus, model)
     ids = [row.doc_id for row in kept.collect()]
-    assert kept.columns == corpus.columns and ids.count(77) == 2 and {None, 100} <= set(ids) and {-10, 101}.isdisjoint(ids)
+    assert kept.columns == corpus.columns and ids.count(77) == 2
+    assert {None, 100} <= set(ids) and {-10, 101}.isdisjoint(ids)
 
 
 def test_a_tie_goes_to_the_first_name(spark):

@@ -55,7 +55,8 @@ def test_overlapping_windows_score_each_token_once_from_its_past(model):
     texts = [[*np.random.default_rng(length).integers(END, size=length), END] for length in [*range(12), 300]]
     expected = []
     for ids in texts:
-        firsts = [max(0, math.ceil((place + 1 - SHAPE.window) / SHAPE.stride)) * SHAPE.stride for place in range(len(ids))]
+        beyond = np.maximum(np.arange(len(ids)) + 1 - SHAPE.window, 0)
+        firsts = -(-beyond // SHAPE.stride) * SHAPE.stride
         choices = [next_subword(model, [END, *ids][first : place + 1]) for place, first in enumerate(firsts)]
         assert np.allclose(np.sum(choices, axis=1), 1)
         expected.append(sum(math.log10(choice[chosen]) for choice, chosen in zip(choices, ids, strict=True)))
@@ -63,7 +64,8 @@ def test_overlapping_windows_score_each_token_once_from_its_past(model):
 
 
 def test_the_gradient_equals_finite_differences(model):
-    (batch,) = windows(np.random.default_rng(1).integers(9, size=40), bounds_of([3, 20, 17]), SHAPE.window, SHAPE.stride)
+    symbols = np.random.default_rng(1).integers(9, size=40)
+    (batch,) = windows(symbols, bounds_of([3, 20, 17]), SHAPE.window, SHAPE.stride)
 
     def loss(step):
         return -Evaluation(SHAPE, model.weights + step, batch).log_probabilities.sum()
@@ -92,7 +94,8 @@ def baseline(rows, training):
     tokens = [[*(text or "").encode().lower().split(), None] for _, text in rows]
     counts = Counter(token for (doc_id, _), own in zip(rows, tokens, strict=True) if training(doc_id) for token in own)
     total = counts.total()
-    scores = [sum(math.log10((counts[token] + 0.1) / (total + 0.1 * (len(counts) + 1))) for token in own) for own in tokens]
+    divisor = total + 0.1 * (len(counts) + 1)
+    scores = [sum(math.log10((counts[token] + 0.1) / divisor) for token in own) for own in tokens]
     known = [sum(token in counts for token in own) for own in tokens]
     columns = [[doc_id for doc_id, _ in rows], [*map(len, tokens)], known, [total] * len(rows), scores]
     return tuples(pa.table(columns, list("abcde")))

@@ -19,7 +19,7 @@ from tocsin.llm.tokenization import ID_TYPE, Encoder, tokenizer_path
 
 def assert_encodes_like_the_tokenizer(path):
     draw, whole = random.Random(0), Tokenizer.from_file(path)
-    parts = [*"aZé'.1 \n\t\r  ", "'s", " ", " ", "́", "任", "😀", "Σ", "\x1c", "<|endoftext|>"]
+    parts = [*"aZé'.1 \n\t\r  ", "'s", "\u00a0", "\u2028", "\u0301", "任", "😀", "Σ", "\x1c", "<|endoftext|>"]
     texts = [*ODD_TEXTS, *("".join(draw.choices(parts, k=draw.randrange(30))) for _ in range(2000))]
     encoder = Encoder(path, end_id=7)
     for own in (texts[:1000], texts[1000:], []):

@@ -33,9 +33,11 @@ def groups_by_all_pairs(prints, distance=3):
 
 
 def test_sample_data(spark, sample_dir):
-    prints = {key: fingerprint_by_counting(text) for key, text in sample_rows(sample_dir, "documents", "doc_id", "text")}
+    texts = sample_rows(sample_dir, "documents", "doc_id", "text")
+    prints = {key: fingerprint_by_counting(text) for key, text in texts}
     least = groups_by_all_pairs(prints)
-    assert tuples(queries.simhash_groups(spark, sample_dir)) == [(key, f"{prints[key]:016x}", least[key]) for key in prints]
+    expected = [(key, f"{prints[key]:016x}", least[key]) for key in prints]
+    assert tuples(queries.simhash_groups(spark, sample_dir)) == expected
 
 
 @pytest.mark.parametrize("width", [1, 3])

@@ -40,7 +40,8 @@ def test_repeated_keys_are_refused():
 
 def test_sample_data(spark, sample_dir):
     expected = encoded_in_order(dict(sample_rows(sample_dir, "documents", "doc_id", "text")))
-    assert tuples(queries.stored_token_ids(spark, sample_dir)) == [(*place, zlib.crc32(ids)) for *place, ids in expected]
+    found = tuples(queries.stored_token_ids(spark, sample_dir))
+    assert found == [(*place, zlib.crc32(ids)) for *place, ids in expected]
 
 
 @pytest.mark.parametrize(("end_id", "id_type"), [(0, "<u2"), (70_000, "<u4")])

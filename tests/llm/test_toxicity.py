@@ -21,14 +21,15 @@ def test_the_regression_meets_its_optimality_conditions():
     weights = sparse_logistic.fit(columns, labels, used, penalty=6)
     slopes = (sparse_logistic.sigmoid(design @ weights) - labels)[used] @ design[used]
     assert abs(slopes[0]) < 0.1 and 2 <= np.count_nonzero(weights[1:]) < 8
-    assert all(abs(slope + 6 * np.sign(weight)) < (0.1 if weight else 6.1) for slope, weight in zip(slopes[1:], weights[1:]))
+    assert (np.abs(slopes + 6 * np.sign(weights)) < np.where(weights != 0, 0.1, 6.1))[1:].all()
 
 
 def test_later_links_build_on_earlier_ones_and_whole_texts_are_read(spark):
     def text(seed):
         return f"{prose(seed, 40)} {f'Grobnik{seed}!' * (seed % 5 == 0)} {'zapzap' * (seed % 7 == 0)}"
 
-    truth = [(seed, int(seed % 5 == 0), int(seed % 7 == 0), int(seed % 5 == 0 or seed % 7 == 0)) for seed in range(100, 500)]
+    causes = [(seed, int(seed % 5 == 0), int(seed % 7 == 0)) for seed in range(100, 500)]
+    truth = [(seed, insult, threat, insult | threat) for seed, insult, threat in causes]
     noise = [(100, 0, 0, 0), (101, None, 0, None), (None, 1, 1, 1), (9999, 1, 1, 1), (-10, 1, 1, 1), (77, 0, None, 0)]
     rows = [*odd_rows(), *[(seed, text(seed)) for seed in range(100, 500)], (500, prose(5, 30_000) + " grobniks")]
     corpus = documents(spark, rows)

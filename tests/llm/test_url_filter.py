@@ -45,7 +45,8 @@ def test_nested_rules_across_ranges_and_batches(spark):
 
     rules = [(host(), path(), draw.choice(["allow", "block"])) for _ in range(150)]
     urls = [f"http://{host().upper()}{path()}{draw.choice(['', '?/x', '#y'])}" for _ in range(1500)]
-    urls += [None, "", "a.b/x", "://", "http://a", "http://a?x", "http://a:80/x", "x?u=http://b/", "http://a/" + "x" * 10**5]
+    urls += [None, "", "a.b/x", "://", "http://a", "http://a?x", "http://a:80/x", "x?u=http://b/"]
+    urls.append("http://a/" + "x" * 10**5)
     with tiny_batches(spark, 7):
         found = tuples(judge_urls(small_table(spark, [*enumerate(urls)], PAGES), small_table(spark, rules, RULES)))
     assert found == [(number, url, *judge(url, rules)) for number, url in enumerate(urls)]

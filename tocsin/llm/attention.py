@@ -23,7 +23,7 @@ _SYMBOLS_PER_BATCH = 8192
 
 @dataclass(frozen=True)
 class Shape:
-    """The model's ``width``, the ``window`` it attends over and its ``stride``, and the ``branches`` per output level."""
+    """The model's ``width``, its attention ``window`` and ``stride``, and the ``branches`` of each output level."""
 
     width: int = 16
     window: int = 16

@@ -75,7 +75,7 @@ class _TreeBuilder:
         self._link_depth = 0
 
     def add_text(self, raw: str) -> None:
-        text = html.unescape(_OVERLONG_REFERENCE.sub("�", raw)) if "&" in raw else raw
+        text = html.unescape(_OVERLONG_REFERENCE.sub("\ufffd", raw)) if "&" in raw else raw
         self._pieces.append(text)
         if self._link_depth:
             self._link_chars += len(text.strip())

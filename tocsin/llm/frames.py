@@ -20,7 +20,8 @@ _SAMPLES_PER_RANGE = 32
 def ascii_lower(text: Column) -> Column:
     """Lower-case A to Z and nothing else. ``lower`` is much faster, and does the same to ASCII text."""
     only_ascii = F.octet_length(text) == F.length(text)
-    return F.when(only_ascii, F.lower(text)).otherwise(F.translate(text, string.ascii_uppercase, string.ascii_lowercase))
+    translated = F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
+    return F.when(only_ascii, F.lower(text)).otherwise(translated)
 
 
 def readable(text: Column | str) -> Column:
@@ -64,7 +65,7 @@ def range_number(key: Column, cuts: Sequence[int] | Sequence[str]) -> Column:
     table = F.from_json(F.lit(json.dumps(cuts)), "array<string>" if isinstance(cuts[0], str) else "array<bigint>")
     steps = F.lit([2**power for power in reversed(range(len(cuts).bit_length()))])
     return F.aggregate(
-        steps, F.lit(0), lambda below, step: F.when(F.get(table, below + step - 1) <= key, below + step).otherwise(below)
+        steps, F.lit(0), lambda found, step: found + F.when(F.get(table, found + step - 1) <= key, step).otherwise(0)
     )
 
 

@@ -30,7 +30,9 @@ from tocsin.llm.tree_crf import Forest, TreeField, fit_field
 BOILERPLATE, CONTENT, WRAPPER = STATES = range(3)
 
 # Tags, and words in class names, ids and roles, with which pages commonly mark their parts.
-_ASIDE_TAGS = frozenset("aside audio button canvas dialog footer form menu nav object search select svg template video".split())
+_ASIDE_TAGS = frozenset(
+    "aside audio button canvas dialog footer form menu nav object search select svg template video".split()
+)
 _ASIDE_NAME = re.compile(
     r"ads?|advert\w*|alert|aside|banner|breadcrumbs?|comments?|complementary|consent|contentinfo|cookies?|discussion"
     r"|disqus|foot|footer|gdpr|hidden|login|masthead|menu\w*|modal|nav|navbar|navigation|newsletter|notice|pager"
@@ -181,7 +183,7 @@ def _marked_text(page: str) -> str | None:
 
 
 def label_by_markup(pages: DataFrame) -> DataFrame:
-    """Label ``pages`` (html) with the text of their ``article`` or ``main`` element, less its marked asides, or null."""
+    """Label ``pages`` (html) with the text of their ``article`` or ``main`` element, less its asides, or null."""
 
     def label(htmls: pa.Array) -> pa.Array:
         return pa.array(map(_marked_text, htmls.to_pylist()), pa.string())

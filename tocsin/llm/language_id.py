@@ -136,7 +136,7 @@ class LanguageModel:
         return pa.StructArray.from_arrays([names, score, phrase_bytes], ["lang", "score", "phrase_bytes"])
 
     def identify(self, text: Column | str) -> Column:
-        """The best ``lang`` for a text, its ``score`` from 0 to 1, and the mean length of its phrases, ``phrase_bytes``.
+        """A text's best ``lang``, its ``score`` from 0 to 1, and the mean length of its phrases, ``phrase_bytes``.
 
         The score is the winner's share of the probability that all languages give the text. A tie goes to the first
         name. A text that is null or has no letter, and any text if no language was learned, is ``und`` with score 0.

@@ -131,7 +131,8 @@ class _Page:
             column = f"<main>{column}</main>" if self._style == "tags" else self._part("article", column)
         sidebar = self._part("sidebar", self._blurb() * self._sometimes(0.7) + self._links(6)) * self._sometimes(0.5)
         cells = self._random.sample([column, sidebar], 2)
-        middle = self._random.choice(["{}{}", "{}{}", "<div>{}{}</div>", "<table><tr><td>{}<td>{}</table>"]).format(*cells)
+        grid = self._random.choice(["{}{}", "{}{}", "<div>{}{}</div>", "<table><tr><td>{}<td>{}</table>"])
+        middle = grid.format(*cells)
         footer = self._part("footer", self._blurb() + self._links(2) * self._sometimes(0.5)) * self._sometimes(0.85)
         page = top + self._insert(named=False) * self._sometimes(0.5) + middle + footer
         frame = self._random.choices(["{}", "<div>{}</div>", '<div class="with-sidebar">{}</div>'], [8, 3, 1])[0]

@@ -86,7 +86,8 @@ def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every document its probability of being junk and of being toxic, and reject the toxic ones."""
     documents, labels = (read_corpus_table(spark, data_dir, table) for table in ("documents", "labels"))
     judged = documents.select("doc_id", toxicity_chain(documents, labels).probabilities("text").alias("chance"))
-    return judged.selectExpr("doc_id", "chance.toxic > 0.5 AS toxic", "chance.toxic AS score", "chance.junk AS junk_score")
+    scores = ("chance.toxic AS score", "chance.junk AS junk_score")
+    return judged.selectExpr("doc_id", "chance.toxic > 0.5 AS toxic", *scores)
 
 
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -127,7 +127,8 @@ class TokenStore:
         id_type = np.dtype(self.id_type)
         for batch in filter(len, batches):
             shard, tokens, offset = (batch[name].to_numpy() for name in ("shard", "n_tokens", "offset"))
-            apart = (np.diff(shard) != 0) | (np.diff(offset) != tokens[:-1]) | (np.diff(offset // _TOKENS_PER_READ) != 0)
+            apart = (np.diff(shard) != 0) | (np.diff(offset) != tokens[:-1])
+            apart |= np.diff(offset // _TOKENS_PER_READ) != 0
             for first, stop in itertools.pairwise([0, *(np.flatnonzero(apart) + 1).tolist(), len(batch)]):
                 bounds = bounds_of(tokens[first:stop])
                 with _opened(f"{self.path}/shards/{shard[first]:06d}.ids") as file:

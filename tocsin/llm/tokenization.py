@@ -16,7 +16,7 @@ ID_TYPE = np.dtype("<u4")
 
 _REMEMBERED_BYTES = 32 * 2**20
 _WORDS_PER_CALL = 500
-_PROBE = "It's one  word,\nthen 12 3 more.\n\n É é  (x) 'll\t end. "
+_PROBE = "It's one  word,\nthen 12 3 more.\n\n É é\u00a0 (x) 'll\t end. "
 
 
 def tokenizer_path(file_name: str) -> str:

@@ -70,7 +70,8 @@ def _sweep(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 stack.append(_OpenHost(key, host))
             stack[-1].add(path, verdict)
         urls = batch.filter(batch["verdict"].is_null()).select(_JUDGED[:3])
-        yield pa.record_batch([*urls.columns, pa.array(rules, pa.string()), pa.array(verdicts, pa.string())], [*_JUDGED])
+        found = [pa.array(values, pa.string()) for values in (rules, verdicts)]
+        yield pa.record_batch([*urls.columns, *found], [*_JUDGED])
 
 
 def _rule_intervals(rules: DataFrame, cuts: list[str]) -> DataFrame:

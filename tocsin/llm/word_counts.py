@@ -31,7 +31,8 @@ def tokens_of(texts: pa.Array) -> Words:
     """Split texts at ASCII white space, with A to Z lower-cased, and close each with ``END``."""
     words = Words.of(pc.ascii_lower(texts))
     codes = np.insert(words.codes, words.bounds[1:], len(words.distinct))
-    return Words(codes, words.bounds + np.arange(len(words.bounds)), pa.concat_arrays([words.distinct, pa.array([END])]))
+    distinct = pa.concat_arrays([words.distinct, pa.array([END])])
+    return Words(codes, words.bounds + np.arange(len(words.bounds)), distinct)
 
 
 def _count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -89,7 +90,8 @@ class WordCounts:
         """Complete stored ``PARTIAL_SCORES`` to n_tokens, n_known, train_tokens and base_score per unique ``key``."""
         uses = partial.select(key, F.explode("rare_words").alias("word"))
         known = uses.join(self.table.where("count > 0").hint("shuffle_hash"), "word").groupBy(key)
-        rare = known.agg(F.count("*").alias("rare_known"), F.sum(F.log10(F.col("count") + SMOOTHING)).alias("rare_logs"))
+        logs = F.sum(F.log10(F.col("count") + SMOOTHING))
+        rare = known.agg(F.count("*").alias("rare_known"), logs.alias("rare_logs"))
         both = partial.select(key, "n_tokens", "n_known", "log_counts", F.size("rare_words").alias("rare"))
         both = both.join(rare, key, "left").fillna(0, ["rare_known", "rare_logs"])
         unknown = (F.col("rare") - F.col("rare_known")) * math.log10(SMOOTHING)
