@@ -41,7 +41,9 @@ def evaluate(node, message, kind=float):
     if sign == "matches":
         return type(left) is str and bool(re.fullmatch(right, left, re.ASCII))
     numbers = type(left) is type(right) is float
-    return numbers and _ORDERINGS[sign](left, right) if sign in _ORDERINGS else _SIGNS[sign](left, right) if numbers else None
+    if sign in _ORDERINGS:
+        return numbers and _ORDERINGS[sign](left, right)
+    return _SIGNS[sign](left, right) if numbers else None
 
 
 class Script:

@@ -86,12 +86,17 @@ def test_a_fold_that_is_not_associative_is_exact_at_any_size(spark, task_rows):
     with small_tasks(spark, task_rows):
         reduced = tuples(reduce_windows(rows, TimeWindows.tumbling(10), ["alarm_id"], {"checksum": checksum}))
     parts = {None: range(5, 10_005), "a": range(5)}
-    assert reduced == [(key, 0, len(own), reduce(lambda a, b: (31 * a + b) % 1_000_003, own)) for key, own in parts.items()]
+    folded = {key: reduce(lambda a, b: (31 * a + b) % 1_000_003, own) for key, own in parts.items()}
+    assert reduced == [(key, 0, len(own), folded[key]) for key, own in parts.items()]
 
 
 def test_one_large_threshold_does_not_deepen_other_panes(spark):
     rows = spark.range(3000).selectExpr(
-        "id AS seq", "'a' AS alarm_id", "id AS task_id", "id AS test_time", "if(id IN (1000, 1500), 900, 3) AS threshold"
+        "id AS seq",
+        "'a' AS alarm_id",
+        "id AS task_id",
+        "id AS test_time",
+        "if(id IN (1000, 1500), 900, 3) AS threshold",
     )
     fired = threshold_notifications(rows, TimeWindows(2000, 1000), ["alarm_id"], "task_id")
     found = tuples(fired.selectExpr("start_ms", "size(newest)", "newest[0].seq"))

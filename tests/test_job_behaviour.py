@@ -182,12 +182,13 @@ def test_a_failed_rule_sync_leaves_the_previous_version_and_the_loop_goes_on(spa
 
 
 def test_rows_behind_an_earlier_batch_are_set_aside_and_an_interrupted_live_batch_is_not(spark, tmp_path):
-    job = Deployment(spark, tmp_path, alarm_feed.moving_score).send(map(alarm, (5, 6)))
+    scored = partial(alarm, task_id="one")
+    job = Deployment(spark, tmp_path, alarm_feed.moving_score).send(map(scored, (5, 6)))
     with job.build().running("0 seconds") as (query,), crashing_after_each_write():
-        job.send(map(alarm, (1, 7)))
+        job.send(map(scored, (1, 7)))
         with pytest.raises(StreamingQueryException, match="simulated crash"):
             query.awaitTermination()
-    assert tuples(job.send([alarm(8)]).catch_up().select("seq", "sample_count")) == [(5, 1), (6, 2), (7, 3), (8, 4)]
+    assert tuples(job.send([scored(8)]).catch_up().select("seq", "sample_count")) == [(5, 1), (6, 2), (7, 3), (8, 4)]
     assert tuples(job.tables.table("out_of_order").read().select("seq")) == [(1,)]
 
 
@@ -214,7 +215,8 @@ def test_custom_rules_change_and_fail_while_the_job_runs(spark, tmp_path):
     failing = {"rule_id": "bad", "condition_sql": "regexp_extract(id, 'x') <> ''", "detail_sql": "id"}
     job = Deployment(spark, tmp_path, rule_store.custom_rule_alarms)
     with job.build().running("0 seconds") as (query,):
-        for seq, job.lookup in enumerate([[high, high | {"rule_id": "too"}], [high | {"detail_sql": "id"}, failing], []]):
+        versions = [[high, high | {"rule_id": "too"}], [high | {"detail_sql": "id"}, failing], []]
+        for seq, job.lookup in enumerate(versions):
             job.send([message(seq, id="x", alarm_info_detail="own")])
             query.processAllAvailable()
     found = tuples(job.output.read().select("seq", "rule_id", "alarm_info_detail"))
@@ -239,7 +241,8 @@ def test_retention_frees_its_own_files_and_only_lists_those_of_others(spark, tmp
         table.add(frame(spark, "alarm_feed", rows), batch)
     table.retain(keep_days=2)
     stored = tuples(table.read())
-    assert [(tier, count, peak) for tier, *_, count, peak, _ in stored][3:] == [("alarm", 1, 1), *[("summary", 2, 1)] * 2]
+    described = [(tier, count, peak) for tier, *_, count, peak, _ in stored]
+    assert described == [("alarm", 1, 0), ("alarm", 1, 1)] * 2 + [("summary", 2, 1)] * 2
     days = sorted(path.parent.name for path in tmp_path.glob("*/*/received_day=*/*.parquet"))
     assert days == ["received_day=2024-05-08", "received_day=2024-05-09"] and not table.superseded()
     other = RetainedAlarms(spark, str(tmp_path))

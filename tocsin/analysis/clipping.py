@@ -89,10 +89,12 @@ def clip_bounds(values: DataFrame, cells_per_doubling: int = 8192) -> DataFrame:
         undecided = clipped.where("ceiling IS NOT NULL").drop("kept_count", "normal_mean", "proposed_bound")
         if undecided.isEmpty():
             return reduce(DataFrame.union, results)
-        still_open = partial(join_lookup, lookup=undecided, keys=["alarm_id"], how="inner", small=fits_broadcast(undecided))
+        small = fits_broadcast(undecided)
+        still_open = partial(join_lookup, lookup=undecided, keys=["alarm_id"], how="inner", small=small)
         # Should a limit ever sink below the stored tail, a longer tail is stored.
         if tail is None or not still_open(covered).where("ceiling < stored_from").isEmpty():
             upper = still_open(values).where(F.col("cell") >= cell_of("tail_from"))
-            tail, covered = materialize(upper.select(values.columns)), undecided.selectExpr("alarm_id", "tail_from AS stored_from")
+            tail = materialize(upper.select(values.columns))
+            covered = undecided.selectExpr("alarm_id", "tail_from AS stored_from")
         split = still_open(tail).where((F.col("cell") == cell_of("ceiling")) & F.expr("value <= ceiling"))
         remaining = still_open(cells).where(F.col("cell") < cell_of("ceiling")).union(still_open(_summed(split)))

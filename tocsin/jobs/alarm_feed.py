@@ -71,9 +71,11 @@ def late_upsert(job: StreamJob, feed: DataFrame) -> UpsertTable:
         with cached(merged):
             summaries.upsert(merged, batch_id)
             columns = ("alarm_count", "array_max(oldest.seq) AS fired_seq", "updated_at", "newest.task_id AS task_ids")
-            notifications.upsert(merged.where(F.col("alarm_count") >= THRESHOLD).selectExpr(*window, *columns), batch_id)
+            fired = merged.where(F.col("alarm_count") >= THRESHOLD)
+            notifications.upsert(fired.selectExpr(*window, *columns), batch_id)
 
-    used = feed.where(_KEYED_AND_TIMED).selectExpr("seq", "received_at AS updated_at", "alarm_id", "task_id", "test_time")
+    used = feed.selectExpr("seq", "received_at AS updated_at", "alarm_id", "task_id", "test_time")
+    used = used.where(_KEYED_AND_TIMED)
     job.add(Stage("revise", used, revise))
     return notifications
 
@@ -109,7 +111,8 @@ def timer_event_time(job: StreamJob, feed: DataFrame, allowed_delay_ms: int = SE
         is_late = F.expr(f"high_ms - test_time > {allowed_delay_ms}").eqNullSafe(True)
         with cached(with_high_water(batch, earlier_high_ms)) as alarms:
             dropped.append(alarms.agg(F.count_if(is_late).alias("dropped_alarms")), batch_id)
-            timed = alarms.where(~is_late).selectExpr("alarm_id", "test_time AS tick", "seq", f"{TIMER_MS}L AS duration")
+            columns = ("alarm_id", "test_time AS tick", "seq", f"{TIMER_MS}L AS duration")
+            timed = alarms.where(~is_late).selectExpr(*columns)
             deliver(timers.advance(timed, (high_ms or 0) - allowed_delay_ms, batch_id), batch_id)
 
     used = feed.where(_KEYED_AND_TIMED).select("seq", "alarm_id", "test_time")
@@ -144,7 +147,8 @@ def own_policy_escalation(job: StreamJob, feed: DataFrame, allowed_delay_ms: int
     notifications, rejected = job.output("notifications"), job.table("rejected")
     newest, timers, windows = HighWaterMark(job, "event_time"), EpisodeTimers(job), OpenWindows(job, FIVE_MINUTES)
     has_timer, has_window = F.expr("sign(interval_min) * sign(window_size) <=> 1"), F.expr("strategy <=> 'time'")
-    duration = f"coalesce(try_multiply(try_multiply(interval_min, window_size), {TIMER_UNIT_MS}), {MAX_LONG}) AS duration"
+    product = f"try_multiply(try_multiply(interval_min, window_size), {TIMER_UNIT_MS})"
+    duration = f"coalesce({product}, {MAX_LONG}) AS duration"
     faults = {
         "no_key": F.isnull("alarm_id"),
         "no_time": F.isnull("test_time"),

@@ -12,7 +12,7 @@ from tocsin.session import new_workspace
 from tocsin.sinks.delivery import Sink
 from tocsin.sinks.retention import RetainedAlarms
 from tocsin.sinks.tables import UpsertTable, VersionedTable
-from tocsin.sources.streams import stream_folder
+from tocsin.sources.streams import stream_folder, stream_in_batches
 from tocsin.sources.tables import read_table, table_path
 from tocsin.streaming.job import StreamJob
 

@@ -113,20 +113,23 @@ def _with_hits(messages: DataFrame, rules: Sequence[CustomRule], first_only: boo
                 for rule in usable[start : start + _RULES_PER_STEP]
             )
             settled = F.size("_hits") > 0 if first_only else F.lit(False)
-            rows = rows.withColumn("_hits", computed_once(F.when(settled, F.col("_hits")).otherwise(F.concat("_hits", hits))))
+            so_far = F.when(settled, F.col("_hits")).otherwise(F.concat("_hits", hits))
+            rows = rows.withColumn("_hits", computed_once(so_far))
     return rows
 
 
 def match_rules(messages: DataFrame, rules: Sequence[CustomRule]) -> DataFrame:
-    """One row per message that a usable rule hits, with the first such ``rule_id`` and its detail. NaN reads as null."""
+    """One row per message that a usable rule hits, with the first ``rule_id`` and its detail. NaN reads as null."""
     hits = _with_hits(messages, rules, first_only=True).where("size(_hits) > 0")
-    return hits.withColumns({"rule_id": F.expr("_hits[0][0]"), "alarm_info_detail": F.expr("_hits[0][1]")}).drop("_hits")
+    outcome = {"rule_id": F.expr("_hits[0][0]"), "alarm_info_detail": F.expr("_hits[0][1]")}
+    return hits.withColumns(outcome).drop("_hits")
 
 
 def match_every_rule(messages: DataFrame, rules: Sequence[CustomRule]) -> DataFrame:
     """One row per message and usable rule that hits it. A probe's own alarm without a hit has no ``rule_id``."""
     hits = _with_hits(messages, rules, first_only=False).withColumn("_hit", F.explode_outer("_hits"))
-    outcome = {"rule_id": F.expr("_hit[0]"), "alarm_info_detail": F.expr("if(_hit IS NULL, alarm_info_detail, _hit[1])")}
+    detail = F.expr("if(_hit IS NULL, alarm_info_detail, _hit[1])")
+    outcome = {"rule_id": F.expr("_hit[0]"), "alarm_info_detail": detail}
     return hits.where("_hit IS NOT NULL OR alarm_info_detail IS NOT NULL").withColumns(outcome).drop("_hits", "_hit")
 
 
@@ -162,7 +165,8 @@ def write_despite_faults(
         with _errors_unlogged():
             write(rules)
     except (PySparkException, Py4JJavaError):
-        if _run_fault(messages, []) or not (faults := _failing_rules(messages, [rule for rule in rules if not rule.fault])):
+        usable = [rule for rule in rules if not rule.fault]
+        if _run_fault(messages, []) or not (faults := _failing_rules(messages, usable)):
             raise
         rules = [replace(rule, fault=faults.get(rule.rule_id, rule.fault)) for rule in rules]
         write(rules)

@@ -101,7 +101,8 @@ def _fold_in_turn(arrivals: Sequences, reducers: Mapping[str, OrderedReducer], c
     chunks = materialize(_listed(numbered, [*arrivals.keys, "_chunk"], reducers).sortWithinPartitions("_chunk"))
     steps = [_folded(chunks.where("_chunk = 0"), reducers)]
     for number in range(1, (chunks.select(F.max("_chunk")).first()[0] or 0) + 1):
-        so_far = steps[-1].select(F.struct(*arrivals.keys).alias("_of"), F.struct("alarm_count", *reducers).alias("_so_far"))
+        reached = F.struct("alarm_count", *reducers).alias("_so_far")
+        so_far = steps[-1].select(F.struct(*arrivals.keys).alias("_of"), reached)
         continued = chunks.where(f"_chunk = {number}").join(so_far, F.struct(*arrivals.keys) == F.col("_of"))
         lists = {name: F.array_prepend(name, F.col("_so_far")[name]) for name in reducers}
         continued = continued.withColumns({**lists, "alarm_count": F.expr("alarm_count + _so_far.alarm_count")})

@@ -108,7 +108,8 @@ def join_in_force(messages: DataFrame, versions: DataFrame, key: str) -> DataFra
 
     spread = versions.withColumn("_bucket", F.explode(F.sequence(bucket("valid_from"), bucket("valid_to"))))
     small = 3 * size <= setting(messages.sparkSession, BROADCAST_LIMIT_SETTING)
-    dated, applies = messages.withColumn("_bucket", bucket("received_at")), in_force(F.col("valid_from"), F.col("valid_to"))
+    dated = messages.withColumn("_bucket", bucket("received_at"))
+    applies = in_force(F.col("valid_from"), F.col("valid_to"))
     return join_lookup(dated, spread, [key, "_bucket"], condition=applies, small=small).drop("_bucket")
 
 
@@ -148,7 +149,7 @@ def rule_periods(scans: DataFrame) -> DataFrame:
 
 
 def store_versions(store: DataFrame, scans: DataFrame) -> DataFrame:
-    """Date the rules of a store that template scans keep changing. A stored rule holds until its id is first scanned."""
+    """Date the rules of a store that template scans keep changing. A stored rule holds until its id is scanned."""
     periods = rule_periods(scans).withColumnRenamed("rule_id", "id")
     scanned = periods.select(*id_scoped_rule(), "valid_from", "valid_to")
     first_scans = scans.groupBy(F.col("id").alias("rule_id")).agg(F.min("scanned_at").alias("valid_to"))

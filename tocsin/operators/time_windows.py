@@ -188,7 +188,8 @@ def threshold_notifications(
     if (greatest or 0) <= SMALL_THRESHOLD:
         return fired
 
-    pane_keys, window_keys = [*keys, *windows.setting_columns, "pane_ms"], [*keys, *fired_in.setting_columns, "start_ms"]
+    pane_keys = [*keys, *windows.setting_columns, "pane_ms"]
+    window_keys = [*keys, *fired_in.setting_columns, "start_ms"]
     counts = sized(materialize(windows.panes(alarms, keys, *opener)))
     long = fired_in.group_panes(counts, keys).agg(*totals)
     long = materialize(long.where(f"threshold > {SMALL_THRESHOLD} AND alarm_count >= threshold"))

@@ -11,8 +11,9 @@ WITH RECURSIVE rules AS (
 ), winners AS (
     SELECT seq, first(rule_id ORDER BY priority DESC, rule_id) AS rule_id
     FROM (
-        SELECT *, CASE metric WHEN 'jitter' THEN jitter WHEN 'time_cost' THEN time_cost WHEN 'dns_cost' THEN dns_cost END
-                  AS score
+        SELECT *,
+               CASE metric WHEN 'jitter' THEN jitter WHEN 'time_cost' THEN time_cost WHEN 'dns_cost' THEN dns_cost END
+                   AS score
         FROM (
             SELECT * FROM probe_messages JOIN rules ON scope_field = 'alarm_id' AND scope_value = alarm_id
             UNION ALL

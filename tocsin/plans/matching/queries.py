@@ -47,7 +47,9 @@ def match_custom_rules(spark: SparkSession, data_dir: str, output_dir: str | Non
     rules = validate_rules(read_table(spark, data_dir, "custom_rules"), messages)
     outputs = Outputs(spark, "match_custom_rules", output_dir)
     matches, columns = outputs.table("matches"), ("seq", "rule_id", "alarm_info_detail")
-    unusable = write_despite_faults(messages, rules, lambda own: matches.publish(match_rules(messages, own).select(*columns)))
+    unusable = write_despite_faults(
+        messages, rules, lambda usable: matches.publish(match_rules(messages, usable).select(*columns))
+    )
     outputs.store("unusable_rules", small_table(spark, unusable, "rule_id string, reason string"))
     return matches.read()
 

@@ -82,7 +82,8 @@ def window_score_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     alarms = timed_alarms(spark, data_dir).withColumn("score", F.when(is_finite("score"), F.col("score")))
     window = ["alarm_id", "start_ms"]
-    ranked = mark_middle(FIVE_MINUTES.assign(alarms).select(*window, "seq", "task_id", "score"), window, "score", "is_middle")
+    scores = FIVE_MINUTES.assign(alarms).select(*window, "seq", "task_id", "score")
+    ranked = mark_middle(scores, window, "score", "is_middle")
     return ranked.groupBy(*window).agg(
         F.count("*").alias("alarm_count"),
         F.count_distinct("task_id").alias("task_count"),

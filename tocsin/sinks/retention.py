@@ -74,7 +74,8 @@ class RetainedAlarms:
         for folder, names in current.items():
             if names:
                 reader = self._spark.read.schema(_ALARMS).option("basePath", folder.path)
-                stored = reader.parquet(*[f"{folder.path}/{name}" for name in names]).select(stored.columns).union(stored)
+                rows = reader.parquet(*[f"{folder.path}/{name}" for name in names])
+                stored = rows.select(stored.columns).union(stored)
         return stored
 
     def read(self) -> DataFrame:
@@ -101,7 +102,8 @@ class RetainedAlarms:
     def superseded(self) -> list[str]:
         """The folders that no reader needs any more."""
         current, covered = max(self._days.numbers("version"), default=-1), self._covered_batches()
-        limits = ((self._batches, "batch_id", covered), (self._summaries, "version", current), (self._days, "version", current))
+        limits = [(folder, "version", current) for folder in (self._summaries, self._days)]
+        limits.append((self._batches, "batch_id", covered))
         return [
             f"{folder.path}/{label}={number}"
             for folder, label, limit in limits

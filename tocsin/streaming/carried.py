@@ -93,7 +93,8 @@ class EpisodeTimers:
         """Of alarms before the previous batch's ``settled``, those that fall into an open episode of their duration."""
         if (waiting := self._waiting(batch_id)) is None:
             return overtaken
-        running = waiting.where(F.col("tick") <= settled).selectExpr("alarm_id", "duration", "struct(tick, seq) AS opener")
+        running = waiting.where(F.col("tick") <= settled)
+        running = running.selectExpr("alarm_id", "duration", "struct(tick, seq) AS opener")
         joining = F.expr("struct(tick, seq) > opener")
         return join_lookup(overtaken, running, ["alarm_id", "duration"], "inner", joining).drop("opener")
 
@@ -111,7 +112,8 @@ class EpisodeTimers:
         episodes = timer_episodes(due)
         if self._gathered:
             episodes = with_gathered(materialize(episodes), due, self._gathered)
-        episodes = episodes.where("NOT displaced").select(*rows.columns, (F.col("deadline") <= settled).alias("expired"))
+        expired = (F.col("deadline") <= settled).alias("expired")
+        episodes = episodes.where("NOT displaced").select(*rows.columns, expired)
         ahead = rows.where(F.col("tick") > settled).withColumn("expired", F.lit(False))
         self._timers.publish(episodes.union(ahead), batch_id)
         return self._timers.before(batch_id + 1).where("expired").drop("expired")

@@ -97,7 +97,8 @@ class StreamJob:
         step = temporary_intermediates()(stage.step)
         if stage.order is not None:
             if not stage.takes_late_rows:
-                step = guarding_order(step, stage.order, self.state(f"{stage.name}_position"), self.table("out_of_order"))
+                positions, strays = self.state(f"{stage.name}_position"), self.table("out_of_order")
+                step = guarding_order(step, stage.order, positions, strays)
             feed = OrderedFeed(self.folder.child(f"backlog/{stage.name}"), stage.rows.schema, stage.order, step)
             self._feeds[stage.name], step = feed, feed.pass_on
         self._stages.append(replace(stage, step=step))

@@ -49,7 +49,7 @@ class OrderedFeed:
         self._step(batch, batch_id * _MAX_RANGES)
 
     def hold(self, batch: DataFrame, batch_id: int) -> None:
-        """Take a batch of the backlog. The replay of an interrupted live batch must keep its id, and goes on at once."""
+        """Take a batch of the backlog. A replayed live batch must keep its id, and so goes on at once."""
         if self._folder.child(f"live={batch_id}").exists():
             self.pass_on(batch, batch_id)
         elif not self._folder.child(f"held={batch_id}").exists():
