@@ -33,7 +33,7 @@ def missed_windows(windows: TimeWindows) -> Column:
 
 def sweep_delays(alarms: DataFrame, windows: TimeWindows, threshold: int, delays_ms: Sequence[int]) -> DataFrame:
     """One row per allowed delay: the alarms and notifications that it keeps and loses. Takes a single pass."""
-    per_window = windows.group(with_high_water(alarms), ["alarm_id"]).agg(
+    per_window = windows.group(with_high_water(alarms.select("seq", "alarm_id", "test_time")), ["alarm_id"]).agg(
         F.count("*").alias("total"),
         F.array(*[F.count_if(~was_closed(windows, F.col("start_ms"), delay)) for delay in delays_ms]).alias("kept"),
     )

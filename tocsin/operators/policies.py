@@ -51,7 +51,9 @@ def digest_by_policy(alarms: DataFrame, policies: DataFrame, default: TimeWindow
 
 def _policy_runs(alarms: DataFrame, longest: int) -> DataFrame:
     threshold = F.col("threshold")
-    frames = sliding_frames(alarms, ["alarm_id"], longest, ["task_id", "test_time", "interval_min"]).rows
+    framed = ["task_id", "test_time", "interval_min"]
+    needed = alarms.select("seq", "alarm_id", "strategy", "threshold", *framed)
+    frames = sliding_frames(needed, ["alarm_id"], longest, framed).rows
     return close_runs(frames, last_items("frame", threshold), threshold, opening_interval()).selectExpr(
         "alarm_id", "seq AS mark", "strategy", "bigint(threshold) AS alarm_count", "run.task_id AS task_ids"
     )

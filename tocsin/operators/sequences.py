@@ -83,7 +83,7 @@ class Sequences:
 
         The ``order`` columns are numbers or timestamps that together identify a row within its key. Choosing
         the cuts reads the input, so if ``rows`` are costly to compute, name a cheaper table with the same
-        columns and a similar distribution in ``like``.
+        columns and a similar distribution in ``like``. Cut keys are stored with all their columns, so select first.
         """
         cuts = _Cuts.sample(rows if like is None else like, keys, order)
         return cls(rows, tuple(keys), tuple(order), cuts).with_rows(rows)

@@ -26,8 +26,9 @@ def time_strategy_alarms(spark: SparkSession, data_dir: str, key: str = "alarm_i
 
 
 def count_strategy_alarms(spark: SparkSession, data_dir: str, key: str = "alarm_id") -> DataFrame:
-    """The timed alarms that ask for escalation by count."""
-    return timed_alarms(spark, data_dir, key).where("strategy = 'count'")
+    """The timed alarms that ask for escalation by count, with the columns that runs are judged and named by."""
+    counted = timed_alarms(spark, data_dir, key).where("strategy = 'count'")
+    return counted.select("seq", "alarm_id", "task_id", "test_time", "interval_min")
 
 
 def finite_measurements(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -112,7 +112,8 @@ def policy_windows(spark: SparkSession, data_dir: str, output_dir: str | None =
 
 def late_alarm_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the alarms that arrived out of order, and show which windows had already closed on them."""
-    overtaken = with_high_water(timed_alarms(spark, data_dir)).where("test_time < high_ms")
+    alarms = timed_alarms(spark, data_dir).select("seq", "alarm_id", "test_time")
+    overtaken = with_high_water(alarms).where("test_time < high_ms")
     return overtaken.select(
         "seq",
         "alarm_id",

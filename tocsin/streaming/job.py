@@ -10,6 +10,7 @@ no watermark moves meanwhile, and neither the order of its files nor a limit on
 
 from __future__ import annotations
 
+import time
 import uuid
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import ExitStack, contextmanager
@@ -17,6 +18,7 @@ from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming.listener import StreamingQueryProgress
 
 from tocsin.folders import Folder
 from tocsin.session import temporary_intermediates
@@ -142,9 +144,10 @@ class StreamJob:
 
     def _drain(self, stage: Stage) -> None:
         if stage.waits_for_timers:
-            with self._started(stage, processingTime=f"{_POLL_SECONDS} seconds") as query:
-                while not query.awaitTermination(_POLL_SECONDS) and not _is_idle(query):
-                    continue
+            # Batch by batch, so that none is cut off. The first may be a replay, and says nothing about waiting input.
+            self._run_one_batch(stage)
+            while not _is_idle(self._run_one_batch(stage)):
+                time.sleep(_POLL_SECONDS)
             return
         feed = self._feeds.get(stage.name)
         with self._started(replace(stage, step=feed.hold) if feed else stage, availableNow=True) as query:
@@ -152,6 +155,11 @@ class StreamJob:
         if feed:
             feed.release()
 
+    def _run_one_batch(self, stage: Stage) -> StreamingQueryProgress:
+        with self._started(stage, once=True) as query:
+            query.awaitTermination()
+            return query.lastProgress
+
     @contextmanager
     def _started(self, stage: Stage, **trigger: object) -> Iterator[StreamingQuery]:
         writer = stage.rows.writeStream.outputMode(stage.output_mode).foreachBatch(stage.step).trigger(**trigger)
@@ -162,11 +170,7 @@ class StreamJob:
             query.stop()
 
 
-def _is_idle(query: StreamingQuery) -> bool:
-    """Whether the latest batch found no input, clock ticks aside, and left no state."""
-    # The first batch after a restart may be a replay, which says nothing about the input that waits.
-    batches = query.recentProgress[1:]
-    if not batches:
-        return False
-    inputs = [source.numInputRows for source in batches[-1].sources if not source.description.startswith("Rate")]
-    return not any(inputs) and not any(operator.numRowsTotal for operator in batches[-1].stateOperators)
+def _is_idle(batch: StreamingQueryProgress) -> bool:
+    """Whether a batch found no input, clock ticks aside, and left no state."""
+    inputs = [source.numInputRows for source in batch.sources if not source.description.startswith("Rate")]
+    return not any(inputs) and not any(operator.numRowsTotal for operator in batch.stateOperators)
