@@ -10,7 +10,7 @@ from tests.llm.corpus import documents, odd_rows, prose, sample_rows, tiny_batch
 from tests.support import tuples
 from tocsin.llm import queries
 from tocsin.llm.perfect_hash import PerfectHash
-from tocsin.llm.token_store import TokenStore, write_token_store
+from tocsin.llm.token_store import TokenStore, read_documents, write_token_store
 from tocsin.llm.tokenization import ID_TYPE, Encoder, tokenizer_path
 
 VOCABULARY = "byte_bpe_50k.json"
@@ -51,7 +51,7 @@ def test_odd_rows_over_many_shards_and_index_parts(spark, tmp_path, end_id, id_t
     with tiny_batches(spark):
         write_token_store(corpus, Encoder(tokenizer_path(VOCABULARY), end_id), path, 60_000, keys_per_part=2)
         store = TokenStore.open(spark, path)
-        found = tuples(store.lookup(corpus.select("doc_id").union(spark.range(200))).drop("shard", "offset"))
+        found = tuples(read_documents(store, corpus.select("doc_id").union(spark.range(200))).drop("shard", "offset"))
     expected = list(encoded_in_order({doc_id: text for doc_id, text in rows if doc_id is not None}, end_id))
     assert found == [(doc_id, tokens, start, ids) for doc_id, start, tokens, ids in expected]
     shards = [np.fromfile(shard, id_type) for shard in sorted((tmp_path / "store/shards").iterdir())]
@@ -64,6 +64,6 @@ def test_an_empty_store_and_an_occupied_folder(spark, tmp_path):
     encoder, path = Encoder(tokenizer_path(VOCABULARY), 0), (tmp_path / "store").as_uri()
     store = write_token_store(documents(spark, []), encoder, path)
     assert store == TokenStore.open(spark, path) and store.get(1) is None
-    assert store.lookup(documents(spark, [(1, "")])).isEmpty()
+    assert read_documents(store, documents(spark, [(1, "")])).isEmpty()
     with pytest.raises(FileExistsError):
         write_token_store(documents(spark, []), encoder, path)

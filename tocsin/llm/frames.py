@@ -52,7 +52,8 @@ def parts_for_text(documents: DataFrame, bytes_per_part: int) -> int:
 
 def range_cuts(rows: DataFrame, key: str, ranges: int) -> list:
     """Return ascending values of ``key`` that cut its distinct values into about ``ranges`` even ranges."""
-    keys = rows.select(key).dropna().orderBy(F.xxhash64(key)).limit(ranges * _SAMPLES_PER_RANGE)
+    wanted = ranges * _SAMPLES_PER_RANGE
+    keys = rows.select(key).dropna().where(hash_share(key) * rows.count() < wanted).distinct().limit(2 * wanted)
     sample = sorted({row[0] for row in keys.collect()})
     step = max(1, math.ceil(len(sample) / ranges))
     return sample[step::step]

@@ -14,7 +14,7 @@ from tocsin.llm.lm_scoring import Speller, score_documents
 from tocsin.llm.packing import pack_documents
 from tocsin.llm.page_layouts import layout_examples
 from tocsin.llm.simhash import near_duplicate_groups
-from tocsin.llm.token_store import TokenStore, write_token_store
+from tocsin.llm.token_store import TokenStore, read_documents, write_token_store
 from tocsin.llm.tokenization import Encoder, tokenizer_path
 from tocsin.llm.toxicity import ClassifierChain, train_chain
 from tocsin.llm.url_filter import judge_urls
@@ -108,7 +108,7 @@ def stored_token_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     documents = read_corpus_table(spark, data_dir, "documents")
     path = new_workspace(spark, "tokens")
     write_token_store(documents, Encoder(tokenizer_path("byte_bpe_50k.json"), end_id=0), path)
-    stored = TokenStore.open(spark, path).lookup(documents)
+    stored = read_documents(TokenStore.open(spark, path), documents)
     return stored.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
 
 

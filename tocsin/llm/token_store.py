@@ -34,7 +34,8 @@ from tocsin.llm.perfect_hash import WORD, PerfectHash
 from tocsin.llm.ragged import binary_rows, bounded_batches, bounds_of, flatten, scramble
 from tocsin.llm.tokenization import ID_TYPE, Encoder, narrowest_id_type
 from tocsin.operators.lookups import join_lookup
-from tocsin.session import materialize, small_table
+from tocsin.operators.sequences import Sequences
+from tocsin.session import materialize
 
 SLOT = np.dtype([("fingerprint", "<u8"), ("shard", "<u4"), ("n_tokens", "<u4"), ("offset", "<u8"), ("start", "<u8")])
 """Where a document lies: ``offset`` counts the ids before it in its shard, and ``start`` in the whole store."""
@@ -85,13 +86,16 @@ class TokenStore:
     def _parts(self, doc_ids: np.ndarray) -> np.ndarray:
         return (_fingerprints(doc_ids) % np.uint64(self.index_parts)).astype(np.int64)
 
-    def _with_part(self, rows: DataFrame) -> DataFrame:
+    def with_part(self, rows: DataFrame) -> DataFrame:
+        """Add the ``part`` of the index to which each ``doc_id`` belongs."""
+
         def part_of(doc_ids: pa.Array) -> pa.Array:
             return pa.array(self._parts(doc_ids.to_numpy()))
 
         return rows.withColumn("part", F.arrow_udf(part_of, "bigint")("doc_id"))
 
-    def _write_index_part(self, part: pa.Table, entries: pa.Table) -> pa.Table:
+    def write_index_part(self, part: pa.Table, entries: pa.Table) -> pa.Table:
+        """Write the index of one part's documents."""
         fingerprints = _fingerprints(entries["doc_id"].to_numpy())
         table = PerfectHash.build(fingerprints)
         slots = np.empty(len(entries), SLOT)
@@ -115,14 +119,15 @@ class TokenStore:
         own = slots["fingerprint"] == _fingerprints(doc_ids)
         return pa.record_batch({"doc_id": doc_ids[own], **{name: slots[name][own].astype(np.int64) for name in _PLACE}})
 
-    def _locate(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def locate(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Give each stored ``doc_id`` its place."""
         for batch in batches:
             doc_ids = batch["doc_id"].to_numpy()
             parts = self._parts(doc_ids)
             for part in np.unique(parts):
                 yield self._locate_in_part(part, doc_ids[parts == part])
 
-    def _fetch(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def fetch(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Add the ids to located documents. Neighbours in a shard share one read."""
         id_type = np.dtype(self.id_type)
         for batch in filter(len, batches):
@@ -138,19 +143,20 @@ class TokenStore:
     def get(self, doc_id: int) -> np.ndarray | None:
         """Read one document's ids without Spark, as a data loader would. An unknown id gives ``None``."""
         key = pa.record_batch({"doc_id": pa.array([doc_id], pa.int64())})
-        return next((flatten(found["ids"], ID_TYPE)[0] for found in self._fetch(self._locate([key]))), None)
+        return next((flatten(found["ids"], ID_TYPE)[0] for found in self.fetch(self.locate([key]))), None)
+
 
-    def lookup(self, keys: DataFrame) -> DataFrame:
-        """Read doc_id, shard, n_tokens, offset, start and ids from the files, for each ``doc_id`` of ``keys``.
+def read_documents(store: TokenStore, keys: DataFrame) -> DataFrame:
+    """Read doc_id, shard, n_tokens, offset, start and ids from the files, for each ``doc_id`` of ``keys``.
 
-        A repeated key gives one row; null and unknown keys give none. Only keys and places are shuffled, never ids.
-        """
-        wanted = self._with_part(keys.select(F.col("doc_id").cast("bigint")).dropna().distinct())
-        by_part = wanted.repartitionByRange("part", "doc_id").sortWithinPartitions("part")
-        located = materialize(by_part.mapInArrow(self._locate, f"{_ENTRY}, start bigint"))
-        tasks = math.ceil((located.select(F.sum("n_tokens")).first()[0] or 1) / (8 * _TOKENS_PER_READ))
-        in_file_order = located.repartitionByRange(tasks, "start").sortWithinPartitions("start")
-        return in_file_order.mapInArrow(self._fetch, f"{_ENTRY}, start bigint, ids binary")
+    A repeated key gives one row; null and unknown keys give none. Only keys and places are shuffled, never ids.
+    """
+    wanted = store.with_part(keys.select(F.col("doc_id").cast("bigint")).dropna().distinct())
+    by_part = wanted.repartitionByRange("part", "doc_id").sortWithinPartitions("part")
+    located = materialize(by_part.mapInArrow(store.locate, f"{_ENTRY}, start bigint"))
+    tasks = math.ceil((located.select(F.sum("n_tokens")).first()[0] or 1) / (8 * _TOKENS_PER_READ))
+    in_file_order = located.repartitionByRange(tasks, "start").sortWithinPartitions("start")
+    return in_file_order.mapInArrow(store.fetch, f"{_ENTRY}, start bigint, ids binary")
 
 
 def _write_shards(documents: DataFrame, encoder: Encoder, path: str, id_type: np.dtype, shard_bytes: int) -> DataFrame:
@@ -192,16 +198,16 @@ def write_token_store(
         raise FileExistsError(f"{path} exists already")
     id_type = narrowest_id_type(encoder.vocabulary_size)
     entries = _write_shards(documents, encoder, path, id_type, shard_bytes)
-    shards = sorted(entries.groupBy("shard").agg(F.sum("n_tokens"), F.count("*")).collect())
-    before = itertools.accumulate((tokens for _, tokens, _ in shards), initial=0)
-    starts = [(shard, start) for (shard, _, _), start in zip(shards, before, strict=False)]
-    entries = join_lookup(entries, small_table(spark, starts, "shard bigint, shard_start bigint"), ["shard"])
+    documents_stored = entries.count()
+    shards = materialize(entries.groupBy("shard").agg(F.sum("n_tokens").alias("size")))
+    ends = Sequences.of(shards, [], ["shard"]).running_sum("end", F.col("size")).rows
+    entries = join_lookup(entries, ends.selectExpr("shard", "end - size AS shard_start"), ["shard"])
     entries = entries.withColumn("start", F.col("shard_start") + F.col("offset"))
 
-    store = TokenStore(path, id_type.str, max(1, math.ceil(sum(count for _, _, count in shards) / keys_per_part)))
+    store = TokenStore(path, id_type.str, max(1, math.ceil(documents_stored / keys_per_part)))
     every_part = spark.range(store.index_parts).toDF("part").groupBy("part")
-    parts = every_part.cogroup(store._with_part(entries).groupBy("part"))
-    written = parts.applyInArrow(lambda part, own: store._write_index_part(part, own), "part bigint")
+    parts = every_part.cogroup(store.with_part(entries).groupBy("part"))
+    written = parts.applyInArrow(lambda part, own: store.write_index_part(part, own), "part bigint")
     written.select(F.lit(store.id_type).alias("id_type"), F.count("part").alias("index_parts")).write.parquet(
         f"{path}/manifest"
     )

@@ -6,6 +6,7 @@ task. The others are looked up by a join, and being rare, none of them can overl
 
 from __future__ import annotations
 
+import hashlib
 import math
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
@@ -25,6 +26,7 @@ END = ""
 SMOOTHING = 0.1
 PARTIAL_SCORES = "n_tokens bigint, n_known bigint, log_counts double, rare_words array<string>"
 _SLICE_BYTES = 16 * 2**20
+_MAX_KEY_BYTES = 65
 
 
 def tokens_of(texts: pa.Array) -> Words:
@@ -35,12 +37,19 @@ def tokens_of(texts: pa.Array) -> Words:
     return Words(codes, words.bounds + np.arange(len(words.bounds)), distinct)
 
 
+def _keys(words: pa.Array) -> pa.Array:
+    """The words as keys of bounded size: a long one becomes a space, which no word holds, and its SHA-256."""
+    is_long = pc.greater(pc.binary_length(words), _MAX_KEY_BYTES)
+    digests = [f" {hashlib.sha256(word.encode()).hexdigest()}" for word in words.filter(is_long).to_pylist()]
+    return pc.replace_with_mask(words, is_long, pa.array(digests)) if digests else words
+
+
 def _count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in bounded_batches(batches, "text", _SLICE_BYTES):
         tokens = tokens_of(batch["text"])
         training = np.repeat(batch["training"].to_numpy(zero_copy_only=False), np.diff(tokens.bounds))
         counts = np.bincount(tokens.codes[training], minlength=len(tokens.distinct))
-        yield pa.record_batch({"word": tokens.distinct, "count": counts, "uses": np.bincount(tokens.codes)})
+        yield pa.record_batch({"word": _keys(tokens.distinct), "count": counts, "uses": np.bincount(tokens.codes)})
 
 
 @dataclass(frozen=True)
@@ -52,7 +61,8 @@ class FrequentWords:
 
     def partial_scores(self, tokens: Words) -> dict[str, np.ndarray | pa.Array]:
         """Return the columns of ``PARTIAL_SCORES``: sums over each text's frequent tokens, and its other words."""
-        number = pc.index_in(tokens.distinct, self.words).fill_null(-1).to_numpy()
+        keys = _keys(tokens.distinct)
+        number = pc.index_in(keys, self.words).fill_null(-1).to_numpy()
         known, logs = np.append(self.counts > 0, False), np.append(np.log10(self.counts + SMOOTHING), 0)
         rare = np.flatnonzero((number < 0)[tokens.codes])
         rare_bounds = np.searchsorted(rare, tokens.bounds).astype(np.int32)
@@ -60,7 +70,7 @@ class FrequentWords:
             "n_tokens": np.diff(tokens.bounds),
             "n_known": np.add.reduceat(known[number][tokens.codes], tokens.bounds[:-1], dtype=np.int64),
             "log_counts": np.add.reduceat(logs[number][tokens.codes], tokens.bounds[:-1]),
-            "rare_words": pa.ListArray.from_arrays(rare_bounds, tokens.distinct.take(tokens.codes[rare])),
+            "rare_words": pa.ListArray.from_arrays(rare_bounds, keys.take(tokens.codes[rare])),
         }
 
 
