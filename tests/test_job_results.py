@@ -115,7 +115,8 @@ def test_crashes_while_a_shuffled_backlog_is_fed_in_ranges(spark, tmp_path, awkw
 def test_a_crash_after_every_write_loses_and_repeats_nothing(spark, tmp_path, awkward_dir, name):
     job, (first, second, third) = deploy(spark, tmp_path, awkward_dir, name)
     job.send(first).catch_up()
-    assert_expected(finish_despite_crashes(job.send(second + third)), name, awkward_dir)
+    job.batch_limit = 1
+    assert_expected(finish_despite_crashes(job.send(second).send(third)), name, awkward_dir)
 
 
 def finish_despite_crashes(job):

@@ -121,7 +121,7 @@ def _with_hits(messages: DataFrame, rules: Sequence[CustomRule], first_only: boo
 def match_rules(messages: DataFrame, rules: Sequence[CustomRule]) -> DataFrame:
     """One row per message that a usable rule hits, with the first ``rule_id`` and its detail. NaN reads as null."""
     hits = _with_hits(messages, rules, first_only=True).where("size(_hits) > 0")
-    outcome = {"rule_id": F.expr("_hits[0][0]"), "alarm_info_detail": F.expr("_hits[0][1]")}
+    outcome = {"rule_id": F.get("_hits", 0)[0], "alarm_info_detail": F.get("_hits", 0)[1]}
     return hits.withColumns(outcome).drop("_hits")
 
 
