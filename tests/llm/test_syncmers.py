@@ -3,6 +3,7 @@
 import pytest
 
 from tests.llm.corpus import ODD_TEXTS, documents, odd_rows, prose
+from tocsin.llm import syncmers
 from tocsin.llm.syncmers import SMER_MULTIPLIER, Anchors, K, S, fingerprint, likeness, shared_spans
 from tocsin.session import small_table
 
@@ -48,6 +49,13 @@ def test_a_moved_passage_is_located_from_the_fingerprints_alone(spark):
     assert length >= len(passage.encode()) - 2 * (K - S)
 
 
+def test_comparing_in_one_pass_gives_the_same(spark):
+    texts = small_table(spark, [(prose(1, 300), prose(1, 100)), (None, "")], "a string, b string")
+    found = syncmers.compare("a", other="b")
+    apart = texts.select(fingerprint("a"), fingerprint("b"), likeness(fingerprint("a"), fingerprint("b")))
+    assert texts.select(found.fingerprint, found.other.fingerprint, found.other.likeness).collect() == apart.collect()
+
+
 def test_null_fingerprints_and_an_empty_table(spark):
     assert small_table(spark, [(None,)], "a string").select(likeness("a", "a")).first()[0] == 1
     assert documents(spark, []).select(fingerprint("text")).collect() == []

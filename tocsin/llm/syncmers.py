@@ -17,6 +17,7 @@ from __future__ import annotations
 import base64
 import itertools
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -31,6 +32,7 @@ SMER_MULTIPLIER = 0x9E3779B97F4A7C15
 _RECORD_BYTES, _RECORD_CHARS = 6, 8
 _HASH_BITS = 40
 _SLICE_BYTES = 2**18
+_COMPARED_FIELDS = ["fingerprint", "likeness"]
 _SPAN_FIELDS = ["left_start", "right_start", "length"]
 
 
@@ -115,6 +117,12 @@ def _likeness(left_prints: pa.Array, right_prints: pa.Array) -> pa.Array:
     return pa.array((matched + (left.digests == right.digests)) / (anchors / 2 + 1))
 
 
+def _compare(text: pa.Array, *others: pa.Array, names: list[str]) -> pa.Array:
+    own, theirs = _encode(text), [_encode(other) for other in others]
+    compared = [pa.StructArray.from_arrays([prints, _likeness(own, prints)], _COMPARED_FIELDS) for prints in theirs]
+    return pa.StructArray.from_arrays([own, *compared], ["fingerprint", *names])
+
+
 def _shared_spans(left_prints: pa.Array, right_prints: pa.Array) -> pa.Array:
     left, right = Anchors.of(left_prints), Anchors.of(right_prints)
     own, partner = left.match(right)
@@ -139,6 +147,16 @@ def likeness(left: Column | str, right: Column | str) -> Column:
     return text_function(_likeness, "double", _SLICE_BYTES)(left, right)
 
 
+def compare(text: Column | str, **others: Column | str) -> Column:
+    """A text's ``fingerprint`` and, under each name of ``others``, that text's fingerprint and ``likeness`` to it.
+
+    This takes one pass through Python, where :func:`likeness` of two :func:`fingerprint` columns takes two.
+    """
+    fields = "".join(f", {name}: struct<fingerprint: string, likeness: double>" for name in others)
+    compared = text_function(partial(_compare, names=[*others]), f"struct<fingerprint: string{fields}>", _SLICE_BYTES)
+    return compared(text, *others.values())
+
+
 def shared_spans(left: Column | str, right: Column | str) -> Column:
     """The passages that two fingerprints share, as (left_start, right_start, length) in UTF-8 bytes.
 
