@@ -29,14 +29,14 @@ from tocsin.llm.attention import Evaluation, Shape, initial_weights, windows
 from tocsin.llm.frames import hash_share, readable, text_function
 from tocsin.llm.ragged import Words, binary_rows, bounded_batches, bounds_of, flatten
 from tocsin.llm.tokenization import narrowest_id_type
-from tocsin.llm.word_counts import PARTIAL_SCORES, SMOOTHING, WordCounts, tokens_of
+from tocsin.llm.word_counts import END, PARTIAL_SCORES, SMOOTHING, WordCounts, tokens_of
 from tocsin.session import materialize
 
 # The share of the training documents at which each phase ends, and its learning rate.
 _PHASES = ((0.03, 0.03), (0.12, 0.03), (0.4, 0.02), (1.0, 0.01))
 _SLICE_BYTES = 8 * 2**20
 # Merging is quadratic in a word's length, so longer words are spelled in parts.
-_WORD_PARTS = r" ?[^ ]{1,64}"
+_WORD_PARTS = r" ?[^ ]{1,64}| "
 
 
 class Speller:
@@ -52,10 +52,12 @@ class Speller:
         self._piece_bytes[[*self._ranks.values()]] = [*map(len, self._ranks)]
 
     def spell(self, tokens: Words) -> pa.Array:
-        """Return the ids of each text of :func:`tokens_of`, whose last distinct token is the end."""
-        data, word_bounds = flatten(pc.binary_join_element_wise("", tokens.distinct[:-1], " "))
-        ids = np.array([*self._encoding.encode_ordinary(data.tobytes().decode()), self.end_id], self.id_type)
-        bounds = np.append(np.searchsorted(bounds_of(self._piece_bytes[ids[:-1]]), word_bounds), len(ids))
+        """Return the ids of each text of :func:`tokens_of`."""
+        data, word_bounds = flatten(pc.binary_join_element_wise("", tokens.distinct, " "))
+        ids = self._encoding.encode_to_numpy(data.tobytes().decode()).astype(self.id_type)
+        bounds = np.searchsorted(bounds_of(self._piece_bytes[ids]), word_bounds)
+        # The end was spelled as a lone space, which is one id.
+        ids[bounds[tokens.distinct.index(END).as_py()]] = self.end_id
         spelled, token_bounds = flatten(binary_rows(ids, bounds).take(tokens.codes), self.id_type)
         return binary_rows(spelled, token_bounds[tokens.bounds])
 

@@ -101,7 +101,7 @@ class Words:
         return Words(encoded.indices.to_numpy(), bounds, encoded.dictionary.view(pa.string()))
 
     @staticmethod
-    def of(texts: pa.Array, kinds: bytes = NOT_WHITE_SPACE) -> Words:
+    def of(texts: pa.Array, kinds: bytes) -> Words:
         """Take each run of bytes of one kind as a word. ``kinds`` gives every byte's kind, and 0 only separates."""
         data, bounds = flatten(texts)
         kind = translate(data, kinds)

@@ -25,16 +25,17 @@ END = ""
 
 SMOOTHING = 0.1
 PARTIAL_SCORES = "n_tokens bigint, n_known bigint, log_counts double, rare_words array<string>"
-_SLICE_BYTES = 16 * 2**20
+_SLICE_BYTES = 8 * 2**20
 _MAX_KEY_BYTES = 65
 
 
 def tokens_of(texts: pa.Array) -> Words:
     """Split texts at ASCII white space, with A to Z lower-cased, and close each with ``END``."""
-    words = Words.of(pc.ascii_lower(texts))
-    codes = np.insert(words.codes, words.bounds[1:], len(words.distinct))
-    distinct = pa.concat_arrays([words.distinct, pa.array([END])])
-    return Words(codes, words.bounds + np.arange(len(words.bounds)), distinct)
+    # White space at the end of a text, and none at its start, makes the split yield one empty token: the last.
+    closed = pc.ascii_ltrim_whitespace(pc.binary_join_element_wise(pc.ascii_lower(texts).cast(pa.string()), "", " "))
+    lists = pc.ascii_split_whitespace(closed)
+    tokens = lists.flatten().dictionary_encode()
+    return Words(tokens.indices.to_numpy(), lists.offsets.to_numpy().astype(np.int64), tokens.dictionary)
 
 
 def _keys(words: pa.Array) -> pa.Array:
