@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from tests.llm.corpus import ODD_TEXTS, documents, odd_rows, prose, sample_rows
 from tests.support import assert_same_rows, tuples
 from tocsin.llm import queries
+from tocsin.llm.adam import Adam
 from tocsin.llm.attention import Evaluation, Shape, windows
 from tocsin.llm.lm_scoring import AttentionModel, Speller, score_documents, train_attention
 from tocsin.llm.ragged import bounds_of
@@ -28,10 +29,12 @@ def speller():
     return Speller(tokenizer_path("byte_bpe_50k.tiktoken"))
 
 
-@pytest.fixture(scope="module")
-def model():
+@pytest.fixture(scope="module", params=[1, 40], ids=["soft attention", "sharp attention"])
+def model(request):
     untrained = AttentionModel.untrained(SHAPE, np.arange(END + 1.0))
-    return replace(untrained, weights=np.random.default_rng(0).normal(0, 0.6, len(untrained.weights)))
+    weights = np.random.default_rng(0).normal(0, 0.6, len(untrained.weights))
+    SHAPE.parts(weights)["query"] *= request.param
+    return replace(untrained, weights=weights)
 
 
 def encoded(texts):
@@ -74,6 +77,13 @@ def test_the_gradient_equals_finite_differences(model):
     assert np.allclose(Evaluation(SHAPE, model.weights, batch).gradient(), slopes, atol=1e-5)
 
 
+def test_decay_bounds_weights_that_are_always_pushed_the_same_way():
+    optimiser = Adam(np.zeros(2), rate=0.1, decay=0.2)
+    for _ in range(2000):
+        optimiser.step(np.array([-100.0, 100.0]))
+    assert np.allclose([optimiser.weights, optimiser.averaged], [5, -5], atol=0.01)
+
+
 def test_training_across_tasks_learns_what_only_attention_can_see(spark):
     # Each id repeats the one two places back, so its predecessor alone says almost nothing about it.
     texts = [[*np.tile(np.random.default_rng(seed).integers(6, size=2), 100), 6] for seed in range(4100)]
@@ -121,7 +131,9 @@ def test_sample_data_and_held_out_gain(spark, sample_dir, speller):
     )
     counts = np.bincount(np.frombuffer(b"".join(seen.to_pylist()), speller.id_type), minlength=speller.end_id + 1)
     without_context = AttentionModel.untrained(Shape(), counts).log10_probabilities(unseen).to_numpy().sum()
-    assert table.filter(table["held_out"])["score"].to_numpy().sum() > 0.85 * without_context
+    score, base_score = (table.filter(table["held_out"])[name].to_numpy().sum() for name in ("score", "base_score"))
+    # The baseline does not pay for spelling unknown words, which on so little text is a head start of its own.
+    assert score > 0.85 * without_context and score > 1.04 * base_score
 
 
 def test_odd_rows_with_most_words_looked_up_by_join(spark, speller):

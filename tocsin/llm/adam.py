@@ -8,14 +8,21 @@ import numpy as np
 
 
 class Adam:
-    """The Adam optimiser (Kingma and Ba, 2015) on its own copy of the ``weights``."""
+    """The Adam optimiser (Kingma and Ba, 2015) on its own copy of the ``weights``.
+
+    With ``decay``, each step also shrinks the weights by that share of the rate (Loshchilov and Hutter, 2019), which
+    bounds them however many steps follow. ``averaged`` is the mean of about the last ninth of the steps, and so free
+    of the noise of the last few batches (Shamir and Zhang, 2013).
+    """
 
     _MEAN_DECAY, _SQUARE_DECAY = 0.9, 0.99
     # Against gradients that are sums over a batch, this keeps the weights of unseen features from drifting.
     _DAMPING = 0.01
+    _RECENCY = 8
 
-    def __init__(self, weights: np.ndarray, rate: float) -> None:
+    def __init__(self, weights: np.ndarray, rate: float, decay: float = 0.0) -> None:
         self.weights, self._rate, self._steps = weights.copy(), rate, 0
+        self.averaged, self._kept = weights.copy(), 1 - rate * decay
         self._mean, self._square = np.zeros_like(weights), np.zeros_like(weights)
 
     def step(self, gradient: np.ndarray) -> None:
@@ -25,4 +32,6 @@ class Adam:
         self._mean += (1 - self._MEAN_DECAY) * (gradient - self._mean)
         self._square += (1 - self._SQUARE_DECAY) * (gradient * gradient - self._square)
         rate = self._rate * math.sqrt(1 - self._SQUARE_DECAY**self._steps) / (1 - self._MEAN_DECAY**self._steps)
+        self.weights *= self._kept
         self.weights -= rate * self._mean / (np.sqrt(self._square) + self._DAMPING)
+        self.averaged += (1 + self._RECENCY) / (self._steps + self._RECENCY) * (self.weights - self.averaged)

@@ -8,6 +8,7 @@ then a symbol of that group.
 
 from __future__ import annotations
 
+import itertools
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -15,10 +16,11 @@ from dataclasses import dataclass
 import numpy as np
 from numpy.lib.stride_tricks import sliding_window_view
 
-from tocsin.llm.ragged import bounds_of, enumerate_rows
+from tocsin.llm.ragged import enumerate_rows
 
+MAX_BATCH_SYMBOLS = 16384
 _LOGIT_LIMIT = 40.0
-_SYMBOLS_PER_BATCH = 8192
+_BLOCK_ROWS = 512
 
 
 @dataclass(frozen=True)
@@ -28,7 +30,7 @@ class Shape:
     width: int = 16
     window: int = 16
     stride: int = 12
-    branches: int = 24
+    branches: int = 32
 
     def __post_init__(self) -> None:
         if not 0 < self.stride <= self.window or self.width < 2 or self.branches < 2:
@@ -51,8 +53,8 @@ class Shape:
     def parts(self, flat: np.ndarray) -> dict[str, np.ndarray]:
         """View a flat vector of weights or gradients as its named arrays."""
         shapes = self.layout()
-        pieces = np.split(flat, np.cumsum([math.prod(shape) for shape in shapes.values()])[:-1])
-        return {name: piece.reshape(shape) for (name, shape), piece in zip(shapes.items(), pieces, strict=True)}
+        spans = itertools.pairwise(itertools.accumulate(map(math.prod, shapes.values()), initial=0))
+        return {name: flat[slice(*span)].reshape(shapes[name]) for name, span in zip(shapes, spans, strict=True)}
 
 
 @dataclass(frozen=True)
@@ -66,7 +68,12 @@ class Batch:
 
 
 def windows(
-    symbols: np.ndarray, bounds: np.ndarray, window: int, stride: int, shuffler: np.random.Generator | None = None
+    symbols: np.ndarray,
+    bounds: np.ndarray,
+    window: int,
+    stride: int,
+    shuffler: np.random.Generator | None = None,
+    batch_symbols: int = MAX_BATCH_SYMBOLS,
 ) -> Iterator[Batch]:
     """Cover texts with windows that start every ``stride`` symbols, and score each symbol in the first that has it.
 
@@ -78,75 +85,92 @@ def windows(
     remaining = bounds[text + 1] - starts
     frames = sliding_window_view(np.pad(symbols, (1, window), constant_values=symbols[-1]), window + 1)
     order, places = shuffler.permutation(len(starts)) if shuffler else np.arange(len(starts)), np.arange(window)
-    for own in np.array_split(order, math.ceil(len(order) / max(1, _SYMBOLS_PER_BATCH // window))):
+    per_batch = max(1, batch_symbols // window)
+    for own in np.split(order, range(per_batch, len(order), per_batch)):
         frame = frames[starts[own]].astype(np.int64)
         scored = np.flatnonzero((places >= first_scored[own, None]) & (places < remaining[own, None]))
         yield Batch(frame[:, :-1], scored, frame[:, 1:].ravel()[scored], text[own][scored // window])
 
 
-def _exponentiate(logits: np.ndarray) -> np.ndarray:
-    """Turn logits into odds, in place. Limiting them is cheaper than subtracting each row's maximum."""
-    return np.exp(np.clip(logits, -_LOGIT_LIMIT, _LOGIT_LIMIT, out=logits), out=logits)
+def _exponentiate(logits: np.ndarray, allowed: np.ndarray | None = None) -> np.ndarray:
+    """Turn rows of logits into odds, in place; those not ``allowed`` get none.
+
+    Subtracting each row's maximum is slow and changes no probability, so it is done only where odds could overflow.
+    """
+    if max(logits.max(), -logits.min()) > _LOGIT_LIMIT:
+        logits -= logits.max(axis=-1, keepdims=True, where=True if allowed is None else allowed, initial=-np.inf)
+        np.clip(logits, -_LOGIT_LIMIT, 0, out=logits)
+    np.exp(logits, out=logits)
+    return logits if allowed is None else np.multiply(logits, allowed.astype(logits.dtype), out=logits)
 
 
 def _rows(values: np.ndarray) -> np.ndarray:
     return values.reshape(-1, values.shape[-1])
 
 
-def _project(values: np.ndarray, matrix: np.ndarray) -> np.ndarray:
-    """Multiply all windows in one matrix product."""
-    return (_rows(values) @ matrix).reshape(*values.shape[:-1], -1)
+def _blocks(values: np.ndarray) -> np.ndarray:
+    """View rows as equal blocks. Narrow matrices multiply about twice as fast in blocks that fit the cache."""
+    return values.reshape(-1, math.gcd(len(_rows(values)), _BLOCK_ROWS), values.shape[-1])
 
 
-def _row_sums(values: np.ndarray) -> np.ndarray:
-    """Sum over the last axis and keep it. For short rows a product is several times faster than ``sum``."""
-    return _project(values, np.ones(values.shape[-1], values.dtype))
+def _project(values: np.ndarray, matrix: np.ndarray) -> np.ndarray:
+    return (_blocks(values) @ np.ascontiguousarray(matrix)).reshape(*values.shape[:-1], -1)
 
 
-class _Softmax:
-    """One choice per row of logits."""
+def _outer_sum(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """Sum the outer products of corresponding rows."""
+    return (_blocks(left).swapaxes(1, 2) @ _blocks(right)).sum(axis=0)
 
-    def __init__(self, logits: np.ndarray, chosen: np.ndarray) -> None:
-        self._odds = _exponentiate(logits)
-        self._totals = _row_sums(self._odds)
-        self._picks = np.arange(0, logits.size, logits.shape[1]) + chosen
-        self.log_probabilities = np.log(self._odds.take(self._picks) / self._totals[:, 0])
 
-    def gradient(self) -> np.ndarray:
-        self._odds *= 1 / self._totals
-        self._odds.ravel()[self._picks] -= 1
-        return self._odds
+def _row_sums(values: np.ndarray) -> np.ndarray:
+    """Sum over the last axis and keep it. For short rows a product is several times faster than ``sum``."""
+    return (_rows(values) @ np.ones(values.shape[-1], values.dtype)).reshape(*values.shape[:-1], 1)
 
 
 class _Output:
-    """The two output levels. Rows are sorted by group, so that each group's members take one matrix product."""
+    """The two output levels. Rows are sorted by group, so that a block of one group takes one product for both."""
 
     def __init__(self, weights: dict[str, np.ndarray], hidden: np.ndarray, batch: Batch) -> None:
-        self._weights, branches = weights, len(weights["members"])
-        self.order = np.argsort((batch.targets // branches).astype(np.uint16), kind="stable")
+        members, branches = weights["members"], len(weights["members"])
+        self._matrices = np.concatenate([np.broadcast_to(weights["groups"], members.shape), members], axis=2)
+        self.order = np.argsort((batch.targets // branches).astype(np.min_scalar_type(branches)), kind="stable")
         targets, self._rows = batch.targets[self.order], batch.scored[self.order]
         group = targets // branches
         self._hidden = hidden.take(self._rows, axis=0)
         # The last feature is constant, and its weights are the biases.
         self._hidden[:, -1] = 1
-        bounds = bounds_of(np.bincount(group, minlength=branches)).tolist()
-        self._spans = [*map(slice, bounds[:-1], bounds[1:])]
-        logits = np.empty((len(targets), branches), hidden.dtype)
-        for span, members in zip(self._spans, weights["members"], strict=True):
-            np.dot(self._hidden[span], members, out=logits[span])
-        self._levels = _Softmax(self._hidden @ weights["groups"], group), _Softmax(logits, targets - group * branches)
-        self.log_probabilities = self._levels[0].log_probabilities + self._levels[1].log_probabilities
-
-    def backward(self, gradient: dict[str, np.ndarray], by_hidden: np.ndarray) -> None:
-        by_group, by_member = (level.gradient() for level in self._levels)
-        gradient["groups"][:] = self._hidden.T @ by_group
-        own = np.empty_like(self._hidden)
-        for span, members, by_members in zip(self._spans, self._weights["members"], gradient["members"], strict=True):
-            np.dot(self._hidden[span].T, by_member[span], out=by_members)
-            np.dot(by_member[span], members.T, out=own[span])
-        own += by_group @ self._weights["groups"].T
-        own[:, -1] = 0
-        by_hidden[self._rows] = own
+        starts = sorted({*(np.flatnonzero(group[1:] != group[:-1]) + 1).tolist(), *range(0, len(group), _BLOCK_ROWS)})
+        self._spans = [*zip(map(slice, starts, [*starts[1:], None]), group[starts].tolist(), strict=True)]
+        self._odds = np.empty((len(targets), 2 * branches), hidden.dtype)
+        for span, own in self._spans:
+            self._hidden[span].dot(self._matrices[own], self._odds[span])
+        self._choices = _exponentiate(self._odds.reshape(-1, branches))
+        self._totals = _row_sums(self._choices)
+        self._picks = np.arange(0, self._odds.size, branches)
+        self._picks[0::2] += group
+        self._picks[1::2] += targets - group * branches
+        self._picked = self._odds.take(self._picks) / self._totals[:, 0]
+        logs = np.log(self._picked)
+        self.log_probabilities = logs[0::2] + logs[1::2]
+
+    def backward(self, gradient: dict[str, np.ndarray], positions: int) -> np.ndarray:
+        """Fill in the gradient of the output weights, and return that of all ``positions`` of the hidden layer."""
+        self._choices *= 1 / self._totals
+        self._odds.put(self._picks, self._picked - 1)
+        by_logits, by_matrices = self._odds, np.zeros_like(self._matrices)
+        transposed = self._matrices.swapaxes(1, 2).copy()
+        transposed[:, :, -1] = 0
+        # The extra row stays zero, for the positions that are only context.
+        by_hidden = np.zeros((len(self._rows) + 1, self._hidden.shape[1]), by_logits.dtype)
+        by_scored = by_hidden[:-1]
+        for span, own in self._spans:
+            by_matrices[own] += self._hidden[span].T.dot(by_logits[span])
+            by_logits[span].dot(transposed[own], by_scored[span])
+        by_groups, gradient["members"][:] = np.split(by_matrices, 2, axis=2)
+        gradient["groups"][:] = by_groups.sum(axis=0)
+        places = np.full(positions, len(self._rows))
+        places[self._rows] = np.arange(len(self._rows))
+        return by_hidden.take(places, axis=0)
 
 
 class Evaluation:
@@ -157,11 +181,10 @@ class Evaluation:
         weights = self._weights = shape.parts(flat_weights)
         self._distances = np.subtract.outer(np.arange(shape.window), np.arange(shape.window))
         self._embedded = weights["embedding"].take(batch.inputs, axis=0)
-        self._queries = _project(self._embedded, weights["query"])
-        scores = self._queries @ self._embedded.swapaxes(1, 2)
+        self._queries, self._keys = _project(self._embedded, weights["query"]), self._embedded.swapaxes(1, 2).copy()
+        scores = self._queries @ self._keys
         scores += weights["distance_bias"][self._distances]
-        self._attention = _exponentiate(scores)
-        self._attention *= (self._distances >= 0).astype(scores.dtype)
+        self._attention = _exponentiate(scores, allowed=self._distances >= 0)
         self._attention *= 1 / _row_sums(self._attention)
         self._context = self._attention @ self._embedded
         hidden = _project(self._context, weights["value"])
@@ -171,22 +194,22 @@ class Evaluation:
 
     def gradient(self) -> np.ndarray:
         """Return the gradient of the summed negative log probabilities. This uses the pass up."""
-        flat, by_embedded = np.zeros_like(self._flat), np.zeros_like(self._embedded)
+        flat = np.zeros_like(self._flat)
         gradient = self._shape.parts(flat)
-        self._output.backward(gradient, _rows(by_embedded))
-        gradient["value"][:] = _rows(self._context).T @ _rows(by_embedded)
+        by_embedded = self._output.backward(gradient, len(self._inputs)).reshape(self._embedded.shape)
+        gradient["value"][:] = _outer_sum(self._context, by_embedded)
         by_context = _project(by_embedded, self._weights["value"].T)
-        by_scores = by_context @ self._embedded.swapaxes(1, 2)
-        by_scores -= _row_sums(by_context * self._context)
+        by_scores = by_context @ self._keys
+        by_scores -= np.einsum("wpf,wpf->wp", by_context, self._context)[..., None]
         by_scores *= self._attention
         gradient["distance_bias"][:] = np.bincount(np.abs(self._distances).ravel(), by_scores.sum(axis=0).ravel())
         by_queries = by_scores @ self._embedded
-        gradient["query"][:] = _rows(self._embedded).T @ _rows(by_queries)
+        gradient["query"][:] = _outer_sum(self._embedded, by_queries)
         by_embedded += _project(by_queries, self._weights["query"].T)
         by_embedded += by_scores.swapaxes(1, 2) @ self._queries
         by_embedded += self._attention.swapaxes(1, 2) @ by_context
-        for feature, column in enumerate(_rows(by_embedded).T):
-            gradient["embedding"][:, feature] = np.bincount(self._inputs, column, self._shape.symbols)
+        cells = np.arange(gradient["embedding"].size).reshape(self._shape.symbols, -1).take(self._inputs, axis=0)
+        np.add.at(gradient["embedding"].ravel(), cells.ravel(), by_embedded.ravel())
         return flat
 
 

@@ -15,6 +15,7 @@ import itertools
 import math
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, replace
+from functools import partial
 from pathlib import Path
 
 import numpy as np
@@ -25,7 +26,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tocsin.llm.adam import Adam
-from tocsin.llm.attention import Evaluation, Shape, initial_weights, windows
+from tocsin.llm.attention import MAX_BATCH_SYMBOLS, Evaluation, Shape, initial_weights, windows
 from tocsin.llm.frames import hash_share, readable, text_function
 from tocsin.llm.ragged import Words, binary_rows, bounded_batches, bounds_of, flatten
 from tocsin.llm.tokenization import narrowest_id_type
@@ -34,6 +35,7 @@ from tocsin.session import materialize
 
 # The share of the training documents at which each phase ends, and its learning rate.
 _PHASES = ((0.03, 0.03), (0.12, 0.03), (0.4, 0.02), (1.0, 0.01))
+_WEIGHT_DECAY = 0.02
 _SLICE_BYTES = 8 * 2**20
 # Merging is quadratic in a word's length, so longer words are spelled in parts.
 _WORD_PARTS = r" ?[^ ]{1,64}| "
@@ -91,19 +93,21 @@ class AttentionModel:
             totals += np.bincount(scored.texts, scored.log_probabilities, len(totals))
         return pa.array(totals / math.log(10))
 
-    def trained_on(self, encoded: DataFrame, rate: float) -> AttentionModel:
+    def descend(self, batches: Iterable[pa.RecordBatch], rate: float, batch_symbols: int) -> Iterator[pa.RecordBatch]:
+        """Train a copy on one task's rows of ``ids``, and yield its ``weights`` and the tokens it has ``seen``."""
+        optimiser, shuffler, seen = Adam(self.weights, rate, _WEIGHT_DECAY), np.random.default_rng(0), 0
+        window = self.shape.window
+        for rows in bounded_batches(batches, "ids", _SLICE_BYTES):
+            ids, bounds = flatten(rows["ids"], narrowest_id_type(len(self.symbols)))
+            for batch in windows(self.symbols[ids], bounds, window, window, shuffler, batch_symbols):
+                optimiser.step(Evaluation(self.shape, optimiser.weights, batch).gradient())
+            seen += len(ids)
+        if seen:
+            yield pa.record_batch({"weights": [optimiser.averaged], "seen": [float(seen)]})
+
+    def trained_on(self, encoded: DataFrame, rate: float, batch_symbols: int) -> AttentionModel:
         """Train a copy in each task of ``encoded`` (ids), and average the copies by the tokens they saw."""
-
-        def descend(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            optimiser, shuffler, seen = Adam(self.weights, rate), np.random.default_rng(0), 0
-            for rows in bounded_batches(batches, "ids", _SLICE_BYTES):
-                ids, bounds = flatten(rows["ids"], narrowest_id_type(len(self.symbols)))
-                for batch in windows(self.symbols[ids], bounds, self.shape.window, self.shape.window, shuffler):
-                    optimiser.step(Evaluation(self.shape, optimiser.weights, batch).gradient())
-                seen += len(ids)
-            if seen:
-                yield pa.record_batch({"weights": [optimiser.weights], "seen": [float(seen)]})
-
+        descend = partial(self.descend, rate=rate, batch_symbols=batch_symbols)
         copies = encoded.select("ids").mapInArrow(descend, "weights array<float>, seen double")
         cells = copies.select("seen", F.posexplode("weights").alias("place", "weight")).groupBy("place")
         mean = cells.agg(F.expr("sum(weight * seen) / sum(seen) AS weight")).toArrow().sort_by("place")["weight"]
@@ -121,13 +125,18 @@ def _subword_counts(encoded: DataFrame, vocabulary_size: int) -> np.ndarray:
     return np.bincount(*[column.to_numpy() for column in counted.columns], vocabulary_size)
 
 
+def _batch_symbols(tokens: float) -> int:
+    """A power of two near the root of the training tokens, so that a corpus adds to steps and batches alike."""
+    return min(2 ** math.isqrt(int(tokens)).bit_length(), MAX_BATCH_SYMBOLS)
+
+
 def train_attention(encoded: DataFrame, vocabulary_size: int, shape: Shape, epochs: int = 1) -> AttentionModel:
     """Train on every row of ``encoded`` (ids), ``epochs`` times. Without rows, all subwords are equally likely."""
-    model = AttentionModel.untrained(shape, _subword_counts(encoded, vocabulary_size))
-    draw = hash_share("ids")
+    counts = _subword_counts(encoded, vocabulary_size)
+    model, draw = AttentionModel.untrained(shape, counts), hash_share("ids")
     for _ in range(epochs):
         for (begin, _), (end, rate) in itertools.pairwise([(0, 0), *_PHASES]):
-            model = model.trained_on(encoded.where((draw >= begin) & (draw < end)), rate)
+            model = model.trained_on(encoded.where((draw >= begin) & (draw < end)), rate, _batch_symbols(counts.sum()))
     return model
 
 
