@@ -1,6 +1,7 @@
 """Classifier chains on held-out texts. The "insults" are words made up for the tests."""
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from tests.llm.corpus import documents, odd_rows, prose
@@ -12,14 +13,16 @@ from tocsin.session import small_table
 LABELS = "doc_id bigint, insult int, threat int, toxic int"
 
 
-def test_the_regression_meets_its_optimality_conditions():
+@pytest.mark.parametrize("ridge", [0.001, 2])
+def test_the_regression_meets_its_optimality_conditions(ridge):
     draw = np.random.default_rng(0)
     design = np.column_stack([np.ones(500), draw.random((500, 8)) < 0.3])
     labels = (draw.random(500) < sparse_logistic.sigmoid(3 * design[:, 1] - 2 * design[:, 2] - 1)).astype(int)
     used = np.arange(500) % 5 > 0
     columns = [(np.flatnonzero(column), column[column > 0]) for column in design.T]
-    weights = sparse_logistic.fit(columns, labels, used, penalty=6)
+    weights = sparse_logistic.fit(columns, labels, used, penalty=6, ridge=ridge)
     slopes = (sparse_logistic.sigmoid(design @ weights) - labels)[used] @ design[used]
+    slopes[1:] += ridge * weights[1:]
     assert abs(slopes[0]) < 0.1 and 2 <= np.count_nonzero(weights[1:]) < 8
     assert (np.abs(slopes + 6 * np.sign(weights)) < np.where(weights != 0, 0.1, 6.1))[1:].all()
 
@@ -44,6 +47,15 @@ def test_later_links_build_on_earlier_ones_and_whole_texts_are_read(spark):
     assert [row.doc_id for row in kept.collect()] == [doc_id for doc_id, _ in rows if doc_id not in toxic]
 
 
+def test_an_insult_counts_for_its_first_three_uses(spark):
+    rows = [(seed, prose(seed, 30) + " grobnik" * max(seed % 8 - 4, 0)) for seed in range(160)]
+    labels = [(seed, None, None, int("grobnik" in text)) for seed, text in rows]
+    chain = train_chain(documents(spark, rows), small_table(spark, labels, LABELS), ["toxic"])
+    probes = documents(spark, [(uses, " grobnik" * uses) for uses in (0, 1, 2, 3, 5000)])
+    none, once, twice, thrice, often = (row[0] for row in probes.select(chain.probabilities("text")["toxic"]).collect())
+    assert none < 0.5 < once < twice < thrice == often
+
+
 def test_a_link_that_only_memorises_earns_no_trust(spark):
     # Copies share their random label, so in-sample predictions of the first link would give the second away.
     rows = [(number, f"{number // 14 * 7919 % 1000:03}") for number in range(14 * 60)]

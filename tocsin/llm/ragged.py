@@ -34,12 +34,6 @@ def enumerate_rows(lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return rows, np.arange(bounds[-1]) - bounds[rows]
 
 
-def distinct_sorted(values: np.ndarray) -> np.ndarray:
-    """Return the distinct values, ascending. For many integers, sorting beats the hash table of ``np.unique``."""
-    ordered = np.sort(values)
-    return np.concatenate([ordered[:1], ordered[1:][ordered[1:] != ordered[:-1]]])
-
-
 def scramble(values: np.ndarray) -> np.ndarray:
     """Hash unsigned 64-bit integers one to one, with the SplitMix64 finaliser."""
     values = (values ^ (values >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)

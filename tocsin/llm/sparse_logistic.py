@@ -1,4 +1,4 @@
-"""L1-penalised logistic regression on sparse columns, by coordinate descent (Genkin, Lewis and Madigan, 2007)."""
+"""Elastic-net logistic regression on sparse columns, by coordinate descent (Genkin, Lewis and Madigan, 2007)."""
 
 from __future__ import annotations
 
@@ -13,7 +13,7 @@ SparseColumn = tuple[np.ndarray, np.ndarray]
 _MAX_SWEEPS = 40
 _FULL_SWEEP_EVERY = 8
 _TOLERANCE = 0.01
-_RIDGE = 0.001
+_LEAST_RIDGE = 0.001
 
 
 def sigmoid(margins: np.ndarray) -> np.ndarray:
@@ -29,7 +29,9 @@ def margins_of(columns: Sequence[SparseColumn], weights: np.ndarray, rows: int)
     return margins
 
 
-def fit(columns: Sequence[SparseColumn], labels: np.ndarray, used: np.ndarray, penalty: float) -> np.ndarray:
+def fit(
+    columns: Sequence[SparseColumn], labels: np.ndarray, used: np.ndarray, penalty: float, ridge: float = _LEAST_RIDGE
+) -> np.ndarray:
     """Return a weight per column, learned from the rows marked ``used``. The first column is the free intercept."""
     own = [(rows[used[rows]], values[used[rows]]) for rows, values in columns]
     weights, margins = np.zeros(len(own)), np.zeros(len(labels))
@@ -39,9 +41,9 @@ def fit(columns: Sequence[SparseColumn], labels: np.ndarray, used: np.ndarray, p
         before = weights.copy()
         for number in occurring if full else np.flatnonzero(weights):
             rows, values = own[number]
-            predicted = sigmoid(margins[rows])
-            curvature = (predicted * (1 - predicted)) @ (values * values) + _RIDGE
-            target = weights[number] - ((predicted - labels[rows]) @ values + _RIDGE * weights[number]) / curvature
+            predicted, pull = sigmoid(margins[rows]), ridge if number else _LEAST_RIDGE
+            curvature = (predicted * (1 - predicted)) @ (values * values) + pull
+            target = weights[number] - ((predicted - labels[rows]) @ values + pull * weights[number]) / curvature
             if number:
                 target = math.copysign(max(abs(target) - penalty / curvature, 0), target)
             step = min(max(target - weights[number], -1), 1)

@@ -2,8 +2,8 @@
 
 Each link is a sparse logistic model over the words and word beginnings that a text contains, and over the
 probabilities of all earlier links. In training those probabilities are out-of-fold predictions, so a link trusts its
-predecessors only as far as they hold on text they have not seen. Features count by presence, so an insult weighs the
-same in a long text as in a short one.
+predecessors only as far as they hold on text they have not seen. A feature's value grows with its first three uses and
+not with the text's length, so an insult weighs the same in a long text as in a short one, and more than a chance word.
 
 The chain is fitted on a bounded sample of labelled rows, and then applied to whole texts without a shuffle.
 """
@@ -22,16 +22,7 @@ from pyspark.sql import functions as F
 
 from tocsin.llm import sparse_logistic
 from tocsin.llm.frames import readable, text_function
-from tocsin.llm.ragged import (
-    NOT_WHITE_SPACE,
-    Words,
-    binary_rows,
-    bounded_batches,
-    bounds_of,
-    distinct_sorted,
-    flatten,
-    owners,
-)
+from tocsin.llm.ragged import NOT_WHITE_SPACE, Words, binary_rows, bounded_batches, bounds_of, flatten, owners
 from tocsin.llm.sparse_logistic import SparseColumn, sigmoid
 from tocsin.session import materialize
 
@@ -42,7 +33,9 @@ _SLICE_BYTES = 4 * 2**20
 # The chi-squared value that chance exceeds once in a thousand times.
 _SIGNIFICANT = 10.83
 _MIN_EXAMPLES = 3
+_MAX_USES = 3
 _UNKNOWN = -1
+_ENTRY = np.dtype([("feature", "<i4"), ("value", "<f4")])
 
 
 def _word_features(words: pa.Array) -> pa.Array:
@@ -51,17 +44,19 @@ def _word_features(words: pa.Array) -> pa.Array:
     return pa.concat_arrays([closed, *(pc.utf8_slice_codeunits(closed, 0, length) for length in _BEGINNINGS)])
 
 
-def _present(words: Words, numbers: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Return the distinct pairs of text and feature. ``numbers`` numbers the word features, with null to skip one."""
+def _present(words: Words, numbers: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Return the text, number and value of each feature found. A null among the features' ``numbers`` skips one."""
     by_word = numbers.fill_null(-1).to_numpy().reshape(len(_BEGINNINGS) + 1, -1).T
     wanted = by_word >= 0
+    # The longer beginnings of a short word are that word again, and no further use of it.
+    wanted[:, 1:] &= by_word[:, 1:] != by_word[:, :1]
     lists = binary_rows(by_word[wanted].astype(np.int64), bounds_of(wanted.sum(axis=1)))
     features, word_bounds = flatten(lists.take(words.codes), np.int64)
-    pairs = distinct_sorted(owners(word_bounds[words.bounds]) << 32 | features)
-    return pairs >> 32, pairs & 0xFFFFFFFF
+    pairs, uses = np.unique(owners(word_bounds[words.bounds]) << 32 | features, return_counts=True)
+    return pairs >> 32, pairs & 0xFFFFFFFF, np.log2(1 + np.minimum(uses, _MAX_USES), dtype=np.float32)
 
 
-def _present_among(texts: pa.Array, features: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+def _present_among(texts: pa.Array, features: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     words = Words.of(texts, _WORD_KINDS)
     return _present(words, pc.index_in(_word_features(words.distinct), features))
 
@@ -75,11 +70,11 @@ class ClassifierChain:
     weights: tuple[np.ndarray, ...]
 
     def _predict(self, texts: pa.Array) -> pa.Array:
-        text, feature = _present_among(texts, pa.array(self.features, pa.string()))
+        text, feature, value = _present_among(texts, pa.array(self.features, pa.string()))
         inputs = [np.ones(len(texts))]
         for weights in self.weights:
             chained, lexical = np.split(weights, [len(inputs)])
-            inputs.append(sigmoid(chained @ inputs + np.bincount(text, lexical[feature], len(texts))))
+            inputs.append(sigmoid(chained @ inputs + np.bincount(text, lexical[feature] * value, len(texts))))
         return pa.StructArray.from_arrays(inputs[1:], self.categories)
 
     def probabilities(self, text: Column | str) -> Column:
@@ -107,7 +102,7 @@ def _count_features(batches: Iterable[pa.RecordBatch], categories: int) -> Itera
     for batch in bounded_batches(batches, "text", _SLICE_BYTES // 2):
         words = Words.of(batch["text"], _WORD_KINDS)
         encoded = _word_features(words.distinct).dictionary_encode()
-        text, feature = _present(words, encoded.indices)
+        text, feature, _ = _present(words, encoded.indices)
         counts = {
             f"label{value}_of{category}": np.bincount(feature[labels[text] == value], minlength=len(encoded.dictionary))
             for category, labels in enumerate(_label_matrix(batch["labels"], categories).T)
@@ -141,24 +136,26 @@ def _candidate_features(sample: DataFrame, categories: int, per_category: int) -
     return list(dict.fromkeys(chosen))
 
 
-def _design(sample: DataFrame, features: list[str], folds: int) -> tuple[list[np.ndarray], pa.Table]:
-    """Return the rows that contain each feature, and the ``labels`` and ``fold`` of each row."""
+def _design(sample: DataFrame, features: list[str], folds: int) -> tuple[list[SparseColumn], pa.Table]:
+    """Return the column of each feature, and the ``labels`` and ``fold`` of each row."""
 
     def listed(texts: pa.Array) -> pa.Array:
-        text, feature = _present_among(texts, pa.array(features, pa.string()))
-        return binary_rows(feature.astype(np.int32), np.searchsorted(text, np.arange(len(texts) + 1)))
+        text, *entries = _present_among(texts, pa.array(features, pa.string()))
+        return binary_rows(np.rec.fromarrays(entries, _ENTRY), np.searchsorted(text, np.arange(len(texts) + 1)))
 
     # Copies of a text share a fold, or they would vouch for each other.
     fold = F.pmod(F.xxhash64("text"), F.lit(folds)).alias("fold")
     present = text_function(listed, "binary", _SLICE_BYTES)("text").alias("present")
     rows = sample.select("doc_id", "labels", fold, present).toArrow().sort_by("doc_id")
-    feature, bounds = flatten(rows["present"].combine_chunks(), np.int32)
-    by_feature = owners(bounds)[np.argsort(feature, kind="stable")]
-    return np.split(by_feature, np.cumsum(np.bincount(feature, minlength=len(features))))[:-1], rows
+    entries, bounds = flatten(rows["present"].combine_chunks(), _ENTRY)
+    order = np.argsort(entries["feature"], kind="stable")
+    ends = np.cumsum(np.bincount(entries["feature"], minlength=len(features)))
+    containing, values = (np.split(flat[order], ends)[:-1] for flat in (owners(bounds), entries["value"]))
+    return [*zip(containing, values, strict=True)], rows
 
 
 def _fit_link(
-    inputs: list[SparseColumn], lexical: list[SparseColumn], labels: np.ndarray, used: np.ndarray, penalty: float
+    inputs: list[SparseColumn], lexical: list[SparseColumn], labels: np.ndarray, used: np.ndarray, *penalties: float
 ) -> np.ndarray:
     """Fit one link on the ``used`` rows, with only those features that the same rows show to be significant."""
     negative, positive = used & (labels == 0), used & (labels == 1)
@@ -167,7 +164,7 @@ def _fit_link(
     allowed = np.concatenate([np.ones(len(inputs), bool), (strength >= _SIGNIFICANT) & (counts[:, 1] >= _MIN_EXAMPLES)])
     columns = [column for column, keep in zip(inputs + lexical, allowed, strict=True) if keep]
     weights = np.zeros(len(allowed))
-    weights[allowed] = sparse_logistic.fit(columns, labels, negative | positive, penalty)
+    weights[allowed] = sparse_logistic.fit(columns, labels, negative | positive, *penalties)
     if not positive.any():
         weights[0] = -np.inf
     return weights
@@ -180,7 +177,8 @@ def train_chain(
     max_labelled_rows: int = 20_000,
     features_per_category: int = 2_000,
     folds: int = 4,
-    penalty: float = 0.5,
+    penalty: float = 0.05,
+    ridge: float = 0.1,
 ) -> ClassifierChain:
     """Fit a chain over ``categories``, which are 0/1 columns of ``labels`` (doc_id, ...), in the order given.
 
@@ -188,20 +186,22 @@ def train_chain(
     label leaves the row out of that link alone. Of repeated labels a positive one wins, and of rows that share an id
     the least text. A category without a positive example, as with empty tables, always gets probability 0. Other
     columns are ignored.
+
+    ``penalty`` (L1) keeps the model small. ``ridge`` (L2) shares the weight among insults that tend to come together,
+    so that each is also recognised without the others.
     """
     sample = materialize(_labelled_sample(documents, labels, categories, max_labelled_rows))
     features = _candidate_features(sample, len(categories), features_per_category)
-    containing, rows = _design(sample, features, folds)
+    lexical, rows = _design(sample, features, folds)
     fold, every_row = rows["fold"].to_numpy(), np.arange(len(rows))
-    lexical = [(own, np.ones(len(own))) for own in containing]
     inputs, links = [(every_row, np.ones(len(rows)))], []
     for own in _label_matrix(rows["labels"], len(categories)).T:
-        links.append(_fit_link(inputs, lexical, own, np.ones(len(rows), bool), penalty))
+        links.append(_fit_link(inputs, lexical, own, np.ones(len(rows), bool), penalty, ridge))
         if len(links) == len(categories):
             break
         unseen = np.zeros(len(rows))
         for left_out in range(folds):
-            weights = _fit_link(inputs, lexical, own, fold != left_out, penalty)
+            weights = _fit_link(inputs, lexical, own, fold != left_out, penalty, ridge)
             margins = sparse_logistic.margins_of(inputs + lexical, weights, len(rows))
             unseen = np.where(fold == left_out, sigmoid(margins), unseen)
         inputs.append((every_row, unseen))
