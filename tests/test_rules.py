@@ -1,6 +1,7 @@
 """Rule files, users' SQL rules and hand-written rules. The broken and hostile ones are made up for these tests."""
 
 import os
+import re
 
 import duckdb
 import pytest
@@ -9,6 +10,7 @@ from tests.awkward_data import awkward_tables, threshold_file
 from tests.deployment import message
 from tests.support import assert_matches_sql, at, database, frame, physical_plan, tuples, write_tables
 from tocsin.operators.rule_files import parse_files
+from tocsin.operators.rules import join_in_force
 from tocsin.plans.catalog import expand_fragments
 from tocsin.plans.jobs.queries import job_custom_rule_alarms
 from tocsin.plans.matching import queries as matching
@@ -63,6 +65,17 @@ def test_matching_is_compiled_and_does_not_shuffle_messages(spark, sample_dir, q
     assert not any(word in above_messages for word in ("Exchange", "lambdafunction", "Python", "NestedLoop"))
 
 
+def test_a_long_history_is_joined_by_time_as_well_as_by_key(spark):
+    dates = ("timestamp_seconds(10 * id) AS valid_from", "timestamp_seconds(nullif(10 * id + 10, 50000)) AS valid_to")
+    versions = spark.range(5000).selectExpr("'a' AS alarm_id", "id AS version", *dates)
+    arrivals = range(-7, 51_000, 97)
+    messages = spark.range(arrivals.start, arrivals.stop, arrivals.step)
+    messages = messages.selectExpr("id", "'a' AS alarm_id", "timestamp_seconds(id) AS received_at")
+    joined = join_in_force(messages, versions, "alarm_id").select("id", "version")
+    assert re.search(r"HashJoin \[[^\]]*_bucket", physical_plan(joined))
+    assert dict(tuples(joined)) == {second: min(second // 10, 4999) if second >= 0 else None for second in arrivals}
+
+
 def test_custom_rules_agree_with_duckdb_running_the_same_sql(spark, sample_dir, tmp_path):
     metrics = ", ".join(f"if(isnan({name}), NULL, {name}) AS {name}" for name in ("jitter", "time_cost", "dns_cost"))
     hits, unusable = [], []
