@@ -77,6 +77,30 @@ def test_the_gradient_equals_finite_differences(model):
     assert np.allclose(Evaluation(SHAPE, model.weights, batch).gradient(), slopes, atol=1e-5)
 
 
+def test_the_gradient_of_an_even_width_equals_finite_differences():
+    shape, draw = replace(SHAPE, width=4), np.random.default_rng(2)
+    weights = draw.normal(0, 0.6, len(AttentionModel.untrained(shape, np.ones(END)).weights))
+    (batch,) = windows(draw.integers(9, size=40), bounds_of([3, 20, 17]), shape.window, shape.stride)
+
+    def loss(step):
+        return -Evaluation(shape, weights + step, batch).log_probabilities.sum()
+
+    slopes = [(loss(step) - loss(-step)) / 2e-6 for step in 1e-6 * np.eye(len(weights))]
+    assert np.allclose(Evaluation(shape, weights.astype(np.float32), batch).gradient(), slopes, atol=1e-4)
+
+
+@pytest.mark.parametrize("shift", [-300, -90, 85, 300])
+def test_logits_beyond_the_range_of_single_precision_change_nothing(model, shift):
+    (batch,) = windows(np.random.default_rng(1).integers(9, size=40), bounds_of([3, 37]), SHAPE.window, SHAPE.stride)
+    shifted = model.weights.astype(np.float32)
+    parts = SHAPE.parts(shifted)
+    for biases in (parts["distance_bias"], parts["groups"][-1], parts["members"][:, -1]):
+        biases += shift
+    found, expected = (Evaluation(SHAPE, weights, batch) for weights in (shifted, model.weights))
+    assert np.allclose(found.log_probabilities, expected.log_probabilities, atol=1e-3)
+    assert np.allclose(found.gradient(), expected.gradient(), rtol=1e-3, atol=1e-2)
+
+
 def test_decay_bounds_weights_that_are_always_pushed_the_same_way():
     optimiser = Adam(np.zeros(2), rate=0.1, decay=0.2)
     for _ in range(2000):

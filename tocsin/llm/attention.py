@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import itertools
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -19,8 +19,9 @@ from numpy.lib.stride_tricks import sliding_window_view
 from tocsin.llm.ragged import enumerate_rows
 
 MAX_BATCH_SYMBOLS = 16384
-_LOGIT_LIMIT = 40.0
-_BLOCK_ROWS = 512
+# Rows of odds whose sum lies in this range lose nothing in single precision.
+_SAFE_TOTALS = (1e-10, 1e30)
+_BLOCK_ROWS = 256
 
 
 @dataclass(frozen=True)
@@ -81,27 +82,19 @@ def windows(
     """
     lengths, overlap = np.diff(bounds), window - stride
     text, number = enumerate_rows(np.maximum(1, -(-(lengths - overlap) // stride)))
-    starts, first_scored = bounds[text] + number * stride, np.where(number > 0, overlap, 0)
-    remaining = bounds[text + 1] - starts
+    starts, places = bounds[text] + number * stride, np.arange(window)
+    # Which places a window scores depends only on how many it fills, and on whether it is its text's first.
+    filled = places < np.arange(window + 1)[:, None]
+    is_scored = np.concatenate([filled, filled & (places >= overlap)])
+    kind = np.minimum(bounds[text + 1] - starts, window) + len(filled) * (number > 0)
     frames = sliding_window_view(np.pad(symbols, (1, window), constant_values=symbols[-1]), window + 1)
-    order, places = shuffler.permutation(len(starts)) if shuffler else np.arange(len(starts)), np.arange(window)
+    order = shuffler.permutation(len(starts)) if shuffler else np.arange(len(starts))
     per_batch = max(1, batch_symbols // window)
     for own in np.split(order, range(per_batch, len(order), per_batch)):
-        frame = frames[starts[own]].astype(np.int64)
-        scored = np.flatnonzero((places >= first_scored[own, None]) & (places < remaining[own, None]))
-        yield Batch(frame[:, :-1], scored, frame[:, 1:].ravel()[scored], text[own][scored // window])
-
-
-def _exponentiate(logits: np.ndarray, allowed: np.ndarray | None = None) -> np.ndarray:
-    """Turn rows of logits into odds, in place; those not ``allowed`` get none.
-
-    Subtracting each row's maximum is slow and changes no probability, so it is done only where odds could overflow.
-    """
-    if max(logits.max(), -logits.min()) > _LOGIT_LIMIT:
-        logits -= logits.max(axis=-1, keepdims=True, where=True if allowed is None else allowed, initial=-np.inf)
-        np.clip(logits, -_LOGIT_LIMIT, 0, out=logits)
-    np.exp(logits, out=logits)
-    return logits if allowed is None else np.multiply(logits, allowed.astype(logits.dtype), out=logits)
+        frame = frames[starts[own]]
+        scored = np.flatnonzero(is_scored.take(kind[own], axis=0))
+        targets, texts = frame[:, 1:].take(scored), text[own].repeat(window).take(scored)
+        yield Batch(frame[:, :-1].astype(np.intp), scored, targets, texts)
 
 
 def _rows(values: np.ndarray) -> np.ndarray:
@@ -127,15 +120,39 @@ def _row_sums(values: np.ndarray) -> np.ndarray:
     return (_rows(values) @ np.ones(values.shape[-1], values.dtype)).reshape(*values.shape[:-1], 1)
 
 
+def _exponentiate(logits: np.ndarray, logits_of: Callable[[np.ndarray], np.ndarray]) -> np.ndarray:
+    """Turn rows of logits into odds, in place, and return the sum of each row.
+
+    Subtracting a row's maximum is slow and changes no probability. It is done only for the few rows whose odds
+    overflow or vanish, which ``logits_of`` computes again from their numbers.
+    """
+    with np.errstate(over="ignore", invalid="ignore"):
+        totals = _row_sums(np.exp(logits, out=logits))
+    unsafe = np.flatnonzero(totals != totals.clip(*_SAFE_TOTALS))
+    if len(unsafe):
+        again = logits_of(unsafe)
+        logits[unsafe] = np.exp(again - again.max(axis=1, keepdims=True))
+        totals[unsafe] = _row_sums(logits[unsafe])
+    return totals
+
+
+def _add_rows(table: np.ndarray, numbers: np.ndarray, rows: np.ndarray) -> None:
+    """Add each of ``rows`` to the row of ``table`` with its number. Seen as complex, two features go in one step."""
+    if table.shape[1] % 2 == 0:
+        table, rows = (values.view(np.promote_types(values.dtype, np.complex64)) for values in (table, rows))
+    cells = np.arange(table.size).reshape(table.shape).take(numbers, axis=0)
+    np.add.at(table.ravel(), cells.ravel(), rows.ravel())
+
+
 class _Output:
     """The two output levels. Rows are sorted by group, so that a block of one group takes one product for both."""
 
     def __init__(self, weights: dict[str, np.ndarray], hidden: np.ndarray, batch: Batch) -> None:
         members, branches = weights["members"], len(weights["members"])
-        self._matrices = np.concatenate([np.broadcast_to(weights["groups"], members.shape), members], axis=2)
+        self._matrices = np.concatenate([np.tile(weights["groups"], (branches, 1, 1)), members], axis=2)
         self.order = np.argsort((batch.targets // branches).astype(np.min_scalar_type(branches)), kind="stable")
         targets, self._rows = batch.targets[self.order], batch.scored[self.order]
-        group = targets // branches
+        group = self._group = targets // branches
         self._hidden = hidden.take(self._rows, axis=0)
         # The last feature is constant, and its weights are the biases.
         self._hidden[:, -1] = 1
@@ -144,15 +161,20 @@ class _Output:
         self._odds = np.empty((len(targets), 2 * branches), hidden.dtype)
         for span, own in self._spans:
             self._hidden[span].dot(self._matrices[own], self._odds[span])
-        self._choices = _exponentiate(self._odds.reshape(-1, branches))
-        self._totals = _row_sums(self._choices)
+        self._choices = self._odds.reshape(-1, branches)
+        self._totals = _exponentiate(self._choices, self._logits)
         self._picks = np.arange(0, self._odds.size, branches)
         self._picks[0::2] += group
         self._picks[1::2] += targets - group * branches
         self._picked = self._odds.take(self._picks) / self._totals[:, 0]
-        logs = np.log(self._picked)
+        logs = np.log(np.maximum(self._picked, np.finfo(hidden.dtype).tiny))
         self.log_probabilities = logs[0::2] + logs[1::2]
 
+    def _logits(self, choices: np.ndarray) -> np.ndarray:
+        row, level = np.divmod(choices, 2)
+        by_level = self._matrices.reshape(*self._matrices.shape[:2], 2, -1)
+        return np.einsum("cf,cfb->cb", self._hidden[row], by_level[self._group[row], :, level])
+
     def backward(self, gradient: dict[str, np.ndarray], positions: int) -> np.ndarray:
         """Fill in the gradient of the output weights, and return that of all ``positions`` of the hidden layer."""
         self._choices *= 1 / self._totals
@@ -182,16 +204,21 @@ class Evaluation:
         self._distances = np.subtract.outer(np.arange(shape.window), np.arange(shape.window))
         self._embedded = weights["embedding"].take(batch.inputs, axis=0)
         self._queries, self._keys = _project(self._embedded, weights["query"]), self._embedded.swapaxes(1, 2).copy()
-        scores = self._queries @ self._keys
-        scores += weights["distance_bias"][self._distances]
-        self._attention = _exponentiate(scores, allowed=self._distances >= 0)
-        self._attention *= 1 / _row_sums(self._attention)
+        self._causal_bias = np.where(self._distances >= 0, weights["distance_bias"][self._distances], -np.inf)
+        self._attention = self._queries @ self._keys
+        self._attention += self._causal_bias
+        shares = _rows(self._attention)
+        shares *= 1 / _exponentiate(shares, self._scores)
         self._context = self._attention @ self._embedded
         hidden = _project(self._context, weights["value"])
         hidden += self._embedded
         self._output = _Output(weights, _rows(hidden), batch)
         self.log_probabilities, self.texts = self._output.log_probabilities, batch.texts[self._output.order]
 
+    def _scores(self, positions: np.ndarray) -> np.ndarray:
+        window, place = np.divmod(positions, self._shape.window)
+        return np.einsum("pf,pfk->pk", self._queries[window, place], self._keys[window]) + self._causal_bias[place]
+
     def gradient(self) -> np.ndarray:
         """Return the gradient of the summed negative log probabilities. This uses the pass up."""
         flat = np.zeros_like(self._flat)
@@ -208,8 +235,7 @@ class Evaluation:
         by_embedded += _project(by_queries, self._weights["query"].T)
         by_embedded += by_scores.swapaxes(1, 2) @ self._queries
         by_embedded += self._attention.swapaxes(1, 2) @ by_context
-        cells = np.arange(gradient["embedding"].size).reshape(self._shape.symbols, -1).take(self._inputs, axis=0)
-        np.add.at(gradient["embedding"].ravel(), cells.ravel(), by_embedded.ravel())
+        _add_rows(gradient["embedding"], self._inputs, _rows(by_embedded))
         return flat
 
 

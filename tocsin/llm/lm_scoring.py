@@ -37,6 +37,8 @@ from tocsin.session import materialize
 _PHASES = ((0.03, 0.03), (0.12, 0.03), (0.4, 0.02), (1.0, 0.01))
 _WEIGHT_DECAY = 0.02
 _SLICE_BYTES = 8 * 2**20
+# Scores do not depend on the size of a batch, so it is one whose arrays stay in the cache.
+_SCORING_SYMBOLS = 8192
 # Merging is quadratic in a word's length, so longer words are spelled in parts.
 _WORD_PARTS = r" ?[^ ]{1,64}| "
 
@@ -88,7 +90,8 @@ class AttentionModel:
         """Score whole texts of subword ids, each id once, in overlapping windows."""
         ids, bounds = flatten(encoded, narrowest_id_type(len(self.symbols)))
         totals = np.add.reduceat(self.log_shares[ids], bounds[:-1])
-        for batch in windows(self.symbols[ids], bounds, self.shape.window, self.shape.stride):
+        window, stride = self.shape.window, self.shape.stride
+        for batch in windows(self.symbols[ids], bounds, window, stride, batch_symbols=_SCORING_SYMBOLS):
             scored = Evaluation(self.shape, self.weights, batch)
             totals += np.bincount(scored.texts, scored.log_probabilities, len(totals))
         return pa.array(totals / math.log(10))
