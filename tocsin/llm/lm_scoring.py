@@ -103,7 +103,9 @@ class AttentionModel:
         for rows in bounded_batches(batches, "ids", _SLICE_BYTES):
             ids, bounds = flatten(rows["ids"], narrowest_id_type(len(self.symbols)))
             for batch in windows(self.symbols[ids], bounds, window, window, shuffler, batch_symbols):
-                optimiser.step(Evaluation(self.shape, optimiser.weights, batch).gradient())
+                # Each pass outlives the start of the next, or its memory would go back to the system in between.
+                evaluation = Evaluation(self.shape, optimiser.weights, batch)
+                optimiser.step(evaluation.gradient())
             seen += len(ids)
         if seen:
             yield pa.record_batch({"weights": [optimiser.averaged], "seen": [float(seen)]})
