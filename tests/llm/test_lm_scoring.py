@@ -18,7 +18,7 @@ from tocsin.llm.attention import Evaluation, Shape, windows
 from tocsin.llm.lm_scoring import AttentionModel, Speller, score_documents, train_attention
 from tocsin.llm.ragged import bounds_of
 from tocsin.llm.tokenization import tokenizer_path
-from tocsin.llm.word_counts import tokens_of
+from tocsin.llm.word_counts import WordCounts, tokens_of
 
 SHAPE = Shape(width=5, window=6, stride=4, branches=3)
 END = 11
@@ -124,6 +124,15 @@ def test_words_are_spelled_alike_alone_and_among_others(speller):
     assert np.frombuffer(alone[0], speller.id_type).tolist() == [speller.end_id]
 
 
+@pytest.mark.parametrize("frequent_words", [0, 5, 10**6])
+def test_remembered_spellings_equal_fresh_ones(spark, speller, frequent_words):
+    texts = [*(text or "" for text in ODD_TEXTS), f"{'long' * 30} " * 9, prose(1, 50)]
+    rows = documents(spark, enumerate(texts)).select("text", F.lit(True).alias("training"))
+    frequent, tokens = WordCounts.of(rows, frequent_words).frequent, tokens_of(pa.array(texts))
+    known = frequent.mapped(speller.spell_words).take(frequent.numbers_of(tokens))
+    assert speller.spell(tokens, known) == speller.spell(tokens)
+
+
 def baseline(rows, training):
     tokens = [[*(text or "").encode().lower().split(), None] for _, text in rows]
     counts = Counter(token for (doc_id, _), own in zip(rows, tokens, strict=True) if training(doc_id) for token in own)

@@ -55,14 +55,20 @@ class Speller:
         self._piece_bytes = np.zeros(self.end_id, np.int32)
         self._piece_bytes[[*self._ranks.values()]] = [*map(len, self._ranks)]
 
-    def spell(self, tokens: Words) -> pa.Array:
-        """Return the ids of each text of :func:`tokens_of`."""
-        data, word_bounds = flatten(pc.binary_join_element_wise("", tokens.distinct, " "))
+    def spell_words(self, words: pa.Array) -> pa.Array:
+        """Return the ids of each word."""
+        data, word_bounds = flatten(pc.binary_join_element_wise("", words, " "))
         ids = self._encoding.encode_to_numpy(data.tobytes().decode()).astype(self.id_type)
         bounds = np.searchsorted(bounds_of(self._piece_bytes[ids]), word_bounds)
         # The end was spelled as a lone space, which is one id.
-        ids[bounds[tokens.distinct.index(END).as_py()]] = self.end_id
-        spelled, token_bounds = flatten(binary_rows(ids, bounds).take(tokens.codes), self.id_type)
+        ids[bounds[np.flatnonzero(pc.equal(words, END))]] = self.end_id
+        return binary_rows(ids, bounds)
+
+    def spell(self, tokens: Words, known: pa.Array | None = None) -> pa.Array:
+        """Return the ids of each text of :func:`tokens_of`. ``known`` has those of its distinct words, or nulls."""
+        known = pa.nulls(len(tokens.distinct), pa.binary()) if known is None else known
+        words = pc.replace_with_mask(known, known.is_null(), self.spell_words(tokens.distinct.filter(known.is_null())))
+        spelled, token_bounds = flatten(words.take(tokens.codes), self.id_type)
         return binary_rows(spelled, token_bounds[tokens.bounds])
 
 
@@ -165,13 +171,15 @@ def score_documents(
     """
     texts = documents.select("doc_id", readable("text").alias("text"), training.eqNullSafe(True).alias("training"))
     counts = WordCounts.of(texts, frequent_words)
-    frequent = counts.frequent
+    frequent, spellings = counts.frequent, counts.frequent.mapped(speller.spell_words)
 
     def encode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in bounded_batches(batches, "text", _SLICE_BYTES):
             tokens = tokens_of(rows["text"])
             passed = {name: rows[name] for name in ("doc_id", "training")}
-            yield pa.record_batch({**passed, "ids": speller.spell(tokens), **frequent.partial_scores(tokens)})
+            numbers = frequent.numbers_of(tokens)
+            ids = speller.spell(tokens, spellings.take(numbers))
+            yield pa.record_batch({**passed, "ids": ids, **frequent.partial_scores(tokens, numbers)})
 
     schema = f"doc_id {texts.schema['doc_id'].dataType.simpleString()}, training boolean, ids binary, {PARTIAL_SCORES}"
     encoded = materialize(texts.mapInArrow(encode, schema).withColumn("row", F.monotonically_increasing_id()))

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import hashlib
 import math
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -60,10 +60,21 @@ class FrequentWords:
     words: pa.Array
     counts: np.ndarray
 
-    def partial_scores(self, tokens: Words) -> dict[str, np.ndarray | pa.Array]:
+    def numbers_of(self, tokens: Words) -> pa.Array:
+        """Return the place of each distinct token among these words, or null if it is rare."""
+        # Hashing costs more than probing, and the tokens are the smaller side.
+        token = pc.index_in(self.words, _keys(tokens.distinct)).fill_null(-1).to_numpy()
+        found, numbers = np.flatnonzero(token >= 0), np.full(len(tokens.distinct), -1)
+        numbers[token[found]] = found
+        return pa.array(numbers, mask=numbers < 0)
+
+    def mapped(self, function: Callable[[pa.Array], pa.Array]) -> pa.Array:
+        """Apply ``function`` to the words. A long word, of which only the key is kept, gets null."""
+        return pc.if_else(pc.starts_with(self.words, " "), None, function(self.words))
+
+    def partial_scores(self, tokens: Words, numbers: pa.Array) -> dict[str, np.ndarray | pa.Array]:
         """Return the columns of ``PARTIAL_SCORES``: sums over each text's frequent tokens, and its other words."""
-        keys = _keys(tokens.distinct)
-        number = pc.index_in(keys, self.words).fill_null(-1).to_numpy()
+        keys, number = _keys(tokens.distinct), numbers.fill_null(-1).to_numpy()
         known, logs = np.append(self.counts > 0, False), np.append(np.log10(self.counts + SMOOTHING), 0)
         rare = np.flatnonzero((number < 0)[tokens.codes])
         rare_bounds = np.searchsorted(rare, tokens.bounds).astype(np.int32)
