@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tests.llm.corpus import ODD_TEXTS, documents, odd_rows, prose, sample_rows
 from tests.support import assert_same_rows, tuples
-from tocsin.llm import queries
+from tocsin.llm import lm_scoring, queries
 from tocsin.llm.adam import Adam
 from tocsin.llm.attention import Evaluation, Shape, windows
 from tocsin.llm.lm_scoring import AttentionModel, Speller, score_documents, train_attention
@@ -101,6 +101,14 @@ def test_logits_beyond_the_range_of_single_precision_change_nothing(model, shift
     assert np.allclose(found.gradient(), expected.gradient(), rtol=1e-3, atol=1e-2)
 
 
+def test_a_batch_taken_in_several_passes_gives_the_same_weights(model, monkeypatch):
+    rows = pa.record_batch({"ids": encoded([[*np.random.default_rng(0).integers(END, size=500), END]])})
+    (whole,) = model.descend([rows], rate=0.01, batch_symbols=96)
+    monkeypatch.setattr(lm_scoring, "_TRAINING_SYMBOLS", 24)
+    (parted,) = model.descend([rows], rate=0.01, batch_symbols=96)
+    assert np.allclose(whole["weights"][0].as_py(), parted["weights"][0].as_py())
+
+
 def test_decay_bounds_weights_that_are_always_pushed_the_same_way():
     optimiser = Adam(np.zeros(2), rate=0.1, decay=0.2)
     for _ in range(2000):

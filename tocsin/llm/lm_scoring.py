@@ -37,8 +37,9 @@ from tocsin.session import materialize
 _PHASES = ((0.03, 0.03), (0.12, 0.03), (0.4, 0.02), (1.0, 0.01))
 _WEIGHT_DECAY = 0.02
 _SLICE_BYTES = 8 * 2**20
-# Scores do not depend on the size of a batch, so it is one whose arrays stay in the cache.
+# Symbols per pass through the model, so few that its arrays stay in the cache. Results do not depend on them.
 _SCORING_SYMBOLS = 8192
+_TRAINING_SYMBOLS = 4096
 # Merging is quadratic in a word's length, so longer words are spelled in parts.
 _WORD_PARTS = r" ?[^ ]{1,64}| "
 
@@ -105,13 +106,12 @@ class AttentionModel:
     def descend(self, batches: Iterable[pa.RecordBatch], rate: float, batch_symbols: int) -> Iterator[pa.RecordBatch]:
         """Train a copy on one task's rows of ``ids``, and yield its ``weights`` and the tokens it has ``seen``."""
         optimiser, shuffler, seen = Adam(self.weights, rate, _WEIGHT_DECAY), np.random.default_rng(0), 0
-        window = self.shape.window
+        window, passes = self.shape.window, math.ceil(batch_symbols / _TRAINING_SYMBOLS)
         for rows in bounded_batches(batches, "ids", _SLICE_BYTES):
             ids, bounds = flatten(rows["ids"], narrowest_id_type(len(self.symbols)))
-            for batch in windows(self.symbols[ids], bounds, window, window, shuffler, batch_symbols):
-                # Each pass outlives the start of the next, or its memory would go back to the system in between.
-                evaluation = Evaluation(self.shape, optimiser.weights, batch)
-                optimiser.step(evaluation.gradient())
+            parts = windows(self.symbols[ids], bounds, window, window, shuffler, batch_symbols // passes)
+            while batch := [*itertools.islice(parts, passes)]:
+                optimiser.step(sum(Evaluation(self.shape, optimiser.weights, part).gradient() for part in batch))
             seen += len(ids)
         if seen:
             yield pa.record_batch({"weights": [optimiser.averaged], "seen": [float(seen)]})
