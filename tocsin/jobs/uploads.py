@@ -11,7 +11,7 @@ from tocsin.jobs.definition import stream_job
 from tocsin.operators.matching import all_matches
 from tocsin.operators.rule_files import threshold_rules
 from tocsin.operators.rules import newest_rule, replacing_rules
-from tocsin.operators.uploads import for_storage, parse_payloads, rejected_uploads, unnest_messages
+from tocsin.operators.uploads import for_storage, parse_batch, parse_payloads, rejected_uploads, unnest_messages
 from tocsin.session import cached
 from tocsin.sinks.delivery import Sink
 from tocsin.sources.tables import Loader
@@ -70,7 +70,7 @@ def land_uploads(job: StreamJob, uploads: DataFrame) -> Sink:
     ledger = OffsetLedger(job)
 
     def land(batch: DataFrame, batch_id: int) -> None:
-        with cached(parse_payloads(ledger.admit(batch, batch_id))) as parsed:
+        with cached(parse_batch(ledger.admit(batch, batch_id))) as parsed:
             typed = for_storage(unnest_messages(parsed))
             messages.append(typed.withColumn("received_day", utc_date("received_at")), batch_id)
             quarantine.append(rejected_uploads(parsed), batch_id)
