@@ -1,5 +1,6 @@
 """What streaming jobs do over time: when they emit, what they set aside and forget, and how rules reach them."""
 
+import re
 import threading
 import time
 from functools import partial
@@ -93,6 +94,27 @@ def test_gapped_and_shifted_windows_on_a_stream(spark, tmp_path):
     assert tuples(job.finish()) == [("a", -1000, 1, ["999"]), ("a", 2000, 2, ["3999"])]
 
 
+def test_summaries_are_dealt_out_before_they_are_copied_into_sliding_windows(spark, tmp_path, capsys):
+    windows = WindowStream(StreamJob(spark, str(tmp_path)), TimeWindows(30_000, 1000), "task_id", 3)
+    windows.add(frame(spark, "alarm_feed", [alarm(1)]), 0)
+    writer = windows.closed().writeStream.format("noop").trigger(once=True)
+    query = writer.start(checkpointLocation=f"{tmp_path}/checkpoint")
+    query.awaitTermination()
+    query.explain()
+    before_copying = capsys.readouterr().out.partition("Expand")[2]
+    dealt = re.search(r"Exchange hashpartitioning\(alarm_id.*test_time.*, (\d+)\), REPARTITION", before_copying)
+    assert dealt and int(dealt[1]) > spark.sparkContext.defaultParallelism
+
+
+def test_sliding_windows_take_repeated_far_and_partly_late_alarms(spark, tmp_path):
+    job, far = Deployment(spark, tmp_path, escalation.strategy_escalation, [PING_TEMPLATE]), 3 * 10**18
+    unusable = [message(3, None), message(4, alarm_id=None, alarm_info_detail="own"), message(5, id=None)]
+    assert job.send([*[message(1, 959_000)] * 2, message(2, 987_000, id="4"), *unusable]).catch_up().isEmpty()
+    fired = job.send([message(6, 958_000, id="6"), *[message(7, far)] * 2, message(8, far + 29_000)]).finish()
+    expected = [(958_000, ["2", "4", "6"]), (959_000, ["2", "2", "4"]), (far, ["2", "2", "2"])]
+    assert tuples(fired.select("mark", "task_ids")) == expected
+
+
 def test_late_alarms_go_to_a_side_table(spark, tmp_path):
     job = Deployment(spark, tmp_path, alarm_feed.late_drop)
     job.send([alarm(1, 299_999), alarm(2, 5), alarm(3, 300_000, alarm_id="b"), alarm(4, 6)]).catch_up()
