@@ -4,6 +4,7 @@ import re
 import threading
 import time
 from functools import partial
+from unittest import mock
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -11,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tests.awkward_data import threshold_file
 from tests.deployment import PING_TEMPLATE, Deployment, alarm, crashing_after_each_write, message
-from tests.support import at, frame, tuples
+from tests.support import at, frame, small_tasks, tuples
 from tocsin.cli import open_lookup
 from tocsin.jobs import alarm_feed, escalation, monitoring, rule_store, uploads
 from tocsin.jobs.definition import finish_backlog, stream_job
@@ -21,6 +22,7 @@ from tocsin.sinks.retention import RetainedAlarms
 from tocsin.sinks.tables import VersionedTable
 from tocsin.sources.rule_folder import read_rule_folder
 from tocsin.streaming.job import Stage, StreamJob
+from tocsin.streaming.ordering import OrderedFeed
 from tocsin.streaming.windows import WindowStream
 
 
@@ -174,6 +176,31 @@ def test_resends_are_remembered_for_an_hour_since_the_last_copy(spark, tmp_path)
     assert tuples(job.tables.state("recent_messages").read().select("id")) == [("2",)]
 
 
+@pytest.mark.parametrize(("task_rows", "scans"), [(1000, 1), (100, 2)])
+def test_a_stored_backlog_is_read_only_to_find_large_keys_and_to_drop_resends(spark, tmp_path, task_rows, scans):
+    rows_read, read = spark.sparkContext.accumulator(0), OrderedFeed._read
+    counted = F.udf(lambda: rows_read.add(1) or True, "boolean").asNondeterministic()
+    job = Deployment(spark, tmp_path, monitoring.drop_resends).send(message(seq, seq // 2) for seq in range(200))
+    counting = mock.patch.object(OrderedFeed, "_read", lambda feed, *names: read(feed, *names).where(counted()))
+    with counting, small_tasks(spark, task_rows):
+        assert job.catch_up().count() == 100
+    assert rows_read.value == 200 * scans
+
+
+def test_resends_among_null_repeated_and_stray_rows_and_across_empty_batches(spark, tmp_path):
+    job = Deployment(spark, tmp_path, monitoring.drop_resends)
+    job.batch_limit = 1
+    blank = partial(message, test_time=None, id=None, alarm_id=None, jitter=float("nan"))
+    assert job.send([]).catch_up().isEmpty()
+    job.send([blank(5000), blank(5000)]).send([]).send([message(1), message(2, received_at=None)]).catch_up()
+    job.send([]).catch_up()
+    job.send([message(3, id="stray")]).catch_up()
+    assert tuples(job.tables.state("recent_messages").read().selectExpr("timestamp_micros(tick)")) == [(at(5000),)]
+    kept = job.send([blank(8600), message(8601), message(4999)]).catch_up()
+    assert tuples(kept.select("seq")) == [(1,), (2,), (5000,), (8601,)]
+    assert tuples(job.tables.table("out_of_order").read().select("seq")) == [(3,), (4999,)]
+
+
 def test_landing_keeps_unknown_keys_and_reads_each_record_once_however_late(spark, tmp_path):
     job = Deployment(spark, tmp_path, uploads.land_uploads)
     record = upload(64, '[{"id":1,"rtt":1,"rtt":2.5,"via":"\'x","hops":[{"ip":"a"}],"gone":null},7]')

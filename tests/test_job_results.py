@@ -96,7 +96,7 @@ def test_a_batch_limit_changes_nothing_when_following_a_shuffled_backlog(spark,
     assert not [*tmp_path.glob("job/backlog/**/*.parquet")]
 
 
-@pytest.mark.parametrize("name", ["job_rolling_status", "job_own_policy_escalation"])
+@pytest.mark.parametrize("name", ["job_rolling_status", "job_own_policy_escalation", "stream_drop_resends"])
 def test_crashes_while_a_shuffled_backlog_is_fed_in_ranges(spark, tmp_path, awkward_dir, name):
     with overridden(spark, {MAX_BATCH_ROWS_SETTING: 300}):
         assert_expected(finish_despite_crashes(deploy_shuffled(spark, tmp_path, awkward_dir, name)), name, awkward_dir)

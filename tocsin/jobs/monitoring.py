@@ -16,6 +16,7 @@ from tocsin.sinks.tables import UpsertTable
 from tocsin.sources.tables import Loader
 from tocsin.streaming.carried import HighWaterMark, with_carried
 from tocsin.streaming.job import Stage, StreamJob
+from tocsin.streaming.ordering import Extent
 
 
 @stream_job("probe_messages", ordered=True)
@@ -28,19 +29,21 @@ def drop_resends(job: StreamJob, messages: DataFrame, memory_ms: int = HOUR_MS)
     content = [name for name in messages.columns if name not in ("seq", "received_at")]
     memory = memory_ms * 1000
 
-    def deduplicate(batch: DataFrame, batch_id: int) -> None:
+    def deduplicate(batch: DataFrame, batch_id: int, extent: Extent) -> None:
         rows = batch.withColumn("tick", F.unix_micros("received_at"))
         # A carried sighting has no seq, so it sorts before a copy that was received at the same instant.
-        copies = Sequences.of(with_carried(rows, recent.before(batch_id)), content, ["tick", "seq"])
+        seen = with_carried(rows, recent.before(batch_id))
+        # There is one of those per content, so the batch alone tells which contents are frequent.
+        copies = Sequences.of(seen, content, ["tick", "seq"], like=rows, total=extent.rows)
         paused = copies.look_back(1, lambda window: {"pause": F.col("tick") - F.lag("tick").over(window)})
         with cached(paused.rows) as sightings:
             first_sightings = sightings.where(f"seq IS NOT NULL AND (pause IS NULL OR pause > {memory})")
             kept.append(first_sightings.select(*batch.columns), batch_id)
-            now = sightings.agg(F.max("tick")).collect()[0][0] or 0
+            now = extent.position or 0
             remembered = sightings.where(F.col("tick") >= now - memory)
             recent.publish(remembered.groupBy(*content).agg(F.max("tick").alias("tick")), batch_id)
 
-    job.add(Stage("deduplicate", messages, deduplicate, order=F.unix_micros("received_at")))
+    job.add(Stage("deduplicate", messages, deduplicate, order=F.unix_micros("received_at"), takes_extent=True))
     return kept
 
 
