@@ -10,7 +10,7 @@ from tests.support import frame, physical_plan, small_tasks, tuples, write_table
 from tocsin.operators.reducers import OrderedReducer, longest_rise, reduce_windows
 from tocsin.operators.time_windows import TimeWindows, threshold_notifications
 from tocsin.plans.runs import queries as runs
-from tocsin.plans.windows.queries import window_score_stats
+from tocsin.plans.windows.queries import threshold_sliding, window_score_stats
 from tocsin.session import overridden
 
 
@@ -105,6 +105,38 @@ def test_one_large_threshold_does_not_deepen_other_panes(spark):
     assert limits and all("row_number(), 3," in line for line in limits)
 
 
+def test_the_copies_of_panes_in_sliding_windows_are_not_shuffled(spark, awkward_dir):
+    plan = physical_plan(threshold_sliding(spark, awkward_dir))
+    after_copying, found, _ = plan.partition("Generate explode")
+    assert found and "Aggregate" in after_copying and "Exchange" not in after_copying
+
+
+@pytest.mark.parametrize(("size", "slide", "offset"), [(6, 1, 0), (5, 3, -1), (2, 3, 1), (1, 70, 0), (4, 4, 1)])
+def test_each_window_is_whole_and_fires_once_wherever_its_stretch_ends(spark, size, slide, offset):
+    rows = [
+        alarm(seq, seq * 37 % 499 - 250, threshold=(1, 3, 4, 17)[seq % 4], task_id=str(seq % 9) if seq % 5 else None)
+        for seq in range(1500)
+    ]
+    rows += rows[::7]
+    expected = []
+    for start in range(-300 * slide + offset, 300, slide):
+        held = sorted((row for row in rows if start <= row["test_time"] < start + size), key=lambda row: row["seq"])
+        if held and len(held) >= (threshold := held[0]["threshold"]):
+            expected.append(("a", start, len(held), [row["task_id"] for row in held[-threshold:]]))
+    unusable = [alarm(-1, None, threshold=1), alarm(-2, alarm_id=None, threshold=1)]
+    alarms = frame(spark, "alarm_feed", rows + unusable)
+    fired = threshold_notifications(alarms, TimeWindows(size, slide, offset), ["alarm_id"], "task_id")
+    assert tuples(fired.select("alarm_id", "start_ms", "alarm_count", "newest.task_id")) == expected
+
+
+@pytest.mark.parametrize("windows", [TimeWindows(4, 2), TimeWindows.tumbling(4)])
+def test_panes_reach_the_windows_of_their_alarms_with_null_keys_and_at_the_ends_of_time(spark, windows):
+    times = [*range(-(2**63), -(2**63) + 8), -1, 0, 2**63 - 2, 2**63 - 1]
+    alarms = frame(spark, "alarm_feed", [*alarms_at(times), *alarms_at(times, alarm_id=None), alarm(0, None)])
+    merged = windows.group_panes(windows.panes(alarms, ["alarm_id"]), ["alarm_id"], F.sum("alarm_count"))
+    assert tuples(merged) == tuples(windows.group(alarms, ["alarm_id"]).count())
+
+
 @pytest.mark.parametrize("query", [window_score_stats, runs.run_tumbling, runs.timer_episodes_replay])
 def test_cut_keys_do_not_multiply_the_scans_of_the_input(spark, awkward_dir, query):
     with small_tasks(spark, 50), overridden(spark, {"spark.sql.maxMetadataStringLength": 1000}):

@@ -18,8 +18,9 @@ def merge_fired_windows(alarms: DataFrame, windows: TimeWindows, threshold: int)
     """
     keys = ["alarm_id"]
     panes = Sequences.of(windows.panes(alarms, keys), keys, ["test_time"], like=alarms)
-    counted = windows.group_panes(panes.running_sum("through", F.col("alarm_count")).rows, keys).agg(
-        F.expr("min(through - alarm_count) AS before"), F.max("through").alias("through")
+    numbered = panes.running_sum("through", F.col("alarm_count")).rows
+    counted = windows.group_panes(
+        numbered, keys, F.expr("min(through - alarm_count) AS before"), F.max("through").alias("through")
     )
     fired = counted.where(f"through - before >= {threshold}").withColumnRenamed("start_ms", "test_time")
     periods = panes.with_rows(fired).sessions("period", windows.size_ms).rows

@@ -42,8 +42,8 @@ def digest_by_policy(alarms: DataFrame, policies: DataFrame, default: TimeWindow
     shaped = join_lookup(alarms, settings, ["alarm_id"]).withColumns({"defaulted": F.isnull("size_ms"), **fallbacks})
     keys = ["alarm_id", "defaulted"]
     panes = _OWN_WINDOWS.panes(shaped, keys, F.max(F.struct("seq", "alarm_info_detail")).alias("last"))
-    digests = _OWN_WINDOWS.group_panes(panes, keys).agg(
-        F.sum("alarm_count").alias("alarm_count"), F.max("last")["alarm_info_detail"].alias("last_detail")
+    digests = _OWN_WINDOWS.group_panes(
+        panes, keys, F.sum("alarm_count").alias("alarm_count"), F.max("last")["alarm_info_detail"].alias("last_detail")
     )
     end = _OWN_WINDOWS.end(F.col("start_ms")).alias("end_ms")
     return digests.select("alarm_id", "start_ms", end, "defaulted", "alarm_count", "last_detail")

threshold_sliding: finish each window in the task that holds its panes

Symptom: The query shuffled over ten times what it read: 255 MB written and read for 22 MB of alarms.
Evidence: 217 MB of that was one exchange of 5.94 million partial windows, made by copying 391,037 panes into 30 windows each. Only windows at the edge of a stretch of time needed rows from another task.
Fix: Send each pane to the one or two stretches in which its windows start, and group by stretch as well, so that no exchange follows the copying. That stage runs in more and smaller tasks; nothing is broadcast. TimeWindows.group_panes now takes the aggregates and returns the rows.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 585 -> 666 s, shuffle 4.51 -> 0.42 GB, spill 0.00 -> 0.00 GB, read 0.32 -> 0.32 GB, longest task 6 -> 8 s, peak JVM execution memory of a task 185 -> 260 MB; at 6 GB of input CPU 2244 -> 1843 s, shuffle 22.18 -> 2.41 GB, spill 0.00 -> 0.00 GB, read 1.88 -> 1.88 GB, longest task 10 -> 12 s, peak JVM execution memory of a task 503 -> 654 MB; with hot keys, at 1 GB of input CPU 702 -> 638 s, shuffle 4.32 -> 0.42 GB, spill 0.00 -> 0.00 GB, read 0.31 -> 0.31 GB, longest task 7 -> 7 s, peak JVM execution memory of a task 185 -> 260 MB.

@@ -19,6 +19,8 @@ from tocsin.session import materialize, shuffle_partitions
 
 SMALL_THRESHOLD = 16
 _WINDOWS_PER_STRETCH = 32
+# A task holds the copies of its panes and the merged windows at once, which can be over twice the copies alone.
+_TASKS_PER_PARTITION = 3
 
 
 def _number(value: int | str) -> Column:
@@ -65,7 +67,7 @@ class TimeWindows:
 
     def starts(self, time: Column) -> Column:
         """The starts of all windows that hold ``time``, or null if it lies in a gap."""
-        first, last = F.try_add(self._last_expired(time), _number(self.slide_ms)), self.last_start(time)
+        first, last = self._first_start(time), self.last_start(time)
         return F.when(first <= last, F.sequence(first, last, _number(self.slide_ms)))
 
     def stretch(self, time: Column) -> Column:
@@ -83,14 +85,19 @@ class TimeWindows:
         """Group rows by key and window, ready for any aggregates."""
         return self.assign(rows).groupBy(*keys, *self.setting_columns, "start_ms")
 
-    def group_panes(self, panes: DataFrame, keys: Sequence[str]) -> GroupedData:
-        """Like ``group`` for pane summaries, which are few until each is copied into all its windows.
+    def group_panes(self, panes: DataFrame, keys: Sequence[str], *aggregates: Column) -> DataFrame:
+        """Aggregate pane summaries by key and window. They are few until each is copied into all its windows.
 
-        Neighbouring panes are first brought together, so that their copies merge before the shuffle. The number of
-        tasks is fixed because adaptive execution would size it by the panes rather than by the copies.
+        So only the panes are shuffled, each to the one or two stretches in which its windows start, and a window is
+        completed in the task that has its stretch. Where there are copies the number of tasks is fixed, because
+        adaptive execution would size it by the panes rather than by the copies.
         """
-        stretch = self.stretch(F.col("test_time"))
-        return self.group(panes.repartition(shuffle_partitions(panes.sparkSession), *keys, stretch), keys)
+        place = [*keys, "_stretch"]
+        placed = panes.withColumn("_stretch", F.explode(self._stretches(F.col("test_time"))))
+        tasks = _TASKS_PER_PARTITION * shuffle_partitions(panes.sparkSession)
+        dealt = placed.repartition(*place) if self.is_tumbling else placed.repartition(tasks, *place)
+        merged = self.group(dealt, place).agg(*aggregates)
+        return merged.where(self.stretch(F.col("start_ms")) == F.col("_stretch")).drop("_stretch")
 
     def with_pane(self, rows: DataFrame) -> DataFrame:
         """Add ``pane_ms``, the last time up to the row's at which a window started or ended."""
@@ -108,6 +115,15 @@ class TimeWindows:
     def _last_expired(self, time: Column) -> Column:
         return self.last_start(F.try_subtract(time, _number(self.size_ms)))
 
+    def _first_start(self, time: Column) -> Column:
+        return F.try_add(self._last_expired(time), _number(self.slide_ms))
+
+    def _stretches(self, time: Column) -> Column:
+        """The stretches in which the windows that hold ``time`` start, or null if it lies in a gap."""
+        last = self.last_start(time)
+        first = last if self.is_tumbling else self._first_start(time)
+        return F.when(first <= last, F.sequence(self.stretch(first), self.stretch(last), F.lit(1)))
+
 
 def reachable_threshold(alarms: DataFrame, keys: Sequence[str]) -> int:
     """The most alarms that a notification can have to list. A threshold that its key never reaches is ignored."""
@@ -186,7 +202,7 @@ def threshold_notifications(
 
     depth, greatest = alarms.select(F.max(F.when(threshold <= SMALL_THRESHOLD, threshold)), F.max(threshold)).first()
     panes = panes_with_evidence(alarms, windows, keys, listed, depth or 1, *opener, with_oldest=with_oldest)
-    merged = fired_in.group_panes(sized(panes), keys).agg(*totals, *[merged_evidence(end).alias(end) for end in ends])
+    merged = fired_in.group_panes(sized(panes), keys, *totals, *[merged_evidence(end).alias(end) for end in ends])
     fired = merged.where(f"threshold <= least(alarm_count, {SMALL_THRESHOLD})")
     fired = fired.withColumns({end: trim(end, threshold) for end, trim in ends.items()})
     if (greatest or 0) <= SMALL_THRESHOLD:
@@ -195,7 +211,7 @@ def threshold_notifications(
     pane_keys = [*keys, *windows.setting_columns, "pane_ms"]
     window_keys = [*keys, *fired_in.setting_columns, "start_ms"]
     counts = sized(materialize(windows.panes(alarms, keys, *opener)))
-    long = fired_in.group_panes(counts, keys).agg(*totals)
+    long = fired_in.group_panes(counts, keys, *totals)
     long = materialize(long.where(f"threshold > {SMALL_THRESHOLD} AND alarm_count >= threshold"))
     if long.isEmpty():
         return fired
